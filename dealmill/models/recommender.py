@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.payloads import listed_products
 from dealmill.operators.ordering import number_rows, top_per_group
-from dealmill.operators.recommendations import co_occurrences
+from dealmill.operators.overlap import nearest_subjects
 from dealmill.operators.skew import lookup_join
 from dealmill.sources.workspace import materialize
 
 PAIR = ["membership_nbr", "product_id"]
 SUGGESTIONS = 10
-# The model's neighbourhood size. Held-out hit rates stop improving at about twice the list length.
-NEIGHBOURS = 20
+# The model's neighbourhood size. Scoring costs in proportion to it, and more neighbours add few hits.
+NEIGHBOURS = 10
 # Votes are whole numbers of this fraction, so that their sum does not depend on the order of adding.
 VOTE_UNITS = 10**9
 # The vote for the most popular product. It is small, so that it only decides where neighbours do not.
@@ -42,55 +42,62 @@ def split_for_evaluation(lists: DataFrame, one_in: int = 5, min_products: int =
 
 
 class Recommender(NamedTuple):
-    """A fitted model: each product's ``neighbours``, and the ``popularity`` ranking of all products."""
+    """A fitted model. Inside it a product goes by its popularity ``rank``, which is cheaper than its id.
 
+    ``products`` has ``product_id`` and ``rank``; ``owned`` has the training pairs by rank; ``neighbours``
+    has each rank's ``other`` ranks with their ``vote``.
+    """
+
+    products: DataFrame
+    owned: DataFrame
     neighbours: DataFrame
-    popularity: DataFrame
 
-    def _popular_votes(self, pairs: DataFrame, n: int) -> DataFrame:
+    def _popular_votes(self, owned: DataFrame, n: int) -> DataFrame:
         """For a member with k products, the n + k most popular. At least n of those are new to them."""
-        wanted = pairs.groupBy("membership_nbr").agg((F.count("*") + n).alias("depth"))
-        ranks = wanted.select("membership_nbr", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-        return ranks.join(self.popularity, "rank").select(*PAIR, "vote")
+        catalog_size = self.products.agg(F.count("*")).scalar()
+        wanted = owned.groupBy("membership_nbr").agg((F.count("*") + n).alias("depth"))
+        ranks = F.explode(F.sequence(F.lit(1), "depth")).alias("rank")
+        popular = wanted.withColumn("depth", F.least("depth", catalog_size)).select("membership_nbr", ranks)
+        return popular.withColumn("vote", (POPULARITY_VOTE / F.col("rank")).cast("bigint"))
 
-    def _best(self, votes: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    def _best(self, votes: DataFrame, owned: DataFrame, n: int) -> DataFrame:
         # Owned products enter as null votes, which rules them out in the shuffle that sums the others.
-        tallies = votes.unionByName(pairs, allowMissingColumns=True).groupBy(*PAIR)
-        scores = tallies.agg(F.sum("vote").alias("score"), F.some(F.col("vote").isNull()).alias("owned"))
-        best = top_per_group(scores.where(~F.col("owned")), ["membership_nbr"], [F.desc("score"), "product_id"], n)
-        return best.select("membership_nbr", "place", "product_id", (F.col("score") / VOTE_UNITS).alias("score"))
-
-    def suggest(self, pairs: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
-        """For each member in ``pairs``, the ``n`` best products that they do not have, by ``place``."""
-        neighbour_votes = lookup_join(pairs, self.neighbours, "product_id").select(
-            "membership_nbr", F.col("other_product_id").alias("product_id"), "vote"
+        tallies = votes.unionByName(owned, allowMissingColumns=True).groupBy("membership_nbr", "rank")
+        scores = tallies.agg(F.sum("vote").alias("votes"), F.some(F.col("vote").isNull()).alias("owned"))
+        best = top_per_group(scores.where(~F.col("owned")), ["membership_nbr"], [F.desc("votes"), "rank"], n)
+        score = (F.col("votes") / VOTE_UNITS).alias("score")
+        return best.join(self.products, "rank").select("membership_nbr", "place", "product_id", score)
+
+    def suggest(self, n: int = SUGGESTIONS) -> DataFrame:
+        """For each member, the ``n`` best products that they do not have, by ``place``."""
+        neighbour_votes = lookup_join(self.owned, self.neighbours, "rank").select(
+            "membership_nbr", F.col("other").alias("rank"), "vote"
         )
-        return self._best(neighbour_votes.unionByName(self._popular_votes(pairs, n)), pairs, n)
+        return self._best(neighbour_votes.unionByName(self._popular_votes(self.owned, n)), self.owned, n)
 
-    def suggest_popular(self, pairs: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
-        """The baseline: the ``n`` products with the most members that each member does not have."""
-        return self._best(self._popular_votes(pairs, n), pairs, n)
+    def suggest_popular(self, members: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
+        """The baseline: for each of ``members``, the ``n`` most popular products that they do not have."""
+        owned = self.owned.join(members, "membership_nbr", "left_semi")
+        return self._best(self._popular_votes(owned, n), owned, n)
 
 
 def fit_recommender(pairs: DataFrame, neighbours: int = NEIGHBOURS) -> Recommender:
-    """Learn from materialized pairs. A neighbour's vote is the share of a product's members who have it."""
+    """Learn from pairs. A neighbour's vote is the share of a product's members who have it too."""
     members = pairs.groupBy("product_id").agg(F.count("*").alias("members"))
-    ranked = number_rows(members, [], [F.desc("members"), "product_id"], "rank")
-    popularity = materialize(ranked, "popularity")
-    order = [F.desc("shared_members"), "other_product_id"]
-    nearest = top_per_group(co_occurrences(pairs), ["product_id"], order, neighbours).join(popularity, "product_id")
-    share = (F.col("shared_members") / F.col("members") * VOTE_UNITS).cast("bigint")
-    return Recommender(
-        neighbours=materialize(nearest.select("product_id", "other_product_id", share.alias("vote")), "neighbours"),
-        popularity=popularity.select("rank", "product_id", (POPULARITY_VOTE / F.col("rank")).cast("bigint").alias("vote")),
-    )
-
-
-def hit_rates(model: Recommender, training: DataFrame, held_out: DataFrame, suggestions: DataFrame) -> dict:
-    """The share of held-out products among their member's ``suggestions``, and among the baseline's."""
-    tested = training.join(held_out, "membership_nbr", "left_semi")
+    products = materialize(number_rows(members, [], [F.desc("members"), "product_id"], "rank"), "products")
+    owned = materialize(pairs.join(products, "product_id").select("membership_nbr", "rank"), "owned")
+    nearest = nearest_subjects(owned.toDF("member", "subject"), neighbours, minimum=2)
+    nearest = nearest.withColumnRenamed("subject", "rank")
+    share = (F.col("shared") / F.col("members") * VOTE_UNITS).cast("bigint")
+    votes = nearest.join(products, "rank").select("rank", "other", share.alias("vote"))
+    return Recommender(products.select("product_id", "rank"), owned, materialize(votes, "neighbours"))
+
+
+def hit_rates(model: Recommender, held_out: DataFrame, suggestions: DataFrame) -> dict[str, float | None]:
+    """The share of held-out pairs that are among the model's ``suggestions``, and among the baseline's."""
+    candidates = {"model_hit_rate": suggestions, "baseline_hit_rate": model.suggest_popular(held_out)}
     outcomes = held_out
-    for name, suggested in {"model_hit_rate": suggestions, "baseline_hit_rate": model.suggest_popular(tested)}.items():
+    for name, suggested in candidates.items():
         outcomes = outcomes.join(suggested.select(*PAIR, F.lit(1).alias(name)), PAIR, "left").fillna({name: 0})
-    rates = (F.avg(name).alias(name) for name in ("model_hit_rate", "baseline_hit_rate"))
+    rates = (F.avg(name).alias(name) for name in candidates)
     return outcomes.agg(F.count("*").alias("held_out"), *rates).first().asDict()

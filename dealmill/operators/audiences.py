@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.offers import AUDIENCE_THRESHOLD, audience_tier, is_member_id
 from dealmill.operators.offers import items_of, semi_join_offer_ids
 from dealmill.operators.ordering import number_rows, running_totals
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, spread_for_fanout
 
 PAGE_SIZE = 1000
 # 2**13 registers estimate a distinct count with a standard error of about 1.1%.
@@ -132,7 +132,8 @@ def store_reach(grants: DataFrame, offers: DataFrame) -> DataFrame:
     """Per store, how many of ``offers`` list it and about how many members hold one of those."""
     sketched = offers.select("offer_id", "club_list").join(audience_sketches(grants), "offer_id", "left")
     return (
-        sketched.select("sketch", F.explode(F.array_distinct("club_list")).alias("club_number"))
+        spread_for_fanout(sketched, ["offer_id"], source=grants)
+        .select("sketch", F.explode(F.array_distinct("club_list")).alias("club_number"))
         .where(F.col("club_number").isNotNull())
         .groupBy("club_number")
         .agg(F.count("*").alias("offer_count"), _reach())

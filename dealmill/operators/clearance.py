@@ -1,5 +1,8 @@
 """Turning price pairs into clearance savings records."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from dealmill.functions.savings import (
 )
 from dealmill.operators.catalog import attach_products
 from dealmill.operators.conform import convert_decimals
+from dealmill.operators.prices import PRICE_KEY, pair_with_bases, running_markdowns
 from dealmill.schemas import MONEY, SAVINGS, TEXT
 
 # Header values that every clearance record carries.
@@ -19,28 +23,36 @@ CLEARANCE_HEADER = {"savingsType": "Clearance", "timeZone": "UTC", "discountType
 
 
 def rename_clearance_columns(pairs: DataFrame) -> DataFrame:
-    """A price pair in the names and types of a savings record."""
-    return pairs.select(
-        F.col("effectivedate").cast("string").alias("startDate"),
-        F.col("expirationdate").cast("string").alias("endDate"),
-        F.col("base_price").cast(MONEY).alias("basePrice"),
-        markdown_amount(F.col("base_price"), F.col("markdown_price")).alias("discountValue"),
-        F.col("itemnbr").alias("itemId"),
-        F.col("clubnbr").alias("clubNumber"),
-    )
+    """A price pair in the names and types of a savings record. Any further columns are kept."""
+    renamed = {
+        "startDate": F.col("effectivedate").cast("string"),
+        "endDate": F.col("expirationdate").cast("string"),
+        "basePrice": F.col("base_price").cast(MONEY),
+        "discountValue": markdown_amount(F.col("base_price"), F.col("markdown_price")),
+        "itemId": F.col("itemnbr"),
+        "clubNumber": F.col("clubnbr"),
+    }
+    replaced = [*PRICE_KEY, "base_price", "markdown_price", "effectivedate", "expirationdate"]
+    return pairs.withColumns(renamed).drop(*replaced)
 
 
 def add_clearance_defaults(rows: DataFrame) -> DataFrame:
-    """Add what a price action does not say. Clearance is for everyone, and names no product of its own."""
+    """Add what a price action does not say. Clearance is for every member and every channel."""
     nothing = F.array().cast("array<string>")
     constants = {name: F.lit(value) for name, value in CLEARANCE_HEADER.items()}
-    return rows.withColumns(
-        constants | {"applicableChannels": nothing, "members": nothing, "productId": F.lit(None).cast(TEXT)}
-    )
+    if "productId" not in rows.columns:
+        constants["productId"] = F.lit(None).cast(TEXT)
+    return rows.withColumns(constants | {"applicableChannels": nothing, "members": nothing})
+
+
+def with_catalog_product(prices: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add the catalog's ``productId`` and the mapping status by ``itemnbr``. Prices name no product themselves."""
+    unnamed = prices.withColumns({"itemId": F.col("itemnbr"), "productId": F.lit(None).cast(TEXT)})
+    return attach_products(unnamed, lookup).drop("itemId")
 
 
 def clearance_rows(pairs: DataFrame, id_separator: str = "") -> DataFrame:
-    """One flat row per pair: a full savings header with ``itemId``, before the catalog is consulted."""
+    """One flat row per pair: a full savings header with ``itemId``."""
     club = F.col("clubNumber")
     identity = {"savingsId": clearance_savings_id(club, F.col("itemId"), id_separator), "clubs": wrap_club_array(club)}
     return add_clearance_defaults(rename_clearance_columns(pairs)).withColumns(identity).drop("clubNumber")
@@ -58,7 +70,18 @@ def with_clearance_lists(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"items": items, "clubOverrides": placeholder_overrides_array()})
 
 
-def clearance_records(pairs: DataFrame, lookup: DataFrame, id_separator: str = "") -> DataFrame:
-    """One savings record per price pair, with the one product that ``lookup`` gives its item."""
-    rows = attach_products(clearance_rows(pairs, id_separator), lookup)
+def clearance_records(
+    actions: DataFrame,
+    lookup: DataFrame,
+    run_date: date,
+    stores: Sequence[int] | None = None,
+    id_separator: str = "",
+    until: date | None = None,
+) -> DataFrame:
+    """One savings record per price pair, with the one product that ``lookup`` gives its item.
+
+    Markdowns get their product before they are paired, so the pairs themselves are never shuffled.
+    """
+    markdowns = with_catalog_product(running_markdowns(actions, run_date, stores, until), lookup)
+    rows = clearance_rows(pair_with_bases(markdowns, actions, stores), id_separator)
     return with_clearance_lists(rows).select(*SAVINGS.names)

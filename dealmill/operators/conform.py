@@ -123,7 +123,7 @@ def misfit_columns(rows: DataFrame, schema: StructType) -> Column:
     _check(rows, schema, "the table", check_types=False)
     found = _field_types(rows.schema)
     names = (F.when(~_fits(_column(f.name), found[f.name.lower()], f.dataType), f.name) for f in schema)
-    return F.array_compact(F.array(*names))
+    return F.array_compact(F.array(*names)).alias("misfits")
 
 
 def _without_decimals(kind: DataType, target: DataType) -> DataType:

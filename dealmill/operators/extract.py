@@ -25,10 +25,14 @@ EXPORT_TIMES = {
 }
 
 _INTEGER = r"\A-?[0-9]+\z"
+_INTEGER_LIST = r"\A\{(?:(?:-?[0-9]++|NULL)(?:,(?:-?[0-9]++|NULL))*+)?\}\z"
+_LONG_NUMBER = r"[{,]-?[0-9]{10}"
 _NUMBER = r"\A(-?[0-9]+(\.[0-9]+)?|NaN)\z"
 
 
 class _Parsed(NamedTuple):
+    """A field's value, which only counts where it is not ``unreadable``."""
+
     value: Column
     unreadable: Column
 
@@ -47,12 +51,17 @@ def _parse_field(text: Column, kind: DataType) -> _Parsed:
     if not isinstance(kind, ArrayType):
         value = _parse_scalar(text, kind)
         return _Parsed(value, is_given & value.isNull())
-    is_braced = text.startswith("{") & text.endswith("}")
+    is_list = text.startswith("{") & text.endswith("}") if kind.elementType == TEXT else text.rlike(_INTEGER_LIST)
     inside = F.substring(text, 2, F.length(text) - 2)
-    elements = F.when(text == "{}", F.array().cast("array<string>")).when(is_braced, F.split(inside, ","))
-    has_bad_element = F.exists(elements, lambda e: (e != NULL_TEXT) & _parse_scalar(e, kind.elementType).isNull())
-    value = F.transform(elements, lambda element: _parse_scalar(element, kind.elementType))
-    return _Parsed(value, is_given & (~is_braced | has_bad_element))
+    elements = F.when(text == "{}", F.array().cast("array<string>")).otherwise(F.split(inside, ","))
+    if kind.elementType == TEXT:
+        values = F.transform(elements, lambda element: _parse_scalar(element, TEXT))
+        return _Parsed(F.when(is_given, values), is_given & ~is_list)
+    # Store lists are long, so their elements are only tested one by one if one has enough digits to overflow.
+    overflows = text.rlike(_LONG_NUMBER) & F.exists(
+        elements, lambda element: (element != NULL_TEXT) & element.try_cast(kind.elementType).isNull()
+    )
+    return _Parsed(F.when(is_given, elements.try_cast(kind)), is_given & (~is_list | overflows))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def field_text(name: str) -> Column:
 
 
 def parse_extract(lines: DataFrame) -> DataFrame:
-    """Each line's ``line_id``, ``raw_line`` and ``reject_reason``, then its typed fields if it is readable.
+    """Each ``line_id`` with its typed fields or, if it is unreadable, its ``raw_line`` and ``reject_reason``.
 
     The reason is ``blank``, ``header``, ``field_count`` or the name of the leftmost unreadable field.
     """
@@ -82,9 +91,10 @@ def parse_extract(lines: DataFrame) -> DataFrame:
     )
     for name, field in parsed.items():
         reason = reason.when(field.unreadable, name)
-    values = (F.when(F.col("reject_reason").isNull(), field.value).alias(name) for name, field in parsed.items())
+    is_readable = F.col("reject_reason").isNull()
+    values = (F.when(is_readable, field.value).alias(name) for name, field in parsed.items())
     judged = with_fields(lines).withColumn("reject_reason", reason)
-    return judged.select("line_id", "raw_line", "reject_reason", *values)
+    return judged.select("line_id", F.when(~is_readable, F.col("raw_line")).alias("raw_line"), "reject_reason", *values)
 
 
 def normalize_extract_times(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from dealmill.functions.savings import NO_PRODUCT, ONE_PRODUCT, SEVERAL_PRODUCTS
 from dealmill.operators.catalog import (
     ACTIVE,
+    attach_products,
     counted_links,
     distinct_item_products,
+    item_product_lookup,
+    join_all_products,
     pick_product_per_item,
     resolve_products,
 )
@@ -72,9 +75,9 @@ def duplicate_links(links: DataFrame, products: DataFrame) -> DataFrame:
     return counted.where((F.col("link_rows") > 1) | (F.col("active_rows") > 1)).join(per_item, "item_nbr")
 
 
-def clearance_mapping_exceptions(pair_totals: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+def clearance_mapping_exceptions(markdown_totals: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
     """Clearance items without exactly one active product, with the cause and the pairs and stores affected."""
-    items = pair_totals.groupBy("itemnbr").agg(
+    items = markdown_totals.groupBy("itemnbr").agg(
         F.sum("pairs").alias("pairs"), F.count_distinct("clubnbr").alias("stores")
     )
     active = (
@@ -150,17 +153,18 @@ def product_families(links: DataFrame, products: DataFrame) -> DataFrame:
     return labelled.join(families, "component").drop("component", "products")
 
 
-def reconcile_clearance_variants(one_product: DataFrame, all_products: DataFrame) -> DataFrame:
-    """The items and products for which two clearance feeds hold different numbers of records."""
+def reconcile_clearance_variants(markdown_totals: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
+    """The items and products for which the one-product and all-products feeds hold different record counts.
 
-    def entries(records: DataFrame, is_one_product: bool) -> DataFrame:
-        return records.select(F.inline("items"), F.lit(is_one_product).alias("one"))
-
-    counts = (
-        entries(one_product, True)
-        .unionByName(entries(all_products, False))
-        .groupBy("itemId", "productId")
-        .agg(F.count_if("one").alias("one_product_records"), F.count_if(~F.col("one")).alias("all_products_records"))
-    )
+    Both feeds' ways of finding products are applied to each item once, with its pairs as a weight.
+    """
+    items = markdown_totals.groupBy(F.col("itemnbr").alias("itemId")).agg(F.sum("pairs").alias("pairs"))
+    items = items.withColumn("productId", F.lit(None).cast("string"))
+    feeds = {
+        "one_product_records": attach_products(items, item_product_lookup(links, products)),
+        "all_products_records": join_all_products(items, distinct_item_products(links, products)),
+    }
+    one, every = (rows.select("itemId", "productId", F.col("pairs").alias(name)) for name, rows in feeds.items())
+    counts = one.join(every, ["itemId", "productId"], "full").fillna(0, list(feeds))
     cause = F.when(F.col("all_products_records") == 0, "unmapped").otherwise("extra_product")
     return counts.where(F.col("one_product_records") != F.col("all_products_records")).withColumn("cause", cause)

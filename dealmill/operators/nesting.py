@@ -24,7 +24,7 @@ from dealmill.operators.offers import (
     shape_offer_rows,
     with_row_count,
 )
-from dealmill.operators.skew import lookup_join, scatter
+from dealmill.operators.skew import lookup_join, scatter, spread_for_fanout
 from dealmill.schemas import ITEM_ENTRY, OVERRIDE_ENTRY, SAVINGS
 
 # At about 200 bytes for a member, an item and an override, this keeps a row well under Spark's 2 GB.
@@ -126,7 +126,7 @@ def nest_offer_children(
     slice_counts = _slice_counts(compact, max_entries)
     override_rows = _sliced(overrides.withColumnsRenamed(OVERRIDE_NAMES), sized, slice_counts["clubOverrides"])
     item_rows = _sliced(filter_item_present(items), sized, slice_counts["items"])
-    # Members are by far the longest lists. They join last, so that they are shuffled only once.
+    # Members are by far the longest lists. They join last, so that they travel least.
     children = {
         "clubOverrides": (
             shape_offer_rows(override_rows, twelve_hour=not compact),
@@ -139,4 +139,6 @@ def nest_offer_children(
     for name, (rows, entry) in children.items():
         records = records.join(_gathered(rows, entry, name), ["offer_id", f"_{name}_slice"], "left")
     lists = {name: _finished_list(name, compact) for name in children}
-    return records.where(_has_entries(compact)).withColumns(lists).select(*SAVINGS.names, *keep)
+    slot = ["offer_id", *(f"_{name}_slice" for name in children)]
+    spread = spread_for_fanout(records.where(_has_entries(compact)), slot, source=grants)
+    return spread.withColumns(lists).select(*SAVINGS.names, *keep)

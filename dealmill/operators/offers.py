@@ -4,8 +4,9 @@ The shaping steps act on whichever of their columns are present. The savings fee
 on its own, before anything is multiplied, and the flat exports apply them to joined rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ RECORD_NAMES = {
     "exclusive_club_startdate": "clubStartDate",
     "exclusive_club_enddate": "clubEndDate",
 }
+# What records show where an item or an override leaves a field null.
+CHILD_DEFAULTS = {"itemType": DEFAULT_ITEM_TYPE, "clubNumber": 0, "clubStartDate": "", "clubEndDate": ""}
 
 
 def filter_offer_source(offers: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -120,11 +123,6 @@ def combinations(*row_counts: str) -> Column:
     return product
 
 
-def _at_least_one_row(children: DataFrame, offers: DataFrame) -> DataFrame:
-    childless = offers.select("offer_id").join(children.select("offer_id").distinct(), "offer_id", "left_anti")
-    return children.unionByName(childless, allowMissingColumns=True)
-
-
 def join_offer_children(offers: DataFrame, grants: DataFrame, items: DataFrame, overrides: DataFrame) -> DataFrame:
     """One row per combination of an offer's grant, item and override rows.
 
@@ -134,12 +132,9 @@ def join_offer_children(offers: DataFrame, grants: DataFrame, items: DataFrame,
     """
     with_items = lookup_join(filter_item_present(items), offers, "offer_id")
     with_overrides = with_items.join(overrides.withColumnsRenamed(OVERRIDE_NAMES), "offer_id", "left")
-    return lookup_join(_at_least_one_row(grants, offers), with_overrides, "offer_id").select(*JOINED_OFFER_ROW.names)
-
-
-def _replace_present(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    present = set(rows.columns)
-    return rows.withColumns({name: value for name, value in columns.items() if name in present})
+    ungranted = offers.select("offer_id").join(grants.select("offer_id").distinct(), "offer_id", "left_anti")
+    audiences = semi_join_offer_ids(grants, offers).unionByName(ungranted, allowMissingColumns=True)
+    return lookup_join(audiences, with_overrides, "offer_id", hot_in=grants).select(*JOINED_OFFER_ROW.names)
 
 
 def rename_offer_columns(rows: DataFrame) -> DataFrame:
@@ -149,34 +144,29 @@ def rename_offer_columns(rows: DataFrame) -> DataFrame:
 
 def cast_offer_types(rows: DataFrame, money: DataType = MONEY, twelve_hour: bool = True) -> DataFrame:
     """Give renamed columns their record types. A value too large for its type becomes null."""
-    return _replace_present(
-        rows,
-        {
-            "savingsId": F.col("savingsId").cast("string"),
-            "startDate": seconds_text(F.col("startDate")),
-            "endDate": seconds_text(F.col("endDate")),
-            "discountValue": F.col("discountValue").try_cast(money),
-            "itemId": F.col("itemId").try_cast("bigint"),
-            "clubNumber": F.col("clubNumber").try_cast("int"),
-            "clubStartDate": format_override_times(F.col("clubStartDate"), twelve_hour),
-            "clubEndDate": format_override_times(F.col("clubEndDate"), twelve_hour),
-        },
-    )
+    override_text = partial(format_override_times, twelve_hour=twelve_hour)
+    conversions = {
+        "savingsId": lambda value: value.cast("string"),
+        "startDate": seconds_text,
+        "endDate": seconds_text,
+        "discountValue": lambda value: value.try_cast(money),
+        "itemId": lambda value: value.try_cast("bigint"),
+        "clubNumber": lambda value: value.try_cast("int"),
+        "clubStartDate": override_text,
+        "clubEndDate": override_text,
+    }
+    return rows.withColumns({name: conversions[name](F.col(name)) for name in rows.columns if name in conversions})
 
 
 def fill_offer_defaults(rows: DataFrame) -> DataFrame:
     """Fill the nulls of typed rows; empty text stays. Headers gain a ``basePrice`` of 0, as offers have none."""
-    defaults = {
-        "labels": F.array().cast("array<string>"),
-        "itemType": F.lit(DEFAULT_ITEM_TYPE),
-        "clubNumber": F.lit(0),
-        "clubStartDate": F.lit(""),
-        "clubEndDate": F.lit(""),
-    }
-    filled = _replace_present(rows, {name: F.coalesce(name, default) for name, default in defaults.items()})
-    if "discountValue" not in rows.columns:
-        return filled
-    return filled.withColumn("basePrice", F.lit(0).cast(rows.schema["discountValue"].dataType))
+    present = rows.columns
+    filled = {name: F.coalesce(name, F.lit(CHILD_DEFAULTS[name])) for name in present if name in CHILD_DEFAULTS}
+    if "labels" in present:
+        filled["labels"] = F.coalesce("labels", F.array())
+    if "discountValue" in present:
+        filled["basePrice"] = F.lit(0).cast(rows.schema["discountValue"].dataType)
+    return rows.withColumns(filled)
 
 
 def shape_offer_rows(rows: DataFrame, money: DataType = MONEY, twelve_hour: bool = True) -> DataFrame:

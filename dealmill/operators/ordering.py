@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 from dealmill.sources.workspace import materialize
 
 
+def _offsets(slices: DataFrame, group_by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Replace each slice's sums by those of the slices before it, and those of its whole group."""
+    in_order = Window.partitionBy(*group_by).orderBy("_slice")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"_before_{name}": F.sum(name).over(in_order) - F.col(name) for name in names}
+    overall = {f"{name}_total": F.sum(name).over(whole_group) for name in names}
+    return slices.withColumns(before | overall).drop(*names)
+
+
 def running_totals(
     rows: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
     totals: Mapping[str, Column],
-    slice_by: Column | None = None,
+    slice_by: Column,
 ) -> DataFrame:
     """Add each of ``totals`` as a column that sums its value over the group's rows up to this one.
 
@@ -25,44 +34,30 @@ def running_totals(
 
     ``order_by`` must tell a group's rows apart, and group columns must not be null. ``slice_by`` is a
     coarse, non-null function of the order that never falls as the order rises, such as the day of a time.
-    Without one, slices of even size are found by sampling, and the rows are stored to pin them.
     """
-    if slice_by is None:
-        ranged = rows.repartitionByRange(*group_by, *order_by)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
-    else:
-        sliced = rows.withColumn("_slice", slice_by)
+    sliced = rows.withColumn("_slice", slice_by)
     slice_key = [*group_by, "_slice"]
-
-    slices = Window.partitionBy(*group_by).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            *slice_key,
-            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
-            *(F.sum(name).over(every).alias(f"{name}_total") for name in totals),
-        )
-    )
+    sums = sliced.groupBy(*slice_key).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     so_far = Window.partitionBy(*slice_key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = (
-        (F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
-        for name, value in totals.items()
-    )
-    return sliced.join(offsets, slice_key).select(*rows.columns, *running, *(f"{name}_total" for name in totals))
+    running = ((F.col(f"_before_{name}") + F.sum(value).over(so_far)).alias(name) for name, value in totals.items())
+    offset = sliced.join(_offsets(sums, group_by, list(totals)), slice_key)
+    return offset.select(*rows.columns, *running, *(f"{name}_total" for name in totals))
 
 
-def number_rows(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[Column | str],
-    name: str,
-    slice_by: Column | None = None,
-) -> DataFrame:
-    """Number each group's rows from 1 without gaps. See ``running_totals`` for the arguments."""
-    return running_totals(rows, group_by, order_by, {name: F.lit(1)}, slice_by)
+def number_rows(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 without gaps, in a column ``name``; ``name_total`` counts the group.
+
+    ``order_by`` must tell a group's rows apart. Slices are the partitions of a distributed sort, so they are
+    even for any distribution of keys. Their bounds come from a sample, so the sorted rows are stored to pin
+    them; the numbers themselves do not depend on the bounds.
+    """
+    ordered = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced, slice_key = materialize(ordered.withColumns(places), "sorted"), [*group_by, "_slice"]
+    sizes = sliced.groupBy(*slice_key).agg(F.count("*").alias(name), F.min("_place").alias("_first_place"))
+    number = F.col(f"_before_{name}") + F.col("_place") - F.col("_first_place") + 1
+    offset = sliced.join(_offsets(sizes, group_by, [name]), slice_key)
+    return offset.select(*rows.columns, number.alias(name), f"{name}_total")
 
 
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], n: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.ordering import top_per_group
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, spread_for_fanout
 from dealmill.sources.workspace import materialize
 
 # The longest list whose pairs are formed within one row. A member with more subjects is called busy.
@@ -20,9 +20,10 @@ TILE = 256
 BANDS, BAND_HASHES = 16, 5
 
 
-def _pairs_in_lists(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Pairs ``a < b`` within groups that are known to be short."""
-    lists = rows.groupBy(*group).agg(F.sort_array(F.collect_list("subject")).alias("subjects"))
+def _pairs_per_member(holdings: DataFrame, source: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of the subjects of members who are known not to be busy."""
+    by_member = spread_for_fanout(holdings, ["member"], source).groupBy("member")
+    lists = by_member.agg(F.sort_array(F.collect_list("subject")).alias("subjects"))
     firsts = lists.select("subjects", F.posexplode("subjects").alias("index", "a"))
     return firsts.select("a", F.explode(F.slice("subjects", F.col("index") + 2, F.size("subjects"))).alias("b"))
 
@@ -30,8 +31,8 @@ def _pairs_in_lists(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def pairs_in_tiles(rows: DataFrame, group: Sequence[str], tile: int = TILE) -> DataFrame:
     """Pairs ``a < b`` of the subjects in each group, for the groups that pruning has left.
 
-    A long group is hashed into tiles of about ``tile`` subjects, and each tile meets its partners in a
-    task of its own. No row holds more than two tiles.
+    A long group is hashed into tiles of about ``tile`` subjects, and the meetings of two tiles are
+    spread over all tasks. No row holds more than two tiles.
     """
     sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
     tiled = lookup_join(rows, sizes.select(*group, F.ceil(F.col("count") / tile).alias("tiles")), group)
@@ -45,7 +46,7 @@ def pairs_in_tiles(rows: DataFrame, group: Sequence[str], tile: int = TILE) -> D
         F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile"),
     )
     return (
-        visitors.join(lists, [*group, "tile"])
+        spread_for_fanout(visitors.join(lists, [*group, "tile"]), [*group, "home", "tile"], source=rows)
         .select((F.col("home") != F.col("tile")).alias("apart"), "subjects", F.explode("visitors").alias("x"))
         .select("apart", "x", F.explode("subjects").alias("y"))
         .where(F.col("apart") | (F.col("x") < F.col("y")))
@@ -92,7 +93,7 @@ def shared_members(holdings: DataFrame, minimum: int, tile: int = TILE) -> DataF
     degrees = holdings.groupBy("member").agg(F.count("*").alias("degree"))
     busy_members = materialize(degrees.where(F.col("degree") > tile), "busy-members")
     if busy_members.isEmpty():
-        return _count_pairs(_pairs_in_lists(holdings, ["member"])).where(F.col("shared") >= minimum)
+        return _count_pairs(_pairs_per_member(holdings, holdings)).where(F.col("shared") >= minimum)
 
     large_enough = holdings.groupBy("subject").count().where(F.col("count") >= minimum)
     busy = lookup_join(holdings, busy_members, "member").join(large_enough, "subject", "left_semi")
@@ -100,10 +101,18 @@ def shared_members(holdings: DataFrame, minimum: int, tile: int = TILE) -> DataF
     deferred = top_per_group(busy, ["subject"], [F.desc("degree"), "member"], minimum - 1)
     proposing = materialize(busy.join(deferred, ["subject", "member"], "left_anti"), "proposing")
     ordinary = lookup_join(holdings, busy_members, "member", "left_anti")
-    pairs = _pairs_in_lists(ordinary, ["member"]).unionByName(pairs_in_tiles(proposing, ["member"], tile))
+    pairs = _pairs_per_member(ordinary, holdings).unionByName(pairs_in_tiles(proposing, ["member"], tile))
     return _add_deferred(_count_pairs(pairs), deferred, busy, minimum).where(F.col("shared") >= minimum)
 
 
+def nearest_subjects(holdings: DataFrame, n: int, minimum: int) -> DataFrame:
+    """For each ``subject``, by ``place``, the ``n`` ``other`` subjects with the most ``shared`` members."""
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("subject", "other")
+    neighbours = shared_members(holdings, minimum).select(both_ways, "shared")
+    nearest = top_per_group(neighbours, ["subject"], [F.desc("shared"), "other"], n)
+    return nearest.select("subject", "place", "other", "shared")
+
+
 def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     """Members in both over members in either."""
     return shared / (size_a + size_b - shared)

@@ -16,7 +16,7 @@ from dealmill.operators.prices import (
     amount_of,
     best_pairs,
     is_kind,
-    pair_totals,
+    markdown_totals,
     price_levels,
     priced_actions,
 )
@@ -36,16 +36,14 @@ def _under_store_and_chain(rows: DataFrame) -> DataFrame:
 
 def depth_by_store(actions: DataFrame, run_date: date) -> DataFrame:
     """Pairs, items, total discount and mean share of the base price taken off, per store and for the chain."""
-    positive = F.col("base_price") > 0
-    depth_sum = F.when(positive, F.col("discount_total").cast("double") / F.col("base_price").cast("double"))
     return (
-        _under_store_and_chain(pair_totals(actions, run_date))
+        _under_store_and_chain(markdown_totals(actions, run_date))
         .groupBy("store")
         .agg(
             F.sum("pairs").alias("pairs"),
             F.count_distinct("itemnbr").alias("item_count"),
             F.sum("discount_total").cast("decimal(38,2)").alias("discount_total"),
-            (F.sum(depth_sum) / F.sum(F.when(positive, F.col("pairs")))).alias("mean_depth"),
+            (F.sum("depth_total") / F.sum("depth_pairs")).alias("mean_depth"),
         )
     )
 
@@ -86,22 +84,25 @@ def top_markdowns(actions: DataFrame, run_date: date, n: int = 10) -> DataFrame:
 def offer_stacking(actions: DataFrame, offers: DataFrame, items: DataFrame, run_date: date) -> DataFrame:
     """The items on clearance in a store that one of ``offers`` also discounts there, with the best of those.
 
-    Offers are reduced to one row per item and store before they meet the prices, so an item that is in
-    very many offers does not multiply with its many stores in one task.
+    An offer lists hundreds of stores, and an item is on clearance in a few. The two lists are intersected
+    within one row, so only the stores in both ever become rows.
     """
+    on_clearance = best_pairs(actions, run_date)
+    stores = on_clearance.groupBy("itemnbr").agg(F.collect_list("clubnbr").alias("stores"))
     covers = items_of(offers, items).select("offer_id", F.col("item_number").alias("itemnbr")).distinct()
     is_percent, value = F.col("discount_type") == PERCENT_TYPE, F.col("discount_value")
     applying = (
-        covers.join(offers.withColumn("club_list", F.array_distinct("club_list")), "offer_id")
-        .withColumn("store", F.explode("club_list"))
-        .groupBy("itemnbr", F.col("store").cast("bigint").alias("clubnbr"))
+        covers.join(stores, "itemnbr")
+        .join(offers, "offer_id")
+        .withColumn("clubnbr", F.explode(F.array_intersect(F.col("club_list").cast("array<bigint>"), "stores")))
+        .groupBy(*PRICE_KEY)
         .agg(
             F.count("*").alias("offer_count"),
             F.max(F.when(is_percent, value)).alias("best_percent"),
             F.max(F.when(~is_percent, value)).alias("best_amount"),
         )
     )
-    stacked = best_pairs(actions, run_date).join(applying, PRICE_KEY)
+    stacked = on_clearance.join(applying, PRICE_KEY)
     return stacked.select("clubnbr", "itemnbr", "markdown_price", "offer_count", "best_percent", "best_amount")
 
 

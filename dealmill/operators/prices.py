@@ -50,11 +50,9 @@ def filter_active_markdowns(actions: DataFrame, run_date: date, until: date | No
 
 
 def join_price_markdown(bases: DataFrame, markdowns: DataFrame) -> DataFrame:
-    """Every base price with every markdown of the same item and store, whichever is dearer."""
-    return bases.select(*PRICE_KEY, F.col("retailamount").alias("base_price")).join(
-        markdowns.select(*PRICE_KEY, F.col("retailamount").alias("markdown_price"), "effectivedate", "expirationdate"),
-        PRICE_KEY,
-    )
+    """Every base price with every markdown of the same item and store. Markdowns keep all their columns."""
+    base_prices = bases.select(*PRICE_KEY, F.col("retailamount").alias("base_price"))
+    return base_prices.join(markdowns.drop("retailtype").withColumnRenamed("retailamount", "markdown_price"), PRICE_KEY)
 
 
 def filter_positive_markdown(pairs: DataFrame) -> DataFrame:
@@ -62,17 +60,25 @@ def filter_positive_markdown(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("base_price") > F.col("markdown_price"))
 
 
-def price_pairs(
+def running_markdowns(
     actions: DataFrame, run_date: date, stores: Sequence[int] | None = None, until: date | None = None
 ) -> DataFrame:
-    """One row per pair. Works on streams as well.
+    """``filter_active_markdowns`` within the given stores."""
+    return filter_active_markdowns(_in_stores(actions, stores), run_date, until)
+
+
+def pair_with_bases(markdowns: DataFrame, actions: DataFrame, stores: Sequence[int] | None = None) -> DataFrame:
+    """The pairs that ``markdowns`` form with the base prices in ``actions``.
 
     The join key holds both item and store, so a dominant store is spread by its items and a dominant
-    item by its stores.
+    item by its stores. Adaptive execution can split either side of what skew remains.
     """
-    bases = filter_retail_scope(actions, BASE_PRICE, stores)
-    markdowns = filter_active_markdowns(filter_retail_scope(actions, MARKDOWN, stores), run_date, until)
-    return filter_positive_markdown(join_price_markdown(bases, markdowns))
+    return filter_positive_markdown(join_price_markdown(filter_retail_scope(actions, BASE_PRICE, stores), markdowns))
+
+
+def price_pairs(actions: DataFrame, run_date: date, stores: Sequence[int] | None = None) -> DataFrame:
+    """One row per pair. Works on streams as well. To count or compare pairs, use ``markdown_totals``."""
+    return pair_with_bases(running_markdowns(actions, run_date, stores), actions, stores)
 
 
 def _pairable(actions: DataFrame, run_date: date, stores: Sequence[int] | None = None) -> DataFrame:
@@ -89,29 +95,42 @@ def best_pairs(actions: DataFrame, run_date: date) -> DataFrame:
     return filter_positive_markdown(extremes)
 
 
-def price_levels(actions: DataFrame, run_date: date, stores: Sequence[int] | None = None) -> DataFrame:
+def price_levels(actions: DataFrame, run_date: date) -> DataFrame:
     """How many ``bases`` and running ``markdowns`` each item has in each store at each amount."""
     return (
-        _pairable(actions, run_date, stores)
+        _pairable(actions, run_date)
         .groupBy(*PRICE_KEY, "retailamount")
         .agg(F.count_if(is_kind(BASE_PRICE)).alias("bases"), F.count_if(is_kind(MARKDOWN)).alias("markdowns"))
     )
 
 
-def pair_totals(actions: DataFrame, run_date: date, stores: Sequence[int] | None = None) -> DataFrame:
-    """The number of ``pairs`` and their ``discount_total`` per item, store and base price.
+def markdown_totals(actions: DataFrame, run_date: date, stores: Sequence[int] | None = None) -> DataFrame:
+    """Each distinct running markdown that has a pair, as its widest pair, with totals over all of its pairs.
+
+    The totals are ``pairs``, ``discount_total`` and, over the ``depth_pairs`` that have a positive base
+    price, the ``depth_total`` of discount divided by base price.
 
-    No pair is built. Walking up an item's distinct amounts, each base price pairs with all the markdowns
-    passed so far, so their running count and sum are enough.
+    No pair is built. Walking down an item's distinct amounts, a markdown pairs with all the base prices
+    passed so far, so running sums over those are enough.
     """
-    amount = F.col("retailamount")
-    below = Window.partitionBy(*PRICE_KEY).orderBy(amount).rowsBetween(Window.unboundedPreceding, -1)
-    levels = price_levels(actions, run_date, stores).withColumns(
-        {"cheaper": F.sum("markdowns").over(below), "cheaper_sum": F.sum(F.col("markdowns") * amount).over(below)}
+    amount, copies, is_base = F.col("retailamount"), F.col("count"), is_kind(BASE_PRICE)
+    dates = (F.when(~is_base, F.col(name)).alias(name) for name in ("effectivedate", "expirationdate"))
+    levels = _pairable(actions, run_date, stores).groupBy(*PRICE_KEY, "retailtype", amount, *dates).count()
+    dearer = Window.partitionBy(*PRICE_KEY).orderBy(amount.desc(), is_base).rowsBetween(Window.unboundedPreceding, 0)
+
+    def over_bases(value: Column) -> Column:
+        return F.sum(F.when(is_base, value)).over(dearer)
+
+    bases, positive_bases = over_bases(copies), over_bases(F.when(amount > 0, copies))
+    reciprocals = over_bases(F.when(amount > 0, copies / amount.cast("double")))
+    totals = levels.withColumns(
+        {
+            "base_price": F.max(amount_of(BASE_PRICE)).over(dearer),
+            "markdown_price": amount,
+            "pairs": copies * bases,
+            "discount_total": copies * (over_bases(copies * amount) - bases * amount),
+            "depth_pairs": copies * positive_bases,
+            "depth_total": copies * (positive_bases - amount.cast("double") * reciprocals),
+        }
     )
-    return levels.select(
-        *PRICE_KEY,
-        amount.alias("base_price"),
-        (F.col("bases") * F.col("cheaper")).alias("pairs"),
-        (F.col("bases") * (F.col("cheaper") * amount - F.col("cheaper_sum"))).alias("discount_total"),
-    ).where(F.col("pairs") > 0)
+    return totals.where(~is_base & (F.col("pairs") > 0)).drop("retailtype", "retailamount", "count")

@@ -6,7 +6,7 @@
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.payloads import (
@@ -16,16 +16,16 @@ from dealmill.functions.payloads import (
     expand_reco_items,
     listed_products,
     seeded_cid,
+    serialize_json,
     split_product_list,
 )
 from dealmill.operators.catalog import active_products
-from dealmill.operators.offers import items_of, offer_item_rows, semi_join_offer_ids
-from dealmill.operators.ordering import number_rows, top_per_group
-from dealmill.operators.overlap import shared_members
+from dealmill.operators.offers import items_of, offer_item_rows
+from dealmill.operators.ordering import number_rows
+from dealmill.operators.overlap import nearest_subjects
+from dealmill.operators.skew import lookup_join, use_all_cores
 from dealmill.sources.workspace import materialize
 
-# Members are numbered bucket by bucket. Changing this changes which member gets which new cid.
-CID_BUCKETS = 4096
 # Counters of the first pass of ``frequent_products``, and so the most rows that it broadcasts.
 FREQUENCY_BUCKETS = 1 << 16
 
@@ -44,14 +44,46 @@ def payload_documents(
     return assign_cid(lists, seed, PAYLOAD_CIDS).select("membership_nbr", document.alias("document"))
 
 
+def payload_texts(
+    lists: DataFrame,
+    seed: int,
+    inner_cid: bool = True,
+    indented: bool = False,
+    features: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """The JSON text of each of ``payload_documents``, as ``document``. Works on streams.
+
+    Only the cid and the product ids differ between documents. So a specimen is serialized once and each
+    row's values are set into its text, which saves formatting fifteen fixed features for every item.
+    """
+    product_mark, cid_mark = "<product>", 2**63 - 1
+
+    def specimen(items: int) -> Column:
+        marks = expand_reco_items(F.array_repeat(F.lit(product_mark), items), features)
+        return serialize_json(build_reco_envelope(F.lit(cid_mark), marks, inner_cid), indented)
+
+    def with_cid(text: str) -> Column:
+        return F.replace(F.lit(text), F.lit(str(cid_mark)), F.col("cid").cast("string"))
+
+    no_items, two_items = lists.sparkSession.range(0, 1, numPartitions=1).select(specimen(0), specimen(2)).first()
+    head, between, tail = two_items.split(product_mark)
+    # Escaping neither adds nor removes a comma, so the whole list is escaped at once, as ["..."].
+    wrapped = F.to_json(F.array("prod_id"))
+    products = F.replace(F.substring(wrapped, 3, F.length(wrapped) - 4), F.lit(","), F.lit(between))
+    filled = F.concat(with_cid(head), products, F.lit(tail))
+    text = F.when(F.col("prod_id").isNull(), with_cid(no_items)).otherwise(filled)
+    return assign_cid(lists, seed, PAYLOAD_CIDS).select(text.alias("document"))
+
+
 def product_deliveries(documents: DataFrame) -> DataFrame:
     """Per product ``p`` of parsed documents: its entries, the documents holding it, and its best position."""
     products = F.col("data.items.p")
     # Each list is followed by its distinct products, so that one pass counts both entries and documents.
-    rows = documents.select(F.size(products).alias("length"), F.concat(products, F.array_distinct(products)).alias("ps"))
+    both = F.concat(products, F.array_distinct(products))
+    rows = documents.select(F.size(products).alias("length"), both.alias("products"))
     is_entry = F.col("index") < F.col("length")
     return (
-        rows.select("length", F.posexplode_outer("ps").alias("index", "p"))
+        rows.select("length", F.posexplode_outer("products").alias("index", "p"))
         .where(F.col("index").isNotNull())
         .groupBy("p")
         .agg(
@@ -74,8 +106,7 @@ def next_cids(members: DataFrame, assigned: DataFrame) -> DataFrame:
     Members are numbered in the order of a hash, so a cid says nothing about the member number.
     """
     new = members.select("membership_nbr").join(assigned, "membership_nbr", "left_anti")
-    bucket = F.pmod(F.xxhash64("membership_nbr"), F.lit(CID_BUCKETS))
-    numbered = number_rows(new, [], [bucket, "membership_nbr"], "number", slice_by=bucket)
+    numbered = number_rows(new, [], [F.xxhash64("membership_nbr"), "membership_nbr"], "number")
     taken = assigned.agg(F.coalesce(F.max("cid"), F.lit(0))).scalar()
     return numbered.select("membership_nbr", (taken + F.col("number")).alias("cid"))
 
@@ -86,7 +117,7 @@ def clean_lists(lists: DataFrame, products: DataFrame) -> DataFrame:
     Lists are cleaned under a digest of their text and joined back, so rows need no id and copies of a list
     do not pile up in one group.
     """
-    keyed = lists.select(
+    keyed = use_all_cores(lists).select(
         "membership_nbr",
         F.unhex(F.sha2(F.coalesce("prod_id", F.lit("")), 256)).alias("digest"),
         listed_products(F.col("prod_id")).alias("pieces"),
@@ -124,36 +155,23 @@ def recommended_on_offer(
 ) -> DataFrame:
     """The recommended products that an offer held by the same member covers."""
     covers = offer_item_rows(items_of(offers, items), lookup).where(F.col("productId") != "")
-    covers = covers.select("offer_id", F.col("productId").alias("product_id")).distinct()
+    covers = materialize(covers.select("offer_id", F.col("productId").alias("product_id")).distinct(), "covers")
     member = F.trim("membership_id")
     number = member.try_cast("bigint")
-    held = semi_join_offer_ids(grants, offers).where(number.cast("string") == member)
     return (
-        held.select("offer_id", number.alias("membership_nbr"))
-        .distinct()
-        .join(covers, "offer_id")
+        lookup_join(grants, covers, "offer_id")
+        .where(number.cast("string") == member)
+        .select(number.alias("membership_nbr"), "product_id", "offer_id")
         .join(member_products(lists), ["membership_nbr", "product_id"])
         .groupBy("membership_nbr", "product_id", "best_position")
-        .agg(F.count("*").alias("offer_count"), F.min("offer_id").alias("first_offer_id"))
+        .agg(F.count_distinct("offer_id").alias("offer_count"), F.min("offer_id").alias("first_offer_id"))
     )
 
 
-def co_occurrences(pairs: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Each product with each other that ``min_shared`` or more members also have, in both directions.
-
-    ``pairs`` holds distinct ``membership_nbr`` and ``product_id``, and should be materialized.
-    """
-    holdings = pairs.select(F.col("product_id").alias("subject"), F.col("membership_nbr").alias("member"))
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "other_product_id")
-    return shared_members(holdings, min_shared).select(both_ways, F.col("shared").alias("shared_members"))
-
-
 def co_recommended(lists: DataFrame, n: int = 5, min_shared: int = 2) -> DataFrame:
     """For each product, the ``n`` others that are most often recommended to the same members."""
-    pairs = materialize(member_products(lists).drop("best_position"), "member-products")
-    order = [F.desc("shared_members"), "other_product_id"]
-    top = top_per_group(co_occurrences(pairs, min_shared), ["product_id"], order, n)
-    return top.select("product_id", "place", "other_product_id", "shared_members")
+    holdings = materialize(member_products(lists).drop("best_position").toDF("member", "subject"), "holdings")
+    return nearest_subjects(holdings, n, min_shared).toDF("product_id", "place", "other_product_id", "shared_members")
 
 
 def frequent_products(lists: DataFrame, share: float = 0.002) -> DataFrame:

@@ -63,11 +63,17 @@ def control_totals(records: DataFrame, *group_by: str) -> DataFrame:
 def savings_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The savings that were added, removed or changed between two days' records.
 
-    A clearance id can have several records, so each saving's terms are compared as a multiset.
+    A clearance id can have several records, so each saving's terms are compared as a multiset. A row counts
+    once, or as often as its ``copies`` column says.
     """
     columns = [*SAVINGS_KEY, *SAVINGS_TERMS]
-    both = before.select(*columns, F.lit(False).alias("later")).union(after.select(*columns, F.lit(True)))
-    terms = both.groupBy(*columns).agg(F.count_if(~F.col("later")).alias("old"), F.count_if("later").alias("new"))
+
+    def counted_as(name: str, records: DataFrame) -> DataFrame:
+        copies = F.col("copies") if "copies" in records.columns else F.lit(1)
+        return records.select(*columns, copies.alias(name))
+
+    both = counted_as("old", before).unionByName(counted_as("new", after), allowMissingColumns=True)
+    terms = both.groupBy(*columns).agg(*(F.coalesce(F.sum(day), F.lit(0)).alias(day) for day in ("old", "new")))
     old, new = F.col("old"), F.col("new")
     kind = F.when(F.sum(old) == 0, "added").when(F.sum(new) == 0, "removed").when(F.some(old != new), "changed")
     return (

@@ -55,24 +55,38 @@ def _with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
     return joined.drop(*renamed.values()).fillna({"_ways": 1})
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where any key (null too) may be hot, to a ``lookup`` with few rows per key.
 
     A lookup under the session's broadcast limit is left for Spark to broadcast. Beyond the limit, each hot
     key's rows are salted over several tasks and its lookup rows are copied to each of them. Finding hot
-    keys reads the key columns of ``rows`` once more, so pass a scan or a materialized table.
+    keys reads the key columns of ``rows`` once more. If ``rows`` are costly to compute, pass the table
+    that they come from as ``hot_in``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the lookup's salted copies")
     keys = [on] if isinstance(on, str) else list(on)
     if estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
         return rows.join(lookup, keys, how)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows if hot_in is None else hot_in, keys)
     salted = _with_ways(rows, hot, keys).withColumn("_salt", scatter(rows.columns, F.col("_ways")))
     copies = _with_ways(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def spread_for_fanout(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
+    """Partition compact rows by ``keys`` before a step that expands each of them many times over.
+
+    Adaptive execution merges partitions by their size before the expansion, which would leave the heavy
+    work to a few tasks. It respects an explicit count, which here follows the size of the ``source`` scan.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, estimated_bytes(source) // SMALL_SCAN_BYTES)
+    return rows.repartition(min(wanted, _sql_settings(rows).numShufflePartitions()), *keys)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small scan over every core before costly per-row work. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -57,7 +57,8 @@ class StagedExport(NamedTuple):
 
     def stage_sizes(self) -> DataFrame:
         """The number of ``records`` in the dump of each ``stage``."""
-        sizes = (rows.agg(F.lit(name).alias("stage"), F.count("*").alias("records")) for name, rows in self.stages.items())
+        records = F.count("*").alias("records")
+        sizes = (rows.agg(F.lit(name).alias("stage"), records) for name, rows in self.stages.items())
         return reduce(DataFrame.unionByName, sizes)
 
 
@@ -139,7 +140,7 @@ def export_typed_clearance(
     columns named in ``misfits``.
     """
     records = materialize(clearance_by_product(sources, stores, run_date).records(), "clearance-by-product")
-    judged = records.withColumn("misfits", misfit_columns(records, CLEARANCE_TYPED_EXPORT))
+    judged = records.select("*", misfit_columns(records, CLEARANCE_TYPED_EXPORT))
     fits = F.size("misfits") == 0
     return Screened(
         sink_parquet_schema(judged.where(fits), dated_path(output_root, run_date), CLEARANCE_TYPED_EXPORT),

@@ -19,8 +19,8 @@ from dealmill.functions.offers import (
     batch_of,
 )
 from dealmill.functions.times import first_run_date, last_run_date
-from dealmill.operators.catalog import attach_products, item_product_lookup
-from dealmill.operators.clearance import clearance_records, clearance_rows
+from dealmill.operators.catalog import item_product_lookup
+from dealmill.operators.clearance import clearance_records, clearance_rows, with_catalog_product
 from dealmill.operators.nesting import MAX_RECORD_ENTRIES, nest_offer_children, sized_offers
 from dealmill.operators.offers import (
     combinations,
@@ -29,8 +29,9 @@ from dealmill.operators.offers import (
     offer_item_rows,
     shape_offer_rows,
 )
-from dealmill.operators.prices import price_pairs
-from dealmill.operators.savings import mapping_figures, union_daily_savings
+from dealmill.operators.prices import markdown_totals
+from dealmill.operators.savings import SAVINGS_KEY, SAVINGS_TERMS, mapping_figures, union_daily_savings
+from dealmill.operators.skew import lookup_join
 from dealmill.schemas import DATE, FILED_SAVINGS, SAVINGS_HEADER, extend
 from dealmill.sources.daily_folder import FILING, DailyFolder
 from dealmill.sources.tables import Sources
@@ -86,9 +87,9 @@ class SavingsFeeds:
             return self.id_separator
         return "" if self.stores is not None and len(self.stores) == 1 else "-"
 
-    def price_pairs(self) -> DataFrame:
-        until = self.until.date() if self.until else None
-        return price_pairs(self.sources.retail_actions, self.run_time.date(), self.stores, until)
+    def _counted_markdowns(self) -> DataFrame:
+        totals = markdown_totals(self.sources.retail_actions, self.run_time.date(), self.stores)
+        return totals.withColumnRenamed("pairs", "copies")
 
     def offers(self, feeds: Sequence[str] = OFFER_FEEDS) -> DataFrame:
         """The offers that the given feeds publish, with the sizes of their children."""
@@ -97,8 +98,14 @@ class SavingsFeeds:
         candidates = discount_offers(tables.offers, codes, self.run_time, self.until)
         return sized_offers(candidates, tables.member_offers, tables.offer_items, tables.club_overrides)
 
+    def offer_headers(self) -> DataFrame:
+        """The headers of the records of both offer feeds."""
+        return shape_offer_rows(self.offers()).select(*SAVINGS_HEADER.names)
+
     def _clearance_records(self) -> DataFrame:
-        return clearance_records(self.price_pairs(), self.lookup, self._separator).withColumns(
+        first, last = self.run_time.date(), (self.until or self.run_time).date()
+        records = clearance_records(self.sources.retail_actions, self.lookup, first, self.stores, self._separator, last)
+        return records.withColumns(
             {
                 "feed": F.lit(CLEARANCE_FEED),
                 "batch": F.lit(CLEARANCE_FEED),
@@ -134,22 +141,30 @@ class SavingsFeeds:
             parts.append(self._offer_records(offer_feeds))
         return union_daily_savings(*parts, schema=DATED_SAVINGS)
 
-    def headers(self) -> DataFrame:
-        """The headers of all records. No list is built and the catalog is not read."""
-        clearance = clearance_rows(self.price_pairs(), self._separator)
-        return union_daily_savings(clearance, shape_offer_rows(self.offers()), schema=SAVINGS_HEADER)
+    def terms(self) -> DataFrame:
+        """The savings and their terms, each standing for so many ``copies``. No list is built.
+
+        A markdown's records are represented by the one with the largest discount. Base prices do not depend
+        on the run date, so that is enough to compare runs over the same sources.
+        """
+        columns = [*SAVINGS_KEY, *SAVINGS_TERMS, "copies"]
+        clearance = clearance_rows(self._counted_markdowns(), self._separator)
+        offers = self.offer_headers().withColumn("copies", F.lit(1))
+        return clearance.select(*columns).unionByName(offers.select(*columns))
 
     def item_entries(self) -> DataFrame:
-        """The item entries of all records, unnested, each with its number of ``copies`` in its record.
+        """The item entries of all records, unnested, each with its number of ``copies`` in the feed.
 
-        Also gives the record's ``feed``, ``savingsId`` and ``endDate``. Audiences are counted, not joined.
+        Also gives the record's ``feed``, ``savingsId`` and ``endDate``. Audiences and price pairs are
+        counted, not joined.
         """
-        clearance = attach_products(clearance_rows(self.price_pairs(), self._separator), self.lookup)
-        clearance = clearance.withColumns({"feed": F.lit(CLEARANCE_FEED), "copies": F.lit(1)})
+        clearance = clearance_rows(with_catalog_product(self._counted_markdowns(), self.lookup), self._separator)
+        clearance = clearance.withColumn("feed", F.lit(CLEARANCE_FEED))
         offers = self.offers().select(
             "offer_id", "feed", "end_datetime", combinations("member_rows", "override_rows").alias("copies")
         )
-        offered = offer_item_rows(filter_item_present(self.sources.offer_items).join(offers, "offer_id"), self.lookup)
+        items = lookup_join(filter_item_present(self.sources.offer_items), offers, "offer_id")
+        offered = offer_item_rows(items, self.lookup)
         columns = ["feed", "savingsId", "endDate", "itemId", "productId", "productItemMappingStatus", "copies"]
         return clearance.select(*columns).unionByName(offered.select(*columns))
 

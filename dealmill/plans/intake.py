@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.operators.extract import parse_extract
+from dealmill.operators.skew import use_all_cores
 from dealmill.operators.source_audits import with_price_verdicts
 from dealmill.sources.parquet import sink_parquet
+from dealmill.sources.workspace import materialize
 
 
 class Screened(NamedTuple):
@@ -28,7 +30,8 @@ def validate_price_actions(actions: DataFrame, clean_path: str, quarantine_path:
 
 def load_offer_extract(lines: DataFrame, table_path: str, quarantine_path: str) -> Screened:
     """Load the text export of offer rows as a typed table, and keep unreadable lines as they came."""
-    parsed, is_readable = parse_extract(lines), F.col("reject_reason").isNull()
+    parsed = materialize(parse_extract(use_all_cores(lines)), "parsed-extract")
+    is_readable = F.col("reject_reason").isNull()
     return Screened(
         sink_parquet(parsed.where(is_readable).drop("raw_line", "reject_reason"), table_path),
         sink_parquet(parsed.where(~is_readable).select("line_id", "raw_line", "reject_reason"), quarantine_path),

@@ -4,11 +4,9 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealmill.functions.payloads import serialize_json
 from dealmill.operators.conform import require_schema
-from dealmill.operators.recommendations import assign_cid, payload_documents
+from dealmill.operators.recommendations import assign_cid, payload_documents, payload_texts
 from dealmill.operators.skew import use_all_cores
 from dealmill.schemas import MEMBER_CID_TABLE, PAYLOAD, RECOMMENDATIONS
 from dealmill.sources.json_files import ParsedDocuments, scan_json_documents, sink_json_documents, sink_json_file
@@ -30,17 +28,17 @@ def write_payloads(
     spark: SparkSession, input_path: str, output_path: str, seed: int, features: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Write one document per row as JSON lines, and return the documents beside their member numbers."""
-    documents = payload_documents(use_all_cores(_member_table(spark, input_path)), seed, features=features)
-    sink_json_documents(documents.select(serialize_json(F.col("document"))), output_path)
-    return documents
+    lists = _member_table(spark, input_path)
+    sink_json_documents(payload_texts(use_all_cores(lists), seed, features=features), output_path)
+    return payload_documents(lists, seed, features=features)
 
 
 def write_payload_file(
     spark: SparkSession, input_path: str, output_path: str, seed: int, inner_cid: bool = False, as_array: bool = False
 ) -> None:
     """Deliver all documents as one file of indented, comma-separated JSON."""
-    documents = payload_documents(use_all_cores(_member_table(spark, input_path)), seed, inner_cid)
-    sink_json_file(documents.select(serialize_json(F.col("document"), indented=True)), output_path, as_array)
+    lists = use_all_cores(_member_table(spark, input_path))
+    sink_json_file(payload_texts(lists, seed, inner_cid, indented=True), output_path, as_array)
 
 
 def read_payload_files(spark: SparkSession, path: str) -> ParsedDocuments:

@@ -16,7 +16,7 @@ from dealmill.operators.recommendations import next_cids
 from dealmill.operators.skew import lookup_join
 from dealmill.schemas import BOOLEAN, DATE, INT, LONG, MEMBER_OFFERS, MONEY, RETAIL_ACTIONS, TEXT, extend, record
 from dealmill.sources.merge_table import MergeTable
-from dealmill.sources.parquet import sink_parquet
+from dealmill.sources.parquet import sink_parquet_schema
 
 AUDIENCE = extend(MEMBER_OFFERS, times_granted=LONG)
 QUARANTINED_GRANTS = extend(MEMBER_OFFERS, reason=TEXT, load_id=TEXT)
@@ -60,9 +60,9 @@ class AudienceTable:
             .when(is_member_id(F.col("membership_id")), None)
             .otherwise("malformed_member_id")
         )
-        judged = lookup_join(grants, known, "offer_id", "left").withColumns({"reason": reason, "load_id": F.lit(load_id)})
-        rejected = judged.where(F.col("reason").isNotNull()).select(*QUARANTINED_GRANTS.names)
-        sink_parquet(rejected, f"{self._quarantine}/{load_id}")
+        judged = lookup_join(grants, known, "offer_id", "left").withColumn("reason", reason)
+        rejected = judged.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
+        sink_parquet_schema(rejected, f"{self._quarantine}/{load_id}", QUARANTINED_GRANTS)
         good = semi_join_offer_ids(member_grants(grants), offers)
         return self._table.merge(good.withColumn("times_granted", F.lit(1)), load_id)
 
@@ -72,7 +72,9 @@ class AudienceTable:
     def quarantined(self) -> DataFrame:
         """The rejected rows of all applied loads, with their ``reason`` and ``load_id``."""
         spark, folders = self._table.spark, [f"{self._quarantine}/{load}" for load in self._table.loads]
-        return spark.read.schema(QUARANTINED_GRANTS).parquet(*folders) if folders else no_rows(spark, QUARANTINED_GRANTS)
+        if not folders:
+            return no_rows(spark, QUARANTINED_GRANTS)
+        return spark.read.schema(QUARANTINED_GRANTS).parquet(*folders)
 
 
 class CurrentPrices:

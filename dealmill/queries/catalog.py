@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.functions.offers import BROADREACH_SOURCES
 from dealmill.operators import catalog, mapping_audits
 from dealmill.operators.offers import discount_offers, items_of, shape_offer_rows
-from dealmill.operators.prices import pair_totals
+from dealmill.operators.prices import markdown_totals
 from dealmill.plans.feeds import SavingsFeeds
 from dealmill.queries import common
 from dealmill.queries.common import ITEM_PRODUCTS, LOOKUP, RUN_DATE, RUN_TIME
@@ -72,7 +72,8 @@ JOIN {ITEM_PRODUCTS} ON item_nbr = item_number JOIN {LOOKUP} USING (item_nbr)"""
 def clearance_mapping_exceptions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's clearance items that have no active product or several, with the cause."""
     sources = Sources.in_folder(spark, data_dir)
-    return mapping_audits.clearance_mapping_exceptions(pair_totals(sources.retail_actions, run_date), *sources.catalog)
+    markdowns = markdown_totals(sources.retail_actions, run_date)
+    return mapping_audits.clearance_mapping_exceptions(markdowns, *sources.catalog)
 
 
 CLEARANCE_MAPPING_EXCEPTIONS_SQL = f"""

@@ -4,11 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealmill.operators.catalog import item_product_lookup
-from dealmill.operators.clearance import clearance_records
 from dealmill.operators.mapping_audits import reconcile_clearance_variants
-from dealmill.operators.prices import price_pairs
-from dealmill.plans.exports import clearance_by_product, export_clearance_by_product, export_typed_clearance
+from dealmill.operators.prices import markdown_totals
+from dealmill.plans.exports import export_clearance_by_product, export_typed_clearance
 from dealmill.plans.feeds import publish_clearance
 from dealmill.queries import common
 from dealmill.queries.common import RUN_DATE, STORE
@@ -76,9 +74,7 @@ def clearance_variant_reconciliation(
 ) -> DataFrame:
     """Where the one-product and the all-products clearance feeds disagree, and why."""
     sources = Sources.in_folder(spark, data_dir)
-    lookup = item_product_lookup(*sources.catalog)
-    one_product = clearance_records(price_pairs(sources.retail_actions, run_date, [store]), lookup)
-    return reconcile_clearance_variants(one_product, clearance_by_product(sources, [store], run_date).records())
+    return reconcile_clearance_variants(markdown_totals(sources.retail_actions, run_date, [store]), *sources.catalog)
 
 
 CLEARANCE_VARIANT_RECONCILIATION_SQL = f"""

@@ -69,7 +69,7 @@ def savings_day_changes(
 ) -> DataFrame:
     """The savings that consumers must add, remove or refresh between this run and the next day's."""
     sources = Sources.in_folder(spark, data_dir)
-    today, tomorrow = (SavingsFeeds(sources, at, [store]).headers() for at in (run_time, run_time + timedelta(days=1)))
+    today, tomorrow = (SavingsFeeds(sources, at, [store]).terms() for at in (run_time, run_time + timedelta(days=1)))
     return savings_changes(today, tomorrow)
 
 

@@ -92,7 +92,9 @@ class Location:
         draft = self.parent / f".{self.name}.{uuid4().hex}"
         copy_bytes = getattr(self._hadoop, "org.apache.hadoop.io.IOUtils").copyBytes
         bounded = getattr(self._hadoop, "org.apache.commons.io.input.BoundedInputStream")
-        output = self._fs.create(draft._path, False)
+        # Hadoop's local file system would put a checksum file beside this one.
+        file_system = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        output = file_system.create(draft._path, False)
         try:
             output.write(head.encode())
             for piece, length in pieces:

@@ -12,12 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from dealmill.functions.offers import AUDIENCE_THRESHOLD, BROADREACH_SOURCES, PERSONALIZED_SOURCES
-from dealmill.functions.payloads import serialize_json
 from dealmill.operators.audiences import count_members_per_offer, split_audience_tiers
 from dealmill.operators.offers import discount_offers, items_of, offer_item_rows, running_offers
 from dealmill.operators.price_reports import weekly_markdowns
 from dealmill.operators.prices import price_pairs
-from dealmill.operators.recommendations import payload_documents
+from dealmill.operators.recommendations import payload_texts
 from dealmill.schemas import DATE, ITEM_ENTRY, LONG, PAYLOAD, PRICE, SAVINGS, TEXT, record
 from dealmill.sources.json_files import scan_json_lines
 from dealmill.sources.merge_table import MergeTable
@@ -132,8 +131,8 @@ class PayloadsStream(StreamJob):
     """Appends one JSON document per arriving recommendation row, exactly once."""
 
     def start(self, lists: DataFrame, seed: int, interval: str | None = None) -> StreamingQuery:
-        texts = payload_documents(lists, seed).select(serialize_json(F.col("document")).alias("document"))
-        return self._start(texts.writeStream.format("text").option("path", self.output_path), interval)
+        writer = payload_texts(lists, seed).writeStream.format("text")
+        return self._start(writer.option("path", self.output_path), interval)
 
     def read(self) -> DataFrame:
         return scan_json_lines(self.spark, self.output_path, PAYLOAD)
