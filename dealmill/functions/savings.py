@@ -29,7 +29,7 @@ def markdown_amount(base: Column, markdown: Column) -> Column:
 
 def wrap_club_array(club: Column) -> Column:
     """One store as the list of stores of a savings record."""
-    return F.array(club.cast("int"))
+    return F.array(club.try_cast("int"))
 
 
 def resolve_product_id(own: Column, mapped: Column) -> Column:

@@ -11,6 +11,7 @@ from dealmill.functions.offers import AUDIENCE_THRESHOLD, audience_tier, is_memb
 from dealmill.operators.offers import items_of, semi_join_offer_ids
 from dealmill.operators.ordering import number_rows, running_totals
 from dealmill.operators.skew import lookup_join, spread_for_fanout
+from dealmill.sources.workspace import materialize
 
 PAGE_SIZE = 1000
 # 2**13 registers estimate a distinct count with a standard error of about 1.1%.
@@ -35,12 +36,12 @@ def holdings(grants: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def count_members_per_offer(grants: DataFrame) -> DataFrame:
-    """Each offer's grant rows as ``number_of_members``, with repeats and unusable ids. Works on streams."""
+    """Each offer's grant rows as ``number_of_members``, with repeats and unusable ids."""
     return grants.groupBy("offer_id").agg(F.count("*").alias("number_of_members"))
 
 
 def audience_sizes(grants: DataFrame, offers: DataFrame) -> DataFrame:
-    """``number_of_members`` for those of ``offers`` that have a grant."""
+    """``number_of_members`` for those of ``offers`` that have a grant. Works on streams."""
     return count_members_per_offer(grants).join(offers.select("offer_id"), "offer_id", "left_semi")
 
 
@@ -100,9 +101,9 @@ def stacked_offers(grants: DataFrame, offers: DataFrame, items: DataFrame) -> Da
     Most items are in one offer only and cannot stack. They are dropped, and with them most offers, before
     any audience is multiplied by its offer's items.
     """
-    covers = items_of(offers, items).select("offer_id", "item_number").distinct()
+    covers = materialize(items_of(offers, items).select("offer_id", "item_number").distinct(), "covers")
     contested = covers.groupBy("item_number").count().where(F.col("count") > 1)
-    contested_covers = covers.join(contested, "item_number", "left_semi")
+    contested_covers = lookup_join(covers, contested, "item_number", "left_semi")
     return (
         join_member_offers(member_grants(grants), contested_covers)
         .groupBy("membership_id", "item_number")

@@ -81,12 +81,12 @@ def join_product_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         F.col("product_id").alias("catalogProductId"),
         F.col("product_count").alias("ProductCount"),
     )
-    return rows.join(catalog, "itemId", "left").select(*rows.columns, "catalogProductId", "ProductCount")
+    return lookup_join(rows, catalog, "itemId", "left").select(*rows.columns, "catalogProductId", "ProductCount")
 
 
 def join_product_count(rows: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
     """Add ``ProductCount`` by ``itemId``. An ``inner`` join drops the rows of unmapped items."""
-    joined = rows.join(counts.withColumnRenamed("item_nbr", "itemId"), "itemId", how)
+    joined = lookup_join(rows, counts.withColumnRenamed("item_nbr", "itemId"), "itemId", how)
     return joined.select(*rows.columns, "ProductCount")
 
 

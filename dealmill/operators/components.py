@@ -5,13 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.operators.skew import lookup_join
 from dealmill.sources.workspace import materialize
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``target`` in ``moves``, where they have one."""
     step = moves.select(F.col("node").alias(column), F.col("target").alias("_next"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return lookup_join(rows, step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

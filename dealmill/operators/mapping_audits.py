@@ -72,7 +72,8 @@ def duplicate_links(links: DataFrame, products: DataFrame) -> DataFrame:
     """Active links that come more than once. ``only_product`` marks items that merely look ambiguous."""
     counted = counted_links(links, products)
     per_item = counted.groupBy("item_nbr").agg((F.count("*") == 1).alias("only_product"))
-    return counted.where((F.col("link_rows") > 1) | (F.col("active_rows") > 1)).join(per_item, "item_nbr")
+    repeated = counted.where((F.col("link_rows") > 1) | (F.col("active_rows") > 1))
+    return lookup_join(repeated, per_item, "item_nbr")
 
 
 def clearance_mapping_exceptions(markdown_totals: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def offer_mapping_exceptions(published: DataFrame, items: DataFrame, lookup: Dat
 
 def offer_product_conflicts(items: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:
     """Product ids given on offers that are not an active product of their item, and why not."""
-    named = F.col("item_number").isNotNull() & (F.col("product_id") != "")
-    claims = items.where(named).select("offer_id", "item_number", "product_id").distinct()
+    named = items.where(F.col("item_number").isNotNull() & (F.col("product_id") != ""))
+    claims = named.select("offer_id", "item_number", "product_id").distinct()
     confirmed = distinct_item_products(links, products).toDF("item_number", "product_id")
     known = products.groupBy(F.col("prod_id").alias("product_id")).agg(
         F.count_if(F.col("prod_status_cd") == ACTIVE).alias("active_rows")
@@ -124,11 +125,11 @@ def offer_product_conflicts(items: DataFrame, links: DataFrame, products: DataFr
         .when(F.col("active_rows") == 0, "inactive_product")
         .otherwise("not_linked")
     )
-    return (
-        claims.join(confirmed, ["item_number", "product_id"], "left_anti")
-        .join(known, "product_id", "left")
-        .join(pick_product_per_item(links, products).toDF("item_number", "catalog_product"), "item_number", "left")
-        .select(*claims.columns, conflict.alias("conflict"), "catalog_product")
+    contradicted = lookup_join(claims, confirmed, ["item_number", "product_id"], "left_anti", hot_in=named)
+    judged = lookup_join(contradicted, known, "product_id", "left", hot_in=named)
+    picked = pick_product_per_item(links, products).toDF("item_number", "catalog_product")
+    return lookup_join(judged, picked, "item_number", "left", hot_in=named).select(
+        *claims.columns, conflict.alias("conflict"), "catalog_product"
     )
 
 
@@ -150,7 +151,7 @@ def product_families(links: DataFrame, products: DataFrame) -> DataFrame:
         F.count("*").alias("family_items"),
         F.sum("products").alias("family_products"),
     )
-    return labelled.join(families, "component").drop("component", "products")
+    return lookup_join(labelled, families, "component").drop("component", "products")
 
 
 def reconcile_clearance_variants(markdown_totals: DataFrame, links: DataFrame, products: DataFrame) -> DataFrame:

@@ -59,7 +59,10 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def with_both_sides(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of ``facts``, keyed by ``subject``, for both ends of each pair as ``x_a`` and ``x_b``."""
+    """Add the columns of ``facts``, keyed by ``subject``, for both ends of each pair as ``x_a`` and ``x_b``.
+
+    Pass stored ``facts``: they are read twice, and a scan lets adaptive execution split a hot subject.
+    """
     for side in ("a", "b"):
         names = {name: side if name == "subject" else f"{name}_{side}" for name in facts.columns}
         pairs = pairs.join(facts.withColumnsRenamed(names), side, how)
@@ -68,7 +71,7 @@ def with_both_sides(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> D
 
 def _add_deferred(counted: DataFrame, deferred: DataFrame, busy: DataFrame, minimum: int) -> DataFrame:
     """Complete the counts of the pairs that can still reach ``minimum`` by looking up deferred members."""
-    lists = deferred.groupBy("subject").agg(F.collect_list("member").alias("deferred"))
+    lists = materialize(deferred.groupBy("subject").agg(F.collect_list("member").alias("deferred")), "deferred")
     nobody = F.array().cast(lists.schema["deferred"].dataType)
     open_members = F.array_union(F.coalesce("deferred_a", nobody), F.coalesce("deferred_b", nobody))
     probes = (
@@ -96,8 +99,8 @@ def shared_members(holdings: DataFrame, minimum: int, tile: int = TILE) -> DataF
         return _count_pairs(_pairs_per_member(holdings, holdings)).where(F.col("shared") >= minimum)
 
     large_enough = holdings.groupBy("subject").count().where(F.col("count") >= minimum)
-    busy = lookup_join(holdings, busy_members, "member").join(large_enough, "subject", "left_semi")
-    busy = materialize(busy, "busy-holdings")
+    busy = lookup_join(holdings, busy_members, "member")
+    busy = materialize(lookup_join(busy, large_enough, "subject", "left_semi", hot_in=holdings), "busy-holdings")
     deferred = top_per_group(busy, ["subject"], [F.desc("degree"), "member"], minimum - 1)
     proposing = materialize(busy.join(deferred, ["subject", "member"], "left_anti"), "proposing")
     ordinary = lookup_join(holdings, busy_members, "member", "left_anti")
@@ -120,7 +123,7 @@ def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
 
 def overlaps(holdings: DataFrame, minimum: int) -> DataFrame:
     """``shared_members`` with the size of both subjects and their Jaccard index."""
-    sizes = holdings.groupBy("subject").agg(F.count("*").alias("members"))
+    sizes = materialize(holdings.groupBy("subject").agg(F.count("*").alias("members")), "sizes")
     pairs = with_both_sides(shared_members(holdings, minimum), sizes)
     index = jaccard(F.col("shared"), F.col("members_a"), F.col("members_b"))
     return pairs.select("a", "b", "shared", "members_a", "members_b", index.alias("jaccard"))

@@ -20,6 +20,7 @@ from dealmill.operators.prices import (
     price_levels,
     priced_actions,
 )
+from dealmill.operators.skew import lookup_join
 
 WHOLE_CHAIN = "ALL"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -92,7 +93,7 @@ def offer_stacking(actions: DataFrame, offers: DataFrame, items: DataFrame, run_
     covers = items_of(offers, items).select("offer_id", F.col("item_number").alias("itemnbr")).distinct()
     is_percent, value = F.col("discount_type") == PERCENT_TYPE, F.col("discount_value")
     applying = (
-        covers.join(stores, "itemnbr")
+        lookup_join(covers, stores, "itemnbr")
         .join(offers, "offer_id")
         .withColumn("clubnbr", F.explode(F.array_intersect(F.col("club_list").cast("array<bigint>"), "stores")))
         .groupBy(*PRICE_KEY)

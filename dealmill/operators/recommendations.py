@@ -122,14 +122,14 @@ def clean_lists(lists: DataFrame, products: DataFrame) -> DataFrame:
         F.unhex(F.sha2(F.coalesce("prod_id", F.lit("")), 256)).alias("digest"),
         listed_products(F.col("prod_id")).alias("pieces"),
     )
+    mentions = keyed.select("digest", F.posexplode(F.array_distinct("pieces")).alias("position", "prod_id"))
     kept = (
-        keyed.select("digest", F.posexplode(F.array_distinct("pieces")).alias("position", "prod_id"))
-        .join(active_products(products).distinct(), "prod_id", "left_semi")
+        lookup_join(mentions, active_products(products).distinct(), "prod_id", "left_semi")
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.struct("position", "prod_id")))["prod_id"].alias("kept"))
     )
     counted = keyed.select("membership_nbr", "digest", F.size("pieces").alias("listed"))
-    return counted.join(kept, "digest", "left").select(
+    return lookup_join(counted, kept, "digest", "left").select(
         "membership_nbr",
         F.concat_ws(",", "kept").alias("prod_id"),
         "listed",

@@ -1,8 +1,8 @@
 """Joins and scans that stay balanced when one key holds much of a table.
 
-Adaptive execution splits a skewed join by itself, except when the next step groups or joins on the same
-key and so wants to keep the join's partitioning. That is the usual case here (grants are joined to their
-offer and then grouped by it), and it is what ``lookup_join`` is for.
+Adaptive execution splits a skewed join by itself only if both sides come straight from a shuffle and the
+next step does not rely on the join's partitioning. A side that was grouped by the join key breaks the first
+condition, and grouping the result by that key breaks the second. Such joins go through ``lookup_join``.
 """
 
 from collections.abc import Sequence
@@ -15,11 +15,23 @@ from pyspark.sql import functions as F
 PIECES_PER_PARTITION = 4
 # Spark hands a file smaller than this to a single task.
 SMALL_SCAN_BYTES = 4 << 20
+# Adaptive execution merges the shuffle of a table smaller than this into one task, salted or not.
+TINY_TABLE_BYTES = 256 << 10
+
+
+def _plan_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for stored tables comes from their files. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The planner's size estimate, which for stored tables comes from their files. Runs no job.
+
+    The planner takes a join to be as large as the product of its sides, so the estimate is capped at the
+    size of all that is scanned. It only ever decides how rows are spread, never that they are broadcast.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    return min(_plan_bytes(plan), sum(_plan_bytes(scans.apply(index)) for index in range(scans.size())))
 
 
 def _sql_settings(rows: DataFrame):
@@ -48,6 +60,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
+def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
+    settings = _sql_settings(rows)
+    if estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+        return False
+    merges_partitions = settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()
+    return not merges_partitions or estimated_bytes(rows) >= TINY_TABLE_BYTES
+
+
 def _with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = {key: f"_hot_{key}" for key in keys}
     same_key = reduce(lambda a, b: a & b, (F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()))
@@ -60,15 +80,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, where any key (null too) may be hot, to a ``lookup`` with few rows per key.
 
-    A lookup under the session's broadcast limit is left for Spark to broadcast. Beyond the limit, each hot
-    key's rows are salted over several tasks and its lookup rows are copied to each of them. Finding hot
-    keys reads the key columns of ``rows`` once more. If ``rows`` are costly to compute, pass the table
-    that they come from as ``hot_in``.
+    A lookup that looks small is joined plainly, and Spark broadcasts it if its own size check agrees. Beyond
+    the session's broadcast limit, each hot key's rows are salted over several tasks and its lookup rows are
+    copied to each of them. Finding hot keys computes the key columns of ``rows`` once more; if that is
+    costly, pass the table that they come from as ``hot_in``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the lookup's salted copies")
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(lookup) <= _sql_settings(rows).autoBroadcastJoinThreshold():
+    if not _needs_salt(rows, lookup):
         return rows.join(lookup, keys, how)
     hot = hot_keys(rows if hot_in is None else hot_in, keys)
     salted = _with_ways(rows, hot, keys).withColumn("_salt", scatter(rows.columns, F.col("_ways")))

@@ -13,6 +13,7 @@ from dealmill.functions.savings import clearance_savings_id
 from dealmill.functions.times import wall_clock
 from dealmill.operators.offers import filter_item_present, with_row_count
 from dealmill.operators.prices import BASE_PRICE, MARKDOWN, is_kind
+from dealmill.operators.skew import lookup_join
 
 
 class ForeignKey(NamedTuple):
@@ -111,6 +112,7 @@ def override_problems(overrides: DataFrame, offers: DataFrame) -> DataFrame:
     """The distinct store overrides that contradict their offer or each other, with all their ``problems``."""
     distinct = overrides.distinct()
     variants = distinct.groupBy("offer_id", "club_number").agg(F.count("*").alias("variants"))
+    counted = lookup_join(distinct, variants, ["offer_id", "club_number"], "left", hot_in=overrides)
     parents = offers.select(
         "offer_id",
         "club_list",
@@ -129,8 +131,7 @@ def override_problems(overrides: DataFrame, offers: DataFrame) -> DataFrame:
     }
     problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
     return (
-        distinct.join(variants, ["offer_id", "club_number"], "left")
-        .join(parents, "offer_id", "left")
+        lookup_join(counted, parents, "offer_id", "left", hot_in=overrides)
         .select(*overrides.columns, problems.alias("problems"))
         .where(F.size("problems") > 0)
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from dealmill.schemas import TEXT, extend
 from dealmill.sources.storage import Location, write_folder
-from dealmill.sources.workspace import materialize, work_folder
+from dealmill.sources.workspace import materialize
 
 SEPARATOR = ",\n"
 # In indented JSON, only a top-level document opens at the start of a line.
@@ -39,22 +39,25 @@ def sink_json_documents(texts: DataFrame, path: str) -> None:
 def sink_json_file(texts: DataFrame, path: str, as_array: bool = False) -> None:
     """Write a column of JSON texts to one new file, with a comma after each but the last.
 
-    All tasks write their share to the shared work folder, commas included. What remains for one machine
-    is to copy those bytes end to end. ``as_array`` adds the brackets that make the file one JSON value.
+    All tasks write their share at once, commas included, and the file system joins the shares. The file
+    appears whole or not at all. ``as_array`` adds the brackets that make it one JSON value.
     """
-    spark = texts.sparkSession
-    target = Location(spark, path)
+    target = Location(texts.sparkSession, path)
     if target.exists():
         raise FileExistsError(f"{target} has already been delivered")
-    shares = Location(spark, work_folder(spark, "documents"))
-    texts.write.mode("append").text(str(shares), compression="none", lineSep=SEPARATOR)
-
-    files = (shares / name for name in shares.names() if name.startswith("part-"))
-    pieces = [(file, size) for file in files if (size := file.size())]
-    if pieces:
-        last, size = pieces.pop()
-        pieces.append((last, size - len(SEPARATOR)))
-    target.publish_joined(pieces, *(("[\n", "\n]") if as_array else ()))
+    with target.parent.temporary_folder("_shares") as folder:
+        texts.write.mode("append").text(str(folder), compression="none", lineSep=SEPARATOR)
+        shares = [file for name in folder.names() if name.startswith("part-") and (file := folder / name).size()]
+        if shares:
+            last, shares[-1] = shares[-1], folder / "without-last-comma"
+            shares[-1].write_copy([(last, last.size() - len(SEPARATOR))])
+        if as_array:
+            shares = [folder / "opening", *shares, folder / "closing"]
+            shares[0].write_text("[\n")
+            shares[-1].write_text("\n]")
+        whole = folder / "whole"
+        whole.write_concatenation(shares)
+        whole.move_to(target)
 
 
 def scan_document_texts(spark: SparkSession, path: str) -> DataFrame:

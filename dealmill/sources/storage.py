@@ -5,7 +5,8 @@ where it can be restored until its owner clears it.
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 STAGING = "_staging"
 INCOMING = "_incoming"
 REPLACED = "_replaced"
+CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
 class Location:
@@ -23,8 +25,9 @@ class Location:
             raise ValueError("a path is required")
         self.spark = spark
         self._text = str(path).rstrip("/") or "/"
-        self._hadoop = spark.sparkContext._jvm
-        self._path = getattr(self._hadoop, "org.apache.hadoop.fs.Path")(self._text)
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_class(self._text)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -64,6 +67,15 @@ class Location:
         folder._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Create a uniquely named folder inside this one that lasts until the block ends."""
+        folder = self.new_scratch_folder(prefix)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -73,40 +85,46 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that readers see whole or not at all. Fails if it exists."""
-        self.publish_joined([], head=text)
+    def _plain_fs(self):
+        """The file system without the checksum files that Hadoop's local one puts beside what it writes."""
+        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
 
-    def publish_joined(self, pieces: list[tuple["Location", int]], head: str = "", tail: str = "") -> None:
-        """Create one file from ``head``, so many leading bytes of each piece, and ``tail``.
+    def write_text(self, text: str) -> None:
+        with closing(self._plain_fs().create(self._path, False)) as output:
+            output.write(text.encode())
 
-        The bytes are streamed inside the JVM and never parsed. The file appears whole or not at all, and
-        must not exist yet.
-        """
+    def publish_text(self, text: str) -> None:
+        """Create a small file that readers see whole or not at all. Fails if it exists."""
         draft = self.parent / f".{self.name}.{uuid4().hex}"
-        copy_bytes = getattr(self._hadoop, "org.apache.hadoop.io.IOUtils").copyBytes
-        bounded = getattr(self._hadoop, "org.apache.commons.io.input.BoundedInputStream")
-        # Hadoop's local file system would put a checksum file beside this one.
-        file_system = self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
-        output = file_system.create(draft._path, False)
-        try:
-            output.write(head.encode())
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def write_copy(self, pieces: Sequence[tuple["Location", int]]) -> None:
+        """Create this file from so many leading bytes of each piece. The bytes stream inside the JVM."""
+        copy_bytes = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        bounded = getattr(self._jvm, "org.apache.commons.io.input.BoundedInputStream")
+        with closing(self._plain_fs().create(self._path, False)) as output:
             for piece, length in pieces:
-                stream = piece._fs.open(piece._path)
-                try:
+                with closing(piece._fs.open(piece._path)) as stream:
                     copy_bytes(bounded(stream, length), output, 1 << 20, False)
-                finally:
-                    stream.close()
-            output.write(tail.encode())
-        finally:
-            output.close()
-        draft.move_to(self)
+
+    def write_concatenation(self, files: Sequence["Location"]) -> None:
+        """Create this file from non-empty files of its own folder, which may be used up.
+
+        HDFS does this by relinking their blocks, without moving a byte. Object stores have to copy.
+        """
+        file_system = self._plain_fs()
+        if not files or not file_system.hasPathCapability(self._path, CONCAT_CAPABILITY):
+            self.write_copy([(file, file.size()) for file in files])
+            return
+        paths = self.spark.sparkContext._gateway.new_array(self._path_class, len(files))
+        for index, file in enumerate(files):
+            paths[index] = file._path
+        self.write_text("")
+        file_system.concat(self._path, paths)
 
 
 def replace_folder(root: Location, name: str, write: Callable[[Location], None]) -> None:

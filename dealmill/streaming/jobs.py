@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from dealmill.functions.offers import AUDIENCE_THRESHOLD, BROADREACH_SOURCES, PERSONALIZED_SOURCES
-from dealmill.operators.audiences import count_members_per_offer, split_audience_tiers
+from dealmill.operators.audiences import audience_sizes, split_audience_tiers
 from dealmill.operators.offers import discount_offers, items_of, offer_item_rows, running_offers
 from dealmill.operators.price_reports import weekly_markdowns
 from dealmill.operators.prices import price_pairs
@@ -53,12 +53,8 @@ class AudienceTiersStream(StreamJob):
         interval: str | None = None,
     ) -> StreamingQuery:
         """Grants are counted before they meet the offers, so the state is one number per offer."""
-        running = running_offers(offers, PERSONALIZED_SOURCES, run_time).select("offer_id")
-
-        def tiers(sizes: DataFrame) -> DataFrame:
-            return split_audience_tiers(sizes.join(running, "offer_id", "left_semi"), threshold)
-
-        return self._start(upsert_into(self._table(), count_members_per_offer(grants), tiers), interval)
+        sizes = audience_sizes(grants, running_offers(offers, PERSONALIZED_SOURCES, run_time))
+        return self._start(upsert_into(self._table(), split_audience_tiers(sizes, threshold)), interval)
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -38,9 +38,10 @@ def configure(spark):
 
 
 @pytest.fixture
-def no_broadcasts(configure):
-    """Plan as for tables that are all too large to broadcast."""
+def as_if_large(configure):
+    """Plan as for large tables: nothing is broadcast, and partitions are not merged."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
 @pytest.fixture(scope="session")

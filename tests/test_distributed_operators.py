@@ -15,26 +15,20 @@ from dealmill.operators.skew import PIECES_PER_PARTITION, hot_keys, lookup_join
 from tests.tables import frame, member, offer, rows_of
 
 
-@pytest.fixture
-def many_partitions(configure, no_broadcasts):
-    """Keep small data in as many partitions as large data would be in."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-
-
 def _holdings(spark, audiences: dict[int, set[int]]):
     rows = [(subject, one) for subject, members in audiences.items() for one in members]
     return frame(spark, "subject bigint, member bigint", rows)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, many_partitions, how):
+def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     keys = [1] * 300 + [None] * 300 + [2] * 100 + list(range(300))
     rows = frame(spark, "k bigint, v bigint", [(key, place % 50) for place, key in enumerate(keys)])
     lookup = frame(spark, "k bigint, w string", [(1, "a"), (1, "b"), (None, "c"), (7, "d"), (999, "e")])
     assert rows_of(lookup_join(rows, lookup, "k", how)) == rows_of(rows.join(lookup, "k", how))
 
 
-def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, many_partitions):
+def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, as_if_large):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
     joined = lookup_join(rows, spark.range(30_000).toDF("k"), "k")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -43,7 +37,7 @@ def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark, many_partit
     assert hot_keys(rows, ["id"]).count() < PIECES_PER_PARTITION * 8
 
 
-def test_rows_are_numbered_across_partitions(spark, many_partitions):
+def test_rows_are_numbered_across_partitions(spark, as_if_large):
     values = {"hot": [f"same-prefix-{n:05d}" for n in range(2000)], "one": ["x"], "two": ["a", "é"]}
     rows = [(group, value) for group, listed in values.items() for value in listed]
     random.Random(0).shuffle(rows)
@@ -52,7 +46,7 @@ def test_rows_are_numbered_across_partitions(spark, many_partitions):
     assert rows_of(numbered) == expected
 
 
-def test_running_totals_continue_across_slices(spark, many_partitions):
+def test_running_totals_continue_across_slices(spark, as_if_large):
     weights = [random.Random(n).randrange(-3, 9) for n in range(200)]
     rows = frame(spark, "g int, t int, w int", [(g, t, w) for g in (1, 2) for t, w in enumerate(weights)])
     totals = running_totals(rows, ["g"], ["t"], {"sum": F.col("w")}, slice_by=F.floor(F.col("t") / 7))
@@ -60,7 +54,7 @@ def test_running_totals_continue_across_slices(spark, many_partitions):
     assert rows_of(totals.drop("w")) == expected
 
 
-def test_pages_are_full_but_for_the_last_also_across_partitions(spark, many_partitions):
+def test_pages_are_full_but_for_the_last_also_across_partitions(spark, as_if_large):
     ids = [member(n) for n in range(95)]
     grants = frame(spark, "member_offers", [(1, id_) for id_ in ids * 2] + [(2, id_) for id_ in ids[:10]] + [(3, None)])
     pages = audience_pages(grants, frame(spark, "offers", [offer(1), offer(2), offer(3)]), page_size=10)
@@ -68,7 +62,7 @@ def test_pages_are_full_but_for_the_last_also_across_partitions(spark, many_part
     assert rows_of(pages) == [*expected, (2, 1, 1, 10, ids[:10])]
 
 
-def test_tiles_give_every_pair_exactly_once(spark, many_partitions):
+def test_tiles_give_every_pair_exactly_once(spark, as_if_large):
     groups = {1: range(23), 2: range(100, 102), 3: [200]}
     rows = frame(spark, "g int, subject bigint", [(g, s) for g, subjects in groups.items() for s in subjects])
     expected = [pair for subjects in groups.values() for pair in combinations(subjects, 2)]

@@ -74,7 +74,7 @@ def test_lists_multiply_and_audits_count_the_multiplied_entries(spark, tmp_path)
 
 
 @pytest.mark.parametrize("sizes", [(400, 2, 0), (0, 300, 2), (12, 12, 12)])
-def test_an_oversized_offer_continues_over_records_that_hold_the_whole_join(spark, no_broadcasts, sizes):
+def test_an_oversized_offer_continues_over_records_that_hold_the_whole_join(spark, as_if_large, sizes):
     members, items, stores = [member(n // 2) for n in range(sizes[0])], range(sizes[1]), range(1, sizes[2] + 1)
     savings = SavingsFeeds(_one_offer(spark, members, items, stores), RUN_TIME, max_entries=200)
     records = _lists(savings.records(["broadreach"]))

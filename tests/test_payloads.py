@@ -11,6 +11,7 @@ from dealmill.operators.recommendations import assign_cid, clean_lists, payload_
 from dealmill.plans.payloads import read_payload_files, write_payload_file, write_payloads
 from dealmill.queries import payload_steps, recommendations
 from dealmill.schemas import PAYLOAD_ITEM
+from dealmill.sources import storage
 from dealmill.sources.json_files import scan_document_texts
 from dealmill.sources.tables import Sources, table_path
 from tests.tables import column_of, frame, rows_of
@@ -70,9 +71,11 @@ def test_the_steps_agree_on_each_document(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("count", [0, 1, 30])
-def test_the_single_file_is_an_array_without_its_brackets(spark, tmp_path, count):
+def test_the_single_file_is_an_array_without_its_brackets(spark, tmp_path, monkeypatch, count):
     frame(spark, "recommendations", [(n, f'p{n},"é\\') for n in range(count)]).write.parquet(f"{tmp_path}/in")
     write_payload_file(spark, tmp_path / "in", tmp_path / "out" / "bare.json", seed=1)
+    # The second file is written as on a file system that cannot concatenate.
+    monkeypatch.setattr(storage, "CONCAT_CAPABILITY", "fs.capability.none")
     write_payload_file(spark, tmp_path / "in", tmp_path / "array.json", seed=1, as_array=True)
     text = (tmp_path / "out" / "bare.json").read_text()
     documents = json.loads(f"[{text}]")

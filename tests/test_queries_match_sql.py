@@ -28,6 +28,23 @@ CASES = [
 ]
 ALL = [pytest.param(query, sql, id=query.__name__) for query, sql in CASES]
 WHOLE_JOBS = [case for case in ALL if not case.values[0].__module__.endswith("_steps")]
+# Queries whose joins are salted when tables are large.
+SALTED = {
+    "clearance_offer_stacking",
+    "club_override_audit",
+    "duplicate_link_audit",
+    "member_stacked_offers",
+    "offer_item_all_products",
+    "offer_item_overlaps",
+    "offer_product_conflicts",
+    "personalized_offer_rows",
+    "product_families",
+    "product_savings_index",
+    "recommendation_cleanup",
+    "recommendations_on_offer",
+    "similar_audiences",
+    "union_daily_savings",
+}
 
 
 @pytest.mark.parametrize(("query", "sql"), ALL)
@@ -38,3 +55,13 @@ def test_on_ordinary_and_awkward_rows(spark, awkward_dir, query, sql):
 @pytest.mark.parametrize(("query", "sql"), WHOLE_JOBS)
 def test_on_empty_tables(spark, empty_dir, query, sql):
     assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in ALL if case.id in SALTED])
+def test_when_planned_for_large_tables(spark, awkward_dir, as_if_large, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+
+
+def test_audiences_are_delivered_smallest_first(spark, awkward_dir, as_if_large):
+    sizes = [row.number_of_members for row in audiences.audience_tiers(spark, awkward_dir).collect()]
+    assert sizes == sorted(sizes)

@@ -43,6 +43,12 @@ def test_audiences_grow_into_the_large_tier(spark, tmp_path, deliver):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_grants_are_consumed_even_if_no_offer_runs(spark, tmp_path, deliver):
+    job = jobs.AudienceTiersStream(spark, tmp_path)
+    deliver(job, "member_offers", [[(1, "a")], [(1, "b")]], frame(spark, "offers", [offer(1)]), RUN_TIME)
+    assert job.read().isEmpty()
+
+
 def test_late_items_extend_their_offer(spark, tmp_path, deliver):
     sources = sources_of(
         spark, offers=[offer(1), offer(2, "TIO")], item_products=[("p", 9)], products=[("p", "ACTIVE")]
