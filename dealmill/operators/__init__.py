@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None reads the clock or names an output path."""
+"""Transformations from DataFrames to DataFrames.
+
+None reads the clock or writes an output. Those that pass over a result several times keep it in the shared
+work folder, and so run Spark jobs when they are called.
+"""

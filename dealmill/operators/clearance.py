@@ -40,9 +40,10 @@ def add_clearance_defaults(rows: DataFrame) -> DataFrame:
     """Add what a price action does not say. Clearance is for every member and every channel."""
     nothing = F.array().cast("array<string>")
     constants = {name: F.lit(value) for name, value in CLEARANCE_HEADER.items()}
+    constants |= {"applicableChannels": nothing, "members": nothing}
     if "productId" not in rows.columns:
         constants["productId"] = F.lit(None).cast(TEXT)
-    return rows.withColumns(constants | {"applicableChannels": nothing, "members": nothing})
+    return rows.withColumns(constants)
 
 
 def with_catalog_product(prices: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -130,22 +130,30 @@ def overlaps(holdings: DataFrame, minimum: int) -> DataFrame:
 
 
 def _signatures(holdings: DataFrame, min_members: int) -> DataFrame:
-    """Per subject: its size, a 128-bit ``fingerprint`` of its member set, and its MinHash ``bands``.
+    """Per subject: its number of ``members``, a 320-bit ``fingerprint`` of them, and its MinHash ``bands``.
 
-    Minimum and xor merge across partitions, so a huge subject is never gathered.
+    Minimum and xor merge across partitions, so a huge subject is never gathered. A band's hashes are taken
+    on separate rows and combined afterwards; one aggregation over all of them generates a method too long
+    for the JVM to compile.
     """
-    lowest = [f"min(xxhash64(digest, {seed}))" for seed in range(BANDS * BAND_HASHES)]
-    bands = (f"xxhash64({band}, {', '.join(lowest[band::BANDS])})" for band in range(BANDS))
-    fingerprint = F.struct(
-        F.count("*").alias("members"),
-        F.bit_xor("digest").alias("low"),
-        F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("high"),
+    bands = [f"band_{band}" for band in range(BANDS)]
+    draws = (
+        holdings.withColumn("draw", F.explode(F.lit(list(range(BAND_HASHES)))))
+        .withColumn("digest", F.xxhash64("draw", "member"))
+        .groupBy("subject", "draw")
+        .agg(
+            F.count("*").alias("members"),
+            F.bit_xor("digest").alias("checksum"),
+            *(F.expr(f"min(xxhash64(digest, {seed}))").alias(band) for seed, band in enumerate(bands)),
+        )
     )
     return (
-        holdings.withColumn("digest", F.xxhash64("member"))
-        .groupBy("subject")
-        .agg(fingerprint.alias("fingerprint"), F.array(*map(F.expr, bands)).alias("bands"))
-        .where(F.col("fingerprint.members") >= min_members)
+        draws.where(F.col("members") >= min_members)
+        .groupBy("subject", "members")
+        .agg(
+            F.sort_array(F.collect_list("checksum")).alias("fingerprint"),
+            F.array(*map(F.bit_xor, bands)).alias("bands"),
+        )
     )
 
 
@@ -178,7 +186,7 @@ def near_copies(holdings: DataFrame, threshold: float = 0.8, min_members: int =
     searched = copies.where(F.col("subject") == F.col("original"))
 
     buckets = searched.select("subject", F.explode("bands").alias("bucket"))
-    sizes = searched.select("subject", "fingerprint.members")
+    sizes = searched.select("subject", "members")
     similar = _verified(pairs_in_tiles(buckets, ["bucket"]).distinct(), sizes, holdings, threshold)
 
     stands_for = copies.select(F.col("original").alias("subject"), F.col("subject").alias("copy"))

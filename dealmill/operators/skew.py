@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealmill.sources.workspace import materialize
+
 # A key is hot when it holds more rows than this fraction of an evenly filled shuffle partition.
 PIECES_PER_PARTITION = 4
 # Spark hands a file smaller than this to a single task.
@@ -90,21 +92,28 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if not _needs_salt(rows, lookup):
         return rows.join(lookup, keys, how)
-    hot = hot_keys(rows if hot_in is None else hot_in, keys)
+    # Stored, because rows would lose their match if the two sides disagreed on how a key is split.
+    hot = materialize(hot_keys(rows if hot_in is None else hot_in, keys), "hot-keys")
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
     salted = _with_ways(rows, hot, keys).withColumn("_salt", scatter(rows.columns, F.col("_ways")))
     copies = _with_ways(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
     return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def partitions_for(source: DataFrame) -> int:
+    """A partition count for work on a scan: one per core, rising with its size to the session's setting."""
+    wanted = max(source.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source) // SMALL_SCAN_BYTES)
+    return min(wanted, _sql_settings(source).numShufflePartitions())
+
+
 def spread_for_fanout(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:
     """Partition compact rows by ``keys`` before a step that expands each of them many times over.
 
     Adaptive execution merges partitions by their size before the expansion, which would leave the heavy
     work to a few tasks. It respects an explicit count, which here follows the size of the ``source`` scan.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores, estimated_bytes(source) // SMALL_SCAN_BYTES)
-    return rows.repartition(min(wanted, _sql_settings(rows).numShufflePartitions()), *keys)
+    return rows.repartition(partitions_for(source), *keys)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from dealmill.functions.offers import AUDIENCE_THRESHOLD, PERSONALIZED_SOURCES
 from dealmill.operators import audiences, overlap
 from dealmill.operators.offers import filter_offer_source, running_offers
 from dealmill.plans.exports import export_audience_pages
-from dealmill.queries import common
-from dealmill.queries.common import PERSONALIZED, RUN_TIME
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_TIME
+from dealmill.queries.sql import PERSONALIZED
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import materialize, work_folder
 
-RUNNING = common.running_sql(PERSONALIZED)
-HOLDINGS = f"(SELECT DISTINCT offer_id, membership_id FROM {common.MEMBER_GRANTS} JOIN {RUNNING} USING (offer_id))"
+RUNNING = sql.running_sql(PERSONALIZED)
+HOLDINGS = f"(SELECT DISTINCT offer_id, membership_id FROM {sql.MEMBER_GRANTS} JOIN {RUNNING} USING (offer_id))"
 PAIR_NAMES = {"a": "offer_a", "b": "offer_b"}
 
 
@@ -150,7 +151,7 @@ def similar_audiences(spark: SparkSession, data_dir: str, min_members: int = 10)
     return overlap.near_copies(holdings, min_members=min_members).withColumnsRenamed(PAIR_NAMES)
 
 
-_ALL_TIME_GRANTS = f"(SELECT * FROM {common.MEMBER_GRANTS} JOIN offers USING (offer_id) WHERE {PERSONALIZED})"
+_ALL_TIME_GRANTS = f"(SELECT * FROM {sql.MEMBER_GRANTS} JOIN offers USING (offer_id) WHERE {PERSONALIZED})"
 
 EVERY_SIMILAR_AUDIENCE_SQL = f"""
 SELECT offer_a, offer_b, jaccard

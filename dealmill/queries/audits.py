@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dealmill.operators import source_audits
 from dealmill.operators.extract import FIELDS, normalize_extract_times
 from dealmill.plans.intake import load_offer_extract, validate_price_actions
-from dealmill.queries import common
-from dealmill.queries.common import RUN_TIME
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_TIME
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import work_folder
 
@@ -68,14 +68,14 @@ def offer_eligibility_verdicts(spark: SparkSession, data_dir: str, run_time: dat
 
 OFFER_ELIGIBILITY_VERDICTS_SQL = f"""
 SELECT offer_id,
-       CASE WHEN {common.BROADREACH} THEN 'broadreach' WHEN {common.PERSONALIZED} THEN 'personalized' END AS feed,
-       CASE WHEN offer_id IN (SELECT offer_id FROM {common.published_sql()}) THEN 'published'
+       CASE WHEN {sql.BROADREACH} THEN 'broadreach' WHEN {sql.PERSONALIZED} THEN 'personalized' END AS feed,
+       CASE WHEN offer_id IN (SELECT offer_id FROM {sql.published_sql()}) THEN 'published'
             WHEN feed IS NULL THEN 'other_source'
             WHEN start_datetime IS NULL OR end_datetime IS NULL THEN 'no_dates'
             WHEN start_datetime > TIMESTAMP '{RUN_TIME}' THEN 'not_started'
             WHEN end_datetime < TIMESTAMP '{RUN_TIME}' THEN 'ended'
             WHEN discount_value IS NULL OR isnan(discount_value) OR discount_value <= 0 THEN 'bad_value'
-            WHEN ({common.VALID_DISCOUNT}) IS NOT true THEN 'bad_type'
+            WHEN ({sql.VALID_DISCOUNT}) IS NOT true THEN 'bad_type'
             WHEN offer_id NOT IN (SELECT offer_id FROM offer_items WHERE item_number IS NOT NULL)
             THEN 'no_items'
             ELSE 'no_members' END AS verdict
@@ -141,7 +141,7 @@ def _value_sql(text: str, kind: str) -> str:
         return f"nullif({text}, 'NULL')"
     if kind == "TIMESTAMP":
         moment = f"TRY_CAST({text} AS TIMESTAMP)"
-        readable = f"strftime({moment}, {common.SECONDS}) = {text} AND year({moment}) BETWEEN 1 AND 9999"
+        readable = f"strftime({moment}, {sql.SECONDS}) = {text} AND year({moment}) BETWEEN 1 AND 9999"
     else:
         pattern = r"-?[0-9]+(\.[0-9]+)?|NaN" if kind == "DOUBLE" else "-?[0-9]+"
         readable = f"regexp_full_match({text}, '{pattern}')"
@@ -179,8 +179,8 @@ def _rendered_sql(text: str, pattern: str) -> str:
 
 OFFER_TIME_TEXT_NORMALIZE_SQL = f"""
 SELECT *, (4 - list_count([startDate, endDate, exclusiveClubStartDate, exclusiveClubEndDate]))::INT AS malformed
-FROM (SELECT line_id, {_rendered_sql("f[3]", common.SECONDS)} AS startDate,
-             {_rendered_sql("f[4]", common.SECONDS)} AS endDate,
-             {_rendered_sql("f[16]", common.MINUTES)} AS exclusiveClubStartDate,
-             {_rendered_sql("f[17]", common.MINUTES)} AS exclusiveClubEndDate
+FROM (SELECT line_id, {_rendered_sql("f[3]", sql.SECONDS)} AS startDate,
+             {_rendered_sql("f[4]", sql.SECONDS)} AS endDate,
+             {_rendered_sql("f[16]", sql.MINUTES)} AS exclusiveClubStartDate,
+             {_rendered_sql("f[17]", sql.MINUTES)} AS exclusiveClubEndDate
       FROM {_SPLIT_LINES} WHERE len(f) = 17)"""

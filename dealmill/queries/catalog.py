@@ -9,8 +9,9 @@ from dealmill.operators import catalog, mapping_audits
 from dealmill.operators.offers import discount_offers, items_of, shape_offer_rows
 from dealmill.operators.prices import markdown_totals
 from dealmill.plans.feeds import SavingsFeeds
-from dealmill.queries import common
-from dealmill.queries.common import ITEM_PRODUCTS, LOOKUP, RUN_DATE, RUN_TIME
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME
+from dealmill.queries.sql import ITEM_PRODUCTS, LOOKUP
 from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.tables import Sources
 from dealmill.sources.warehouse import ACTIVE_LINKS_QUERY, named_tables, scan_warehouse_query
@@ -23,7 +24,7 @@ def warehouse_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
         return scan_warehouse_query(spark, ACTIVE_LINKS_QUERY, names, SOURCE_TABLES["item_products"])
 
 
-WAREHOUSE_ACTIVE_LINKS_SQL = f"SELECT * FROM {common.ACTIVE_LINKS}"
+WAREHOUSE_ACTIVE_LINKS_SQL = f"SELECT * FROM {sql.ACTIVE_LINKS}"
 
 
 def item_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,8 @@ def offer_item_all_products(spark: SparkSession, data_dir: str, run_time: dateti
 
 OFFER_ITEM_ALL_PRODUCTS_SQL = f"""
 SELECT offer_id::VARCHAR AS savingsId, item_number, prod_id AS productId, link_count AS ProductCount,
-       {common.mapping_status_sql("prod_id", "link_count")} AS productItemMappingStatus
-FROM {common.discount_offers_sql(common.BROADREACH)} JOIN offer_items USING (offer_id)
+       {sql.mapping_status_sql("prod_id", "link_count")} AS productItemMappingStatus
+FROM {sql.discount_offers_sql(sql.BROADREACH)} JOIN offer_items USING (offer_id)
 JOIN {ITEM_PRODUCTS} ON item_nbr = item_number JOIN {LOOKUP} USING (item_nbr)"""
 
 
@@ -82,7 +83,7 @@ SELECT itemnbr,
             WHEN EXISTS (FROM item_products link WHERE link.item_nbr = itemnbr AND link.prod_id IS NOT NULL)
             THEN 'no_active_product' ELSE 'no_link' END AS problem,
        coalesce(active, []) AS active_products, pairs, stores
-FROM (SELECT itemnbr, count(*) AS pairs, count(DISTINCT clubnbr) AS stores FROM {common.pairs_sql()} GROUP BY 1)
+FROM (SELECT itemnbr, count(*) AS pairs, count(DISTINCT clubnbr) AS stores FROM {sql.pairs_sql()} GROUP BY 1)
 LEFT JOIN (SELECT item_nbr, list_sort(list(prod_id)) AS active FROM {ITEM_PRODUCTS} GROUP BY 1)
     ON item_nbr = itemnbr
 WHERE len(active) IS DISTINCT FROM 1"""
@@ -95,10 +96,10 @@ def offer_mapping_exceptions(spark: SparkSession, data_dir: str, run_time: datet
 
 
 OFFER_MAPPING_EXCEPTIONS_SQL = f"""
-SELECT offer_id, item_number, {common.mapping_status_sql(common.RESOLVED_PRODUCT)} AS status,
+SELECT offer_id, item_number, {sql.mapping_status_sql(sql.RESOLVED_PRODUCT)} AS status,
        count(*) AS item_rows, coalesce(max(product_count), 0) AS product_count,
        coalesce(max(grants), 0) AS audience_rows
-FROM {common.published_sql()} JOIN offer_items USING (offer_id)
+FROM {sql.published_sql()} JOIN offer_items USING (offer_id)
 LEFT JOIN {LOOKUP} ON item_nbr = item_number
 LEFT JOIN (SELECT offer_id, count(*) AS grants FROM member_offers GROUP BY 1) USING (offer_id)
 WHERE item_number IS NOT NULL AND status <> 'normal' GROUP BY 1, 2, 3"""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dealmill.functions import savings
 from dealmill.operators import catalog, mapping_audits
-from dealmill.queries import common
-from dealmill.queries.common import ITEM_PRODUCTS, LOOKUP
+from dealmill.queries import sql
+from dealmill.queries.sql import ITEM_PRODUCTS, LOOKUP
 from dealmill.sources.tables import Sources
 
 
@@ -19,7 +19,7 @@ def join_active_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.join_active_products(*Sources.in_folder(spark, data_dir).catalog)
 
 
-JOIN_ACTIVE_PRODUCTS_SQL = f"SELECT * FROM {common.ACTIVE_LINKS}"
+JOIN_ACTIVE_PRODUCTS_SQL = f"SELECT * FROM {sql.ACTIVE_LINKS}"
 
 
 def distinct_item_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def classify_mapping_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFY_MAPPING_STATUS_SQL = f"""
-SELECT *, {common.mapping_status_sql("productId", "ProductCount")} AS productItemMappingStatus
+SELECT *, {sql.mapping_status_sql("productId", "ProductCount")} AS productItemMappingStatus
 FROM ({RESOLVE_PRODUCT_ID_SQL})"""
 
 

@@ -8,8 +8,8 @@ from dealmill.operators.mapping_audits import reconcile_clearance_variants
 from dealmill.operators.prices import markdown_totals
 from dealmill.plans.exports import export_clearance_by_product, export_typed_clearance
 from dealmill.plans.feeds import publish_clearance
-from dealmill.queries import common
-from dealmill.queries.common import RUN_DATE, STORE
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_DATE, STORE
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import work_folder
 
@@ -20,7 +20,7 @@ def clearance_savings(spark: SparkSession, data_dir: str, store: int = STORE, ru
     return publish_clearance(sources, work_folder(spark, "savings"), [store], run_date).savings
 
 
-CLEARANCE_SAVINGS_SQL = f"SELECT * FROM {common.clearance_records_sql()}"
+CLEARANCE_SAVINGS_SQL = f"SELECT * FROM {sql.clearance_records_sql()}"
 
 
 def clearance_savings_all_stores(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -28,7 +28,7 @@ def clearance_savings_all_stores(spark: SparkSession, data_dir: str, run_date: d
     return publish_clearance(Sources.in_folder(spark, data_dir), work_folder(spark, "savings"), None, run_date).savings
 
 
-CLEARANCE_SAVINGS_ALL_STORES_SQL = f"SELECT * FROM {common.clearance_records_sql(store=None)}"
+CLEARANCE_SAVINGS_ALL_STORES_SQL = f"SELECT * FROM {sql.clearance_records_sql(store=None)}"
 
 
 def clearance_all_products(
@@ -42,13 +42,13 @@ def clearance_all_products(
 CLEARANCE_ALL_PRODUCTS_SQL = f"""
 SELECT * REPLACE (basePrice::DECIMAL(31, 2)::VARCHAR AS basePrice,
                   discountValue::DECIMAL(31, 2)::VARCHAR AS discountValue)
-FROM (SELECT {common.clearance_header_sql()}, []::VARCHAR[] AS members,
-             [{common.item_entry_sql("itemnbr", "prod_id")}] AS items, {common.NO_OVERRIDES} AS clubOverrides,
+FROM (SELECT {sql.clearance_header_sql()}, []::VARCHAR[] AS members,
+             [{sql.item_entry_sql("itemnbr", "prod_id")}] AS items, {sql.NO_OVERRIDES} AS clubOverrides,
              itemnbr AS itemId, prod_id AS productId, product_count AS ProductCount,
-             {common.mapping_status_sql("prod_id")} AS productItemMappingStatus
-      FROM {common.pairs_sql(STORE)}
-      JOIN {common.ITEM_PRODUCTS} ON item_nbr = itemnbr
-      JOIN {common.LOOKUP} USING (item_nbr))"""
+             {sql.mapping_status_sql("prod_id")} AS productItemMappingStatus
+      FROM {sql.pairs_sql(STORE)}
+      JOIN {sql.ITEM_PRODUCTS} ON item_nbr = itemnbr
+      JOIN {sql.LOOKUP} USING (item_nbr))"""
 
 
 def clearance_typed_export(

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from dealmill.functions import savings
 from dealmill.operators import clearance, conform, prices
 from dealmill.operators.catalog import attach_products, item_product_lookup
-from dealmill.queries import common
-from dealmill.queries.common import RUN_DATE
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_DATE
 from dealmill.sources.tables import Sources
 
-PAIRS = common.pairs_sql()
+PAIRS = sql.pairs_sql()
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def clearance_items_array(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_products(rows, item_product_lookup(*sources.catalog)).select("savingsId", items.alias("items"))
 
 
-CLEARANCE_ITEMS_ARRAY_SQL = f"SELECT savingsId, items FROM {common.clearance_records_sql(store=None)}"
+CLEARANCE_ITEMS_ARRAY_SQL = f"SELECT savingsId, items FROM {sql.clearance_records_sql(store=None)}"
 
 
 def placeholder_overrides_array(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,4 +132,4 @@ def placeholder_overrides_array(spark: SparkSession, data_dir: str) -> DataFrame
     return rows.select("savingsId", savings.placeholder_overrides_array().alias("clubOverrides"))
 
 
-PLACEHOLDER_OVERRIDES_ARRAY_SQL = f"SELECT savingsId, clubOverrides FROM {common.clearance_records_sql(store=None)}"
+PLACEHOLDER_OVERRIDES_ARRAY_SQL = f"SELECT savingsId, clubOverrides FROM {sql.clearance_records_sql(store=None)}"

@@ -11,9 +11,9 @@ from dealmill.operators.savings import control_totals, product_index, record_siz
 from dealmill.plans.daily import backfill, read_days
 from dealmill.plans.exports import export_clearance_by_product, export_offer_headers
 from dealmill.plans.feeds import SavingsFeeds, publish_feeds
-from dealmill.queries import common
+from dealmill.queries import sql
 from dealmill.queries.clearance import CLEARANCE_ALL_PRODUCTS_SQL
-from dealmill.queries.common import RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_TIME, STORE
 from dealmill.queries.offers import FLAT_OFFER_EXPORT_SQL, MAPPED_OFFER_HEADERS_SQL
 from dealmill.schemas import SAVINGS
 from dealmill.sources.tables import Sources
@@ -30,7 +30,7 @@ def union_daily_savings(
     return SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store]).records().select(*SAVINGS.names)
 
 
-UNION_DAILY_SAVINGS_SQL = f"SELECT * EXCLUDE (feed) FROM {common.day_records_sql()}"
+UNION_DAILY_SAVINGS_SQL = f"SELECT * EXCLUDE (feed) FROM {sql.day_records_sql()}"
 
 
 def daily_savings_snapshot(
@@ -44,7 +44,7 @@ def daily_savings_snapshot(
 DAILY_SAVINGS_SNAPSHOT_SQL = f"""
 SELECT savingsId, savingsType, startDate, endDate, basePrice, discountValue, len(members)::INT AS member_entries,
        len(items)::INT AS item_entries, len(clubOverrides)::INT AS override_entries
-FROM {common.day_records_sql()}"""
+FROM {sql.day_records_sql()}"""
 
 
 def daily_savings_backfill(
@@ -59,7 +59,7 @@ def daily_savings_backfill(
 
 DAILY_SAVINGS_BACKFILL_SQL = " UNION ALL ".join(
     f"""SELECT DATE '{run_time.date()}' AS run_date, savingsType, {CONTROL_TOTALS}
-    FROM {common.day_records_sql(run_time)} GROUP BY savingsType"""
+    FROM {sql.day_records_sql(run_time)} GROUP BY savingsType"""
     for run_time in (RUN_TIME - timedelta(days=back) for back in range(3))
 )
 
@@ -77,7 +77,7 @@ def _terms_per_saving_sql(run_time: datetime) -> str:
     return f"""(
     SELECT savingsType, savingsId, list_sort(list((startDate, endDate, basePrice, discountValue))) AS terms,
            count(*) AS records, max(discountValue) AS best
-    FROM {common.day_records_sql(run_time)} GROUP BY 1, 2)"""
+    FROM {sql.day_records_sql(run_time)} GROUP BY 1, 2)"""
 
 
 SAVINGS_DAY_CHANGES_SQL = f"""
@@ -104,7 +104,7 @@ SELECT entry.productId AS productId, count(DISTINCT entry.itemId) AS item_count,
        count(DISTINCT savingsId) FILTER (feed = 'broadreach') AS broadreach_offers,
        count(DISTINCT savingsId) FILTER (feed = 'personalized') AS personalized_offers,
        min(endDate::TIMESTAMP::DATE) AS next_end
-FROM (SELECT feed, savingsId, endDate, unnest(items) AS entry FROM {common.day_records_sql()})
+FROM (SELECT feed, savingsId, endDate, unnest(items) AS entry FROM {sql.day_records_sql()})
 WHERE entry.productId <> '' GROUP BY 1"""
 
 
@@ -124,7 +124,7 @@ SELECT feed, count(entry) AS total_rows,
            AS multi_product_items,
        count(DISTINCT entry.itemId) FILTER (entry.productItemMappingStatus = 'missing') AS no_product_items
 FROM (VALUES ('clearance'), ('broadreach'), ('personalized')) feeds(feed)
-LEFT JOIN (SELECT feed, unnest(items) AS entry FROM {common.day_records_sql()}) USING (feed)
+LEFT JOIN (SELECT feed, unnest(items) AS entry FROM {sql.day_records_sql()}) USING (feed)
 GROUP BY feed"""
 
 
@@ -142,11 +142,11 @@ def stage_dump_counts(
 
 
 def _stage_counts_sql(job: str, source: str, item: str, final: str) -> str:
-    enriched = f"{source} JOIN {common.ITEM_PRODUCTS} ON item_nbr = {item}"
+    enriched = f"{source} JOIN {sql.ITEM_PRODUCTS} ON item_nbr = {item}"
     stages = {
         "source": source,
-        "links": common.ITEM_PRODUCTS,
-        "counts": common.LOOKUP,
+        "links": sql.ITEM_PRODUCTS,
+        "counts": sql.LOOKUP,
         "with_products": enriched,
         "with_counts": enriched,
         "final": f"({final})",
@@ -157,5 +157,5 @@ def _stage_counts_sql(job: str, source: str, item: str, final: str) -> str:
 
 
 STAGE_DUMP_COUNTS_SQL = f"""
-{_stage_counts_sql("clearance", common.pairs_sql(STORE), "itemnbr", CLEARANCE_ALL_PRODUCTS_SQL)}
+{_stage_counts_sql("clearance", sql.pairs_sql(STORE), "itemnbr", CLEARANCE_ALL_PRODUCTS_SQL)}
 UNION ALL {_stage_counts_sql("offers", f"({FLAT_OFFER_EXPORT_SQL})", "itemId", MAPPED_OFFER_HEADERS_SQL)}"""

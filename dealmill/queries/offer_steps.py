@@ -9,9 +9,9 @@ from dealmill.operators import offers
 from dealmill.operators.extract import field_text, with_fields
 from dealmill.plans.exports import joined_offer_rows
 from dealmill.plans.feeds import SavingsFeeds
-from dealmill.queries import common
+from dealmill.queries import sql
 from dealmill.queries.audits import OFFER_TIME_TEXT_NORMALIZE_SQL
-from dealmill.queries.common import RUN_TIME
+from dealmill.queries.defaults import RUN_TIME
 from dealmill.queries.offers import FLAT_OFFER_EXPORT_SQL
 from dealmill.schemas import JOINED_OFFER_ROW, SAVINGS
 from dealmill.sources.tables import Sources
@@ -22,7 +22,7 @@ def filter_active_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.filter_active_offers(Sources.in_folder(spark, data_dir).offers, RUN_TIME)
 
 
-FILTER_ACTIVE_OFFERS_SQL = f"SELECT * FROM {common.running_sql('true')}"
+FILTER_ACTIVE_OFFERS_SQL = f"SELECT * FROM {sql.running_sql('true')}"
 
 
 def filter_offer_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def filter_offer_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.filter_offer_source(Sources.in_folder(spark, data_dir).offers, rules.PUBLISHED_SOURCES)
 
 
-FILTER_OFFER_SOURCE_SQL = f"SELECT * FROM offers WHERE {common.EITHER_FEED}"
+FILTER_OFFER_SOURCE_SQL = f"SELECT * FROM offers WHERE {sql.EITHER_FEED}"
 
 
 def filter_valid_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def filter_valid_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.filter_valid_discount(Sources.in_folder(spark, data_dir).offers)
 
 
-FILTER_VALID_DISCOUNT_SQL = f"SELECT * FROM offers WHERE {common.VALID_DISCOUNT}"
+FILTER_VALID_DISCOUNT_SQL = f"SELECT * FROM offers WHERE {sql.VALID_DISCOUNT}"
 
 
 def filter_item_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def semi_join_offer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEMI_JOIN_OFFER_IDS_SQL = f"""
 SELECT * FROM member_offers
-WHERE offer_id IN (SELECT offer_id FROM {common.discount_offers_sql(common.PERSONALIZED)})"""
+WHERE offer_id IN (SELECT offer_id FROM {sql.discount_offers_sql(sql.PERSONALIZED)})"""
 
 
 def join_offer_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def join_offer_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_offer_rows(Sources.in_folder(spark, data_dir), rules.BROADREACH_SOURCES, RUN_TIME)
 
 
-JOIN_OFFER_CHILDREN_SQL = f"SELECT * FROM {common.joined_rows_sql(common.discount_offers_sql(common.BROADREACH))}"
+JOIN_OFFER_CHILDREN_SQL = f"SELECT * FROM {sql.joined_rows_sql(sql.discount_offers_sql(sql.BROADREACH))}"
 
 
 def rename_offer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def cast_offer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 CAST_OFFER_TYPES_SQL = f"""
 SELECT * REPLACE (
     savingsId::VARCHAR AS savingsId, TRY_CAST(discountValue::VARCHAR AS DECIMAL(38, 9)) AS discountValue,
-    strftime(startDate, {common.SECONDS}) AS startDate, strftime(endDate, {common.SECONDS}) AS endDate,
-    strftime(clubStartDate, {common.MINUTES_12_HOUR}) AS clubStartDate,
-    strftime(clubEndDate, {common.MINUTES_12_HOUR}) AS clubEndDate)
+    strftime(startDate, {sql.SECONDS}) AS startDate, strftime(endDate, {sql.SECONDS}) AS endDate,
+    strftime(clubStartDate, {sql.MINUTES_12_HOUR}) AS clubStartDate,
+    strftime(clubEndDate, {sql.MINUTES_12_HOUR}) AS clubEndDate)
 FROM ({RENAME_OFFER_COLUMNS_SQL})"""
 
 
@@ -114,7 +114,7 @@ def event_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources.in_folder(spark, data_dir).offers.select("offer_id", "labels", tag.alias("eventTag"))
 
 
-EVENT_TAG_SQL = f"SELECT offer_id, labels, {common.EVENT_TAG} AS eventTag FROM offers"
+EVENT_TAG_SQL = f"SELECT offer_id, labels, {sql.EVENT_TAG} AS eventTag FROM offers"
 
 
 def format_override_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def format_override_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORMAT_OVERRIDE_TIMES_SQL = f"""
-SELECT offer_id, club_number, strftime(start_datetime, {common.MINUTES_12_HOUR}) AS clubStartDate,
-       strftime(end_datetime, {common.MINUTES_12_HOUR}) AS clubEndDate
+SELECT offer_id, club_number, strftime(start_datetime, {sql.MINUTES_12_HOUR}) AS clubStartDate,
+       strftime(end_datetime, {sql.MINUTES_12_HOUR}) AS clubEndDate
 FROM club_overrides"""
 
 
@@ -159,7 +159,7 @@ def distinct_offer_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.distinct_offer_headers(offers.shape_offer_rows(join_offer_children(spark, data_dir)))
 
 
-DISTINCT_OFFER_HEADERS_SQL = f"SELECT {common.offer_header_sql()} FROM {common.published_sql(common.BROADREACH)}"
+DISTINCT_OFFER_HEADERS_SQL = f"SELECT {sql.offer_header_sql()} FROM {sql.published_sql(sql.BROADREACH)}"
 
 
 def nest_offer_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +167,4 @@ def nest_offer_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return SavingsFeeds(Sources.in_folder(spark, data_dir), RUN_TIME).records(rules.OFFER_FEEDS).select(*SAVINGS.names)
 
 
-NEST_OFFER_CHILDREN_SQL = f"SELECT * FROM {common.offer_records_sql(common.published_sql())}"
+NEST_OFFER_CHILDREN_SQL = f"SELECT * FROM {sql.offer_records_sql(sql.published_sql())}"

@@ -16,8 +16,9 @@ from dealmill.operators.offers import filter_offer_source, running_offers
 from dealmill.operators.savings import batch_report
 from dealmill.plans.exports import export_flat_offers, export_offer_headers, joined_offer_rows
 from dealmill.plans.feeds import SavingsFeeds, publish_offers
-from dealmill.queries import common
-from dealmill.queries.common import BROADREACH, PERSONALIZED, RUN_TIME
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_TIME
+from dealmill.queries.sql import BROADREACH, PERSONALIZED
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import work_folder
 
@@ -28,7 +29,7 @@ def broadreach_savings(spark: SparkSession, data_dir: str, run_time: datetime =
     return publish_offers(sources, work_folder(spark, "savings"), run_time, [BROADREACH_FEED]).savings
 
 
-BROADREACH_SAVINGS_SQL = f"SELECT * FROM {common.offer_records_sql(common.published_sql(BROADREACH))}"
+BROADREACH_SAVINGS_SQL = f"SELECT * FROM {sql.offer_records_sql(sql.published_sql(BROADREACH))}"
 
 
 def personalized_savings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -37,7 +38,7 @@ def personalized_savings(spark: SparkSession, data_dir: str, run_time: datetime
     return publish_offers(sources, work_folder(spark, "savings"), run_time, [PERSONALIZED_FEED]).savings
 
 
-PERSONALIZED_SAVINGS_SQL = f"SELECT * FROM {common.offer_records_sql(common.published_sql(PERSONALIZED))}"
+PERSONALIZED_SAVINGS_SQL = f"SELECT * FROM {sql.offer_records_sql(sql.published_sql(PERSONALIZED))}"
 
 
 def offer_savings_compact(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -47,19 +48,19 @@ def offer_savings_compact(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 OFFER_SAVINGS_COMPACT_SQL = f"""
-SELECT {common.offer_header_sql()}, coalesce(members, []) AS members, items,
-       coalesce(overrides, {common.NO_OVERRIDES}) AS clubOverrides
-FROM {common.published_sql()}
+SELECT {sql.offer_header_sql()}, coalesce(members, []) AS members, items,
+       coalesce(overrides, {sql.NO_OVERRIDES}) AS clubOverrides
+FROM {sql.published_sql()}
 JOIN (SELECT offer_id,
-             list_sort(list({common.item_entry_sql("item_number", common.RESOLVED_PRODUCT, "item_type")})) AS items
-      FROM offer_items LEFT JOIN {common.LOOKUP} ON item_nbr = item_number
+             list_sort(list({sql.item_entry_sql("item_number", sql.RESOLVED_PRODUCT, "item_type")})) AS items
+      FROM offer_items LEFT JOIN {sql.LOOKUP} ON item_nbr = item_number
       WHERE item_number IS NOT NULL GROUP BY offer_id) USING (offer_id)
 LEFT JOIN (SELECT offer_id, list_sort(list(membership_id)) AS members
            FROM member_offers WHERE membership_id IS NOT NULL GROUP BY offer_id) USING (offer_id)
 LEFT JOIN (SELECT offer_id, list_sort(list({{
                       'clubNumber': coalesce(club_number, 0),
-                      'clubStartDate': coalesce(strftime(start_datetime, {common.MINUTES}), ''),
-                      'clubEndDate': coalesce(strftime(end_datetime, {common.MINUTES}), '')}})) AS overrides
+                      'clubStartDate': coalesce(strftime(start_datetime, {sql.MINUTES}), ''),
+                      'clubEndDate': coalesce(strftime(end_datetime, {sql.MINUTES}), '')}})) AS overrides
            FROM club_overrides GROUP BY offer_id) USING (offer_id)"""
 
 
@@ -74,9 +75,9 @@ SELECT CASE WHEN {BROADREACH} THEN 'broadreach' WHEN grants <= 50000 THEN 'small
             ELSE 'large_' || offer_id END AS batch,
        count(DISTINCT offer_id) AS records, count(*) AS item_entries,
        count(*) FILTER (product_count > 1) AS multi_product,
-       count(*) FILTER ({common.RESOLVED_PRODUCT} IS NULL) AS no_product
-FROM {common.joined_rows_sql(common.published_sql())}
-LEFT JOIN {common.LOOKUP} ON item_nbr = item_number
+       count(*) FILTER ({sql.RESOLVED_PRODUCT} IS NULL) AS no_product
+FROM {sql.joined_rows_sql(sql.published_sql())}
+LEFT JOIN {sql.LOOKUP} ON item_nbr = item_number
 LEFT JOIN (SELECT offer_id, count(*) AS grants FROM member_offers GROUP BY offer_id) USING (offer_id)
 GROUP BY batch"""
 
@@ -93,7 +94,7 @@ FROM (SELECT offer_id, coalesce(len(club_list), 0)::INT AS store_entries,
              (SELECT count(*) FROM member_offers m WHERE m.offer_id = o.offer_id) AS member_rows,
              (SELECT count(item_number) FROM offer_items i WHERE i.offer_id = o.offer_id) AS item_rows,
              (SELECT count(*) FROM club_overrides c WHERE c.offer_id = o.offer_id) AS override_rows
-      FROM {common.published_sql()} o)"""
+      FROM {sql.published_sql()} o)"""
 
 
 def personalized_offer_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -101,7 +102,7 @@ def personalized_offer_rows(spark: SparkSession, data_dir: str, run_time: dateti
     return joined_offer_rows(Sources.in_folder(spark, data_dir), PERSONALIZED_SOURCES, run_time)
 
 
-PERSONALIZED_OFFER_ROWS_SQL = f"SELECT * FROM {common.joined_rows_sql(common.discount_offers_sql(PERSONALIZED))}"
+PERSONALIZED_OFFER_ROWS_SQL = f"SELECT * FROM {sql.joined_rows_sql(sql.discount_offers_sql(PERSONALIZED))}"
 
 
 def mapped_offer_headers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -110,9 +111,9 @@ def mapped_offer_headers(spark: SparkSession, data_dir: str, run_time: datetime
 
 
 MAPPED_OFFER_HEADERS_SQL = f"""
-SELECT {common.offer_header_sql(money="DOUBLE", event_tag="0")}
-FROM {common.discount_offers_sql(BROADREACH)}
-WHERE offer_id IN (SELECT offer_id FROM offer_items JOIN {common.ITEM_PRODUCTS} ON item_nbr = item_number)"""
+SELECT {sql.offer_header_sql(money="DOUBLE", event_tag="0")}
+FROM {sql.discount_offers_sql(BROADREACH)}
+WHERE offer_id IN (SELECT offer_id FROM offer_items JOIN {sql.ITEM_PRODUCTS} ON item_nbr = item_number)"""
 
 
 def flat_offer_export(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -122,16 +123,16 @@ def flat_offer_export(spark: SparkSession, data_dir: str, run_time: datetime = R
 
 FLAT_OFFER_EXPORT_SQL = f"""
 SELECT offer_id::VARCHAR AS savingsId, offer_source AS savingsType,
-       strftime(start_datetime, {common.SECONDS}) AS startDate, strftime(end_datetime, {common.SECONDS}) AS endDate,
+       strftime(start_datetime, {sql.SECONDS}) AS startDate, strftime(end_datetime, {sql.SECONDS}) AS endDate,
        time_zone AS timeZone, discount_type AS discountType, discount_value AS discountValue,
        applicable_channel AS applicableChannels, club_list AS clubs,
-       coalesce(strftime(exclusive_club_startdate, {common.MINUTES}), '') AS exclusiveClubStartDate,
-       coalesce(strftime(exclusive_club_enddate, {common.MINUTES}), '') AS exclusiveClubEndDate,
-       coalesce(labels, []) AS labels, {common.EVENT_TAG} AS eventTag, 0::DOUBLE AS basePrice,
+       coalesce(strftime(exclusive_club_startdate, {sql.MINUTES}), '') AS exclusiveClubStartDate,
+       coalesce(strftime(exclusive_club_enddate, {sql.MINUTES}), '') AS exclusiveClubEndDate,
+       coalesce(labels, []) AS labels, {sql.EVENT_TAG} AS eventTag, 0::DOUBLE AS basePrice,
        item_number AS itemId, coalesce(product_id, '') AS productId,
        coalesce(nullif(item_type, ''), 'DiscountedItem') AS itemType,
        coalesce(exclusive_club_number, 0) AS clubNumber, '' AS productItemMappingStatus
-FROM {common.joined_rows_sql(common.discount_offers_sql(BROADREACH))}"""
+FROM {sql.joined_rows_sql(sql.discount_offers_sql(BROADREACH))}"""
 
 
 def offer_store_windows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -145,7 +146,7 @@ OFFER_STORE_WINDOWS_SQL = f"""
 SELECT *, TIMESTAMP '{RUN_TIME}' BETWEEN valid_from AND valid_to AS live
 FROM (SELECT o.offer_id, o.club_number, min(coalesce(c.start_datetime, o.start_datetime)) AS valid_from,
              max(coalesce(c.end_datetime, o.end_datetime)) AS valid_to, count(c.offer_id) > 0 AS overridden
-      FROM (SELECT *, unnest(club_list) AS club_number FROM {common.running_sql(BROADREACH)}) o
+      FROM (SELECT *, unnest(club_list) AS club_number FROM {sql.running_sql(BROADREACH)}) o
       LEFT JOIN club_overrides c ON c.offer_id = o.offer_id AND c.club_number = o.club_number
       WHERE o.club_number IS NOT NULL GROUP BY 1, 2)"""
 

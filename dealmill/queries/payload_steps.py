@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealmill.functions import payloads
 from dealmill.operators import recommendations
 from dealmill.operators.skew import use_all_cores
-from dealmill.queries.common import SEED
+from dealmill.queries.defaults import SEED
 from dealmill.sources.tables import Sources
 
 

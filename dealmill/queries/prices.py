@@ -10,14 +10,14 @@ from dealmill.models.markdown_depth import depth_errors, depth_examples, fit_dep
 from dealmill.operators import price_reports
 from dealmill.operators.conform import convert_decimals
 from dealmill.operators.offers import discount_offers
-from dealmill.queries import common
-from dealmill.queries.common import RUN_DATE, RUN_TIME
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-PAIRS = common.pairs_sql()
+PAIRS = sql.pairs_sql()
 
 
 def markdown_depth_by_store(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -67,7 +67,7 @@ SELECT clubnbr, itemnbr, min(markdown_price) AS markdown_price, count(DISTINCT o
        max(discount_value) FILTER (discount_type = 'PERCENT_OFF') AS best_percent,
        max(discount_value) FILTER (discount_type <> 'PERCENT_OFF') AS best_amount
 FROM {PAIRS} JOIN offer_items ON item_number = itemnbr
-JOIN {common.discount_offers_sql(common.BROADREACH)} USING (offer_id)
+JOIN {sql.discount_offers_sql(sql.BROADREACH)} USING (offer_id)
 WHERE list_contains(club_list, clubnbr) GROUP BY 1, 2"""
 
 

@@ -1,11 +1,8 @@
-"""The run that queries describe unless told otherwise, and the SQL fragments that they share."""
+"""Fragments of DuckDB SQL that the statements beside the queries share. No job runs them."""
 
 from datetime import datetime
 
-RUN_TIME = datetime(2025, 6, 15, 12)
-RUN_DATE = RUN_TIME.date()
-STORE = 6279
-SEED = 42
+from dealmill.queries.defaults import RUN_TIME, STORE
 
 BROADREACH = "offer_source = 'BROADREACH'"
 PERSONALIZED = "offer_source IN ('Tetris', 'TIO')"

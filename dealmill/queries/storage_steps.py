@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.payloads import serialize_json
 from dealmill.operators.prices import price_pairs
-from dealmill.queries import common
-from dealmill.queries.common import RUN_DATE
+from dealmill.queries import sql
+from dealmill.queries.defaults import RUN_DATE
 from dealmill.schemas import MONEY, RECOMMENDATIONS, RETAIL_ACTIONS, TEXT, extend
 from dealmill.sources import json_files, parquet, warehouse
 from dealmill.sources.tables import Sources, table_path
@@ -40,7 +40,7 @@ def sink_parquet_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet.scan_parquet(spark, parquet.sink_parquet_dated(pairs, work_folder(spark, "pairs"), RUN_DATE))
 
 
-SINK_PARQUET_DATED_SQL = f"SELECT * EXCLUDE (discount) FROM {common.pairs_sql()}"
+SINK_PARQUET_DATED_SQL = f"SELECT * EXCLUDE (discount) FROM {sql.pairs_sql()}"
 
 
 def sink_parquet_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.jdbc import scan_jdbc_query
 from dealmill.sources.parquet import scan_parquet
 from dealmill.sources.warehouse import scan_warehouse_query
+from dealmill.sources.workspace import materialize
 
 READERS = {"parquet": scan_parquet, "jdbc": scan_jdbc_query, "warehouse": scan_warehouse_query}
 
@@ -48,6 +49,7 @@ class Sources:
 
         A table's settings hold a ``reader`` from ``READERS`` and that function's arguments. With
         ``"cast": true``, columns of other types are cast to the declared ones instead of being refused.
+        Jobs pass over a table several times, so a database's result is fetched once into the work folder.
         """
         if not settings:
             raise ValueError("source settings are required")
@@ -60,6 +62,8 @@ class Sources:
             if reader not in READERS:
                 raise ValueError(f"the reader of {name} must be one of {', '.join(READERS)}, not {reader!r}")
             rows = READERS[reader](spark, **arguments)
+            if reader == "jdbc":
+                rows = materialize(rows, name)
             return conform(rows, SOURCE_TABLES[name], name) if cast else rows
 
         return cls(open_table)

@@ -19,9 +19,8 @@ from dealmill.operators.prices import price_pairs
 from dealmill.operators.recommendations import payload_texts
 from dealmill.schemas import DATE, ITEM_ENTRY, LONG, PAYLOAD, PRICE, SAVINGS, TEXT, record
 from dealmill.sources.json_files import scan_json_lines
-from dealmill.sources.merge_table import MergeTable
 from dealmill.sources.workspace import materialize
-from dealmill.streaming.runner import StreamJob, upsert_into
+from dealmill.streaming.runner import StreamJob, UpsertStreamJob
 
 AUDIENCE_TIERS = record(offer_id=LONG, number_of_members=LONG, tier=TEXT)
 OFFER_ITEM_LISTS = record(savingsId=TEXT, items=SAVINGS["items"].dataType)
@@ -31,19 +30,18 @@ CLEARANCE_PAIRS = record(
 )
 
 
-class AudienceTiersStream(StreamJob):
+class AudienceTiersStream(UpsertStreamJob):
     """Keeps the audience size and tier of running personalized offers current as grants arrive."""
 
+    schema = AUDIENCE_TIERS
+
     @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         # A count only ever grows, so an offer's highest is its latest.
         return rows.groupBy("offer_id").agg(
             F.max("number_of_members").alias("number_of_members"), F.max_by("tier", "number_of_members").alias("tier")
         )
 
-    def _table(self) -> MergeTable:
-        return MergeTable(self.spark, self.output_path, AUDIENCE_TIERS, self._combine)
-
     def start(
         self,
         grants: DataFrame,
@@ -54,23 +52,19 @@ class AudienceTiersStream(StreamJob):
     ) -> StreamingQuery:
         """Grants are counted before they meet the offers, so the state is one number per offer."""
         sizes = audience_sizes(grants, running_offers(offers, PERSONALIZED_SOURCES, run_time))
-        return self._start(upsert_into(self._table(), split_audience_tiers(sizes, threshold)), interval)
-
-    def read(self) -> DataFrame:
-        return self._table().read()
+        return self._start_upserts(split_audience_tiers(sizes, threshold), interval)
 
 
-class OfferItemsStream(StreamJob):
+class OfferItemsStream(UpsertStreamJob):
     """Keeps the distinct item entries of each running broad-reach offer current as item rows arrive."""
 
+    schema = OFFER_ITEM_LISTS
+
     @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         entries = rows.select("savingsId", F.explode("items").alias("entry"))
         return entries.groupBy("savingsId").agg(F.sort_array(F.collect_set("entry")).alias("items"))
 
-    def _table(self) -> MergeTable:
-        return MergeTable(self.spark, self.output_path, OFFER_ITEM_LISTS, self._combine)
-
     def start(
         self, items: DataFrame, offers: DataFrame, lookup: DataFrame, run_time: datetime, interval: str | None = None
     ) -> StreamingQuery:
@@ -82,17 +76,16 @@ class OfferItemsStream(StreamJob):
             rows = offer_item_rows(items_of(running, batch), fixed_lookup)
             return rows.select("savingsId", F.array(F.struct(*ITEM_ENTRY.names)).alias("items"))
 
-        return self._start(upsert_into(self._table(), items, entries), interval)
-
-    def read(self) -> DataFrame:
-        return self._table().read()
+        return self._start_upserts(items, interval, entries)
 
 
-class WeeklyMarkdownsStream(StreamJob):
+class WeeklyMarkdownsStream(UpsertStreamJob):
     """Keeps each store's weekly markdown figures current. Late rows count in their own week, repeats once."""
 
+    schema = WEEKLY_MARKDOWNS
+
     @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         # A week's figures only ever widen, so its extremes are its latest.
         return rows.groupBy("clubnbr", "week_start").agg(
             F.max("markdowns").alias("markdowns"),
@@ -100,14 +93,8 @@ class WeeklyMarkdownsStream(StreamJob):
             F.max("highest_price").alias("highest_price"),
         )
 
-    def _table(self) -> MergeTable:
-        return MergeTable(self.spark, self.output_path, WEEKLY_MARKDOWNS, self._combine)
-
     def start(self, actions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return self._start(upsert_into(self._table(), weekly_markdowns(actions)), interval)
-
-    def read(self) -> DataFrame:
-        return self._table().read()
+        return self._start_upserts(weekly_markdowns(actions), interval)
 
 
 class ClearancePairsStream(StreamJob):

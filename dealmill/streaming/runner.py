@@ -1,15 +1,18 @@
 """Reading landed files as a stream, and starting the queries that consume it."""
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.merge_table import MergeTable
 
-# Rows count however late they come, so no watermark can expire state. It must live on disk, not the heap.
+# Rows count however late they come, so no watermark can expire state. Unless the session says
+# otherwise, it is kept on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,45 +30,67 @@ def stream_table(spark: SparkSession, name: str, landing: str, files_per_batch:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves unset. A query copies them as it starts."""
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+def _session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings for the length of a block. A query that starts within it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob:
     """A streaming job whose output and checkpoint lie together under ``path``.
 
-    Starting it again on the same path resumes after the last committed batch.
+    Starting it again on the same path resumes after the last committed batch. ``state_partitions`` replaces
+    the session's number of shuffle partitions. The first start fixes it for good, and every batch opens every
+    partition's store, so size it for the state that is expected rather than for the largest batch job.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
         self.spark = spark
         self.output_path = f"{path}/output"
         self.checkpoint_path = f"{path}/checkpoint"
+        self.state_partitions = state_partitions
 
     def _start(self, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has landed and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        with _session_settings(self.spark, settings):
             return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
 
-def upsert_into(
-    table: MergeTable, changes: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> DataStreamWriter:
-    """Merge each batch of changed rows into a table.
+class UpsertStreamJob(StreamJob, ABC):
+    """A streaming job that merges each batch of changed rows into a stored table of ``schema``."""
 
-    After a stop, the last batch may come again, so the table's merge rule must make that harmless.
-    """
+    schema: StructType
+
+    @staticmethod
+    @abstractmethod
+    def combine(rows: DataFrame) -> DataFrame:
+        """The table's merge rule. After a stop the last batch may come again, which must be harmless."""
+
+    def _table(self) -> MergeTable:
+        return MergeTable(self.spark, self.output_path, self.schema, self.combine)
+
+    def _start_upserts(
+        self, changes: DataFrame, interval: str | None, prepare: Callable[[DataFrame], DataFrame] | None = None
+    ) -> StreamingQuery:
+        table = self._table()
+
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
+            table.merge(prepare(batch) if prepare else batch)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch))
+        return self._start(changes.writeStream.outputMode("update").foreachBatch(merge_batch), interval)
 
-    return changes.writeStream.outputMode("update").foreachBatch(merge_batch)
+    def read(self) -> DataFrame:
+        return self._table().read()

@@ -56,10 +56,11 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, small_dir) -> str:
-    """The small tables together with hand-made rows that sit on the edges of the rules."""
-    return tables.write_tables(tmp_path_factory.mktemp("awkward"), tables.AWKWARD_ROWS, beside=small_dir)
+    """The small tables together with hand-made and random rows that sit on the edges of the rules."""
+    folder = tmp_path_factory.mktemp("awkward")
+    return tables.write_tables(folder, tables.AWKWARD_ROWS, tables.colliding_rows(seed=1), beside=small_dir)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+    return tables.write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,7 +1,8 @@
 """Builders for small source tables. Every member, product and price here is made up for the tests."""
 
+import random
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealmill.queries.common import RUN_DATE, RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.tables import Sources
 
@@ -80,10 +81,10 @@ def sources_of(spark: SparkSession, **rows: Sequence[tuple]) -> Sources:
     return Sources(lambda name: frame(spark, name, rows.get(name, [])))
 
 
-def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], beside: str | None = None) -> str:
+def write_tables(folder: Path, *row_sets: Mapping[str, Sequence[tuple]], beside: str | None = None) -> str:
     """Write all source tables with the given rows, after those of the tables in ``beside``."""
     for name, schema in SOURCE_TABLES.items():
-        table = _arrow_table(schema, rows.get(name, []))
+        table = _arrow_table(schema, [row for rows in row_sets for row in rows.get(name, [])])
         if beside:
             table = pa.concat_tables([pq.read_table(f"{beside}/{name}.parquet").cast(table.schema), table])
         pq.write_table(table, folder / f"{name}.parquet")
@@ -236,3 +237,44 @@ AWKWARD_ROWS = {
         (-place, line) for place, line in enumerate([*SOUND_LINES, *(line for line, _ in DAMAGED_LINES)], 1)
     ],
 }
+
+
+def colliding_rows(seed: int) -> dict[str, list[tuple]]:
+    """Random rows drawn from so few values that ties, repeats, nulls and shared keys meet in all combinations."""
+    chance = random.Random(seed)
+    offer_ids, items, stores = range(100, 180), [*range(100, 112), None], [STORE, 7, 71, None]
+    products = [*(f"q{number}" for number in range(6, 22)), "", None]
+    members = [*map(member, range(100, 116)), f" {member(100)}", "", None]
+    starts, ends = ([RUN_TIME + timedelta(hours=sign * n) for n in (-24, 0, 1, 24, 48, 99)] for sign in (-1, 1))
+    first_days, last_days = ([*(moment.date() for moment in moments), None] for moments in (starts, ends))
+    amounts = [*(Decimal(cents) / 100 for cents in (-50, 0, 1, 99, 100, 250, 999)), None]
+
+    def some_lists(values: Sequence) -> list:
+        return [*(chance.choices(values, k=chance.randrange(7)) for _ in range(20)), None]
+
+    def draw(count: int, *columns: Sequence) -> list[tuple]:
+        return [tuple(map(chance.choice, columns)) for _ in range(count)]
+
+    terms = draw(
+        len(offer_ids),
+        ["BROADREACH", "TIO", "Tetris"],
+        starts,
+        ends,
+        ["PST", "utc", "CET"],
+        ["AMOUNT_OFF", "PERCENT_OFF", "DOLLAR_OFF_EACH", "FREE_ITEM"],
+        [1 / 3, 2.0, 5.0, 0.0],
+        some_lists(["ALL", None]),
+        some_lists(stores),
+        some_lists(["event", "ISB", "x", None]),
+    )
+    texts = [pieces if pieces is None else ",".join(pieces) for pieces in some_lists([*products[:-1], " q7"])]
+    return {
+        "offers": [(offer_id, *rest) for offer_id, rest in zip(offer_ids, terms, strict=True)],
+        "member_offers": draw(1200, offer_ids[:40], members) + draw(30, offer_ids, members),
+        "offer_items": draw(200, offer_ids, items, products + [None] * 20, ["", "qualifyingItems", None]),
+        "club_overrides": draw(70, offer_ids, stores, [*starts, None], [*ends, None]),
+        "retail_actions": draw(500, items, stores, ["BP", "MD", "MD", "TP"], amounts, first_days, last_days),
+        "item_products": draw(20, products, items),
+        "products": draw(22, products, ["ACTIVE", "ACTIVE", "DRAFT"]),
+        "recommendations": draw(40, [int(member(number)) for number in range(100, 120)], texts),
+    }

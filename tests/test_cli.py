@@ -6,7 +6,7 @@ import shlex
 import pytest
 
 from dealmill import cli
-from dealmill.queries.common import STORE
+from dealmill.queries.defaults import STORE
 from tests.tables import action, extract_line, member, offer, write_tables
 
 DATA = "--data-dir {data} --output {work}/out"

@@ -8,7 +8,7 @@ import pytest
 from dealmill.operators.savings import savings_changes
 from dealmill.plans.daily import backfill, compact_day, complete_day
 from dealmill.plans.feeds import SavingsFeeds
-from dealmill.queries.common import RUN_DATE, RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from dealmill.schemas import FILED_SAVINGS
 from dealmill.sources.daily_folder import DailyFolder
 from dealmill.sources.storage import Location

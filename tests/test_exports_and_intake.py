@@ -4,7 +4,7 @@ from datetime import datetime
 
 from dealmill.plans.exports import export_clearance_by_product, export_offer_headers, export_typed_clearance
 from dealmill.plans.intake import load_offer_extract, validate_price_actions
-from dealmill.queries.common import RUN_DATE, RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from dealmill.schemas import CLEARANCE_TYPED_EXPORT
 from dealmill.sources.tables import Sources
 from tests.tables import DAMAGED_LINES, action, column_of, extract_line, frame, member, offer, rows_of, sources_of

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from dealmill.plans.feeds import SavingsFeeds, publish_clearance, publish_offers
-from dealmill.queries.common import RUN_DATE, RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from tests.tables import JUNE_1, JUNE_30, action, member, offer, rows_of, sources_of
 
 CATALOG = {

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from dealmill.operators.catalog import item_product_lookup
-from dealmill.queries.common import RUN_DATE, RUN_TIME, STORE
+from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from dealmill.streaming import jobs
 from dealmill.streaming.runner import STATE_SETTINGS, stream_table
 from tests.tables import action, frame, offer, rows_of, sources_of

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealmill.plans.upserts import AudienceTable, CurrentPrices, MemberCids, OfferHistory
-from dealmill.queries.common import RUN_DATE
+from dealmill.queries.defaults import RUN_DATE
 from dealmill.schemas import LONG, record
 from dealmill.sources.merge_table import MergeTable
 from dealmill.sources.storage import Location
