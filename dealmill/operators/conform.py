@@ -119,7 +119,7 @@ def _fits(value: Column, actual: DataType, declared: DataType) -> Column:
 
 
 def misfit_columns(rows: DataFrame, schema: StructType) -> Column:
-    """For each row, the columns whose value ``schema`` would wrap, round off or lose."""
+    """For each row, the columns whose value ``schema`` would wrap, shorten or lose."""
     _check(rows, schema, "the table", check_types=False)
     found = _field_types(rows.schema)
     names = (F.when(~_fits(_column(f.name), found[f.name.lower()], f.dataType), f.name) for f in schema)

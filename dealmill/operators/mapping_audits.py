@@ -18,7 +18,7 @@ from dealmill.operators.catalog import (
 )
 from dealmill.operators.components import connected_components
 from dealmill.operators.offers import items_of, shape_offer_rows
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, store_if_large
 from dealmill.sources.workspace import materialize
 
 
@@ -103,12 +103,13 @@ def clearance_mapping_exceptions(markdown_totals: DataFrame, links: DataFrame, p
 
 def offer_mapping_exceptions(published: DataFrame, items: DataFrame, lookup: DataFrame) -> DataFrame:
     """Items of ``published`` offers whose product is ambiguous or missing, with the audience affected."""
-    rows = resolve_products(shape_offer_rows(items_of(published, items)), lookup)
+    audiences = store_if_large(published.select("offer_id", F.col("member_rows").alias("audience_rows")), "audiences")
+    rows = resolve_products(shape_offer_rows(items_of(audiences, items)), lookup)
     return (
         rows.where(F.col("productItemMappingStatus") != ONE_PRODUCT)
         .groupBy("offer_id", F.col("itemId").alias("item_number"), F.col("productItemMappingStatus").alias("status"))
         .agg(F.count("*").alias("item_rows"), F.coalesce(F.max("ProductCount"), F.lit(0)).alias("product_count"))
-        .join(published.select("offer_id", F.col("member_rows").alias("audience_rows")), "offer_id")
+        .join(audiences, "offer_id")
     )
 
 
@@ -160,7 +161,7 @@ def reconcile_clearance_variants(markdown_totals: DataFrame, links: DataFrame, p
     Both feeds' ways of finding products are applied to each item once, with its pairs as a weight.
     """
     items = markdown_totals.groupBy(F.col("itemnbr").alias("itemId")).agg(F.sum("pairs").alias("pairs"))
-    items = items.withColumn("productId", F.lit(None).cast("string"))
+    items = store_if_large(items, "clearance-items").withColumn("productId", F.lit(None).cast("string"))
     feeds = {
         "one_product_records": attach_products(items, item_product_lookup(links, products)),
         "all_products_records": join_all_products(items, distinct_item_products(links, products)),

@@ -23,7 +23,7 @@ from dealmill.functions.offers import (
 from dealmill.functions.savings import DEFAULT_ITEM_TYPE
 from dealmill.functions.times import format_override_times, seconds_text, wall_clock
 from dealmill.operators.catalog import attach_products
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, store_if_large
 from dealmill.schemas import DOUBLE, FLAT_OFFER_EXPORT, JOINED_OFFER_ROW, MONEY, SAVINGS_HEADER
 
 # An override's columns once they stand beside the offer's own, which have the same names.
@@ -90,7 +90,7 @@ def discount_offers(
 
 def semi_join_offer_ids(rows: DataFrame, offers: DataFrame) -> DataFrame:
     """The rows that belong to one of ``offers``. With no offers there are no rows."""
-    return lookup_join(rows, offers.select("offer_id"), "offer_id", "left_semi")
+    return lookup_join(rows, store_if_large(offers.select("offer_id"), "offer-ids"), "offer_id", "left_semi")
 
 
 def items_of(offers: DataFrame, items: DataFrame) -> DataFrame:

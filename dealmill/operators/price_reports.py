@@ -15,6 +15,8 @@ from dealmill.operators.prices import (
     PRICE_KEY,
     amount_of,
     best_pairs,
+    filter_active_markdowns,
+    filter_positive_markdown,
     is_kind,
     markdown_totals,
     price_levels,
@@ -60,8 +62,9 @@ def discount_quantiles(actions: DataFrame, run_date: date, quantiles: Mapping[st
     markdowns = levels.where(F.col("markdowns") > 0).select(
         *PRICE_KEY, "markdowns", F.col("retailamount").alias("markdown_price")
     )
+    level_pairs = lookup_join(markdowns, bases, PRICE_KEY, hot_in=filter_active_markdowns(actions, run_date))
     histogram = (
-        _under_store_and_chain(bases.join(markdowns, PRICE_KEY).where(_discount() > 0))
+        _under_store_and_chain(filter_positive_markdown(level_pairs))
         .groupBy("store", _discount().alias("discount"))
         .agg(F.sum(F.col("bases") * F.col("markdowns")).alias("weight"))
     )

@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealmill.operators.skew import lookup_join, store_if_large
+
 BASE_PRICE = "BP"
 MARKDOWN = "MD"
 PRICE_KEY = ["itemnbr", "clubnbr"]
@@ -50,9 +52,16 @@ def filter_active_markdowns(actions: DataFrame, run_date: date, until: date | No
 
 
 def join_price_markdown(bases: DataFrame, markdowns: DataFrame) -> DataFrame:
-    """Every base price with every markdown of the same item and store. Markdowns keep all their columns."""
-    base_prices = bases.select(*PRICE_KEY, F.col("retailamount").alias("base_price"))
-    return base_prices.join(markdowns.drop("retailtype").withColumnRenamed("retailamount", "markdown_price"), PRICE_KEY)
+    """Every base price with every markdown of the same item and store. Markdowns keep all their columns.
+
+    The key holds both item and store, so a dominant store is spread by its items and a dominant item by its
+    stores. A key that still has very many markdowns is salted, and one that has very many base prices is
+    split by adaptive execution.
+    """
+    bases = bases.select(*PRICE_KEY, F.col("retailamount").alias("base_price"))
+    markdowns = markdowns.drop("retailtype").withColumnRenamed("retailamount", "markdown_price")
+    details = [name for name in markdowns.columns if name not in PRICE_KEY]
+    return lookup_join(markdowns, bases, PRICE_KEY).select(*PRICE_KEY, "base_price", *details)
 
 
 def filter_positive_markdown(pairs: DataFrame) -> DataFrame:
@@ -63,16 +72,12 @@ def filter_positive_markdown(pairs: DataFrame) -> DataFrame:
 def running_markdowns(
     actions: DataFrame, run_date: date, stores: Sequence[int] | None = None, until: date | None = None
 ) -> DataFrame:
-    """``filter_active_markdowns`` within the given stores."""
-    return filter_active_markdowns(_in_stores(actions, stores), run_date, until)
+    """``filter_active_markdowns`` within the given stores, ready to be joined."""
+    return store_if_large(filter_active_markdowns(_in_stores(actions, stores), run_date, until), "markdowns")
 
 
 def pair_with_bases(markdowns: DataFrame, actions: DataFrame, stores: Sequence[int] | None = None) -> DataFrame:
-    """The pairs that ``markdowns`` form with the base prices in ``actions``.
-
-    The join key holds both item and store, so a dominant store is spread by its items and a dominant
-    item by its stores. Adaptive execution can split either side of what skew remains.
-    """
+    """The pairs that ``markdowns`` form with the base prices in ``actions``."""
     return filter_positive_markdown(join_price_markdown(filter_retail_scope(actions, BASE_PRICE, stores), markdowns))
 
 

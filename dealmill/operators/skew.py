@@ -64,7 +64,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
     settings = _sql_settings(rows)
-    if estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    if rows.isStreaming or estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
         return False
     merges_partitions = settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()
     return not merges_partitions or estimated_bytes(rows) >= TINY_TABLE_BYTES
@@ -101,6 +101,16 @@ def lookup_join(
     return salted.drop("_ways").join(copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def store_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a selection from a large table that is about to go through ``lookup_join``.
+
+    The table is then scanned only once, and the planner sees how little was selected.
+    """
+    if rows.isStreaming or estimated_bytes(rows) <= SMALL_SCAN_BYTES:
+        return rows
+    return materialize(rows, purpose)
+
+
 def partitions_for(source: DataFrame) -> int:
     """A partition count for work on a scan: one per core, rising with its size to the session's setting."""
     wanted = max(source.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source) // SMALL_SCAN_BYTES)

@@ -31,7 +31,7 @@ from dealmill.operators.offers import (
 )
 from dealmill.operators.prices import markdown_totals
 from dealmill.operators.savings import SAVINGS_KEY, SAVINGS_TERMS, mapping_figures, union_daily_savings
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, store_if_large
 from dealmill.schemas import DATE, FILED_SAVINGS, SAVINGS_HEADER, extend
 from dealmill.sources.daily_folder import FILING, DailyFolder
 from dealmill.sources.tables import Sources
@@ -61,7 +61,7 @@ class SavingsFeeds:
 
     ``stores`` limits clearance; None means the whole chain. Clearance ids of a single store have no
     separator and those of several have ``-``, unless ``id_separator`` says otherwise. ``until`` widens
-    the instant to a span. ``compact`` and ``max_entries`` are those of ``nest_offer_children``.
+    ``records`` to a span. ``compact`` and ``max_entries`` are those of ``nest_offer_children``.
     """
 
     sources: Sources
@@ -158,11 +158,10 @@ class SavingsFeeds:
         Also gives the record's ``feed``, ``savingsId`` and ``endDate``. Audiences and price pairs are
         counted, not joined.
         """
-        clearance = clearance_rows(with_catalog_product(self._counted_markdowns(), self.lookup), self._separator)
-        clearance = clearance.withColumn("feed", F.lit(CLEARANCE_FEED))
-        offers = self.offers().select(
-            "offer_id", "feed", "end_datetime", combinations("member_rows", "override_rows").alias("copies")
-        )
+        markdowns = with_catalog_product(store_if_large(self._counted_markdowns(), "markdowns"), self.lookup)
+        clearance = clearance_rows(markdowns, self._separator).withColumn("feed", F.lit(CLEARANCE_FEED))
+        copies = combinations("member_rows", "override_rows").alias("copies")
+        offers = store_if_large(self.offers().select("offer_id", "feed", "end_datetime", copies), "published-offers")
         items = lookup_join(filter_item_present(self.sources.offer_items), offers, "offer_id")
         offered = offer_item_rows(items, self.lookup)
         columns = ["feed", "savingsId", "endDate", "itemId", "productId", "productItemMappingStatus", "copies"]

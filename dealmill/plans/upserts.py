@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import is_member_id
-from dealmill.operators.audiences import member_grants
 from dealmill.operators.conform import no_rows
-from dealmill.operators.offers import semi_join_offer_ids
 from dealmill.operators.price_reports import latest_prices
 from dealmill.operators.prices import priced_actions
 from dealmill.operators.recommendations import next_cids
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, store_if_large
 from dealmill.schemas import BOOLEAN, DATE, INT, LONG, MEMBER_OFFERS, MONEY, RETAIL_ACTIONS, TEXT, extend, record
 from dealmill.sources.merge_table import MergeTable
 from dealmill.sources.parquet import sink_parquet_schema
@@ -54,17 +52,15 @@ class AudienceTable:
             raise ValueError(f"a load id must be usable as a folder name, unlike {load_id!r}")
         if load_id in self._table.loads:
             return False
-        known = offers.select("offer_id", F.lit(True).alias("known"))
-        reason = (
-            F.when(F.col("known").isNull(), "unknown_offer")
-            .when(is_member_id(F.col("membership_id")), None)
-            .otherwise("malformed_member_id")
-        )
-        judged = lookup_join(grants, known, "offer_id", "left").withColumn("reason", reason)
-        rejected = judged.where(F.col("reason").isNotNull()).withColumn("load_id", F.lit(load_id))
-        sink_parquet_schema(rejected, f"{self._quarantine}/{load_id}", QUARANTINED_GRANTS)
-        good = semi_join_offer_ids(member_grants(grants), offers)
-        return self._table.merge(good.withColumn("times_granted", F.lit(1)), load_id)
+        # Few ids are unknown, so joining on those rather than on all offers usually spares the load a shuffle.
+        unknown = store_if_large(grants.select("offer_id").distinct().join(offers, "offer_id", "left_anti"), "unknown")
+        marked = lookup_join(grants, unknown.withColumn("reason", F.lit("unknown_offer")), "offer_id", "left")
+        malformed = F.when(is_member_id(F.col("membership_id")), None).otherwise("malformed_member_id")
+        judged = marked.withColumns({"reason": F.coalesce("reason", malformed), "load_id": F.lit(load_id)})
+        is_good = F.col("reason").isNull()
+        sink_parquet_schema(judged.where(~is_good), f"{self._quarantine}/{load_id}", QUARANTINED_GRANTS)
+        good = judged.where(is_good).withColumns({"membership_id": F.trim("membership_id"), "times_granted": F.lit(1)})
+        return self._table.merge(good, load_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

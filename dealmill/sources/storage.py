@@ -9,11 +9,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 STAGING = "_staging"
 INCOMING = "_incoming"
 REPLACED = "_replaced"
+OUTPUT_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
@@ -75,6 +77,7 @@ class Location:
             yield folder
         finally:
             folder._fs.delete(folder._path, True)
+            folder._fs.cancelDeleteOnExit(folder._path)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
@@ -90,7 +93,8 @@ class Location:
 
     def _plain_fs(self):
         """The file system without the checksum files that Hadoop's local one puts beside what it writes."""
-        return self._fs.getRawFileSystem() if self._fs.getUri().getScheme() == "file" else self._fs
+        is_wrapper = is_instance_of(self.spark.sparkContext._gateway, self._fs, "org.apache.hadoop.fs.FilterFileSystem")
+        return self._fs.getRawFileSystem() if is_wrapper and self._fs.getUri().getScheme() == "file" else self._fs
 
     def write_text(self, text: str) -> None:
         with closing(self._plain_fs().create(self._path, False)) as output:
@@ -165,13 +169,15 @@ def current_content(root: Location, name: str) -> Location:
 
 
 def write_folder(spark: SparkSession, path: object, write: Callable[[str], None]) -> None:
-    """Write an output folder, replacing its content if an earlier run left some."""
+    """Write an output folder, replacing what an earlier run left. A folder with other content is refused."""
     target = Location(spark, path)
     finish_swap(target.parent, target.name)
-    if target.exists():
+    if not target.exists():
+        write(str(target))
+    elif all(name.lstrip(".").startswith(OUTPUT_FILE_PREFIXES) for name in target.names()):
         replace_folder(target.parent, target.name, lambda staged: write(str(staged)))
     else:
-        write(str(target))
+        raise FileExistsError(f"{target} holds something other than the output of an earlier run")
 
 
 def _flat(name: str) -> str:

@@ -2,6 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,8 @@ from dealmill.sources.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Location | None] = ContextVar("work_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -22,10 +28,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder on shared storage. It is removed when the application ends."""
+    """A new, empty folder on shared storage. It goes when its ``work_scope`` or the application ends."""
+    if scope := _scope.get():
+        folder = scope / f"{purpose}-{uuid4().hex}"
+        folder.make_folder()
+        return str(folder)
     return str(Location(spark, checkpoint_root(spark)).new_scratch_folder(f"dealmill-{purpose}"))
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the work folders made within a block at its end, as an application that keeps running must.
+
+    DataFrames that were built within the block cannot be used after it.
+    """
+    with Location(spark, checkpoint_root(spark)).temporary_folder("dealmill-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and read them from there.
 

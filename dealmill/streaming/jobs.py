@@ -17,6 +17,7 @@ from dealmill.operators.offers import discount_offers, items_of, offer_item_rows
 from dealmill.operators.price_reports import weekly_markdowns
 from dealmill.operators.prices import price_pairs
 from dealmill.operators.recommendations import payload_texts
+from dealmill.operators.skew import store_if_large
 from dealmill.schemas import DATE, ITEM_ENTRY, LONG, PAYLOAD, PRICE, SAVINGS, TEXT, record
 from dealmill.sources.json_files import scan_json_lines
 from dealmill.sources.workspace import materialize
@@ -68,8 +69,8 @@ class OfferItemsStream(UpsertStreamJob):
     def start(
         self, items: DataFrame, offers: DataFrame, lookup: DataFrame, run_time: datetime, interval: str | None = None
     ) -> StreamingQuery:
-        """``lookup`` comes from ``item_product_lookup``. It is computed once here, not in every batch."""
-        running = discount_offers(offers, BROADREACH_SOURCES, run_time)
+        """``lookup`` comes from ``item_product_lookup``. The fixed tables are reduced once, not per batch."""
+        running = store_if_large(discount_offers(offers, BROADREACH_SOURCES, run_time).select("offer_id"), "offer-ids")
         fixed_lookup = materialize(lookup, "product-lookup")
 
         def entries(batch: DataFrame) -> DataFrame:

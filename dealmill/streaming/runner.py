@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.merge_table import MergeTable
+from dealmill.sources.workspace import work_scope
 
 # Rows count however late they come, so no watermark can expire state. Unless the session says
 # otherwise, it is kept on disk and not on the heap.
@@ -88,7 +89,8 @@ class UpsertStreamJob(StreamJob, ABC):
         table = self._table()
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            table.merge(prepare(batch) if prepare else batch)
+            with work_scope(self.spark):
+                table.merge(prepare(batch) if prepare else batch)
 
         return self._start(changes.writeStream.outputMode("update").foreachBatch(merge_batch), interval)
 

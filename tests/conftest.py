@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from dealmill.operators import skew
 from dealmill.session import build_session
 from tests import tables
 
@@ -38,8 +39,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plan as for large tables: nothing is broadcast, and partitions are not merged."""
+def as_if_large(configure, monkeypatch):
+    """Plan as for large tables: no scan counts as small, nothing is broadcast, and partitions are not merged."""
+    monkeypatch.setattr(skew, "SMALL_SCAN_BYTES", 1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 

@@ -11,7 +11,10 @@ from dealmill.sources.tables import Sources
 
 
 @pytest.fixture
-def plan_of(capsys, as_if_large):
+def plan_of(capsys, configure):
+    """Explain a result with shuffle joins throughout. The tables stay small, so their scans are in the plan."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
     def explain(result) -> str:
         result.explain("formatted")
         return capsys.readouterr().out

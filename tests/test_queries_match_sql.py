@@ -30,12 +30,15 @@ ALL = [pytest.param(query, sql, id=query.__name__) for query, sql in CASES]
 WHOLE_JOBS = [case for case in ALL if not case.values[0].__module__.endswith("_steps")]
 # Queries whose joins are salted when tables are large.
 SALTED = {
+    "approx_markdown_quantiles",
     "clearance_offer_stacking",
+    "clearance_variant_reconciliation",
     "club_override_audit",
     "duplicate_link_audit",
     "member_stacked_offers",
     "offer_item_all_products",
     "offer_item_overlaps",
+    "offer_mapping_exceptions",
     "offer_product_conflicts",
     "personalized_offer_rows",
     "product_families",

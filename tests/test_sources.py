@@ -14,9 +14,10 @@ from dealmill.schemas import ITEM_PRODUCTS
 from dealmill.sources.jdbc import balanced_cuts, scan_jdbc_query
 from dealmill.sources.json_files import sink_stage_dump
 from dealmill.sources.parquet import sink_parquet, sink_parquet_dated
+from dealmill.sources.storage import Location
 from dealmill.sources.tables import Sources
 from dealmill.sources.warehouse import named_tables, scan_warehouse_query
-from dealmill.sources.workspace import checkpoint_root, materialize
+from dealmill.sources.workspace import checkpoint_root, materialize, work_folder, work_scope
 from tests.tables import column_of, frame, rows_of
 
 GRANTS = [(offer_id, text) for offer_id in [*range(400), -7, 2**40, None] for text in ("", " ", None)]
@@ -104,6 +105,13 @@ def test_replaced_output_is_kept_and_a_failed_write_changes_nothing(spark, tmp_p
     assert spark.read.parquet(str(path)).count() == 5
 
 
+def test_a_folder_that_is_no_earlier_output_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        sink_parquet(spark.range(3), tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_stage_dumps_keep_null_fields(spark, tmp_path):
     sink_stage_dump(frame(spark, "products", [("p", None)]), tmp_path / "stage")
     assert column_of(spark.read.text(f"{tmp_path}/stage"), "value") == ['{"prod_id":"p","prod_status_cd":null}']
@@ -114,6 +122,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(str(root) in file for file in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_a_scope_frees_only_the_work_folders_made_within_it(spark):
+    before = work_folder(spark, "test")
+    with work_scope(spark):
+        within = work_folder(spark, "test")
+        assert materialize(spark.range(3), "test").count() == 3
+    after = work_folder(spark, "test")
+    assert [Location(spark, path).exists() for path in (before, within, after)] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
