@@ -34,11 +34,11 @@ REPORTS = {
 }
 # Each streaming job, and the table whose files it consumes.
 STREAMS = {
-    "audience-tiers": "member_offers",
-    "offer-items": "offer_items",
-    "weekly-markdowns": "retail_actions",
-    "clearance-pairs": "retail_actions",
-    "payloads": "recommendations",
+    "audience-tiers": (jobs.AudienceTiersStream, "member_offers"),
+    "offer-items": (jobs.OfferItemsStream, "offer_items"),
+    "weekly-markdowns": (jobs.WeeklyMarkdownsStream, "retail_actions"),
+    "clearance-pairs": (jobs.ClearancePairsStream, "retail_actions"),
+    "payloads": (jobs.PayloadsStream, "recommendations"),
 }
 
 OPTIONS = {
@@ -55,17 +55,22 @@ OPTIONS = {
     "--feeds": {"nargs": "+", "choices": OFFER_FEEDS, "default": OFFER_FEEDS, "help": "default: both"},
     "--threshold": {"type": int, "default": AUDIENCE_THRESHOLD, "help": "most grant rows of a small audience"},
     "--compact": {"action": "store_true", "help": "list members, items and overrides once, not multiplied"},
+    "--full-clock": {"action": "store_true", "help": "show override times on the 24-hour clock"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "members per page"},
     "--seed": {"type": int, "default": 0, "help": "seed of the random cids"},
     "--as-array": {"action": "store_true", "help": "put the documents between square brackets"},
     "--load-id": {"required": True, "help": "name of this load; a name is applied only once"},
     "--interval": {"help": "keep running with a batch every interval, such as '1 minute'"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state; fixed by its first start"},
     "stream": {"choices": STREAMS},
     "report": {"choices": sorted(REPORTS), "metavar": "REPORT", "help": "one of: %(choices)s"},
 }
 # Options of which exactly one must be given.
 SOURCES = ("--data-dir", "--sources")
 STORES = ("--stores", "--all-stores")
+# Options that shape offer records and their files.
+LAYOUT = ["--threshold", "--compact", "--full-clock"]
+STREAMING = ["--run-time", "--threshold", "--seed", "--interval", "--state-partitions"]
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], dict | None]
@@ -97,10 +102,21 @@ def _sources(spark: SparkSession, args: Arguments) -> Sources:
 
 def _feeds(spark: SparkSession, args: Arguments) -> SavingsFeeds:
     return SavingsFeeds(
-        _sources(spark, args), args.run_time, args.stores, audience_threshold=args.threshold, compact=args.compact
+        _sources(spark, args),
+        args.run_time,
+        args.stores,
+        audience_threshold=args.threshold,
+        compact=args.compact,
+        full_clock=args.full_clock,
     )
 
 
+def _settings_for(function: Callable, args: Arguments, **others: Callable[[], object]) -> dict:
+    """Of the run time, the run date and ``others``, those that ``function`` has a parameter for."""
+    available = {"run_time": lambda: args.run_time, "run_date": args.run_time.date, **others}
+    return {name: available[name]() for name in inspect.signature(function).parameters if name in available}
+
+
 def _screening_counts(screened: intake.Screened) -> dict:
     return {"accepted": screened.accepted.count(), "rejected": screened.rejected.count()}
 
@@ -111,7 +127,7 @@ def _clearance(spark: SparkSession, args: Arguments) -> dict:
     return publish_feeds(_feeds(spark, args), args.output, [CLEARANCE_FEED]).counts
 
 
-@command("offers", SOURCES, "--output", "--run-time", "--feeds", "--threshold", "--compact")
+@command("offers", SOURCES, "--output", "--run-time", "--feeds", *LAYOUT)
 def _offers(spark: SparkSession, args: Arguments) -> dict:
     """Append the broad-reach and personalized feeds to the run date's folder."""
     published = publish_feeds(_feeds(spark, args), args.output, args.feeds)
@@ -120,13 +136,13 @@ def _offers(spark: SparkSession, args: Arguments) -> dict:
     return published.counts
 
 
-@command("daily", SOURCES, STORES, "--output", "--run-time", "--threshold", "--compact")
+@command("daily", SOURCES, STORES, "--output", "--run-time", *LAYOUT)
 def _daily(spark: SparkSession, args: Arguments) -> dict:
     """Write the feeds of the day that are not complete yet. Safe to restart."""
     return {"written": daily.complete_day(_feeds(spark, args), DailyFolder(spark, args.output, args.run_time.date()))}
 
 
-@command("backfill", SOURCES, STORES, "--output", "--first", "--last", "--run-time", "--threshold", "--compact")
+@command("backfill", SOURCES, STORES, "--output", "--first", "--last", "--run-time", *LAYOUT)
 def _backfill(spark: SparkSession, args: Arguments) -> dict:
     """Rebuild a range of days, each at the run time's time of day."""
     daily.backfill(_feeds(spark, args), args.output, args.first, args.last)
@@ -242,45 +258,41 @@ def _assign_cids(spark: SparkSession, args: Arguments) -> dict:
     return {"members": cids.read().count()}
 
 
-@command("stream", "stream", "--input", "--output", *SOURCES, "--run-time", "--threshold", "--seed", "--interval")
+@command("stream", "stream", "--input", "--output", *SOURCES, *STREAMING)
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the Parquet files that land in the input folder."""
-    rows, path, every = stream_table(spark, STREAMS[args.stream], args.input), args.output, args.interval
-    match args.stream:
-        case "audience-tiers":
-            known = _sources(spark, args).offers
-            query = jobs.AudienceTiersStream(spark, path).start(rows, known, args.run_time, args.threshold, every)
-        case "offer-items":
-            fixed = _sources(spark, args)
-            lookup = item_product_lookup(*fixed.catalog)
-            query = jobs.OfferItemsStream(spark, path).start(rows, fixed.offers, lookup, args.run_time, every)
-        case "weekly-markdowns":
-            query = jobs.WeeklyMarkdownsStream(spark, path).start(rows, every)
-        case "clearance-pairs":
-            query = jobs.ClearancePairsStream(spark, path).start(rows, args.run_time.date(), every)
-        case _:
-            query = jobs.PayloadsStream(spark, path).start(rows, args.seed, every)
-    query.awaitTermination()
+    job_type, table = STREAMS[args.stream]
+    job = job_type(spark, args.output, args.state_partitions)
+    settings = _settings_for(
+        job.start,
+        args,
+        offers=lambda: _sources(spark, args).offers,
+        lookup=lambda: item_product_lookup(*_sources(spark, args).catalog),
+        threshold=lambda: args.threshold,
+        seed=lambda: args.seed,
+        interval=lambda: args.interval,
+    )
+    job.start(stream_table(spark, table, args.input), **settings).awaitTermination()
 
 
 @command("report", "report", ("--data-dir",), "--output", "--run-time", "--stores")
 def _report(spark: SparkSession, args: Arguments) -> dict:
     """Write the result of a ready-made query as Parquet."""
-    query = REPORTS[args.report]
-    parameters = inspect.signature(query).parameters
-    settings = {"run_time": args.run_time, "run_date": args.run_time.date()}
-    if "store" in parameters:
+
+    def only_store() -> int:
         if len(args.stores or ()) != 1:
             raise ValueError(f"{args.report} covers one store; name it with --stores")
-        settings["store"] = args.stores[0]
-    result = query(spark, args.data_dir, **{name: value for name, value in settings.items() if name in parameters})
+        return args.stores[0]
+
+    query = REPORTS[args.report]
+    result = query(spark, args.data_dir, **_settings_for(query, args, store=only_store))
     return {"rows": sink_parquet(result, args.output).count()}
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     """Parse a command line. The clock is read here, once, so that all steps of a job agree on the time."""
     parser = argparse.ArgumentParser(prog="dealmill", description="Retail savings jobs on Spark.")
-    parser.set_defaults(stores=None, threshold=AUDIENCE_THRESHOLD, compact=False, run_time=None)
+    parser.set_defaults(stores=None, threshold=AUDIENCE_THRESHOLD, compact=False, full_clock=False, run_time=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

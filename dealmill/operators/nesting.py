@@ -115,13 +115,14 @@ def nest_offer_children(
     overrides: DataFrame,
     lookup: DataFrame,
     compact: bool = False,
+    twelve_hour: bool = True,
     max_entries: int = MAX_RECORD_ENTRIES,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """The savings records of the ``sized`` offers, followed by their columns named in ``keep``.
 
     ``sized`` comes from ``sized_offers`` and is read four times, so materialize it. ``compact`` lists each
-    child row once instead of multiplied, and shows override times on the 24-hour clock.
+    child row once instead of multiplied. ``twelve_hour`` is that of ``format_override_times``.
     """
     slice_counts = _slice_counts(compact, max_entries)
     override_rows = _sliced(overrides.withColumnsRenamed(OVERRIDE_NAMES), sized, slice_counts["clubOverrides"])
@@ -129,7 +130,7 @@ def nest_offer_children(
     # Members are by far the longest lists. They join last, so that they travel least.
     children = {
         "clubOverrides": (
-            shape_offer_rows(override_rows, twelve_hour=not compact),
+            shape_offer_rows(override_rows, twelve_hour=twelve_hour),
             override_entry(*map(F.col, OVERRIDE_ENTRY.names)),
         ),
         "items": (offer_item_rows(item_rows, lookup), item_entry(*map(F.col, ITEM_ENTRY.names))),

@@ -62,6 +62,7 @@ class SavingsFeeds:
     ``stores`` limits clearance; None means the whole chain. Clearance ids of a single store have no
     separator and those of several have ``-``, unless ``id_separator`` says otherwise. ``until`` widens
     ``records`` to a span. ``compact`` and ``max_entries`` are those of ``nest_offer_children``.
+    ``full_clock`` shows override times on 24 hours, as compact records always do.
     """
 
     sources: Sources
@@ -70,6 +71,7 @@ class SavingsFeeds:
     id_separator: str | None = None
     audience_threshold: int = AUDIENCE_THRESHOLD
     compact: bool = False
+    full_clock: bool = False
     max_entries: int = MAX_RECORD_ENTRIES
     until: datetime | None = None
 
@@ -128,6 +130,7 @@ class SavingsFeeds:
             tables.club_overrides,
             self.lookup,
             compact=self.compact,
+            twelve_hour=not (self.compact or self.full_clock),
             max_entries=self.max_entries,
             keep=["feed", *filing],
         )

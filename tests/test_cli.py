@@ -39,7 +39,7 @@ EXPECTED = {
     f"assign-cids {DATA}": {"members": 1},
     f"report audience_tiers {DATED}": {"rows": 1},
     f"report mapping_quality_counts {DATED} --stores {STORE}": {"rows": 3},
-    **{f"stream {name} {DATED} --input {{data}}/{table}*": {} for name, table in cli.STREAMS.items()},
+    **{f"stream {name} {DATED} --input {{data}}/{table}*": {} for name, (_, table) in cli.STREAMS.items()},
 }
 
 

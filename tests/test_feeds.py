@@ -73,6 +73,12 @@ def test_lists_multiply_and_audits_count_the_multiplied_entries(spark, tmp_path)
     assert published.counts == {"records": 1, "item_entries": 12, "multi_product": 6, "no_product": 6}
 
 
+@pytest.mark.parametrize(("full_clock", "start", "end"), [(False, "12:00", "11:59"), (True, "00:00", "23:59")])
+def test_override_times_follow_the_chosen_clock(spark, full_clock, start, end):
+    savings = SavingsFeeds(_one_offer(spark, [], [1], [7]), RUN_TIME, full_clock=full_clock)
+    assert savings.records(["broadreach"]).first().clubOverrides == [(7, f"2025-06-01 {start}", f"2025-06-30 {end}")]
+
+
 @pytest.mark.parametrize("sizes", [(400, 2, 0), (0, 300, 2), (12, 12, 12)])
 def test_an_oversized_offer_continues_over_records_that_hold_the_whole_join(spark, as_if_large, sizes):
     members, items, stores = [member(n // 2) for n in range(sizes[0])], range(sizes[1]), range(1, sizes[2] + 1)
