@@ -11,12 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from dealmill.functions.offers import AUDIENCE_THRESHOLD, CLEARANCE_FEED, FEEDS, OFFER_FEEDS
+from dealmill.functions.offers import AUDIENCE_THRESHOLD, FEEDS, OFFER_FEEDS
 from dealmill.operators.audiences import PAGE_SIZE
 from dealmill.operators.catalog import item_product_lookup
+from dealmill.operators.nesting import MAX_RECORD_ENTRIES
 from dealmill.operators.savings import batch_report
 from dealmill.plans import daily, exports, intake, payloads, upserts
-from dealmill.plans.feeds import SavingsFeeds, publish_feeds
+from dealmill.plans.feeds import SavingsFeeds, publish_clearance, publish_feeds
 from dealmill.queries import audiences, audits, catalog, clearance, offers, prices, recommendations
 from dealmill.queries import daily as daily_reports
 from dealmill.session import build_session
@@ -56,6 +57,7 @@ OPTIONS = {
     "--threshold": {"type": int, "default": AUDIENCE_THRESHOLD, "help": "most grant rows of a small audience"},
     "--compact": {"action": "store_true", "help": "list members, items and overrides once, not multiplied"},
     "--full-clock": {"action": "store_true", "help": "show override times on the 24-hour clock"},
+    "--max-entries": {"type": int, "default": MAX_RECORD_ENTRIES, "help": "entries beyond which a record continues"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "members per page"},
     "--seed": {"type": int, "default": 0, "help": "seed of the random cids"},
     "--as-array": {"action": "store_true", "help": "put the documents between square brackets"},
@@ -69,7 +71,7 @@ OPTIONS = {
 SOURCES = ("--data-dir", "--sources")
 STORES = ("--stores", "--all-stores")
 # Options that shape offer records and their files.
-LAYOUT = ["--threshold", "--compact", "--full-clock"]
+LAYOUT = ["--threshold", "--compact", "--full-clock", "--max-entries"]
 STREAMING = ["--run-time", "--threshold", "--seed", "--interval", "--state-partitions"]
 
 Arguments = argparse.Namespace
@@ -108,6 +110,7 @@ def _feeds(spark: SparkSession, args: Arguments) -> SavingsFeeds:
         audience_threshold=args.threshold,
         compact=args.compact,
         full_clock=args.full_clock,
+        max_entries=args.max_entries,
     )
 
 
@@ -124,7 +127,7 @@ def _screening_counts(screened: intake.Screened) -> dict:
 @command("clearance", SOURCES, STORES, "--output", "--run-time")
 def _clearance(spark: SparkSession, args: Arguments) -> dict:
     """Append the clearance feed to the run date's folder."""
-    return publish_feeds(_feeds(spark, args), args.output, [CLEARANCE_FEED]).counts
+    return publish_clearance(_sources(spark, args), args.output, args.stores, args.run_time.date()).counts
 
 
 @command("offers", SOURCES, "--output", "--run-time", "--feeds", *LAYOUT)
@@ -246,8 +249,8 @@ def _merge_prices(spark: SparkSession, args: Arguments) -> dict:
 @command("merge-offers", SOURCES, "--output", "--run-time")
 def _merge_offers(spark: SparkSession, args: Arguments) -> dict:
     """Merge the day's published offers into the offer history."""
-    table = upserts.OfferHistory(spark, args.output)
-    return {"applied": table.merge(args.run_time.date(), _feeds(spark, args).offer_headers())}
+    headers = SavingsFeeds(_sources(spark, args), args.run_time).offer_headers()
+    return {"applied": upserts.OfferHistory(spark, args.output).merge(args.run_time.date(), headers)}
 
 
 @command("assign-cids", SOURCES, "--output")
@@ -292,7 +295,7 @@ def _report(spark: SparkSession, args: Arguments) -> dict:
 def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     """Parse a command line. The clock is read here, once, so that all steps of a job agree on the time."""
     parser = argparse.ArgumentParser(prog="dealmill", description="Retail savings jobs on Spark.")
-    parser.set_defaults(stores=None, threshold=AUDIENCE_THRESHOLD, compact=False, full_clock=False, run_time=None)
+    parser.set_defaults(stores=None, run_time=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (job, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
