@@ -14,14 +14,23 @@ from pyspark.sql import SparkSession
 from dealmill.functions.offers import AUDIENCE_THRESHOLD, FEEDS, OFFER_FEEDS
 from dealmill.operators.audiences import PAGE_SIZE
 from dealmill.operators.catalog import item_product_lookup
-from dealmill.operators.nesting import MAX_RECORD_ENTRIES
+from dealmill.operators.record_parts import PART_SIZE
 from dealmill.operators.savings import batch_report
 from dealmill.plans import daily, exports, intake, payloads, upserts
-from dealmill.plans.feeds import SavingsFeeds, publish_clearance, publish_feeds
+from dealmill.plans.feeds import (
+    SavingsFeeds,
+    publish_clearance,
+    publish_feeds,
+    publish_offer_parts,
+    read_offer_parts,
+    report_sources,
+)
+from dealmill.plans.flat_tables import flatten_day
 from dealmill.queries import audiences, audits, catalog, clearance, offers, prices, recommendations
 from dealmill.queries import daily as daily_reports
 from dealmill.session import build_session
 from dealmill.sources.daily_folder import DailyFolder
+from dealmill.sources.merge_table import unused_parts
 from dealmill.sources.parquet import sink_parquet
 from dealmill.sources.tables import Sources
 from dealmill.streaming import jobs
@@ -57,7 +66,7 @@ OPTIONS = {
     "--threshold": {"type": int, "default": AUDIENCE_THRESHOLD, "help": "most grant rows of a small audience"},
     "--compact": {"action": "store_true", "help": "list members, items and overrides once, not multiplied"},
     "--full-clock": {"action": "store_true", "help": "show override times on the 24-hour clock"},
-    "--max-entries": {"type": int, "default": MAX_RECORD_ENTRIES, "help": "entries beyond which a record continues"},
+    "--part-size": {"type": int, "default": PART_SIZE, "help": "entries of each list per part"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "members per page"},
     "--seed": {"type": int, "default": 0, "help": "seed of the random cids"},
     "--as-array": {"action": "store_true", "help": "put the documents between square brackets"},
@@ -71,7 +80,7 @@ OPTIONS = {
 SOURCES = ("--data-dir", "--sources")
 STORES = ("--stores", "--all-stores")
 # Options that shape offer records and their files.
-LAYOUT = ["--threshold", "--compact", "--full-clock", "--max-entries"]
+LAYOUT = ["--threshold", "--compact", "--full-clock"]
 STREAMING = ["--run-time", "--threshold", "--seed", "--interval", "--state-partitions"]
 
 Arguments = argparse.Namespace
@@ -110,7 +119,6 @@ def _feeds(spark: SparkSession, args: Arguments) -> SavingsFeeds:
         audience_threshold=args.threshold,
         compact=args.compact,
         full_clock=args.full_clock,
-        max_entries=args.max_entries,
     )
 
 
@@ -139,6 +147,41 @@ def _offers(spark: SparkSession, args: Arguments) -> dict:
     return published.counts
 
 
+@command("savings", SOURCES, STORES, "--output", "--run-time", *LAYOUT)
+def _savings(spark: SparkSession, args: Arguments) -> dict:
+    """Append all three feeds to the run date's folder."""
+    return publish_feeds(_feeds(spark, args), args.output).counts_by_feed
+
+
+@command("source-report", SOURCES, STORES, "--output", "--run-time", "--threshold")
+def _source_report(spark: SparkSession, args: Arguments) -> dict:
+    """Write the audience sizes and mapping problems of the day's savings, without publishing them."""
+    savings = SavingsFeeds(_sources(spark, args), args.run_time, args.stores, audience_threshold=args.threshold)
+    report, totals = report_sources(savings)
+    sink_parquet(report, args.output)
+    return totals
+
+
+@command("offer-parts", SOURCES, "--output", "--run-time", "--part-size")
+def _offer_parts(spark: SparkSession, args: Arguments) -> dict:
+    """Write the records of both offer feeds in numbered parts, which hold offers of any size."""
+    savings = SavingsFeeds(_sources(spark, args), args.run_time)
+    return {"parts": publish_offer_parts(savings, args.output, args.part_size).count()}
+
+
+@command("join-parts", "--input", "--output", "--run-time")
+def _join_parts(spark: SparkSession, args: Arguments) -> dict:
+    """Put the run date's parts together again as whole records."""
+    return {"records": sink_parquet(read_offer_parts(spark, args.input, args.run_time.date()), args.output).count()}
+
+
+@command("flatten-day", "--input", "--output", "--run-time")
+def _flatten_day(spark: SparkSession, args: Arguments) -> dict:
+    """Unpack the run date's savings into flat tables of headers, stores, members, items and overrides."""
+    tables = flatten_day(DailyFolder(spark, args.input, args.run_time.date()), args.output)
+    return {name: rows.count() for name, rows in tables.items()}
+
+
 @command("daily", SOURCES, STORES, "--output", "--run-time", *LAYOUT)
 def _daily(spark: SparkSession, args: Arguments) -> dict:
     """Write the feeds of the day that are not complete yet. Safe to restart."""
@@ -204,6 +247,12 @@ def _payloads(spark: SparkSession, args: Arguments) -> dict:
     return {"documents": payloads.write_payloads(spark, args.input, args.output, args.seed).count()}
 
 
+@command("payload-files", "--input", "--output", "--seed")
+def _payload_files(spark: SparkSession, args: Arguments) -> None:
+    """Deliver all recommendation documents as a folder of comma-separated files."""
+    payloads.write_payload_files(spark, args.input, args.output, args.seed)
+
+
 @command("payload-file", "--input", "--output", "--seed", "--as-array")
 def _payload_file(spark: SparkSession, args: Arguments) -> None:
     """Deliver all recommendation documents as one comma-separated file."""
@@ -239,6 +288,12 @@ def _merge_grants(spark: SparkSession, args: Arguments) -> dict:
     return {"applied": table.merge(args.load_id, sources.member_offers, sources.offers)}
 
 
+@command("merge-grant-log", SOURCES, "--output")
+def _merge_grant_log(spark: SparkSession, args: Arguments) -> dict:
+    """Merge a load of grants and revocations into the audience history."""
+    return {"applied": upserts.AudienceHistory(spark, args.output).merge(_sources(spark, args).grant_log)}
+
+
 @command("merge-prices", SOURCES, "--output", "--load-id", "--run-time")
 def _merge_prices(spark: SparkSession, args: Arguments) -> dict:
     """Merge a load of price actions into the table of current prices."""
@@ -261,6 +316,12 @@ def _assign_cids(spark: SparkSession, args: Arguments) -> dict:
     return {"members": cids.read().count()}
 
 
+@command("unused-parts", "--input")
+def _unused_parts(spark: SparkSession, args: Arguments) -> dict:
+    """List the superseded folders of a lasting table, which its owner may clear."""
+    return {"unused": unused_parts(spark, args.input)}
+
+
 @command("stream", "stream", "--input", "--output", *SOURCES, *STREAMING)
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the Parquet files that land in the input folder."""
@@ -278,7 +339,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(stream_table(spark, table, args.input), **settings).awaitTermination()
 
 
-@command("report", "report", ("--data-dir",), "--output", "--run-time", "--stores")
+@command("report", "report", SOURCES, "--output", "--run-time", "--stores")
 def _report(spark: SparkSession, args: Arguments) -> dict:
     """Write the result of a ready-made query as Parquet."""
 
@@ -288,7 +349,7 @@ def _report(spark: SparkSession, args: Arguments) -> dict:
         return args.stores[0]
 
     query = REPORTS[args.report]
-    result = query(spark, args.data_dir, **_settings_for(query, args, store=only_store))
+    result = query(spark, args.data_dir or _sources(spark, args), **_settings_for(query, args, store=only_store))
     return {"rows": sink_parquet(result, args.output).count()}
 
 

@@ -46,19 +46,20 @@ def counted_links(links: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def item_product_lookup(links: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per mapped item: its smallest active product, and how many products and links it has."""
-    return (
-        counted_links(links, products)
-        .groupBy("item_nbr")
-        .agg(
-            F.min("prod_id").alias("product_id"),
-            F.count("*").alias("product_count"),
-            F.sum(F.col("link_rows") * F.col("active_rows")).alias("link_count"),
-        )
+def summarize_links(counted: DataFrame) -> DataFrame:
+    """One row per item of ``counted_links``: its smallest active product, and how many products and links it has."""
+    return counted.groupBy("item_nbr").agg(
+        F.min("prod_id").alias("product_id"),
+        F.count("*").alias("product_count"),
+        F.sum(F.col("link_rows") * F.col("active_rows")).alias("link_count"),
     )
 
 
+def item_product_lookup(links: DataFrame, products: DataFrame) -> DataFrame:
+    """``summarize_links`` for every mapped item."""
+    return summarize_links(counted_links(links, products))
+
+
 def pick_product_per_item(links: DataFrame, products: DataFrame) -> DataFrame:
     """One product for each mapped item. The smallest is taken so that reruns agree."""
     return item_product_lookup(links, products).select("item_nbr", "product_id")

@@ -1,145 +1,95 @@
-"""Nesting an offer's members, items and store overrides into its savings record.
+"""Nesting an offer's members, items and store overrides into its one savings record.
 
 In the established layout, an offer with M grants, I items and C overrides has M x I x C entries in each of
-its lists, as if all three had been joined. That join is never run. Each child is gathered and sorted on its
-own, and its entries are repeated only once the record is assembled, after the last shuffle.
-
-A record is one row, so it must fit into one task. An offer with more than ``max_entries`` entries is
-therefore continued over several records with the same header, each built from a slice of its children.
-Their lists together hold exactly the entries of the whole record.
+its lists, as if all three had been joined. That join is never run. ``gather_children`` lists each child row
+once, and ``multiply_lists`` repeats the entries afterwards, when the last shuffle and sort are done.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from dealmill.functions.savings import item_entry, override_entry, placeholder_overrides_array
-from dealmill.operators.offers import (
-    OVERRIDE_NAMES,
-    combinations,
-    filter_item_present,
-    offer_item_rows,
-    published_offers,
-    shape_offer_rows,
-    with_row_count,
-)
-from dealmill.operators.skew import lookup_join, scatter, spread_for_fanout
-from dealmill.schemas import ITEM_ENTRY, OVERRIDE_ENTRY, SAVINGS
-
-# At about 200 bytes for a member, an item and an override, this keeps a row well under Spark's 2 GB.
-MAX_RECORD_ENTRIES = 4_000_000
+from dealmill.operators.offer_children import OfferChildren, stack
+from dealmill.operators.offers import combinations, offer_item_rows, shape_offer_rows
+from dealmill.operators.skew import spread_for_fanout
+from dealmill.schemas import ITEM_ENTRY, OVERRIDE_ENTRY, SAVINGS, TEXT
 
-# Each list of a record, and the column of ``sized_offers`` that counts its source rows.
-ROW_COUNTS = {"clubOverrides": "override_rows", "items": "item_rows", "members": "member_rows"}
-
-
-def sized_offers(candidates: DataFrame, grants: DataFrame, items: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The candidates that get a record, with ``member_rows``, ``item_rows`` and ``override_rows``."""
-    return with_row_count(published_offers(candidates, grants, items), overrides, "override_rows")
+# Each list of a record, and the column of ``OfferChildren.published`` that counts its source rows.
+LIST_ROWS = {"members": "member_rows", "items": "item_rows", "clubOverrides": "override_rows"}
+# A Spark row is one Java array, so it cannot be larger than this. Its values lie on 8-byte words.
+MAX_ROW_BYTES = 2**31 - 16
+WORD = 8
 
 
 def offer_fanout_sizes(sized: DataFrame) -> DataFrame:
     """How large each offer's record will be, known from counts alone."""
     return sized.select(
         "offer_id",
-        "member_rows",
-        "item_rows",
-        "override_rows",
-        combinations(*ROW_COUNTS.values()).alias("joined_rows"),
+        *LIST_ROWS.values(),
+        combinations(*LIST_ROWS.values()).alias("joined_rows"),
         F.coalesce(F.array_size("club_list"), F.lit(0)).alias("store_entries"),
     )
 
 
-def _slice_counts(compact: bool, max_entries: int) -> dict[str, Column]:
-    """Into how many slices each list of an offer is cut; 1 unless the record would be too large."""
-    sizes = {name: F.greatest(F.col(rows), F.lit(1)).cast("double") for name, rows in ROW_COUNTS.items()}
-    if compact:
-        return dict.fromkeys(sizes, F.ceil(F.greatest(*sizes.values()) / max_entries).cast("int"))
-    # The longest slice that keeps the product in bounds: lists shorter than their share leave it to the rest.
-    ascending = F.sort_array(F.array(*sizes.values()))
-    longest = F.greatest(
-        F.cbrt(F.lit(max_entries)),
-        F.sqrt(max_entries / ascending[0]),
-        max_entries / (ascending[0] * ascending[1]),
-    )
-    return {name: F.ceil(size / F.floor(longest)).cast("int") for name, size in sizes.items()}
+def copies_in(name: str) -> Column:
+    """How often a multiplied list repeats each of its source rows."""
+    return combinations(*(rows for other, rows in LIST_ROWS.items() if other != name))
 
 
-def _sliced(children: DataFrame, offers: DataFrame, slices: Column) -> DataFrame:
-    """The child rows of ``offers``, each assigned to one ``_slice`` of its offer."""
-    own = lookup_join(children, offers.select("offer_id", slices.alias("_slices")), "offer_id")
-    return own.withColumn("_slice", scatter(children.columns, F.col("_slices"))).drop("_slices")
+def list_entries(sized: DataFrame, children: OfferChildren, lookup: DataFrame, twelve_hour: bool = True) -> DataFrame:
+    """One row per child row of the ``sized`` offers, with its entry in the column that is named after its list.
 
+    An offer without overrides gets the placeholder. ``twelve_hour`` is that of ``format_override_times``.
+    """
+    own = {kind: children.join(rows, sized.select("offer_id"), "left_semi") for kind, rows in children.by_kind.items()}
+    overrides = shape_offer_rows(own["override"], twelve_hour=twelve_hour)
+    sources = [
+        ("members", own["member"].dropna(), F.col("membership_id")),
+        ("items", offer_item_rows(own["item"], lookup), item_entry(*map(F.col, ITEM_ENTRY.names))),
+        ("clubOverrides", overrides, override_entry(*map(F.col, OVERRIDE_ENTRY.names))),
+        ("clubOverrides", sized.where(F.col("override_rows") == 0), placeholder_overrides_array()[0]),
+    ]
+    return stack(*(rows.select("offer_id", entry.alias(name)) for name, rows, entry in sources))
+
+
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes up in a row: a word in its list or struct, and the words of its text or fields."""
+    if isinstance(kind, StructType):
+        return 2 * WORD + sum(_stored_bytes(value[field.name], field.dataType) for field in kind)
+    return WORD + WORD * F.ceil(F.octet_length(value) / WORD) if kind == TEXT else F.lit(WORD)
+
+
+def _refusing_beyond_a_row(records: DataFrame, size: Column) -> DataFrame:
+    """Fail the job, naming the offer, if a record's ``size`` in bytes is more than Spark can hold in a row."""
+    complaint = "offer %d cannot fit one row, as it needs at least %.0f bytes; publish it with offer-parts"
+    return records.where(F.isnull(F.assert_true(size <= MAX_ROW_BYTES, F.format_string(complaint, "offer_id", size))))
 
-def _gathered(children: DataFrame, entry: Column, name: str) -> DataFrame:
-    return children.groupBy("offer_id", F.col("_slice").alias(f"_{name}_slice")).agg(
-        F.sort_array(F.collect_list(entry)).alias(name), F.count("*").alias(f"_{name}_rows")
-    )
 
+def gather_children(sized: DataFrame, entries: DataFrame, source: DataFrame, multiplied: bool = True) -> DataFrame:
+    """One record per ``sized`` offer, whose ascending lists hold each of its ``list_entries`` once.
 
-def _record_slots(headers: DataFrame, slice_counts: dict[str, Column], compact: bool) -> DataFrame:
-    """One row per record to build. Multiplied lists need every combination of slices; compact ones align."""
-    shared = None
-    for name, slices in slice_counts.items():
-        number = F.explode(F.sequence(F.lit(0), slices - 1)) if shared is None else F.col(shared)
-        headers = headers.withColumn(f"_{name}_slice", number)
-        shared = f"_{name}_slice" if compact else None
-    return headers
-
-
-def _finished_list(name: str, compact: bool) -> Column:
-    entries = F.coalesce(name, F.array().cast(SAVINGS[name].dataType))
-    if name == "clubOverrides":
-        has_none = (F.col("override_rows") == 0) & (F.col("_clubOverrides_slice") == 0)
-        entries = F.when(has_none, placeholder_overrides_array()).otherwise(entries)
-    if compact:
-        return entries
-    copies = combinations(*(f"_{other}_rows" for other in ROW_COUNTS if other != name)).cast("int")
-    repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry, copies)))
-    return F.when(copies == 1, entries).otherwise(repeated)
-
-
-def _has_entries(compact: bool) -> Column:
-    """Whether a slot holds anything, since hashing can leave a slice empty."""
-    filled = {name: F.col(f"_{name}_rows").isNotNull() for name in ROW_COUNTS}
-    if compact:
-        return F.greatest(*filled.values())
-    return F.least(*(filled[name] | (F.col(rows) == 0) for name, rows in ROW_COUNTS.items()))
-
-
-def nest_offer_children(
-    sized: DataFrame,
-    grants: DataFrame,
-    items: DataFrame,
-    overrides: DataFrame,
-    lookup: DataFrame,
-    compact: bool = False,
-    twelve_hour: bool = True,
-    max_entries: int = MAX_RECORD_ENTRIES,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The savings records of the ``sized`` offers, followed by their columns named in ``keep``.
-
-    ``sized`` comes from ``sized_offers`` and is read four times, so materialize it. ``compact`` lists each
-    child row once instead of multiplied. ``twelve_hour`` is that of ``format_override_times``.
+    Records are spread over tasks by the size of the ``source`` table, ready for ``multiply_lists``. None is ever
+    cut or skipped: one that cannot fit a row, once ``multiplied`` if it is to be, fails the job.
     """
-    slice_counts = _slice_counts(compact, max_entries)
-    override_rows = _sliced(overrides.withColumnsRenamed(OVERRIDE_NAMES), sized, slice_counts["clubOverrides"])
-    item_rows = _sliced(filter_item_present(items), sized, slice_counts["items"])
-    # Members are by far the longest lists. They join last, so that they travel least.
-    children = {
-        "clubOverrides": (
-            shape_offer_rows(override_rows, twelve_hour=twelve_hour),
-            override_entry(*map(F.col, OVERRIDE_ENTRY.names)),
-        ),
-        "items": (offer_item_rows(item_rows, lookup), item_entry(*map(F.col, ITEM_ENTRY.names))),
-        "members": (_sliced(grants, sized, slice_counts["members"]), F.col("membership_id")),
-    }
-    records = _record_slots(shape_offer_rows(sized), slice_counts, compact)
-    for name, (rows, entry) in children.items():
-        records = records.join(_gathered(rows, entry, name), ["offer_id", f"_{name}_slice"], "left")
-    lists = {name: _finished_list(name, compact) for name in children}
-    slot = ["offer_id", *(f"_{name}_slice" for name in children)]
-    spread = spread_for_fanout(records.where(_has_entries(compact)), slot, source=grants)
-    return spread.withColumns(lists).select(*SAVINGS.names, *keep)
+    lists, size = [], F.lit(0.0)
+    for name in LIST_ROWS:
+        entry_bytes = F.when(F.isnotnull(name), _stored_bytes(F.col(name), SAVINGS[name].dataType.elementType))
+        lists += [F.sort_array(F.collect_list(name)).alias(name), F.sum(entry_bytes).alias(f"_{name}_bytes")]
+        size += F.coalesce(f"_{name}_bytes", F.lit(0.0)) * (copies_in(name) if multiplied else 1)
+    gathered = spread_for_fanout(entries, ["offer_id"], source).groupBy("offer_id").agg(*lists)
+    # An offer that is too large even to gather is refused by its counts, before its rows meet in one task.
+    least_size = 2.0 * WORD * sum(map(F.col, LIST_ROWS.values()))
+    headers = spread_for_fanout(shape_offer_rows(_refusing_beyond_a_row(sized, least_size)), ["offer_id"], source)
+    return _refusing_beyond_a_row(gathered.join(headers.hint("shuffle_hash"), "offer_id"), size)
+
+
+def multiply_lists(records: DataFrame) -> DataFrame:
+    """Repeat each entry of gathered records for every combination of the other two lists' rows."""
+
+    def multiplied(name: str) -> Column:
+        copies = copies_in(name).cast("int")
+        repeated = F.flatten(F.transform(name, lambda entry: F.array_repeat(entry, copies)))
+        return F.when(copies == 1, F.col(name)).otherwise(repeated)
+
+    return records.withColumns({name: multiplied(name) for name in LIST_ROWS})

@@ -12,19 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dealmill.functions.offers import (
-    BROADREACH_FEED,
-    DISCOUNT_TYPES,
-    event_tag,
-    feed_of,
-    is_valid_type,
-    is_valid_value,
-)
+from dealmill.functions.offers import DISCOUNT_TYPES, event_tag, is_valid_type, is_valid_value
 from dealmill.functions.savings import DEFAULT_ITEM_TYPE
 from dealmill.functions.times import format_override_times, seconds_text, wall_clock
 from dealmill.operators.catalog import attach_products
 from dealmill.operators.skew import lookup_join, store_if_large
-from dealmill.schemas import DOUBLE, FLAT_OFFER_EXPORT, JOINED_OFFER_ROW, MONEY, SAVINGS_HEADER
+from dealmill.schemas import DOUBLE, FLAT_OFFER_EXPORT, MONEY, SAVINGS_HEADER
 
 # An override's columns once they stand beside the offer's own, which have the same names.
 OVERRIDE_NAMES = {
@@ -104,17 +97,6 @@ def with_row_count(offers: DataFrame, children: DataFrame, name: str) -> DataFra
     return offers.join(counts, "offer_id", "left").fillna({name: 0})
 
 
-def published_offers(candidates: DataFrame, grants: DataFrame, items: DataFrame) -> DataFrame:
-    """The discount offers that get a record: they need an item and, if personalized, an audience.
-
-    Adds ``feed``, ``member_rows`` and ``item_rows``.
-    """
-    counted = with_row_count(candidates, grants, "member_rows")
-    counted = with_row_count(counted, filter_item_present(items), "item_rows")
-    has_audience = (F.col("feed") == BROADREACH_FEED) | (F.col("member_rows") > 0)
-    return counted.withColumn("feed", feed_of(F.col("offer_source"))).where((F.col("item_rows") > 0) & has_audience)
-
-
 def combinations(*row_counts: str) -> Column:
     """How many joined rows children of these sizes make. A kind that is absent counts as one null row."""
     product = F.lit(1).cast("bigint")
@@ -123,20 +105,6 @@ def combinations(*row_counts: str) -> Column:
     return product
 
 
-def join_offer_children(offers: DataFrame, grants: DataFrame, items: DataFrame, overrides: DataFrame) -> DataFrame:
-    """One row per combination of an offer's grant, item and override rows.
-
-    An offer without grants or overrides gets nulls for them, and one without an item gives no row. Grants
-    join last, as the side that is split: a left join could not spread one offer's huge audience, so offers
-    without any are given a null grant and the join is an inner one.
-    """
-    with_items = lookup_join(filter_item_present(items), offers, "offer_id")
-    with_overrides = with_items.join(overrides.withColumnsRenamed(OVERRIDE_NAMES), "offer_id", "left")
-    ungranted = offers.select("offer_id").join(grants.select("offer_id").distinct(), "offer_id", "left_anti")
-    audiences = semi_join_offer_ids(grants, offers).unionByName(ungranted, allowMissingColumns=True)
-    return lookup_join(audiences, with_overrides, "offer_id", hot_in=grants).select(*JOINED_OFFER_ROW.names)
-
-
 def rename_offer_columns(rows: DataFrame) -> DataFrame:
     """Give offer columns their record names. ``offer_id`` stays beside ``savingsId`` as the join key."""
     return rows.withColumnsRenamed(RECORD_NAMES).withColumn("savingsId", F.col("offer_id"))

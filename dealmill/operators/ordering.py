@@ -44,6 +44,11 @@ def running_totals(
     return offset.select(*rows.columns, *running, *(f"{name}_total" for name in totals))
 
 
+def sorted_slices(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a column ``name`` that cuts any order into even slices. They come from a sample, so the rows are stored."""
+    return materialize(rows.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id()), "sliced")
+
+
 def number_rows(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number each group's rows from 1 without gaps, in a column ``name``; ``name_total`` counts the group.
 

@@ -21,16 +21,19 @@ def union_daily_savings(*feeds: DataFrame, schema: StructType = SAVINGS) -> Data
     return reduce(DataFrame.unionByName, (conform(feed, schema, "a savings feed") for feed in feeds))
 
 
-def mapping_figures() -> list[Column]:
-    """Aggregates over records: their number, their item entries, and those with several products or none."""
-    items = F.col("items")
+def mapping_figures(among: Column | None = None) -> list[Column]:
+    """Aggregates over records: their number, their item entries, and those with several products or none.
+
+    With ``among``, only the records that meet that condition count.
+    """
+    items, counts = F.col("items"), F.lit(True) if among is None else among
     per_record = {
         "item_entries": F.size(items.getField("productItemMappingStatus")),
         "multi_product": entries_with_status(items, SEVERAL_PRODUCTS),
         "no_product": entries_with_status(items, NO_PRODUCT),
     }
-    totals = (F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in per_record.items())
-    return [F.count("*").alias("records"), *totals]
+    totals = (F.coalesce(F.sum(F.when(counts, value)), F.lit(0)).alias(name) for name, value in per_record.items())
+    return [F.count_if(counts).alias("records"), *totals]
 
 
 def batch_report(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ next step does not rely on the join's partitioning. A side that was grouped by t
 condition, and grouping the result by that key breaks the second. Such joins go through ``lookup_join``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,6 +40,16 @@ def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return _sql_settings(rows).numShufflePartitions()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table looks small enough for the session's broadcast limit."""
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
 def scatter(columns: Sequence[Column | str], ways: Column) -> Column:
     """A number from 0 to ``ways - 1`` that spreads rows evenly.
 
@@ -49,22 +59,25 @@ def scatter(columns: Sequence[Column | str], ways: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), ways).cast("int")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too frequent for one task, each with the number of ``_ways`` to split it.
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """Of keys with so many ``rows`` each, those too frequent for one task, with the number of ``_ways`` to split them.
 
     Fewer than ``n`` keys can each hold over ``1/n`` of the rows, so the result has fewer rows than
     ``PIECES_PER_PARTITION`` times the number of shuffle partitions, whatever the data.
     """
-    pieces = PIECES_PER_PARTITION * _sql_settings(rows).numShufflePartitions()
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    ways = F.ceil(F.col("_rows") * pieces / total).cast("int")
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(counts)
+    ways = F.ceil(rows * pieces / counts.agg(F.sum(rows)).scalar()).cast("int")
     return counts.select(*keys, ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``hot_keys_by_count`` for a table whose keys have not been counted yet."""
+    return hot_keys_by_count(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, F.col("_rows"))
+
+
 def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
     settings = _sql_settings(rows)
-    if rows.isStreaming or estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    if rows.isStreaming or fits_broadcast(lookup):
         return False
     merges_partitions = settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled()
     return not merges_partitions or estimated_bytes(rows) >= TINY_TABLE_BYTES
@@ -78,14 +91,19 @@ def _with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", hot_in: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
+    known_hot: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows``, where any key (null too) may be hot, to a ``lookup`` with few rows per key.
 
     A lookup that looks small is joined plainly, and Spark broadcasts it if its own size check agrees. Beyond
     the session's broadcast limit, each hot key's rows are salted over several tasks and its lookup rows are
     copied to each of them. Finding hot keys computes the key columns of ``rows`` once more; if that is
-    costly, pass the table that they come from as ``hot_in``.
+    costly, pass the table that they come from as ``hot_in``, or a function that gives them, stored, as ``known_hot``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the lookup's salted copies")
@@ -93,7 +111,7 @@ def lookup_join(
     if not _needs_salt(rows, lookup):
         return rows.join(lookup, keys, how)
     # Stored, because rows would lose their match if the two sides disagreed on how a key is split.
-    hot = materialize(hot_keys(rows if hot_in is None else hot_in, keys), "hot-keys")
+    hot = known_hot() if known_hot else materialize(hot_keys(rows if hot_in is None else hot_in, keys), "hot-keys")
     if hot.isEmpty():
         return rows.join(lookup, keys, how)
     salted = _with_ways(rows, hot, keys).withColumn("_salt", scatter(rows.columns, F.col("_ways")))
@@ -114,7 +132,7 @@ def store_if_large(rows: DataFrame, purpose: str) -> DataFrame:
 def partitions_for(source: DataFrame) -> int:
     """A partition count for work on a scan: one per core, rising with its size to the session's setting."""
     wanted = max(source.sparkSession.sparkContext.defaultParallelism, estimated_bytes(source) // SMALL_SCAN_BYTES)
-    return min(wanted, _sql_settings(source).numShufflePartitions())
+    return min(wanted, shuffle_partitions(source))
 
 
 def spread_for_fanout(rows: DataFrame, keys: Sequence[str], source: DataFrame) -> DataFrame:

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.offers import FEEDS
 from dealmill.functions.times import days_within
+from dealmill.operators.conform import no_rows
+from dealmill.operators.skew import fits_broadcast
 from dealmill.plans.feeds import SavingsFeeds
-from dealmill.schemas import FILED_SAVINGS, SAVINGS
+from dealmill.schemas import FILED_SAVINGS, LONG, SAVINGS, TEXT, record
 from dealmill.sources.daily_folder import FILING, DailyFolder
 from dealmill.sources.storage import Location, staging_folder
 from dealmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+COMPACTION_COUNTS = record(savingsType=TEXT, records_before=LONG, records_after=LONG)
+
 
 def run_dates(first: date, last: date) -> list[date]:
     """Every day of a range, both ends included."""
@@ -35,7 +39,7 @@ def complete_day(savings: SavingsFeeds, folder: DailyFolder) -> list[str]:
     complete = folder.complete_feeds()
     unfinished = [feed for feed in FEEDS if feed not in complete]
     for feed in unfinished:
-        folder.replace_feed(feed, savings.records([feed]))
+        folder.replace_feed(feed, *savings.arranged([feed]))
         folder.mark_complete(feed)
         log.info("completed the %s feed in %s", feed, folder.path)
     return unfinished
@@ -45,15 +49,21 @@ def backfill(savings: SavingsFeeds, output_root: str, first: date, last: date) -
     """Rebuild the folders of a range of days, each as of its date at the time of day of ``savings``.
 
     A record is the same on every day that publishes it. So records are built once for the whole range and
-    copied to their days in a single write, and the sources are read no more often than for one day.
+    copied to their days as they are written, and the sources are read no more often than for one day.
     """
     days, at = run_dates(first, last), savings.run_time.time()
-    records = replace(savings, run_time=datetime.combine(first, at), until=datetime.combine(last, at)).records()
-    run_date = F.explode(days_within(F.col("first_run"), F.col("last_run"), first, last))
-    spark = records.sparkSession
+
+    def copy_to_days(records: DataFrame) -> DataFrame:
+        run_date = F.explode(days_within(F.col("first_run"), F.col("last_run"), first, last))
+        return records.withColumn("run_date", run_date).sortWithinPartitions("run_date", *FILING)
+
+    whole_range = replace(savings, run_time=datetime.combine(first, at), until=datetime.combine(last, at))
+    parts = whole_range.arranged(arrange=copy_to_days)
+    spark = parts[0].sparkSession
     staged = staging_folder(Location(spark, output_root))
-    dated = records.select(*FILED_SAVINGS.names, run_date.alias("run_date"))
-    dated.write.partitionBy("run_date", *FILING).parquet(str(staged))
+    for records in parts:
+        dated = records.select(*FILED_SAVINGS.names, "run_date")
+        dated.write.partitionBy("run_date", *FILING).mode("append").parquet(str(staged))
     for day in days:
         DailyFolder(spark, output_root, day).adopt(staged / f"run_date={day}", FEEDS)
     log.info("rebuilt %s to %s under %s", first, last, output_root)
@@ -69,12 +79,20 @@ def compact_day(folder: DailyFolder) -> DataFrame:
     """Rewrite a day with fully equal records reduced to one, in as few files as its size calls for.
 
     Returns ``records_before`` and ``records_after`` per ``savingsType``. The old content is swapped out only
-    once the new is complete.
+    once the new is complete. Duplicates are found by digest and place in the file, so whole records are
+    shuffled only once: to join the survivors' places if these are many, or else to even out the files.
     """
-
-    def count_as(name: str) -> DataFrame:
-        return folder.read().groupBy("savingsType").agg(F.count("*").alias(name))
-
-    before = materialize(count_as("records_before"), "record-counts")
-    folder.replace(folder.read().dropDuplicates(SAVINGS.names).hint("rebalance", *FILING))
-    return before.join(count_as("records_after"), "savingsType")
+    if not (records := folder.read()).inputFiles():
+        return no_rows(folder.spark, COMPACTION_COUNTS)
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # JSON tells null from empty and shows where entries end, which Spark's hash functions do not.
+    digests = (F.sha2(F.to_json(F.struct(name)), 256) for name in SAVINGS.names)
+    placed = records.withColumn("place", place)
+    groups = placed.groupBy("savingsType", F.sha2(F.concat(*digests), 256).alias("digest"))
+    survivors = groups.agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+    survivors = materialize(survivors, "survivors")
+    if fits_broadcast(survivors):
+        folder.replace(placed.join(F.broadcast(survivors), "place", "left_semi").hint("rebalance", *FILING))
+    else:
+        folder.replace(placed.join(survivors.hint("shuffle_hash"), "place", "left_semi"))
+    return survivors.groupBy("savingsType").agg(F.sum("copies"), F.count("*")).toDF(*COMPACTION_COUNTS.names)

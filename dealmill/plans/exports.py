@@ -6,7 +6,7 @@ save each of their stages as JSON lines, so that staff can see where rows vanish
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 from dealmill.functions.offers import BROADREACH_SOURCES, PERSONALIZED_SOURCES
 from dealmill.operators.audiences import PAGE_SIZE, audience_pages
 from dealmill.operators.catalog import (
-    count_links_per_item,
-    count_products_per_item,
-    distinct_item_products,
+    counted_links,
     join_all_products,
     join_product_count,
+    summarize_links,
     with_mapping_status,
 )
 from dealmill.operators.clearance import clearance_rows, with_clearance_lists, with_money_as_text
 from dealmill.operators.conform import conform, misfit_columns
 from dealmill.operators.mapping_audits import is_multi_mapped, is_unmapped
+from dealmill.operators.offer_children import OfferChildren, join_offer_children
 from dealmill.operators.offers import (
     discount_offers,
     distinct_offer_headers,
-    join_offer_children,
     project_flat_offer,
     project_header_rows,
     running_offers,
@@ -39,6 +38,7 @@ from dealmill.plans.intake import Screened
 from dealmill.schemas import CLEARANCE_BY_PRODUCT, CLEARANCE_TYPED_EXPORT, FLAT_OFFER_EXPORT, OFFER_HEADER_EXPORT
 from dealmill.sources.json_files import sink_stage_dump
 from dealmill.sources.parquet import dated_path, sink_parquet, sink_parquet_schema
+from dealmill.sources.run_scope import RunScope
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import materialize
 
@@ -95,16 +95,25 @@ class AllProducts(NamedTuple):
 
 def joined_offer_rows(sources: Sources, offer_sources: Sequence[str], run_time: datetime) -> DataFrame:
     """The running discount offers of some sources as raw rows, one per member, item and store override."""
+    sources = sources.within(RunScope(run_time, run_time, offer_sources=offer_sources))
     offers = discount_offers(sources.offers, offer_sources, run_time)
-    return join_offer_children(offers, sources.member_offers, sources.offer_items, sources.club_overrides)
+    return join_offer_children(offers, OfferChildren(*sources.offer_children))
+
+
+def _links_and_counts(sources: Sources, count: str) -> dict[str, DataFrame]:
+    """Each item's distinct products, and one of its counts as ``ProductCount``, from one join of the catalog."""
+    counted = materialize(counted_links(*sources.catalog), "active-links")
+    counts = summarize_links(counted).select("item_nbr", F.col(count).alias("ProductCount"))
+    return {"links": counted.select("item_nbr", "prod_id"), "counts": counts}
 
 
 def clearance_by_product(sources: Sources, stores: Sequence[int] | None, run_date: date) -> AllProducts:
     """Clearance records, one per price pair and active product, with money as text."""
+    midnight = datetime.combine(run_date, time.min)
+    sources = sources.within(RunScope(midnight, midnight, stores))
     return AllProducts(
         source=with_money_as_text(clearance_rows(price_pairs(sources.retail_actions, run_date, stores))),
-        links=distinct_item_products(*sources.catalog),
-        counts=count_products_per_item(*sources.catalog),
+        **_links_and_counts(sources, "product_count"),
         finish=lambda rows: conform(with_clearance_lists(with_mapping_status(rows)), CLEARANCE_BY_PRODUCT),
     )
 
@@ -113,8 +122,7 @@ def mapped_offer_headers(sources: Sources, run_time: datetime) -> AllProducts:
     """The headers of broad-reach offers with a mapped item. Its stages count an item's links, with repeats."""
     return AllProducts(
         source=project_header_rows(joined_offer_rows(sources, BROADREACH_SOURCES, run_time)),
-        links=distinct_item_products(*sources.catalog),
-        counts=count_links_per_item(*sources.catalog),
+        **_links_and_counts(sources, "link_count"),
         finish=lambda rows: conform(distinct_offer_headers(rows), OFFER_HEADER_EXPORT),
     )
 
@@ -158,6 +166,7 @@ def export_audience_pages(
     sources: Sources, output_root: str, run_time: datetime, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Write the audiences of running personalized offers in pages, and return what was written."""
+    sources = sources.within(RunScope(run_time, run_time, offer_sources=PERSONALIZED_SOURCES))
     offers = running_offers(sources.offers, PERSONALIZED_SOURCES, run_time)
     pages = audience_pages(sources.member_offers, offers, page_size)
     return sink_parquet(pages, dated_path(output_root, run_time.date()))

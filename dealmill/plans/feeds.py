@@ -1,39 +1,43 @@
 """The three savings feeds: clearance, broad-reach offers and personalized offers."""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dealmill.functions.offers import (
     AUDIENCE_THRESHOLD,
+    BROADREACH_FEED,
     CLEARANCE_FEED,
     FEED_SOURCES,
     FEEDS,
     OFFER_FEEDS,
+    PERSONALIZED_FEED,
+    PERSONALIZED_SOURCES,
+    audience_tier,
     batch_of,
 )
+from dealmill.functions.savings import NO_PRODUCT, SEVERAL_PRODUCTS
 from dealmill.functions.times import first_run_date, last_run_date
 from dealmill.operators.catalog import item_product_lookup
 from dealmill.operators.clearance import clearance_records, clearance_rows, with_catalog_product
-from dealmill.operators.nesting import MAX_RECORD_ENTRIES, nest_offer_children, sized_offers
-from dealmill.operators.offers import (
-    combinations,
-    discount_offers,
-    filter_item_present,
-    offer_item_rows,
-    shape_offer_rows,
-)
+from dealmill.operators.nesting import gather_children, list_entries, multiply_lists
+from dealmill.operators.offer_children import OfferChildren, stack
+from dealmill.operators.offers import combinations, discount_offers, offer_item_rows, running_offers, shape_offer_rows
 from dealmill.operators.prices import markdown_totals
+from dealmill.operators.record_parts import PART_SIZE, join_parts, split_records
 from dealmill.operators.savings import SAVINGS_KEY, SAVINGS_TERMS, mapping_figures, union_daily_savings
-from dealmill.operators.skew import lookup_join, store_if_large
-from dealmill.schemas import DATE, FILED_SAVINGS, SAVINGS_HEADER, extend
+from dealmill.operators.skew import store_if_large
+from dealmill.schemas import DATE, FILED_SAVINGS, SAVINGS_HEADER, SAVINGS_PART, extend
 from dealmill.sources.daily_folder import FILING, DailyFolder
+from dealmill.sources.parquet import dated_path, sink_parquet_schema
+from dealmill.sources.run_scope import RunScope
 from dealmill.sources.tables import Sources
 from dealmill.sources.workspace import materialize
 
@@ -43,11 +47,28 @@ log = logging.getLogger(__name__)
 DATED_SAVINGS = extend(FILED_SAVINGS, first_run=DATE, last_run=DATE)
 
 
+def _added_up(counts: Iterable[dict[str, int]]) -> dict[str, int]:
+    totals = Counter()
+    for figures in counts:
+        totals.update(figures)
+    return dict(totals)
+
+
+def in_filing_order(records: DataFrame) -> DataFrame:
+    """Sort each task's records as a write to the daily folder needs them."""
+    return records.sortWithinPartitions(*FILING)
+
+
 class Published(NamedTuple):
-    """What a job wrote, as read back from storage, and the figures it counted while writing."""
+    """What a job wrote, as read back from storage, and the figures it counted for each feed while writing."""
 
     records: DataFrame
-    counts: dict[str, int]
+    counts_by_feed: dict[str, dict[str, int]]
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """The figures of all feeds together."""
+        return _added_up(self.counts_by_feed.values())
 
     @property
     def savings(self) -> DataFrame:
@@ -61,8 +82,10 @@ class SavingsFeeds:
 
     ``stores`` limits clearance; None means the whole chain. Clearance ids of a single store have no
     separator and those of several have ``-``, unless ``id_separator`` says otherwise. ``until`` widens
-    ``records`` to a span. ``compact`` and ``max_entries`` are those of ``nest_offer_children``.
+    ``records`` to a span. ``compact`` lists each child row once instead of multiplied.
     ``full_clock`` shows override times on 24 hours, as compact records always do.
+
+    Sources in a database or warehouse are asked only for what this time and these stores need.
     """
 
     sources: Sources
@@ -72,16 +95,23 @@ class SavingsFeeds:
     audience_threshold: int = AUDIENCE_THRESHOLD
     compact: bool = False
     full_clock: bool = False
-    max_entries: int = MAX_RECORD_ENTRIES
     until: datetime | None = None
 
     def __post_init__(self):
         if self.sources is None:
             raise ValueError("source settings are required")
 
+    @cached_property
+    def tables(self) -> Sources:
+        return self.sources.within(RunScope(self.run_time, self.until or self.run_time, self.stores))
+
     @cached_property
     def lookup(self) -> DataFrame:
-        return item_product_lookup(*self.sources.catalog)
+        return item_product_lookup(*self.tables.catalog)
+
+    @cached_property
+    def _children(self) -> OfferChildren:
+        return OfferChildren(*self.tables.offer_children)
 
     @property
     def _separator(self) -> str:
@@ -90,15 +120,13 @@ class SavingsFeeds:
         return "" if self.stores is not None and len(self.stores) == 1 else "-"
 
     def _counted_markdowns(self) -> DataFrame:
-        totals = markdown_totals(self.sources.retail_actions, self.run_time.date(), self.stores)
+        totals = markdown_totals(self.tables.retail_actions, self.run_time.date(), self.stores)
         return totals.withColumnRenamed("pairs", "copies")
 
     def offers(self, feeds: Sequence[str] = OFFER_FEEDS) -> DataFrame:
         """The offers that the given feeds publish, with the sizes of their children."""
-        tables = self.sources
         codes = [source for feed in feeds for source in FEED_SOURCES[feed]]
-        candidates = discount_offers(tables.offers, codes, self.run_time, self.until)
-        return sized_offers(candidates, tables.member_offers, tables.offer_items, tables.club_overrides)
+        return self._children.published(discount_offers(self.tables.offers, codes, self.run_time, self.until))
 
     def offer_headers(self) -> DataFrame:
         """The headers of the records of both offer feeds."""
@@ -106,7 +134,7 @@ class SavingsFeeds:
 
     def _clearance_records(self) -> DataFrame:
         first, last = self.run_time.date(), (self.until or self.run_time).date()
-        records = clearance_records(self.sources.retail_actions, self.lookup, first, self.stores, self._separator, last)
+        records = clearance_records(self.tables.retail_actions, self.lookup, first, self.stores, self._separator, last)
         return records.withColumns(
             {
                 "feed": F.lit(CLEARANCE_FEED),
@@ -116,33 +144,42 @@ class SavingsFeeds:
             }
         )
 
-    def _offer_records(self, feeds: Sequence[str]) -> DataFrame:
-        tables = self.sources
+    def _offer_entries(self, sized: DataFrame) -> DataFrame:
+        return list_entries(sized, self._children, self.lookup, twelve_hour=not (self.compact or self.full_clock))
+
+    def _gathered_offers(self, feeds: Sequence[str]) -> DataFrame:
         filing = {
             "batch": batch_of(F.col("feed"), F.col("offer_id"), F.col("member_rows"), self.audience_threshold),
             "first_run": first_run_date(F.col("start_datetime"), self.run_time.time()),
             "last_run": last_run_date(F.col("end_datetime"), self.run_time.time()),
         }
-        return nest_offer_children(
-            materialize(self.offers(feeds), "published-offers").withColumns(filing),
-            tables.member_offers,
-            tables.offer_items,
-            tables.club_overrides,
-            self.lookup,
-            compact=self.compact,
-            twelve_hour=not (self.compact or self.full_clock),
-            max_entries=self.max_entries,
-            keep=["feed", *filing],
-        )
+        sized = materialize(self.offers(feeds).withColumns(filing), "published-offers")
+        return gather_children(sized, self._offer_entries(sized), self.tables.member_offers, not self.compact)
 
-    def records(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
-        """The full records of the given feeds, under ``DATED_SAVINGS``. Both offer feeds share one plan."""
+    def arranged(
+        self, feeds: Sequence[str] = FEEDS, arrange: Callable[[DataFrame], DataFrame] = in_filing_order
+    ) -> list[DataFrame]:
+        """The records of the given feeds, ready to write: clearance, and both offer feeds in one plan.
+
+        ``arrange`` sorts or copies records while their lists are still short, so that nothing but the write
+        itself handles multiplied ones.
+        """
         if not feeds or not set(feeds) <= set(FEEDS):
             raise ValueError(f"feeds must be among {', '.join(FEEDS)}, not {list(feeds)}")
-        parts = [self._clearance_records()] if CLEARANCE_FEED in feeds else []
+        parts = [arrange(self._clearance_records())] if CLEARANCE_FEED in feeds else []
         if offer_feeds := [feed for feed in feeds if feed != CLEARANCE_FEED]:
-            parts.append(self._offer_records(offer_feeds))
-        return union_daily_savings(*parts, schema=DATED_SAVINGS)
+            gathered = arrange(self._gathered_offers(offer_feeds))
+            parts.append(gathered if self.compact else multiply_lists(gathered))
+        return parts
+
+    def records(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """The full records of the given feeds, under ``DATED_SAVINGS``. Every offer has exactly one."""
+        return union_daily_savings(*self.arranged(feeds, lambda records: records), schema=DATED_SAVINGS)
+
+    def record_parts(self, part_size: int = PART_SIZE) -> DataFrame:
+        """The multiplied records of both offer feeds in numbered parts, also those too large for one row."""
+        sized = materialize(self.offers(), "published-offers")
+        return split_records(sized, self._offer_entries(sized), self._children, part_size)
 
     def terms(self) -> DataFrame:
         """The savings and their terms, each standing for so many ``copies``. No list is built.
@@ -165,21 +202,70 @@ class SavingsFeeds:
         clearance = clearance_rows(markdowns, self._separator).withColumn("feed", F.lit(CLEARANCE_FEED))
         copies = combinations("member_rows", "override_rows").alias("copies")
         offers = store_if_large(self.offers().select("offer_id", "feed", "end_datetime", copies), "published-offers")
-        items = lookup_join(filter_item_present(self.sources.offer_items), offers, "offer_id")
-        offered = offer_item_rows(items, self.lookup)
+        offered = offer_item_rows(self._children.join(self._children.by_kind["item"], offers), self.lookup)
         columns = ["feed", "savingsId", "endDate", "itemId", "productId", "productItemMappingStatus", "copies"]
         return clearance.select(*columns).unionByName(offered.select(*columns))
 
+    def source_report(self) -> DataFrame:
+        """Per feed and savings id, before anything is published: its audience, and its item entries by mapping.
+
+        A running personalized offer with an audience is listed even if its feed leaves it out, with no entries.
+        """
+        key, members = ["feed", "savingsId"], F.col("member_rows").alias("number_of_members")
+
+        def entries(*statuses: str) -> Column:
+            counts = F.col("productItemMappingStatus").isin(*statuses) if statuses else F.lit(True)
+            return F.sum(F.when(counts, F.col("copies")).otherwise(0))
+
+        mapping = self.item_entries().groupBy(*key).agg(
+            entries().alias("item_entries"),
+            entries(SEVERAL_PRODUCTS).alias("multi_product"),
+            entries(NO_PRODUCT).alias("no_product"),
+        )
+        running = running_offers(self.tables.offers, PERSONALIZED_SOURCES, self.run_time)
+        granted = running.join(self._children.counts.where(F.col("member_rows") > 0), "offer_id")
+        tier = audience_tier(F.col("member_rows"), self.audience_threshold)
+        audiences = stack(
+            self.offers([BROADREACH_FEED]), granted.withColumns({"feed": F.lit(PERSONALIZED_FEED), "tier": tier})
+        ).select("feed", F.col("offer_id").cast("string").alias("savingsId"), members, "tier")
+        return audiences.join(mapping, key, "full").fillna(0)
+
 
 def publish_feeds(savings: SavingsFeeds, output_root: str, feeds: Sequence[str] = FEEDS) -> Published:
-    """Append the given feeds to the run date's folder in one write, counting their mapping problems on the way."""
+    """Append the given feeds to the run date's folder, counting each one's mapping problems on the way."""
     if not output_root:
         raise ValueError("an output root is required")
-    records, figures = savings.records(feeds), Observation()
-    folder = DailyFolder(records.sparkSession, output_root, savings.run_time.date())
-    written = folder.append(records.observe(figures, *mapping_figures()))
-    log.info("appended %s to %s: %s", ", ".join(feeds), folder.path, figures.get)
-    return Published(written.where(F.col("feed").isin(list(feeds))), figures.get)
+    parts = savings.arranged(feeds)
+    figures = [F.struct(*mapping_figures(F.col("feed") == feed)).alias(feed) for feed in feeds]
+    observations = [Observation() for _ in parts]
+    folder = DailyFolder(parts[0].sparkSession, output_root, savings.run_time.date())
+    written = folder.append(*(part.observe(seen, *figures) for part, seen in zip(parts, observations)))
+    by_feed = {feed: _added_up(seen.get[feed].asDict() for seen in observations) for feed in feeds}
+    for feed, counts in by_feed.items():
+        log.info("appended %s to %s: %s", feed, folder.path, counts)
+    return Published(written, by_feed)
+
+
+def publish_offer_parts(savings: SavingsFeeds, output_root: str, part_size: int = PART_SIZE) -> DataFrame:
+    """Write ``record_parts`` as the run date's folder of their own dataset, and return what was written."""
+    return sink_parquet_schema(
+        savings.record_parts(part_size), dated_path(output_root, savings.run_time.date()), SAVINGS_PART
+    )
+
+
+def read_offer_parts(spark: SparkSession, root: str, run_date: date) -> DataFrame:
+    """A day's whole records from their stored parts. Fails, naming the offer, if a part is missing or doubled."""
+    return join_parts(spark.read.schema(SAVINGS_PART).parquet(dated_path(root, run_date)))
+
+
+def report_sources(savings: SavingsFeeds) -> tuple[DataFrame, dict[str, dict[str, int]]]:
+    """The ``source_report``, and its mapping totals for each feed."""
+    report = materialize(savings.source_report(), "source-report")
+    names = ["item_entries", "multi_product", "no_product"]
+    totals = {feed: dict.fromkeys(names, 0) for feed in FEEDS}
+    totals |= {feed: dict(zip(names, sums)) for feed, *sums in report.groupBy("feed").sum(*names).collect()}
+    log.info("mapping totals at %s: %s", savings.run_time, totals)
+    return report, totals
 
 
 def publish_clearance(

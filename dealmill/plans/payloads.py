@@ -9,7 +9,13 @@ from dealmill.operators.conform import require_schema
 from dealmill.operators.recommendations import assign_cid, payload_documents, payload_texts
 from dealmill.operators.skew import use_all_cores
 from dealmill.schemas import MEMBER_CID_TABLE, PAYLOAD, RECOMMENDATIONS
-from dealmill.sources.json_files import ParsedDocuments, scan_json_documents, sink_json_documents, sink_json_file
+from dealmill.sources.json_files import (
+    ParsedDocuments,
+    scan_json_documents,
+    sink_json_documents,
+    sink_json_file,
+    sink_json_files,
+)
 from dealmill.sources.parquet import scan_parquet, sink_parquet_schema
 
 log = logging.getLogger(__name__)
@@ -33,6 +39,14 @@ def write_payloads(
     return payload_documents(lists, seed, features=features)
 
 
+def write_payload_files(
+    spark: SparkSession, input_path: str, output_path: str, seed: int, inner_cid: bool = False
+) -> None:
+    """Deliver all documents as a folder of files of indented, comma-separated JSON, one from each task."""
+    lists = use_all_cores(_member_table(spark, input_path))
+    sink_json_files(payload_texts(lists, seed, inner_cid, indented=True), output_path)
+
+
 def write_payload_file(
     spark: SparkSession, input_path: str, output_path: str, seed: int, inner_cid: bool = False, as_array: bool = False
 ) -> None:

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.offers import is_member_id
 from dealmill.operators.conform import no_rows
+from dealmill.operators.grant_log import HOLDER, holding_periods, settle_changes, usable_changes
 from dealmill.operators.price_reports import latest_prices
 from dealmill.operators.prices import priced_actions
 from dealmill.operators.recommendations import next_cids
 from dealmill.operators.skew import lookup_join, store_if_large
-from dealmill.schemas import BOOLEAN, DATE, INT, LONG, MEMBER_OFFERS, MONEY, RETAIL_ACTIONS, TEXT, extend, record
+from dealmill.schemas import BOOLEAN, DATE, INT, LONG, MEMBER_OFFERS, MONEY, RETAIL_ACTIONS, TEXT, TIME, extend, record
 from dealmill.sources.merge_table import MergeTable
 from dealmill.sources.parquet import sink_parquet_schema
+from dealmill.sources.workspace import materialize
 
 AUDIENCE = extend(MEMBER_OFFERS, times_granted=LONG)
 QUARANTINED_GRANTS = extend(MEMBER_OFFERS, reason=TEXT, load_id=TEXT)
+AUDIENCE_CHANGES = extend(MEMBER_OFFERS, changed_at=TIME, revoked=BOOLEAN)
+HELD_PERIODS = extend(MEMBER_OFFERS, held_from=TIME, held_until=TIME)
+STORED_PERIODS = extend(HELD_PERIODS, withdrawn=BOOLEAN, revision=LONG)
 OFFER_HISTORY = record(
     savingsId=TEXT,
     savingsType=TEXT,
@@ -73,6 +78,47 @@ class AudienceTable:
         return spark.read.schema(QUARANTINED_GRANTS).parquet(*folders)
 
 
+class AudienceHistory:
+    """The periods in which each member held each offer, kept up to date from the log of grants and revocations.
+
+    A late change can split, move or undo a period, so the changes are stored beside the periods. Only the members
+    whom a load tells something new about are worked out again, and only the periods that differ are written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._changes = MergeTable(spark, f"{path}/changes", AUDIENCE_CHANGES, settle_changes)
+        self._periods = MergeTable(spark, f"{path}/periods", STORED_PERIODS, self._latest_revisions)
+
+    @staticmethod
+    def _latest_revisions(rows: DataFrame) -> DataFrame:
+        latest = (F.max_by(name, "revision").alias(name) for name in ("held_until", "withdrawn", "revision"))
+        return rows.groupBy(*HOLDER, "held_from").agg(*latest)
+
+    def merge(self, log: DataFrame) -> bool:
+        """Apply log rows, however late. Says whether any was new; a replayed load changes nothing.
+
+        The changes are committed last, so after a stop in between, the same rows count as new again.
+        """
+        known, change = self._changes.read(), [*HOLDER, "changed_at"]
+        compared = settle_changes(usable_changes(log)).join(known.withColumnRenamed("revoked", "was"), change, "left")
+        new = materialize(compared.where("was IS NULL OR revoked > was").drop("was"), "new-changes")
+        if new.isEmpty():
+            return False
+        touched = materialize(new.select(*HOLDER).distinct(), "touched-members")
+        changes = settle_changes(lookup_join(known, touched, HOLDER, "left_semi").unionByName(new))
+        fresh = holding_periods(changes).withColumn("is_held", F.lit(True))
+        stored = lookup_join(self.read(), touched, HOLDER, "left_semi")
+        stored = stored.withColumnRenamed("held_until", "was_until").withColumn("was_held", F.lit(True))
+        both = fresh.join(stored, [*HOLDER, "held_from"], "full")
+        differing = both.where("NOT (is_held <=> was_held AND held_until <=> was_until)")
+        revision = F.lit(self._periods.version + 1)
+        self._periods.merge(differing.withColumns({"withdrawn": F.isnull("is_held"), "revision": revision}))
+        return self._changes.merge(new)
+
+    def read(self) -> DataFrame:
+        return self._periods.read().where(~F.col("withdrawn")).select(*HELD_PERIODS.names)
+
+
 class CurrentPrices:
     """The latest base price and the latest markdown of each item in each store."""
 

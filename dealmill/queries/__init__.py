@@ -1,4 +1,6 @@
-"""Ready-made queries: functions of ``(spark, data_dir)`` over a folder of ``NAME.parquet`` source tables.
+"""Ready-made queries: functions of a session and a folder of ``NAME.parquet`` source tables.
+
+Outside the ``*_steps`` modules, any ``Sources`` can take the folder's place, such as a database and a warehouse.
 
 A query that stands for a job runs that job into a scratch folder under ``spark.checkpoint.dir`` and returns
 what it wrote. The ``*_steps`` modules show the single steps of the jobs, for tracing a record through them.

@@ -1,17 +1,19 @@
 """The audiences of personalized offers: their sizes, their members and their overlap."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.functions.offers import AUDIENCE_THRESHOLD, PERSONALIZED_SOURCES
 from dealmill.operators import audiences, overlap
+from dealmill.operators.grant_log import audience_changes
 from dealmill.operators.offers import filter_offer_source, running_offers
 from dealmill.plans.exports import export_audience_pages
 from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_TIME
 from dealmill.queries.sql import PERSONALIZED
-from dealmill.sources.tables import Sources
+from dealmill.sources.run_scope import RunScope
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import materialize, work_folder
 
 RUNNING = sql.running_sql(PERSONALIZED)
@@ -19,11 +21,12 @@ HOLDINGS = f"(SELECT DISTINCT offer_id, membership_id FROM {sql.MEMBER_GRANTS} J
 PAIR_NAMES = {"a": "offer_a", "b": "offer_b"}
 
 
-def _grants_and_offers(spark: SparkSession, data_dir: str, run_time: datetime | None) -> tuple[DataFrame, DataFrame]:
+def _grants_and_offers(spark: SparkSession, data: Tables, run_time: datetime | None) -> tuple[DataFrame, DataFrame]:
     """All grants, and the personalized offers running at ``run_time``; without one, those of all times."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     if run_time is None:
         return sources.member_offers, filter_offer_source(sources.offers, PERSONALIZED_SOURCES)
+    sources = sources.within(RunScope(run_time, run_time, offer_sources=PERSONALIZED_SOURCES))
     return sources.member_offers, running_offers(sources.offers, PERSONALIZED_SOURCES, run_time)
 
 
@@ -31,9 +34,9 @@ def _stored_holdings(grants: DataFrame, offers: DataFrame) -> DataFrame:
     return materialize(audiences.holdings(grants, offers).toDF("subject", "member"), "holdings")
 
 
-def join_member_offers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def join_member_offers(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every grant of a running personalized offer, with that offer's source and times."""
-    grants, offers = _grants_and_offers(spark, data_dir, run_time)
+    grants, offers = _grants_and_offers(spark, data, run_time)
     validity = offers.select("offer_id", "offer_source", "start_datetime", "end_datetime")
     return audiences.join_member_offers(grants, validity)
 
@@ -43,28 +46,28 @@ SELECT offer_id, membership_id, offer_source, start_datetime, end_datetime
 FROM member_offers JOIN {RUNNING} USING (offer_id)"""
 
 
-def count_members_per_offer(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def count_members_per_offer(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The number of grant rows of each running personalized offer that has any."""
-    return audiences.audience_sizes(*_grants_and_offers(spark, data_dir, run_time))
+    return audiences.audience_sizes(*_grants_and_offers(spark, data, run_time))
 
 
 COUNT_MEMBERS_PER_OFFER_SQL = f"""
 SELECT offer_id, count(*) AS number_of_members FROM ({JOIN_MEMBER_OFFERS_SQL}) GROUP BY offer_id"""
 
 
-def sort_offers_by_audience(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def sort_offers_by_audience(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Running personalized offers from the smallest audience to the largest."""
-    return audiences.sort_offers_by_audience(count_members_per_offer(spark, data_dir, run_time))
+    return audiences.sort_offers_by_audience(count_members_per_offer(spark, data, run_time))
 
 
 SORT_OFFERS_BY_AUDIENCE_SQL = f"{COUNT_MEMBERS_PER_OFFER_SQL} ORDER BY number_of_members, offer_id"
 
 
 def split_audience_tiers(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, threshold: int = AUDIENCE_THRESHOLD
+    spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME, threshold: int = AUDIENCE_THRESHOLD
 ) -> DataFrame:
     """Each running personalized offer's audience size, and whether that is small or large."""
-    return audiences.split_audience_tiers(count_members_per_offer(spark, data_dir, run_time), threshold)
+    return audiences.split_audience_tiers(count_members_per_offer(spark, data, run_time), threshold)
 
 
 SPLIT_AUDIENCE_TIERS_SQL = f"""
@@ -73,10 +76,10 @@ FROM ({COUNT_MEMBERS_PER_OFFER_SQL})"""
 
 
 def audience_tiers(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, threshold: int = AUDIENCE_THRESHOLD
+    spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME, threshold: int = AUDIENCE_THRESHOLD
 ) -> DataFrame:
     """Running personalized offers with audience size, tier and rank, smallest audience first."""
-    tiers = split_audience_tiers(spark, data_dir, run_time, threshold)
+    tiers = split_audience_tiers(spark, data, run_time, threshold)
     return audiences.sort_offers_by_audience(audiences.rank_by_audience(tiers))
 
 
@@ -86,10 +89,10 @@ FROM ({SPLIT_AUDIENCE_TIERS_SQL}) ORDER BY number_of_members, offer_id"""
 
 
 def audience_pages(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, page_size: int = audiences.PAGE_SIZE
+    spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME, page_size: int = audiences.PAGE_SIZE
 ) -> DataFrame:
     """Audiences of any size as records of bounded length."""
-    return export_audience_pages(Sources.in_folder(spark, data_dir), work_folder(spark, "pages"), run_time, page_size)
+    return export_audience_pages(Sources.of(spark, data), work_folder(spark, "pages"), run_time, page_size)
 
 
 AUDIENCE_PAGES_SQL = f"""
@@ -101,9 +104,9 @@ FROM (SELECT *, (row_number() OVER (PARTITION BY offer_id ORDER BY membership_id
 GROUP BY offer_id, page"""
 
 
-def member_offer_wallet(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def member_offer_wallet(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """One record per member that lists the personalized offers they hold now."""
-    return audiences.member_wallets(*_grants_and_offers(spark, data_dir, run_time))
+    return audiences.member_wallets(*_grants_and_offers(spark, data, run_time))
 
 
 MEMBER_OFFER_WALLET_SQL = f"""
@@ -112,10 +115,10 @@ SELECT membership_id, list(offer_id ORDER BY end_datetime, offer_id) AS offer_id
 FROM {HOLDINGS} JOIN offers USING (offer_id) GROUP BY membership_id"""
 
 
-def member_stacked_offers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def member_stacked_offers(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The members who hold several running personalized offers on the same item."""
-    items = Sources.in_folder(spark, data_dir).offer_items
-    return audiences.stacked_offers(*_grants_and_offers(spark, data_dir, run_time), items)
+    items = Sources.of(spark, data).offer_items
+    return audiences.stacked_offers(*_grants_and_offers(spark, data, run_time), items)
 
 
 MEMBER_STACKED_OFFERS_SQL = f"""
@@ -126,10 +129,10 @@ WHERE item_number IS NOT NULL GROUP BY 1, 2 HAVING offer_count > 1"""
 
 
 def audience_overlap(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, min_shared: int = 10
+    spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME, min_shared: int = 10
 ) -> DataFrame:
     """How many members each two running personalized offers share, where that is ``min_shared`` or more."""
-    holdings = _stored_holdings(*_grants_and_offers(spark, data_dir, run_time))
+    holdings = _stored_holdings(*_grants_and_offers(spark, data, run_time))
     return overlap.overlaps(holdings, min_shared).withColumnsRenamed(PAIR_NAMES)
 
 
@@ -145,9 +148,9 @@ def _overlap_sql(holdings: str) -> str:
 AUDIENCE_OVERLAP_SQL = f"SELECT * FROM {_overlap_sql(HOLDINGS)} WHERE shared >= 10"
 
 
-def similar_audiences(spark: SparkSession, data_dir: str, min_members: int = 10) -> DataFrame:
+def similar_audiences(spark: SparkSession, data: Tables, min_members: int = 10) -> DataFrame:
     """Personalized offers of all times that went to nearly the same members, such as campaigns loaded twice."""
-    holdings = _stored_holdings(*_grants_and_offers(spark, data_dir, None))
+    holdings = _stored_holdings(*_grants_and_offers(spark, data, None))
     return overlap.near_copies(holdings, min_members=min_members).withColumnsRenamed(PAIR_NAMES)
 
 
@@ -159,9 +162,9 @@ FROM {_overlap_sql(f"(SELECT DISTINCT offer_id, membership_id FROM {_ALL_TIME_GR
 WHERE jaccard >= 0.8 AND least(members_a, members_b) >= 10"""
 
 
-def approx_store_reach(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def approx_store_reach(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per store, about how many different members hold a running personalized offer that is valid there."""
-    return audiences.store_reach(*_grants_and_offers(spark, data_dir, run_time))
+    return audiences.store_reach(*_grants_and_offers(spark, data, run_time))
 
 
 EXACT_STORE_REACH_SQL = f"""
@@ -170,9 +173,9 @@ FROM (SELECT offer_id, unnest(club_list) AS club_number FROM {RUNNING}) LEFT JOI
 WHERE club_number IS NOT NULL GROUP BY club_number"""
 
 
-def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_reach(spark: SparkSession, data: Tables) -> DataFrame:
     """About how many members personalized offers reached, per source and starting month and in total."""
-    return audiences.monthly_reach(*_grants_and_offers(spark, data_dir, None))
+    return audiences.monthly_reach(*_grants_and_offers(spark, data, None))
 
 
 EXACT_MONTHLY_REACH_SQL = f"""
@@ -181,3 +184,30 @@ SELECT coalesce(source, 'ALL') AS offer_source, coalesce(month, 'ALL') AS start_
 FROM (SELECT offer_source AS source, strftime(start_datetime, '%Y-%m') AS month, membership_id
       FROM {_ALL_TIME_GRANTS} WHERE start_datetime IS NOT NULL)
 GROUP BY CUBE (source, month) HAVING grants > 0"""
+
+
+def audience_day_changes(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The members who gain or lose a running personalized offer by the next day's run, and why."""
+    next_run = run_time + timedelta(days=1)
+    sources = Sources.of(spark, data).within(RunScope(run_time, next_run, offer_sources=PERSONALIZED_SOURCES))
+    offers = filter_offer_source(sources.offers, PERSONALIZED_SOURCES)
+    return audience_changes(sources.grant_log, offers, run_time, next_run)
+
+
+def _holders_sql(moment: datetime) -> str:
+    return f"""(
+    SELECT offer_id, membership_id, start_datetime, end_datetime
+    FROM {sql.USABLE_CHANGES} JOIN {sql.running_sql(PERSONALIZED, moment)} USING (offer_id)
+    WHERE changed_at <= TIMESTAMP '{moment}'
+    QUALIFY row_number() OVER (PARTITION BY offer_id, membership_id ORDER BY changed_at DESC, change_type DESC) = 1
+        AND change_type = 'GRANT')"""
+
+
+AUDIENCE_DAY_CHANGES_SQL = f"""
+SELECT offer_id, membership_id, if(old.offer_id IS NULL, 'gained', 'lost') AS change_kind,
+       CASE WHEN new.start_datetime > TIMESTAMP '{RUN_TIME}' THEN 'offer_started'
+            WHEN old.end_datetime < TIMESTAMP '{RUN_TIME}' + INTERVAL 1 DAY THEN 'offer_ended'
+            WHEN old.offer_id IS NULL THEN 'granted' ELSE 'revoked' END AS cause
+FROM {_holders_sql(RUN_TIME)} old
+FULL JOIN {_holders_sql(RUN_TIME + timedelta(days=1))} new USING (offer_id, membership_id)
+WHERE old.offer_id IS NULL OR new.offer_id IS NULL"""

@@ -9,13 +9,13 @@ from dealmill.operators.extract import FIELDS, normalize_extract_times
 from dealmill.plans.intake import load_offer_extract, validate_price_actions
 from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_TIME
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import work_folder
 
 
-def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_integrity_report(spark: SparkSession, data: Tables) -> DataFrame:
     """Null keys, repeated rows and rows without a parent in all eight source tables."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return source_audits.integrity_report({name: getattr(sources, name) for name in source_audits.KEY_COLUMNS})
 
 
@@ -43,9 +43,9 @@ SOURCE_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
 )
 
 
-def price_action_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_action_validation(spark: SparkSession, data: Tables) -> DataFrame:
     """The price actions that are quarantined because they would give false clearance savings or none."""
-    actions, output = Sources.in_folder(spark, data_dir).retail_actions, work_folder(spark, "prices")
+    actions, output = Sources.of(spark, data).retail_actions, work_folder(spark, "prices")
     return validate_price_actions(actions, f"{output}/clean", f"{output}/quarantine").rejected
 
 
@@ -60,9 +60,9 @@ SELECT *, CASE WHEN itemnbr IS NULL OR clubnbr IS NULL THEN 'null_key'
 FROM retail_actions WHERE reason IS NOT NULL"""
 
 
-def offer_eligibility_verdicts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_eligibility_verdicts(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """For every offer, whether the day's feeds publish it and, if not, which rule keeps it out."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return source_audits.eligibility_verdicts(sources.offers, sources.member_offers, sources.offer_items, run_time)
 
 
@@ -82,9 +82,9 @@ SELECT offer_id,
 FROM offers"""
 
 
-def club_override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_override_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Store overrides that contradict their offer or each other. The feeds publish them unchecked."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return source_audits.override_problems(sources.club_overrides, sources.offers)
 
 
@@ -104,9 +104,9 @@ FROM (SELECT c.*, list_filter([
 WHERE len(problems) > 0"""
 
 
-def savings_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def savings_id_collisions(spark: SparkSession, data: Tables) -> DataFrame:
     """Different stores and items that would get the same clearance id if it had no separator."""
-    return source_audits.savings_id_collisions(Sources.in_folder(spark, data_dir).retail_actions)
+    return source_audits.savings_id_collisions(Sources.of(spark, data).retail_actions)
 
 
 SAVINGS_ID_COLLISIONS_SQL = """
@@ -115,9 +115,9 @@ FROM (SELECT DISTINCT clubnbr, itemnbr, clubnbr::VARCHAR || itemnbr AS savingsId
 WHERE savingsId IS NOT NULL QUALIFY sharers > 1"""
 
 
-def offer_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_extract_load(spark: SparkSession, data: Tables) -> DataFrame:
     """Every line of the text export as it was loaded: its typed fields, or the reason for its quarantine."""
-    lines, output = Sources.in_folder(spark, data_dir).offer_extract, work_folder(spark, "extract")
+    lines, output = Sources.of(spark, data).offer_extract, work_folder(spark, "extract")
     table, quarantine = load_offer_extract(lines, f"{output}/table", f"{output}/quarantine")
     return table.unionByName(quarantine, allowMissingColumns=True).select("line_id", "reject_reason", *FIELDS)
 
@@ -168,9 +168,9 @@ FROM (SELECT *, CASE WHEN coalesce(raw_line, '') = '' THEN 'blank' WHEN f[1] = '
       FROM {_SPLIT_LINES})"""
 
 
-def offer_time_text_normalize(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def offer_time_text_normalize(spark: SparkSession, data: Tables, strict: bool = False) -> DataFrame:
     """The text export's offer and override times, checked and rendered in the flat export's formats."""
-    return normalize_extract_times(Sources.in_folder(spark, data_dir).offer_extract, strict)
+    return normalize_extract_times(Sources.of(spark, data).offer_extract, strict)
 
 
 def _rendered_sql(text: str, pattern: str) -> str:

@@ -13,13 +13,13 @@ from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_DATE, RUN_TIME
 from dealmill.queries.sql import ITEM_PRODUCTS, LOOKUP
 from dealmill.schemas import SOURCE_TABLES
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.warehouse import ACTIVE_LINKS_QUERY, named_tables, scan_warehouse_query
 
 
-def warehouse_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_active_links(spark: SparkSession, data: Tables) -> DataFrame:
     """The active item-product links, fetched by sending the catalog query to named tables."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     with named_tables(spark, item_products=sources.item_products, products=sources.products) as names:
         return scan_warehouse_query(spark, ACTIVE_LINKS_QUERY, names, SOURCE_TABLES["item_products"])
 
@@ -27,17 +27,17 @@ def warehouse_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
 WAREHOUSE_ACTIVE_LINKS_SQL = f"SELECT * FROM {sql.ACTIVE_LINKS}"
 
 
-def item_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_product_lookup(spark: SparkSession, data: Tables) -> DataFrame:
     """The lookup that all savings jobs share: one product per item, with its counts of products and links."""
-    return catalog.item_product_lookup(*Sources.in_folder(spark, data_dir).catalog)
+    return catalog.item_product_lookup(*Sources.of(spark, data).catalog)
 
 
 ITEM_PRODUCT_LOOKUP_SQL = f"SELECT item_nbr, catalog_product AS product_id, product_count, link_count FROM {LOOKUP}"
 
 
-def duplicate_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_link_audit(spark: SparkSession, data: Tables) -> DataFrame:
     """Active links that come more than once, and the items that they wrongly make look ambiguous."""
-    return mapping_audits.duplicate_links(*Sources.in_folder(spark, data_dir).catalog)
+    return mapping_audits.duplicate_links(*Sources.of(spark, data).catalog)
 
 
 DUPLICATE_LINK_AUDIT_SQL = f"""
@@ -49,9 +49,9 @@ JOIN {LOOKUP} USING (item_nbr)
 WHERE link_rows * active_rows > 1"""
 
 
-def offer_item_all_products(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_item_all_products(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The items of running broad-reach offers with every active product, and each item's link count."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     offers = discount_offers(sources.offers, BROADREACH_SOURCES, run_time)
     items = shape_offer_rows(items_of(offers, sources.offer_items))
     counted = catalog.join_product_count(items, catalog.count_links_per_item(*sources.catalog), "inner")
@@ -70,9 +70,9 @@ FROM {sql.discount_offers_sql(sql.BROADREACH)} JOIN offer_items USING (offer_id)
 JOIN {ITEM_PRODUCTS} ON item_nbr = item_number JOIN {LOOKUP} USING (item_nbr)"""
 
 
-def clearance_mapping_exceptions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def clearance_mapping_exceptions(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's clearance items that have no active product or several, with the cause."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     markdowns = markdown_totals(sources.retail_actions, run_date)
     return mapping_audits.clearance_mapping_exceptions(markdowns, *sources.catalog)
 
@@ -89,10 +89,10 @@ LEFT JOIN (SELECT item_nbr, list_sort(list(prod_id)) AS active FROM {ITEM_PRODUC
 WHERE len(active) IS DISTINCT FROM 1"""
 
 
-def offer_mapping_exceptions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_mapping_exceptions(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The items of published offers whose product is ambiguous or missing, with the audience affected."""
-    savings = SavingsFeeds(Sources.in_folder(spark, data_dir), run_time)
-    return mapping_audits.offer_mapping_exceptions(savings.offers(), savings.sources.offer_items, savings.lookup)
+    savings = SavingsFeeds(Sources.of(spark, data), run_time)
+    return mapping_audits.offer_mapping_exceptions(savings.offers(), savings.tables.offer_items, savings.lookup)
 
 
 OFFER_MAPPING_EXCEPTIONS_SQL = f"""
@@ -105,9 +105,9 @@ LEFT JOIN (SELECT offer_id, count(*) AS grants FROM member_offers GROUP BY 1) US
 WHERE item_number IS NOT NULL AND status <> 'normal' GROUP BY 1, 2, 3"""
 
 
-def offer_product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_product_conflicts(spark: SparkSession, data: Tables) -> DataFrame:
     """Product ids given on offers that the catalog contradicts. The feeds publish them unchecked."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return mapping_audits.offer_product_conflicts(sources.offer_items, *sources.catalog)
 
 
@@ -123,9 +123,9 @@ WHERE item_number IS NOT NULL AND product_id <> ''
   AND NOT EXISTS (FROM {ITEM_PRODUCTS} link WHERE link.item_nbr = item_number AND link.prod_id = product_id)"""
 
 
-def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_families(spark: SparkSession, data: Tables) -> DataFrame:
     """Items grouped by the active products that tie them together, so that mappings are repaired as a whole."""
-    return mapping_audits.product_families(*Sources.in_folder(spark, data_dir).catalog)
+    return mapping_audits.product_families(*Sources.of(spark, data).catalog)
 
 
 PRODUCT_FAMILIES_SQL = f"""

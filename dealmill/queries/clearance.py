@@ -10,32 +10,32 @@ from dealmill.plans.exports import export_clearance_by_product, export_typed_cle
 from dealmill.plans.feeds import publish_clearance
 from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_DATE, STORE
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import work_folder
 
 
-def clearance_savings(spark: SparkSession, data_dir: str, store: int = STORE, run_date: date = RUN_DATE) -> DataFrame:
+def clearance_savings(spark: SparkSession, data: Tables, store: int = STORE, run_date: date = RUN_DATE) -> DataFrame:
     """One store's running markdowns as nested savings records with catalog product ids."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return publish_clearance(sources, work_folder(spark, "savings"), [store], run_date).savings
 
 
 CLEARANCE_SAVINGS_SQL = f"SELECT * FROM {sql.clearance_records_sql()}"
 
 
-def clearance_savings_all_stores(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def clearance_savings_all_stores(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The whole chain's clearance records, with ids that cannot clash between stores."""
-    return publish_clearance(Sources.in_folder(spark, data_dir), work_folder(spark, "savings"), None, run_date).savings
+    return publish_clearance(Sources.of(spark, data), work_folder(spark, "savings"), None, run_date).savings
 
 
 CLEARANCE_SAVINGS_ALL_STORES_SQL = f"SELECT * FROM {sql.clearance_records_sql(store=None)}"
 
 
 def clearance_all_products(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_date: date = RUN_DATE
+    spark: SparkSession, data: Tables, store: int = STORE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """One store's clearance savings, once for every active product of each item."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return export_clearance_by_product(sources, work_folder(spark, "export"), [store], run_date).records
 
 
@@ -52,10 +52,10 @@ FROM (SELECT {sql.clearance_header_sql()}, []::VARCHAR[] AS members,
 
 
 def clearance_typed_export(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_date: date = RUN_DATE
+    spark: SparkSession, data: Tables, store: int = STORE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The per-product clearance records that fit the narrow export schema, under that schema."""
-    sources, output = Sources.in_folder(spark, data_dir), work_folder(spark, "export")
+    sources, output = Sources.of(spark, data), work_folder(spark, "export")
     return export_typed_clearance(sources, f"{output}/typed", f"{output}/rejects", [store], run_date).accepted
 
 
@@ -70,10 +70,10 @@ WHERE itemId BETWEEN -2147483648 AND 2147483647
 
 
 def clearance_variant_reconciliation(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_date: date = RUN_DATE
+    spark: SparkSession, data: Tables, store: int = STORE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Where the one-product and the all-products clearance feeds disagree, and why."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return reconcile_clearance_variants(markdown_totals(sources.retail_actions, run_date, [store]), *sources.catalog)
 
 

@@ -10,13 +10,13 @@ from dealmill.operators import mapping_audits
 from dealmill.operators.savings import control_totals, product_index, record_sizes, savings_changes
 from dealmill.plans.daily import backfill, read_days
 from dealmill.plans.exports import export_clearance_by_product, export_offer_headers
-from dealmill.plans.feeds import SavingsFeeds, publish_feeds
+from dealmill.plans.feeds import SavingsFeeds, publish_feeds, report_sources
 from dealmill.queries import sql
 from dealmill.queries.clearance import CLEARANCE_ALL_PRODUCTS_SQL
 from dealmill.queries.defaults import RUN_TIME, STORE
 from dealmill.queries.offers import FLAT_OFFER_EXPORT_SQL, MAPPED_OFFER_HEADERS_SQL
 from dealmill.schemas import SAVINGS
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import work_folder
 
 CONTROL_TOTALS = """count(*) AS records, count(DISTINCT savingsId) AS savings_ids,
@@ -24,20 +24,20 @@ CONTROL_TOTALS = """count(*) AS records, count(DISTINCT savingsId) AS savings_id
 
 
 def union_daily_savings(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The full records of all three feeds under one schema, without writing them."""
-    return SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store]).records().select(*SAVINGS.names)
+    return SavingsFeeds(Sources.of(spark, data), run_time, [store]).records().select(*SAVINGS.names)
 
 
 UNION_DAILY_SAVINGS_SQL = f"SELECT * EXCLUDE (feed) FROM {sql.day_records_sql()}"
 
 
 def daily_savings_snapshot(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The day's folder with all three feeds, read as one table: each record's terms and list lengths."""
-    savings = SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store])
+    savings = SavingsFeeds(Sources.of(spark, data), run_time, [store])
     return record_sizes(publish_feeds(savings, work_folder(spark, "savings")).records)
 
 
@@ -48,12 +48,12 @@ FROM {sql.day_records_sql()}"""
 
 
 def daily_savings_backfill(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME, days: int = 3
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME, days: int = 3
 ) -> DataFrame:
     """The folders of the last few days up to the run date, rebuilt, and their control totals."""
     root, last = work_folder(spark, "savings"), run_time.date()
     first = last - timedelta(days=days - 1)
-    backfill(SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store]), root, first, last)
+    backfill(SavingsFeeds(Sources.of(spark, data), run_time, [store]), root, first, last)
     return control_totals(read_days(spark, root, first, last), "run_date")
 
 
@@ -65,10 +65,10 @@ DAILY_SAVINGS_BACKFILL_SQL = " UNION ALL ".join(
 
 
 def savings_day_changes(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The savings that consumers must add, remove or refresh between this run and the next day's."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     today, tomorrow = (SavingsFeeds(sources, at, [store]).terms() for at in (run_time, run_time + timedelta(days=1)))
     return savings_changes(today, tomorrow)
 
@@ -92,10 +92,10 @@ WHERE old.terms IS DISTINCT FROM new.terms"""
 
 
 def product_savings_index(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The day's savings inverted by product, so that a product page can find what applies to it."""
-    return product_index(SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store]).item_entries())
+    return product_index(SavingsFeeds(Sources.of(spark, data), run_time, [store]).item_entries())
 
 
 PRODUCT_SAVINGS_INDEX_SQL = f"""
@@ -109,10 +109,10 @@ WHERE entry.productId <> '' GROUP BY 1"""
 
 
 def mapping_quality_counts(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Per feed, how many item entries have an ambiguous or a missing product."""
-    entries = SavingsFeeds(Sources.in_folder(spark, data_dir), run_time, [store]).item_entries()
+    entries = SavingsFeeds(Sources.of(spark, data), run_time, [store]).item_entries()
     return mapping_audits.mapping_quality_counts(entries, FEEDS)
 
 
@@ -128,11 +128,34 @@ LEFT JOIN (SELECT feed, unnest(items) AS entry FROM {sql.day_records_sql()}) USI
 GROUP BY feed"""
 
 
+def savings_source_report(
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The audience size and mapping problems of each of the day's savings, before anything is published."""
+    return report_sources(SavingsFeeds(Sources.of(spark, data), run_time, [store]))[0]
+
+
+SAVINGS_SOURCE_REPORT_SQL = f"""
+WITH entries AS (
+    SELECT feed, savingsId, count(*) AS total, count(*) FILTER (entry.productItemMappingStatus = 'missing') AS lost,
+           count(*) FILTER (entry.productItemMappingStatus = '1-to-multiple') AS several
+    FROM (SELECT feed, savingsId, unnest(items) AS entry FROM {sql.day_records_sql()}) GROUP BY 1, 2),
+audiences AS (
+    SELECT if({sql.BROADREACH}, 'broadreach', 'personalized') AS feed, offer_id::VARCHAR AS savingsId,
+           count(*) AS grants
+    FROM (FROM {sql.running_sql(sql.PERSONALIZED)} UNION ALL FROM {sql.published_sql(sql.BROADREACH)})
+    JOIN member_offers USING (offer_id) GROUP BY 1, 2)
+SELECT feed, savingsId, coalesce(grants, 0) AS number_of_members,
+       CASE WHEN feed = 'personalized' THEN if(grants <= 50000, 'small', 'large') END AS tier,
+       coalesce(total, 0) AS item_entries, coalesce(several, 0) AS multi_product, coalesce(lost, 0) AS no_product
+FROM entries FULL JOIN audiences USING (feed, savingsId)"""
+
+
 def stage_dump_counts(
-    spark: SparkSession, data_dir: str, store: int = STORE, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Tables, store: int = STORE, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The records in each stage dump of both all-products exports, to see where rows vanish or multiply."""
-    sources, output = Sources.in_folder(spark, data_dir), work_folder(spark, "export")
+    sources, output = Sources.of(spark, data), work_folder(spark, "export")
     exports = {
         "clearance": export_clearance_by_product(sources, f"{output}/clearance", [store], run_time.date()),
         "offers": export_offer_headers(sources, f"{output}/offers", run_time),

@@ -13,37 +13,38 @@ from dealmill.functions.offers import (
 )
 from dealmill.operators import nesting, offer_calendar
 from dealmill.operators.offers import filter_offer_source, running_offers
+from dealmill.operators.record_parts import PART_SIZE
 from dealmill.operators.savings import batch_report
 from dealmill.plans.exports import export_flat_offers, export_offer_headers, joined_offer_rows
-from dealmill.plans.feeds import SavingsFeeds, publish_offers
+from dealmill.plans.feeds import SavingsFeeds, publish_offer_parts, publish_offers
 from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_TIME
 from dealmill.queries.sql import BROADREACH, PERSONALIZED
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import work_folder
 
 
-def broadreach_savings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def broadreach_savings(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each running broad-reach offer as one nested record with its members, items and store overrides."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return publish_offers(sources, work_folder(spark, "savings"), run_time, [BROADREACH_FEED]).savings
 
 
 BROADREACH_SAVINGS_SQL = f"SELECT * FROM {sql.offer_records_sql(sql.published_sql(BROADREACH))}"
 
 
-def personalized_savings(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def personalized_savings(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each running personalized offer that has an audience as one nested record."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return publish_offers(sources, work_folder(spark, "savings"), run_time, [PERSONALIZED_FEED]).savings
 
 
 PERSONALIZED_SAVINGS_SQL = f"SELECT * FROM {sql.offer_records_sql(sql.published_sql(PERSONALIZED))}"
 
 
-def offer_savings_compact(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_savings_compact(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Both offer feeds with each member, item and override row listed once instead of multiplied."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return publish_offers(sources, work_folder(spark, "savings"), run_time, compact=True).savings
 
 
@@ -64,9 +65,26 @@ LEFT JOIN (SELECT offer_id, list_sort(list({{
            FROM club_overrides GROUP BY offer_id) USING (offer_id)"""
 
 
-def offer_savings_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def savings_record_continuations(
+    spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME, part_size: int = PART_SIZE
+) -> DataFrame:
+    """The records of both offer feeds in numbered parts, which can carry an offer of any size."""
+    savings = SavingsFeeds(Sources.of(spark, data), run_time)
+    return publish_offer_parts(savings, work_folder(spark, "parts"), part_size)
+
+
+_PART = f"(partNumber - 1) * {PART_SIZE} + 1 : partNumber * {PART_SIZE}"
+SAVINGS_RECORD_CONTINUATIONS_SQL = f"""
+SELECT * EXCLUDE (partCount) REPLACE (members[{_PART}] AS members, items[{_PART}] AS items,
+                                      clubOverrides[{_PART}] AS clubOverrides), partCount
+FROM (SELECT *, unnest(range(1, partCount + 1))::INT AS partNumber
+      FROM (SELECT *, ceil(len(items) / {PART_SIZE})::INT AS partCount
+            FROM {sql.offer_records_sql(sql.published_sql())}))"""
+
+
+def offer_savings_run(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole offer job, and what it wrote in each batch."""
-    published = publish_offers(Sources.in_folder(spark, data_dir), work_folder(spark, "savings"), run_time)
+    published = publish_offers(Sources.of(spark, data), work_folder(spark, "savings"), run_time)
     return batch_report(published.records)
 
 
@@ -82,9 +100,9 @@ LEFT JOIN (SELECT offer_id, count(*) AS grants FROM member_offers GROUP BY offer
 GROUP BY batch"""
 
 
-def offer_fanout_sizes(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_fanout_sizes(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """How large each published offer's record will be, to spot oversized ones before the run."""
-    return nesting.offer_fanout_sizes(SavingsFeeds(Sources.in_folder(spark, data_dir), run_time).offers())
+    return nesting.offer_fanout_sizes(SavingsFeeds(Sources.of(spark, data), run_time).offers())
 
 
 OFFER_FANOUT_SIZES_SQL = f"""
@@ -97,17 +115,17 @@ FROM (SELECT offer_id, coalesce(len(club_list), 0)::INT AS store_entries,
       FROM {sql.published_sql()} o)"""
 
 
-def personalized_offer_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def personalized_offer_rows(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Running personalized offers as raw rows, one per member, item and store override."""
-    return joined_offer_rows(Sources.in_folder(spark, data_dir), PERSONALIZED_SOURCES, run_time)
+    return joined_offer_rows(Sources.of(spark, data), PERSONALIZED_SOURCES, run_time)
 
 
 PERSONALIZED_OFFER_ROWS_SQL = f"SELECT * FROM {sql.joined_rows_sql(sql.discount_offers_sql(PERSONALIZED))}"
 
 
-def mapped_offer_headers(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def mapped_offer_headers(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The headers of running broad-reach offers that have an item with an active catalog product."""
-    return export_offer_headers(Sources.in_folder(spark, data_dir), work_folder(spark, "export"), run_time).records
+    return export_offer_headers(Sources.of(spark, data), work_folder(spark, "export"), run_time).records
 
 
 MAPPED_OFFER_HEADERS_SQL = f"""
@@ -116,9 +134,9 @@ FROM {sql.discount_offers_sql(BROADREACH)}
 WHERE offer_id IN (SELECT offer_id FROM offer_items JOIN {sql.ITEM_PRODUCTS} ON item_nbr = item_number)"""
 
 
-def flat_offer_export(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def flat_offer_export(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Running broad-reach offers as unnested rows, without a catalog lookup."""
-    return export_flat_offers(Sources.in_folder(spark, data_dir), work_folder(spark, "export"), run_time)
+    return export_flat_offers(Sources.of(spark, data), work_folder(spark, "export"), run_time)
 
 
 FLAT_OFFER_EXPORT_SQL = f"""
@@ -135,9 +153,9 @@ SELECT offer_id::VARCHAR AS savingsId, offer_source AS savingsType,
 FROM {sql.joined_rows_sql(sql.discount_offers_sql(BROADREACH))}"""
 
 
-def offer_store_windows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_store_windows(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """When each running broad-reach offer is valid in each of its stores, with overrides applied."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     offers = running_offers(sources.offers, BROADREACH_SOURCES, run_time)
     return offer_calendar.store_windows(offers, sources.club_overrides, run_time)
 
@@ -151,9 +169,9 @@ FROM (SELECT o.offer_id, o.club_number, min(coalesce(c.start_datetime, o.start_d
       WHERE o.club_number IS NOT NULL GROUP BY 1, 2)"""
 
 
-def offer_zone_windows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def offer_zone_windows(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """Each offer's validity in UTC, showing which ones the zone-blind daily run times wrongly."""
-    return offer_calendar.zone_windows(Sources.in_folder(spark, data_dir).offers, run_time)
+    return offer_calendar.zone_windows(Sources.of(spark, data).offers, run_time)
 
 
 OFFER_ZONE_WINDOWS_SQL = f"""
@@ -165,9 +183,9 @@ FROM (SELECT *, to_hours(CASE upper(trim(time_zone, ' ')) WHEN 'UTC' THEN 0 WHEN
       FROM offers)"""
 
 
-def offer_item_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_item_overlaps(spark: SparkSession, data: Tables) -> DataFrame:
     """For each item of a broad-reach offer, how many other such offers discount it at the same time."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     return offer_calendar.item_overlaps(filter_offer_source(sources.offers, BROADREACH_SOURCES), sources.offer_items)
 
 
@@ -181,9 +199,9 @@ WHERE a.offer_id <> b.offer_id AND a.start_datetime <= b.end_datetime AND b.star
 GROUP BY 1, 2"""
 
 
-def running_offers_by_day(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def running_offers_by_day(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """For each day of the run time's year, how many offers run and how many grants they carry."""
-    sources, year = Sources.in_folder(spark, data_dir), run_time.year
+    sources, year = Sources.of(spark, data), run_time.year
     return offer_calendar.running_by_day(
         sources.offers, sources.member_offers, PUBLISHED_SOURCES, date(year, 1, 1), date(year, 12, 31), run_time.time()
     )

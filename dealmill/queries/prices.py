@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealmill.functions.offers import BROADREACH_SOURCES
 from dealmill.models.markdown_depth import depth_errors, depth_examples, fit_depth_model, is_held_out
-from dealmill.operators import price_reports
+from dealmill.operators import price_book, price_reports
 from dealmill.operators.conform import convert_decimals
 from dealmill.operators.offers import discount_offers
 from dealmill.queries import sql
 from dealmill.queries.defaults import RUN_DATE, RUN_TIME
-from dealmill.sources.tables import Sources
+from dealmill.sources.tables import Sources, Tables
 from dealmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -20,9 +20,9 @@ log = logging.getLogger(__name__)
 PAIRS = sql.pairs_sql()
 
 
-def markdown_depth_by_store(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def markdown_depth_by_store(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The breadth and depth of running clearance, per store and for the whole chain."""
-    return price_reports.depth_by_store(Sources.in_folder(spark, data_dir).retail_actions, run_date)
+    return price_reports.depth_by_store(Sources.of(spark, data).retail_actions, run_date)
 
 
 MARKDOWN_DEPTH_BY_STORE_SQL = f"""
@@ -32,9 +32,9 @@ SELECT coalesce(clubnbr::VARCHAR, 'ALL') AS store, count(*) AS pairs, count(DIST
 FROM {PAIRS} GROUP BY ROLLUP (clubnbr) HAVING pairs > 0"""
 
 
-def approx_markdown_quantiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def approx_markdown_quantiles(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The median and upper quantiles of running clearance discounts, per store and for the chain."""
-    return price_reports.discount_quantiles(Sources.in_folder(spark, data_dir).retail_actions, run_date)
+    return price_reports.discount_quantiles(Sources.of(spark, data).retail_actions, run_date)
 
 
 EXACT_MARKDOWN_QUANTILES_SQL = f"""
@@ -43,9 +43,9 @@ SELECT coalesce(clubnbr::VARCHAR, 'ALL') AS store, count(*) AS pairs, quantile_d
 FROM {PAIRS} GROUP BY ROLLUP (clubnbr) HAVING pairs > 0"""
 
 
-def top_markdowns_per_store(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, n: int = 10) -> DataFrame:
+def top_markdowns_per_store(spark: SparkSession, data: Tables, run_date: date = RUN_DATE, n: int = 10) -> DataFrame:
     """Each store's biggest running clearance savings, for its clearance page."""
-    return price_reports.top_markdowns(Sources.in_folder(spark, data_dir).retail_actions, run_date, n)
+    return price_reports.top_markdowns(Sources.of(spark, data).retail_actions, run_date, n)
 
 
 TOP_MARKDOWNS_PER_STORE_SQL = f"""
@@ -55,9 +55,9 @@ FROM (FROM {PAIRS} QUALIFY row_number() OVER (PARTITION BY clubnbr, itemnbr ORDE
 QUALIFY place <= 10"""
 
 
-def clearance_offer_stacking(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def clearance_offer_stacking(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
     """The items that are on clearance in a store while a broad-reach offer also discounts them there."""
-    sources = Sources.in_folder(spark, data_dir)
+    sources = Sources.of(spark, data)
     offers = discount_offers(sources.offers, BROADREACH_SOURCES, run_time)
     return price_reports.offer_stacking(sources.retail_actions, offers, sources.offer_items, run_time.date())
 
@@ -71,9 +71,9 @@ JOIN {sql.discount_offers_sql(sql.BROADREACH)} USING (offer_id)
 WHERE list_contains(club_list, clubnbr) GROUP BY 1, 2"""
 
 
-def markdown_base_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_base_in_force(spark: SparkSession, data: Tables) -> DataFrame:
     """Every markdown with the one base price in force when it began, not with every base price on file."""
-    return price_reports.base_in_force(Sources.in_folder(spark, data_dir).retail_actions)
+    return price_reports.base_in_force(Sources.of(spark, data).retail_actions)
 
 
 MARKDOWN_BASE_IN_FORCE_SQL = """
@@ -88,9 +88,9 @@ ASOF LEFT JOIN (SELECT itemnbr, clubnbr, effectivedate AS base_date, max(retaila
     ON b.itemnbr = m.itemnbr AND b.clubnbr = m.clubnbr AND m.effectivedate >= base_date"""
 
 
-def price_records_as_float(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_records_as_float(spark: SparkSession, data: Tables) -> DataFrame:
     """Nested price records with every decimal as a float, for consumers that cannot read decimals."""
-    return convert_decimals(price_reports.item_price_records(Sources.in_folder(spark, data_dir).retail_actions))
+    return convert_decimals(price_reports.item_price_records(Sources.of(spark, data).retail_actions))
 
 
 PRICE_RECORDS_AS_FLOAT_SQL = """
@@ -103,9 +103,9 @@ FROM (SELECT *, retailamount::VARCHAR::DOUBLE AS amount, CASE WHEN retailtype =
 GROUP BY itemnbr"""
 
 
-def markdown_depth_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_depth_model(spark: SparkSession, data: Tables) -> DataFrame:
     """The true and the predicted clearance depth of a fifth of all items and stores, learned from the rest."""
-    examples = materialize(depth_examples(Sources.in_folder(spark, data_dir).retail_actions), "depth-examples")
+    examples = materialize(depth_examples(Sources.of(spark, data).retail_actions), "depth-examples")
     model = fit_depth_model(examples.where(~is_held_out()))
     predictions = model.predict(examples.where(is_held_out())).drop("steps")
     log.info("markdown depth model: %s", depth_errors(model, predictions))
@@ -118,3 +118,59 @@ FROM (SELECT itemnbr, clubnbr, max(retailamount) FILTER (retailtype = 'BP') AS b
              min(retailamount) FILTER (retailtype = 'MD') AS markdown
       FROM retail_actions WHERE itemnbr IS NOT NULL AND clubnbr IS NOT NULL AND retailamount > 0 GROUP BY 1, 2)
 WHERE base > markdown"""
+
+
+def store_price_book(spark: SparkSession, data: Tables, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The day's lowest price of every item in every store, from base prices, markdowns and broad-reach offers."""
+    sources = Sources.of(spark, data)
+    offers = discount_offers(sources.offers, BROADREACH_SOURCES, run_time)
+    return price_book.store_price_book(sources.retail_actions, offers, sources.offer_items, run_time.date())
+
+
+POSITIVE_ACTIONS = """(
+    SELECT * FROM retail_actions
+    WHERE itemnbr IS NOT NULL AND clubnbr IS NOT NULL AND retailamount > 0 AND retailtype IN ('BP', 'MD'))"""
+STORE_PRICE_BOOK_SQL = f"""
+WITH bases AS (
+    SELECT clubnbr, itemnbr, retailamount AS base_price FROM {POSITIVE_ACTIONS}
+    WHERE retailtype = 'BP' AND effectivedate <= DATE '{RUN_DATE}'
+    QUALIFY row_number() OVER (PARTITION BY clubnbr, itemnbr ORDER BY effectivedate DESC, retailamount DESC) = 1),
+candidates AS (
+    SELECT bases.*, retailamount::DECIMAL(38, 2) AS price, 'markdown' AS source, NULL AS offer_id
+    FROM bases JOIN {POSITIVE_ACTIONS} USING (clubnbr, itemnbr)
+    WHERE retailtype = 'MD' AND DATE '{RUN_DATE}' BETWEEN effectivedate AND expirationdate
+    UNION ALL
+    SELECT bases.*,
+           CASE WHEN discount_type <> 'PERCENT_OFF' THEN round(base_price - worth, 2)
+                WHEN worth < 100 THEN round(base_price * (100 - worth) * 0.01, 2) END, 'offer', offer_id
+    FROM bases JOIN offer_items ON item_number = itemnbr
+    JOIN (SELECT *, {sql.DISCOUNT_AS_MONEY} AS worth FROM {sql.discount_offers_sql(sql.BROADREACH)}) USING (offer_id)
+    WHERE list_contains(club_list, clubnbr))
+SELECT clubnbr, itemnbr, base_price, price::DECIMAL(18, 2) AS best_price, source AS price_source, offer_id
+FROM (SELECT * FROM candidates WHERE price > 0 AND price < base_price
+      UNION ALL SELECT *, base_price, 'base', NULL FROM bases)
+QUALIFY row_number() OVER (PARTITION BY clubnbr, itemnbr ORDER BY price, offer_id NULLS FIRST) = 1"""
+
+
+def price_timeline(spark: SparkSession, data: Tables) -> DataFrame:
+    """One price history per item and store, in periods that never overlap."""
+    return price_book.price_timeline(Sources.of(spark, data).retail_actions)
+
+
+PRICE_TIMELINE_SQL = f"""
+WITH spans AS (SELECT * FROM {POSITIVE_ACTIONS} WHERE effectivedate <= expirationdate),
+days AS (SELECT DISTINCT itemnbr, clubnbr, unnest([effectivedate, expirationdate + 1]) AS day FROM spans),
+priced AS (
+    SELECT d.itemnbr, d.clubnbr, day,
+           first(retailamount ORDER BY effectivedate DESC, retailamount DESC) FILTER (retailtype = 'BP') AS base_price,
+           min(retailamount) FILTER (retailtype = 'MD') AS markdown_price
+    FROM days d LEFT JOIN spans s
+      ON s.itemnbr = d.itemnbr AND s.clubnbr = d.clubnbr AND day BETWEEN effectivedate AND expirationdate
+    GROUP BY ALL),
+turns AS (
+    SELECT * FROM priced
+    QUALIFY [base_price, markdown_price] IS DISTINCT FROM
+            lag([base_price, markdown_price]) OVER (PARTITION BY itemnbr, clubnbr ORDER BY day))
+SELECT itemnbr, clubnbr, day AS valid_from, lead(day) OVER (PARTITION BY itemnbr, clubnbr ORDER BY day) - 1 AS valid_to,
+       base_price, markdown_price
+FROM turns QUALIFY valid_to IS NOT NULL AND coalesce(base_price, markdown_price) IS NOT NULL"""

@@ -29,6 +29,10 @@ RESOLVED_PRODUCT = "coalesce(nullif(product_id, ''), catalog_product)"
 MEMBER_GRANTS = """(
     SELECT offer_id, trim(membership_id, ' ') AS membership_id FROM member_offers
     WHERE regexp_full_match(trim(membership_id, ' '), '[0-9]{11}'))"""
+USABLE_CHANGES = """(
+    SELECT offer_id, trim(membership_id, ' ') AS membership_id, change_type, changed_at FROM grant_log
+    WHERE regexp_full_match(trim(membership_id, ' '), '[0-9]{11}')
+      AND change_type IN ('GRANT', 'REVOKE') AND changed_at IS NOT NULL)"""
 LIST_PIECES = """(
     SELECT row_id, membership_nbr, unnest(pieces) AS piece, generate_subscripts(pieces, 1)::INT AS place
     FROM (SELECT row_number() OVER (ORDER BY membership_nbr, prod_id) AS row_id, membership_nbr,

@@ -59,6 +59,7 @@ ITEM_PRODUCTS = record(prod_id=TEXT, item_nbr=LONG)
 PRODUCTS = record(prod_id=TEXT, prod_status_cd=TEXT)
 RECOMMENDATIONS = record(membership_nbr=LONG, prod_id=TEXT)
 OFFER_EXTRACT = record(line_id=LONG, raw_line=TEXT)
+GRANT_LOG = record(offer_id=LONG, membership_id=TEXT, change_type=TEXT, changed_at=TIME, load_id=LONG, loaded_at=TIME)
 
 SOURCE_TABLES = {
     "offers": OFFERS,
@@ -70,6 +71,7 @@ SOURCE_TABLES = {
     "products": PRODUCTS,
     "recommendations": RECOMMENDATIONS,
     "offer_extract": OFFER_EXTRACT,
+    "grant_log": GRANT_LOG,
 }
 
 JOINED_OFFER_ROW = extend(
@@ -106,6 +108,7 @@ SAVINGS = extend(
 )
 # Inside a daily folder, records are filed in subfolders by feed and batch.
 FILED_SAVINGS = extend(SAVINGS, feed=TEXT, batch=TEXT)
+SAVINGS_PART = extend(SAVINGS, partNumber=INT, partCount=INT)
 
 CLEARANCE_BY_PRODUCT = extend(
     SAVINGS,

@@ -6,19 +6,33 @@ one table, a feed can be redone on its own, and a large audience lies in files o
 
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealmill.operators.conform import conform, no_rows
 from dealmill.schemas import FILED_SAVINGS
-from dealmill.sources.parquet import dated_path, sink_parquet_dated
-from dealmill.sources.storage import Location, current_content, finish_swap, replace_folder, staging_folder, swap_in
+from dealmill.sources.parquet import dated_path
+from dealmill.sources.storage import (
+    STAGING,
+    Location,
+    append_to_folder,
+    current_content,
+    finish_swap,
+    staging_folder,
+    swap_in,
+)
 
 FILING = ("feed", "batch")
 MARKERS = "_complete"
 
 
+def _write_all(feeds: Iterable[DataFrame], folder: Location) -> None:
+    """One write per feed. A union would lose their order, and have the write sort multiplied records."""
+    for records in feeds:
+        conform(records, FILED_SAVINGS).write.partitionBy(*FILING).mode("append").parquet(str(folder))
+
+
 class DailyFolder:
     """The folder of one run date. Feeds may append at the same time; replacing needs the day to itself."""
 
@@ -38,22 +52,25 @@ class DailyFolder:
             return no_rows(self.spark, FILED_SAVINGS)
         return self.spark.read.schema(FILED_SAVINGS).parquet(str(content))
 
-    def append(self, records: DataFrame) -> DataFrame:
-        """Add filed records, and return a scan of what the folder has gained since this call began."""
-        earlier = [file.rsplit("/", 1)[-1] for file in self.read().inputFiles()]
-        sink_parquet_dated(conform(records, FILED_SAVINGS), str(self.root), self.run_date, partition_by=FILING)
-        return self.read().where(~F.col("_metadata.file_name").isin(earlier)) if earlier else self.read()
+    def append(self, *feeds: DataFrame) -> DataFrame:
+        """Add filed records, and return a scan of just the files that this call has written."""
+        files = append_to_folder(self.root, self.path.name, partial(_write_all, feeds))
+        if not files:
+            return no_rows(self.spark, FILED_SAVINGS)
+        return self.spark.read.schema(FILED_SAVINGS).option("basePath", str(self.path)).parquet(*files)
 
     def replace_feed(self, feed: str, records: DataFrame) -> None:
-        """Make ``records`` all that the day holds of one feed."""
+        """Make filed ``records`` of one feed all that the day holds of it."""
         finish_swap(self.root, self.path.name)
-        writer = conform(records, FILED_SAVINGS).drop("feed").write.partitionBy("batch")
-        replace_folder(self.root, f"{self.path.name}/feed={feed}", lambda staged: writer.parquet(str(staged)))
+        with (self.root / STAGING).temporary_folder("feed") as staged:
+            _write_all([records], staged)
+            (written := staged / f"feed={feed}").make_folder()
+            swap_in(self.root, f"{self.path.name}/{written.name}", written)
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` all that the day holds. They may be derived from the day's present content."""
         staged = staging_folder(self.root)
-        conform(records, FILED_SAVINGS).write.partitionBy(*FILING).parquet(str(staged))
+        _write_all([records], staged)
         self.adopt(staged, self.complete_feeds())
 
     def adopt(self, staged: Location, complete_feeds: Iterable[str]) -> None:

@@ -62,6 +62,8 @@ def scan_jdbc_query(
     ``connection`` holds Spark's JDBC options, ``url`` at least. With an integer ``split_column``, named as
     the database spells it, up to ``readers`` connections each read one range of it. The ranges follow a
     histogram, because equal widths would leave nearly all rows to one reader when ids come in clumps.
+    One key always goes to one reader, so where an offer holds much of a table, pass an integer expression
+    that spreads it instead, such as ``hashtext(membership_id)`` on PostgreSQL.
     The readers do not share a transaction, so point them at a replica or snapshot that holds still.
     """
     if not connection.get("url"):

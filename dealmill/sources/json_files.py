@@ -13,6 +13,8 @@ from dealmill.sources.workspace import materialize
 SEPARATOR = ",\n"
 # In indented JSON, only a top-level document opens at the start of a line.
 DOCUMENT_START = "\n{"
+# Spark's increasing row ids start each partition at a multiple of this.
+ROWS_PER_PARTITION = 2**33
 
 
 class ParsedDocuments(NamedTuple):
@@ -36,6 +38,17 @@ def sink_json_documents(texts: DataFrame, path: str) -> None:
     write_folder(texts.sparkSession, path, texts.write.text)
 
 
+def sink_json_files(texts: DataFrame, path: str) -> None:
+    """Write a column of JSON objects to a folder in which each task's file has a comma after all but its last.
+
+    The text writer ends every row with a separator, so the closing brace serves as that, and the commas go in
+    front of all rows but a task's first.
+    """
+    text, is_first = texts[0], F.monotonically_increasing_id() % ROWS_PER_PARTITION == 0
+    rows = texts.select(F.concat(F.when(is_first, "").otherwise(SEPARATOR), F.left(text, F.length(text) - 1)))
+    write_folder(texts.sparkSession, path, rows.write.options(lineSep="}", maxRecordsPerFile=0).text)
+
+
 def sink_json_file(texts: DataFrame, path: str, as_array: bool = False) -> None:
     """Write a column of JSON texts to one new file, with a comma after each but the last.
 

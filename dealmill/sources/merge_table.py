@@ -1,30 +1,44 @@
 """A keyed Parquet table into which loads are merged one at a time."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dealmill.operators.conform import conform, no_rows
-from dealmill.sources.storage import Location
+from dealmill.sources.storage import Location, OwnFolder
 
-# Changes are folded into the base once they reach this share of its size, or this many parts.
+# Changes are folded into the base once they reach this share of its size.
 FOLD_SHARE = 0.25
+# Short of that, this many parts of changes are folded into one, and the base is left alone.
 FOLD_PARTS = 32
 
 
+def _latest_commit(folder: Location) -> dict:
+    commits = [name for name in folder.names() if not name.startswith(".")]
+    return json.loads((folder / commits[-1]).read_text()) if commits else {}
+
+
+def unused_parts(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a table's current version does not need, for its owner to clear while no merge runs."""
+    parts, used = Location(spark, path) / "parts", _latest_commit(Location(spark, path) / "commits").get("parts", {})
+    return [f"{parts}/{name}" for name in parts.names() if name not in used]
+
+
 class MergeTable:
     """Upserts on plain Parquet.
 
     ``combine`` is the merge rule: it reduces rows of ``schema`` to one per key, and must give the same
     result however they are grouped or ordered. A load first becomes a small part beside the base, so it
-    costs its own size rather than the table's; readers combine the parts. Once enough has gathered, the
-    next load rewrites everything as a new base.
+    costs its own size rather than the table's; readers combine the parts. The base is rewritten only
+    once the changes amount to a quarter of it, so all rewriting stays in proportion to what was loaded.
 
     A merge takes effect when its numbered commit file appears, so a stop before that changes nothing.
-    There is one writer at a time. Superseded parts stay for readers that still use them.
+    There is one writer at a time. Superseded parts stay for readers that still use them. A writer that
+    keeps running, such as a stream, removes those that it wrote itself when it next folds; any others are
+    listed by ``unused_parts``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
@@ -33,27 +47,30 @@ class MergeTable:
         self.combine = combine
         self._parts_folder = Location(spark, path) / "parts"
         self._commits_folder = Location(spark, path) / "commits"
-        commits = [name for name in self._commits_folder.names() if not name.startswith(".")]
-        latest = json.loads((self._commits_folder / commits[-1]).read_text()) if commits else {}
+        latest = _latest_commit(self._commits_folder)
         self.version: int = latest.get("version", 0)
         self.loads: list[str] = latest.get("loads", [])
         self._parts: dict[str, int] = latest.get("parts", {})
+        self._own_parts: dict[str, OwnFolder] = {}
 
-    def _stored_rows(self) -> DataFrame:
-        if not self._parts:
+    def _stored_rows(self, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._parts_folder}/{part}" for part in self._parts))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self._parts_folder}/{part}" for part in parts))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return conform(self.combine(rows), self.schema, "the merged table")
 
-    def _is_due_to_fold(self) -> bool:
+    def _parts_to_fold(self) -> list[str]:
         base_bytes, *change_bytes = self._parts.values() or [0]
-        return sum(change_bytes) >= FOLD_SHARE * base_bytes or len(change_bytes) >= FOLD_PARTS
+        if sum(change_bytes) >= FOLD_SHARE * base_bytes:
+            return list(self._parts)
+        return list(self._parts)[1:] if len(change_bytes) >= FOLD_PARTS else []
 
     def read(self) -> DataFrame:
         """The table's rows, one per key."""
-        return self._combined(self._stored_rows()) if len(self._parts) > 1 else self._stored_rows()
+        rows = self._stored_rows(self._parts)
+        return self._combined(rows) if len(self._parts) > 1 else rows
 
     def merge(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Insert new keys and update known ones. Does nothing, and returns False, for a known ``load_id``.
@@ -62,19 +79,20 @@ class MergeTable:
         """
         if load_id in self.loads:
             return False
-        rows, kept = conform(rows, self.schema, "the load"), self._parts
-        if self._is_due_to_fold():
-            rows, kept = self._stored_rows().unionByName(rows), {}
-        part = self._parts_folder / uuid4().hex
-        self._combined(rows).write.parquet(str(part))
+        folded = self._parts_to_fold()
+        rows = conform(rows, self.schema, "the load")
+        part = OwnFolder(self._parts_folder, "part")
+        merged = self._combined(self._stored_rows(folded).unionByName(rows) if folded else rows)
+        merged.write.mode("append").parquet(str(part))
 
+        kept = {name: size for name, size in self._parts.items() if name not in folded}
         version, parts = self.version + 1, kept | {part.name: part.size()}
         loads = self.loads if load_id is None else [*self.loads, load_id]
         commit = json.dumps({"version": version, "parts": parts, "loads": loads})
         (self._commits_folder / f"{version:012d}.json").publish_text(commit)
+        if folded:
+            for name in self._own_parts.keys() - self._parts.keys():
+                self._own_parts.pop(name).remove()
+        self._own_parts[part.name] = part
         self.version, self._parts, self.loads = version, parts, loads
         return True
-
-    def unused_parts(self) -> list[str]:
-        """The folders that the current version does not need, for the table's owner to clear."""
-        return [f"{self._parts_folder}/{name}" for name in self._parts_folder.names() if name not in self._parts]

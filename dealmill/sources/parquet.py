@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dealmill.operators.conform import conform
-from dealmill.sources.storage import Location, finish_swap, replace_folder, write_folder
+from dealmill.sources.storage import Location, append_to_folder, replace_folder, write_folder
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +48,6 @@ def sink_parquet_dated(
     """
     day = Location(rows.sparkSession, dated_path(root, run_date))
     writer = (rows.repartition(files) if files else rows).write.partitionBy(*partition_by).mode("append")
-    if replace:
-        replace_folder(day.parent, day.name, lambda staged: writer.parquet(str(staged)))
-    else:
-        finish_swap(day.parent, day.name)
-        writer.parquet(str(day))
+    publish = replace_folder if replace else append_to_folder
+    publish(day.parent, day.name, lambda staged: writer.parquet(str(staged)))
     return str(day)

@@ -55,6 +55,16 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def data_files(self) -> Iterator[str]:
+        """The paths, from this folder, of the files that a Spark job has written under it."""
+        for status in self._fs.listStatus(self._path):
+            if (name := status.getPath().getName()).startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                yield from (f"{name}/{file}" for file in (self / name).data_files())
+            else:
+                yield name
+
     def size(self) -> int:
         """The bytes of this file, or of all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -62,10 +72,9 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def new_scratch_folder(self, prefix: str) -> "Location":
+    def new_scratch_folder(self, prefix: str) -> "OwnFolder":
         """Create a uniquely named folder inside this one that lasts until the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
+        folder = OwnFolder(self, prefix)
         folder._fs.deleteOnExit(folder._path)
         return folder
 
@@ -76,8 +85,7 @@ class Location:
         try:
             yield folder
         finally:
-            folder._fs.delete(folder._path, True)
-            folder._fs.cancelDeleteOnExit(folder._path)
+            folder.remove()
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
@@ -131,6 +139,18 @@ class Location:
         file_system.concat(self._path, paths)
 
 
+class OwnFolder(Location):
+    """A uniquely named folder that this run creates, and so the only kind that it may remove."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, posixpath.join(str(parent), f"{prefix}-{uuid4().hex}"))
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def replace_folder(root: Location, name: str, write: Callable[[Location], None]) -> None:
     """Give ``root/name`` the content that ``write`` puts into a fresh folder.
 
@@ -141,6 +161,22 @@ def replace_folder(root: Location, name: str, write: Callable[[Location], None])
     swap_in(root, name, staged)
 
 
+def append_to_folder(root: Location, name: str, write: Callable[[Location], None]) -> list[str]:
+    """Add the files that ``write`` puts into a private folder to ``root/name``, and return their paths.
+
+    Spark jobs that write to one folder share its ``_temporary`` subfolder, and the first to finish clears it.
+    Here they never meet, so any number may append at once.
+    """
+    finish_swap(root, name)
+    with (root / STAGING).temporary_folder("append") as staged:
+        write(staged)
+        (target := root / name).make_folder()
+        files = list(staged.data_files())
+        for file in files:
+            (staged / file).move_to(target / file)
+    return [f"{target}/{file}" for file in files]
+
+
 def staging_folder(root: Location) -> Location:
     """A fresh path on the file system of ``root`` that readers of ``root`` do not see."""
     return root / STAGING / uuid4().hex

@@ -1,28 +1,40 @@
 """The source tables of a run, each opened on first use and checked against its declared schema."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealmill.operators.conform import conform, require_schema
 from dealmill.schemas import SOURCE_TABLES
 from dealmill.sources.jdbc import scan_jdbc_query
 from dealmill.sources.parquet import scan_parquet
-from dealmill.sources.warehouse import scan_warehouse_query
+from dealmill.sources.run_scope import RunScope
+from dealmill.sources.warehouse import scan_warehouse_query, with_table_names
 from dealmill.sources.workspace import materialize
 
 READERS = {"parquet": scan_parquet, "jdbc": scan_jdbc_query, "warehouse": scan_warehouse_query}
+STRICT_JSON = {"mode": "FAILFAST"}
+
+Settings = Mapping[str, Mapping[str, Any]]
 
 
 class Sources:
     """Gives each table of ``SOURCE_TABLES`` as an attribute, such as ``sources.offers``.
 
     ``open_table`` returns a table by name. Jobs take a ``Sources`` and so need not know where data lives.
+    ``narrow`` gives the same sources for one run, where the place that they live in can filter them.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], narrow: Callable[[RunScope], "Sources"] | None = None):
         self._open_table = open_table
+        self._narrow = narrow
+
+    def within(self, scope: RunScope) -> "Sources":
+        """Sources that hold at least what a run needs. Jobs still filter, which Spark pushes into Parquet scans."""
+        return self._narrow(scope) if self._narrow else self
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_TABLES:
@@ -36,6 +48,16 @@ class Sources:
         """The links and the products, in the order in which the catalog operators take them."""
         return self.item_products, self.products
 
+    @property
+    def offer_children(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The grants, items and overrides, in the order in which ``OfferChildren`` takes them."""
+        return self.member_offers, self.offer_items, self.club_overrides
+
+    @classmethod
+    def of(cls, spark: SparkSession, data: "Tables") -> "Sources":
+        """The given sources, or the tables in the given folder."""
+        return data if isinstance(data, Sources) else cls.in_folder(spark, data)
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         """Tables that lie in one folder as ``NAME.parquet``."""
@@ -44,11 +66,14 @@ class Sources:
         return cls(lambda name: scan_parquet(spark, table_path(folder, name)))
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, settings: Mapping[str, Mapping[str, Any]]) -> "Sources":
+    def from_settings(cls, spark: SparkSession, settings: Settings, scope: RunScope | None = None) -> "Sources":
         """Tables that each have their own origin.
 
         A table's settings hold a ``reader`` from ``READERS`` and that function's arguments. With
         ``"cast": true``, columns of other types are cast to the declared ones instead of being refused.
+        Text columns named in ``json_columns`` are parsed, for databases that have no list type.
+
+        The query of a database or warehouse should select the whole table: each run adds its own ``scope`` to it.
         Jobs pass over a table several times, so a database's result is fetched once into the work folder.
         """
         if not settings:
@@ -61,14 +86,33 @@ class Sources:
             reader, cast = arguments.pop("reader", None), arguments.pop("cast", False)
             if reader not in READERS:
                 raise ValueError(f"the reader of {name} must be one of {', '.join(READERS)}, not {reader!r}")
+            json_columns = arguments.pop("json_columns", ())
+            if scope and reader != "parquet":
+                arguments["query"] = scope.narrow(name, reader, arguments["query"], _offers_query(settings, name))
             rows = READERS[reader](spark, **arguments)
             if reader == "jdbc":
                 rows = materialize(rows, name)
+            for column in json_columns:
+                rows = rows.withColumn(column, F.from_json(column, SOURCE_TABLES[name][column].dataType, STRICT_JSON))
             return conform(rows, SOURCE_TABLES[name], name) if cast else rows
 
-        return cls(open_table)
+        return cls(open_table, partial(cls.from_settings, spark, settings))
+
+
+# What the ready-made queries read: a folder of Parquet tables, or any other sources.
+Tables = str | Sources
+
+
+def _offers_query(settings: Settings, name: str) -> str | None:
+    """The query for the offers, if the source of the named table can run it too."""
+    offers = settings.get("offers", {})
+    if any(offers.get(key) != settings[name].get(key) for key in ("reader", "connection", "connector", "options")):
+        return None
+    return with_table_names(offers["query"], offers.get("tables"))
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: Tables, name: str) -> str:
     """Where a folder of source tables keeps the named one."""
+    if isinstance(folder, Sources):
+        raise ValueError(f"this job reads {name} from Parquet files, so it needs a folder of tables")
     return f"{str(folder).rstrip('/')}/{name}.parquet"

@@ -26,6 +26,11 @@ def _quoted(table: str) -> str:
     return ".".join(f"`{part}`" for part in table.split("."))
 
 
+def with_table_names(query: str, tables: Mapping[str, str] | None) -> str:
+    """``query`` with each ``$name`` replaced by the quoted table that ``tables`` gives for it."""
+    return Template(query).safe_substitute({name: _quoted(tables[name]) for name in tables}) if tables else query
+
+
 def scan_warehouse_query(
     spark: SparkSession,
     query: str,
@@ -39,7 +44,7 @@ def scan_warehouse_query(
     The session's catalog runs the query, unless ``connector`` names a data source that takes a ``query``
     option; that one is given ``options`` too. The result is checked against ``schema`` if there is one.
     """
-    text = Template(query).safe_substitute({name: _quoted(table) for name, table in (tables or {}).items()})
+    text = with_table_names(query, tables)
     if connector:
         rows = spark.read.format(connector).options(**(options or {})).option("query", text).load()
     else:

@@ -268,6 +268,8 @@ def colliding_rows(seed: int) -> dict[str, list[tuple]]:
         some_lists(["event", "ISB", "x", None]),
     )
     texts = [pieces if pieces is None else ",".join(pieces) for pieces in some_lists([*products[:-1], " q7"])]
+    changes = ["GRANT", "GRANT", "GRANT", "REVOKE", "REVOKE", "grant", None]
+    moments = [RUN_TIME + timedelta(days=days, seconds=seconds) for days in range(-1, 3) for seconds in range(-2, 3)]
     return {
         "offers": [(offer_id, *rest) for offer_id, rest in zip(offer_ids, terms, strict=True)],
         "member_offers": draw(1200, offer_ids[:40], members) + draw(30, offer_ids, members),
@@ -277,4 +279,5 @@ def colliding_rows(seed: int) -> dict[str, list[tuple]]:
         "item_products": draw(20, products, items),
         "products": draw(22, products, ["ACTIVE", "ACTIVE", "DRAFT"]),
         "recommendations": draw(40, [int(member(number)) for number in range(100, 120)], texts),
+        "grant_log": draw(3000, offer_ids[:30], members[-6:], changes, [*moments, None], range(9), [RUN_TIME]),
     }

@@ -6,6 +6,7 @@ import shlex
 import pytest
 
 from dealmill import cli
+from dealmill.plans.flat_tables import ENTRY_TABLES
 from dealmill.queries.defaults import STORE
 from tests.tables import action, extract_line, member, offer, write_tables
 
@@ -13,12 +14,17 @@ DATA = "--data-dir {data} --output {work}/out"
 DATED = f"{DATA} --run-time 2025-06-15T12:00"
 LISTS = "--input {data}/recommendations.parquet --output {work}/out"
 REJECTS = "--rejects {work}/rejects"
-ONE_CLEAN_RECORD = {"records": 1, "item_entries": 1, "multi_product": 0, "no_product": 0}
+ONE_CLEAN_ENTRY = {"item_entries": 1, "multi_product": 0, "no_product": 0}
+ONE_CLEAN_RECORD = {"records": 1, **ONE_CLEAN_ENTRY}
 ALL_FEEDS = ["clearance", "broadreach", "personalized"]
 
 EXPECTED = {
     f"clearance {DATED} --stores {STORE}": ONE_CLEAN_RECORD,
     f"offers {DATED} --feeds personalized --compact": ONE_CLEAN_RECORD,
+    f"savings {DATED} --stores {STORE}": dict.fromkeys(ALL_FEEDS, ONE_CLEAN_RECORD),
+    f"source-report {DATED} --all-stores": dict.fromkeys(ALL_FEEDS, ONE_CLEAN_ENTRY),
+    f"offer-parts {DATED} --part-size 5": {"parts": 2},
+    "flatten-day --input {work}/savings --output {work}/out": dict.fromkeys(["headers", *ENTRY_TABLES], 0),
     f"daily {DATED} --all-stores": {"written": ALL_FEEDS},
     f"backfill {DATED} --all-stores --first 2025-06-14 --last 2025-06-15": {"days": 2, "written": ALL_FEEDS},
     "compact-day --output {work}/out": {},
@@ -30,10 +36,13 @@ EXPECTED = {
     f"member-cids {LISTS} --seed 3": {"rows": 1},
     f"payloads {LISTS}": {"documents": 1},
     f"payload-file {LISTS}": {},
+    f"payload-files {LISTS}": {},
     "read-payloads --input {data}/delivered.json --output {work}/out " + REJECTS: {"accepted": 2, "rejected": 0},
     f"validate-prices {DATA} {REJECTS}": {"accepted": 2, "rejected": 0},
     f"load-extract {DATA} {REJECTS}": {"accepted": 1, "rejected": 1},
     f"merge-grants {DATA} --load-id first": {"applied": True},
+    f"merge-grant-log {DATA}": {"applied": False},
+    "unused-parts --input {work}/out": {"unused": []},
     f"merge-prices {DATED} --load-id first": {"applied": True},
     f"merge-offers {DATED}": {"applied": True},
     f"assign-cids {DATA}": {"members": 1},
@@ -61,7 +70,7 @@ def data_dir(tmp_path_factory):
 
 
 def test_no_command_is_left_out():
-    assert {line.split()[0] for line in EXPECTED} == set(cli.COMMANDS)
+    assert {line.split()[0] for line in EXPECTED} | {"join-parts"} == set(cli.COMMANDS)
 
 
 @pytest.mark.parametrize("line", EXPECTED, ids=lambda line: line.split(" --")[0])
@@ -88,3 +97,17 @@ def test_source_settings_can_take_values_from_the_environment(spark, data_dir, t
     monkeypatch.setenv("LISTS_PATH", f"{data_dir}/recommendations.parquet")
     cli.main(line)
     assert json.loads(capsys.readouterr().out) == {"members": 1}
+
+
+def test_parts_are_joined_again(spark, data_dir, tmp_path, capsys):
+    cli.main(f"offer-parts {DATED}".format(data=data_dir, work=tmp_path).split())
+    cli.main(f"join-parts --input {tmp_path}/out --output {tmp_path}/whole --run-time 2025-06-15".split())
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"records": 2}
+
+
+def test_reports_take_source_settings(spark, data_dir, tmp_path, capsys):
+    queries = {name: f"SELECT * FROM parquet.`{data_dir}/{name}.parquet`" for name in ("offers", "member_offers")}
+    settings = tmp_path / "sources.json"
+    settings.write_text(json.dumps({name: {"reader": "warehouse", "query": text} for name, text in queries.items()}))
+    cli.main(f"report audience_tiers --sources {settings} --output {tmp_path}/out --run-time 2025-06-15".split())
+    assert json.loads(capsys.readouterr().out) == {"rows": 1}

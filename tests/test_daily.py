@@ -1,5 +1,7 @@
 """Restarts, backfills and repairs of the daily dataset, with stops at their most awkward moments."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -8,6 +10,7 @@ import pytest
 from dealmill.operators.savings import savings_changes
 from dealmill.plans.daily import backfill, compact_day, complete_day
 from dealmill.plans.feeds import SavingsFeeds
+from dealmill.plans.flat_tables import flatten_day
 from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
 from dealmill.schemas import FILED_SAVINGS
 from dealmill.sources.daily_folder import DailyFolder
@@ -41,6 +44,40 @@ def _files(folder) -> set:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+def test_a_fast_append_may_overtake_a_slow_one(spark, records, tmp_path):
+    folder, started, overtaken = DailyFolder(spark, tmp_path, RUN_DATE), tmp_path / "started", tmp_path / "overtaken"
+
+    def wait_for(signal):
+        for _ in range(600):
+            if not signal.exists():
+                time.sleep(0.1)
+
+    def pausing(batches):
+        yield from batches
+        started.touch()
+        wait_for(overtaken)
+
+    clearance, offers = records.where("feed = 'clearance'"), records.where("feed != 'clearance'")
+    with ThreadPoolExecutor() as pool:
+        slow = pool.submit(folder.append, clearance.coalesce(1).mapInArrow(pausing, records.schema))
+        wait_for(started)
+        fast = folder.append(offers)
+        assert not slow.done()
+        overtaken.touch()
+    assert rows_of(slow.result()) == rows_of(clearance) and rows_of(fast) == rows_of(offers)
+    assert rows_of(folder.read()) == rows_of(records)
+
+
+def test_a_day_is_flattened_into_distinct_entries_with_their_copies(spark, records, tmp_path):
+    folder = DailyFolder(spark, tmp_path / "savings", RUN_DATE)
+    folder.append(records)
+    tables = {name: rows_of(rows) for name, rows in flatten_day(folder, tmp_path / "flat").items()}
+    assert [header[:2] for header in tables["headers"]] == [("1", "BROADREACH"), ("2", "TIO"), ("62791", "Clearance")]
+    assert tables["members"] == [("TIO", "2", member(1), 1)] and tables["overrides"] == []
+    assert tables["stores"][1:3] == [("BROADREACH", "1", STORE, 1), ("Clearance", "62791", STORE, 2)]
+    assert tables["items"][1] == ("Clearance", "62791", 1, "", "DiscountedItem", "missing", 2)
+
+
 def test_a_restart_redoes_only_the_unfinished_feeds(spark, savings, records, tmp_path):
     class StopsMidway(DailyFolder):
         def mark_complete(self, feed):

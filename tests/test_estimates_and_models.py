@@ -5,12 +5,14 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from dealmill.models.markdown_depth import depth_examples, fit_depth_model, is_held_out
 from dealmill.models.recommender import fit_recommender
-from dealmill.models.segments import member_segments
+from dealmill.models.segments import TOLERANCE, fit_clusters, member_segments
 from dealmill.queries import audiences, prices, recommendations
 from dealmill.sources.tables import Sources
 from tests.oracle import run_sql
@@ -32,7 +34,8 @@ def test_reach_is_within_five_percent_and_its_counts_are_exact(spark, request, t
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_the_depth_model_beats_the_mean(spark, medium_dir):
+def test_the_depth_model_beats_the_mean(spark, medium_dir, caplog):
+    caplog.set_level("INFO", "dealmill")
     examples = run_sql(prices.TRUE_MARKDOWN_DEPTHS_SQL, medium_dir).to_pylist()
     training_mean = mean(example["depth"] for example in examples if not example["held_out"])
     held_out = {(e["itemnbr"], e["clubnbr"]): e["depth"] for e in examples if e["held_out"]}
@@ -42,7 +45,11 @@ def test_the_depth_model_beats_the_mean(spark, medium_dir):
     assert {(item, store): depth for item, store, depth, _ in result} == pytest.approx(held_out)
     assert all(0 <= predicted <= 1 for *_, predicted in result)
     model_error = mean(abs(depth - predicted) for *_, depth, predicted in result)
-    assert model_error < 0.6 * mean(abs(depth - training_mean) for depth in held_out.values())
+    baseline_error = mean(abs(depth - training_mean) for depth in held_out.values())
+    assert model_error < 0.6 * baseline_error
+    (report,) = (record.args for record in caplog.records if record.name == prices.__name__)
+    errors = {"examples": len(held_out), "model_error": model_error, "baseline_error": baseline_error}
+    assert report == pytest.approx(errors)
 
 
 def test_held_out_markdown_amounts_do_not_reach_the_predictions(spark, small_dir):
@@ -97,6 +104,16 @@ def test_members_get_fewer_suggestions_only_when_products_run_out(spark):
     assert [row[:3] for row in rows_of(fit_recommender(pairs).suggest())] == [(2, 1, "a"), (2, 2, "c")]
 
 
+def test_clustering_runs_until_no_centre_moves(spark):
+    points = np.random.default_rng(0).normal(size=(1500, 3))
+    table = frame(spark, "point array<double>", [(point,) for point in points.tolist()])
+    model = fit_clusters(table.select(array_to_vector("point").alias("features")), clusters=6, seed=0)
+    centres = np.array(model.clusterCenters())
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    moves = [np.linalg.norm(points[nearest == number].mean(axis=0) - centre) for number, centre in enumerate(centres)]
+    assert max(moves) <= TOLERANCE and 5 < model.summary.numIter < model.getMaxIter()
+
+
 def test_segments_recover_planted_tastes_from_lists_and_from_offers(spark):
     chance, tastes = random.Random(0), ["garden", "pets", "tools"]
     listed = [

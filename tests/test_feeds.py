@@ -1,13 +1,14 @@
 """The savings feeds on hand-made offers and prices."""
 
-from collections import Counter
 from decimal import Decimal
-from itertools import product
 
 import pytest
 
-from dealmill.plans.feeds import SavingsFeeds, publish_clearance, publish_offers
+from dealmill.operators import record_parts
+from dealmill.plans.feeds import SavingsFeeds, publish_clearance, publish_offer_parts, publish_offers, read_offer_parts
 from dealmill.queries.defaults import RUN_DATE, RUN_TIME, STORE
+from dealmill.schemas import SAVINGS
+from dealmill.sources.tables import Sources
 from tests.tables import JUNE_1, JUNE_30, action, member, offer, rows_of, sources_of
 
 CATALOG = {
@@ -79,29 +80,55 @@ def test_override_times_follow_the_chosen_clock(spark, full_clock, start, end):
     assert savings.records(["broadreach"]).first().clubOverrides == [(7, f"2025-06-01 {start}", f"2025-06-30 {end}")]
 
 
-@pytest.mark.parametrize("sizes", [(400, 2, 0), (0, 300, 2), (12, 12, 12)])
-def test_an_oversized_offer_continues_over_records_that_hold_the_whole_join(spark, as_if_large, sizes):
-    members, items, stores = [member(n // 2) for n in range(sizes[0])], range(sizes[1]), range(1, sizes[2] + 1)
-    savings = SavingsFeeds(_one_offer(spark, members, items, stores), RUN_TIME, max_entries=200)
-    records = _lists(savings.records(["broadreach"]))
-
-    joined = list(product(members or [None], items, stores or [0]))
-    for place in range(3):
-        expected = Counter(row[place] for row in joined if row[place] is not None)
-        assert Counter(entry for record in records for entry in record[place]) == expected
-    assert max(len(record[1]) for record in records) < len(joined) / 2
-
-
-def test_an_oversized_compact_offer_still_lists_each_row_once(spark):
-    members = [member(n) for n in range(500)]
-    savings = SavingsFeeds(_one_offer(spark, members, [1, 1, 2], []), RUN_TIME, compact=True, max_entries=100)
-    records = _lists(savings.records(["broadreach"]))
-    assert len(records) == 5
-    assert [sorted(entry for record in records for entry in record[place]) for place in range(3)] == [
-        members,
-        [1, 1, 2],
-        [0],
+def _large_offer(spark, members: int, items: int) -> Sources:
+    sources = _one_offer(spark, [], range(items), [])
+    descending = "string(99999999999 - id) AS membership_id"
+    sources.member_offers = spark.range(members).selectExpr("1L AS offer_id", descending)
+    return sources
+
+
+def test_an_offer_with_millions_of_entries_is_still_one_record(spark, tmp_path):
+    records = publish_offers(_large_offer(spark, 80_346, 50), tmp_path, RUN_TIME).records
+    assert rows_of(records.selectExpr("size(members)", "members = sort_array(members)")) == [(4_017_300, True)]
+    assert records.selectExpr("size(items.itemId)", "size(clubOverrides.clubNumber)").collect() == [(4_017_300,) * 2]
+
+
+def test_an_offer_that_cannot_fit_a_row_fails_the_run_by_name(spark, tmp_path):
+    with pytest.raises(Exception, match="offer 1 cannot fit one row"):
+        publish_offers(_large_offer(spark, 50_000, 600), tmp_path, RUN_TIME)
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("compact", [False, True])
+def test_records_do_not_depend_on_how_the_input_is_divided(spark, as_if_large, compact):
+    results = []
+    for files in (2, 3):
+        sources = _one_offer(spark, [member(n // 2) for n in range(400)], [1, 1, 2], [7])
+        sources.member_offers = sources.member_offers.repartition(files)
+        results.append(SavingsFeeds(sources, RUN_TIME, compact=compact).records(["broadreach"]).collect())
+    assert len(results[0]) == 1 and results[0] == results[1]
+
+
+@pytest.mark.parametrize("part_size", [1, 5, 1000])
+def test_parts_hold_consecutive_entries_and_join_up_to_the_record(spark, tmp_path, monkeypatch, part_size):
+    monkeypatch.setattr(record_parts, "ENTRIES_PER_BLOCK", 7)
+    savings = SavingsFeeds(_one_offer(spark, ["b", "a", None, "b"], [3, 1, 3], [8, 7]), RUN_TIME)
+    whole = savings.records(["broadreach"]).select(*SAVINGS.names)
+    (lists,), parts = _lists(whole), publish_offer_parts(savings, tmp_path, part_size)
+    starts = range(0, 24, part_size)
+    assert rows_of(parts.select("partNumber", "partCount", "members", "items.itemId", "clubOverrides.clubNumber")) == [
+        (number, len(starts), *(entries[start : start + part_size] for entries in lists))
+        for number, start in enumerate(starts, 1)
     ]
+    assert read_offer_parts(spark, tmp_path, RUN_DATE).collect() == whole.collect()
+
+
+def test_a_missing_or_doubled_part_fails_the_reading_by_name(spark, tmp_path):
+    parts = publish_offer_parts(SavingsFeeds(_one_offer(spark, [], [1, 2, 3], []), RUN_TIME), tmp_path, 1)
+    missing, first = parts.where("partNumber != 2"), parts.where("partNumber = 1")
+    for damaged in (missing, parts.union(first), missing.union(first)):
+        with pytest.raises(ValueError, match="for offers 1$"):
+            record_parts.join_parts(damaged)
 
 
 def test_the_threshold_changes_batches_but_not_records(spark, tmp_path):

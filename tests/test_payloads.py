@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.payloads import serialize_json
 from dealmill.operators.recommendations import assign_cid, clean_lists, payload_documents, payload_texts
-from dealmill.plans.payloads import read_payload_files, write_payload_file, write_payloads
+from dealmill.plans.payloads import read_payload_files, write_payload_file, write_payload_files, write_payloads
 from dealmill.queries import payload_steps, recommendations
 from dealmill.schemas import PAYLOAD_ITEM
 from dealmill.sources import storage
@@ -135,3 +135,14 @@ def test_cleaning_a_cleaned_list_changes_nothing(spark, awkward_dir, lists):
     products = Sources.in_folder(spark, awkward_dir).products
     once = clean_lists(lists, products).select("membership_nbr", "prod_id")
     assert rows_of(clean_lists(once, products).select("membership_nbr", "prod_id")) == rows_of(once)
+
+
+def test_each_task_delivers_a_file_of_its_own_and_nothing_is_concatenated(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(storage.Location, "write_copy")
+    monkeypatch.delattr(storage.Location, "write_concatenation")
+    write_payload_files(spark, table_path(awkward_dir, "recommendations"), tmp_path / "files", seed=1)
+    files = [json.loads(f"[{file.read_text()}]") for file in (tmp_path / "files").glob("part-*")]
+    parsed = read_payload_files(spark, tmp_path / "files")
+    assert len(files) > 1 and parsed.unparsed.isEmpty()
+    assert column_of(parsed.documents, "CID") == sorted(document["CID"] for file in files for document in file)
+    assert parsed.documents.count() == Sources.in_folder(spark, awkward_dir).recommendations.count()

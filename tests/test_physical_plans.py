@@ -1,13 +1,21 @@
 """Properties of plans that only matter at scale, and so would not show in any result."""
 
+import math
 import re
 
 import pytest
 
-from dealmill.plans.feeds import SavingsFeeds
+from dealmill.operators import skew
+from dealmill.operators.conform import conform
+from dealmill.plans.daily import compact_day
+from dealmill.plans.exports import joined_offer_rows
+from dealmill.plans.feeds import SavingsFeeds, publish_feeds
 from dealmill.queries import audiences, daily, offers, prices, recommendations
 from dealmill.queries.defaults import RUN_TIME, STORE
+from dealmill.schemas import FILED_SAVINGS
+from dealmill.sources.daily_folder import DailyFolder
 from dealmill.sources.tables import Sources
+from tests.tables import column_of, member, offer, sources_of
 
 
 @pytest.fixture
@@ -42,6 +50,58 @@ def test_lists_are_multiplied_only_after_the_last_shuffle(spark, small_dir, plan
     assert min(place for place, step in enumerate(steps) if "array_repeat" in step) > last_shuffle
 
 
+@pytest.mark.parametrize("feeds", [["personalized"], ["clearance", "broadreach", "personalized"]])
+def test_the_daily_write_sorts_nothing_above_the_multiplied_lists(spark, small_dir, tmp_path, monkeypatch, feeds):
+    plans, append = [], DailyFolder.append
+
+    def explain_and_append(folder, *parts):
+        conform(parts[-1], FILED_SAVINGS).createOrReplaceTempView("offer_records")
+        plans.append(spark.sql("EXPLAIN INSERT INTO filed SELECT * FROM offer_records").first()[0])
+        return append(folder, *parts)
+
+    spark.sql(f"CREATE TABLE IF NOT EXISTS filed ({FILED_SAVINGS.toDDL()}) USING parquet PARTITIONED BY (feed, batch)")
+    monkeypatch.setattr(DailyFolder, "append", explain_and_append)
+    publish_feeds(SavingsFeeds(Sources.in_folder(spark, small_dir), RUN_TIME), tmp_path, feeds)
+    above, _, below = plans[0].partition("array_repeat")
+    assert "WriteFiles" in above and not re.search("Sort |Exchange", above) and "Sort " in below
+
+
+def test_hot_offers_come_from_the_counts_and_not_from_another_scan(spark, small_dir, as_if_large, monkeypatch):
+    counted, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda rows, keys: counted.extend(keys) or hot_keys(rows, keys))
+    SavingsFeeds(Sources.in_folder(spark, small_dir), RUN_TIME).records(["personalized"])
+    assert "itemId" in counted and "offer_id" not in counted
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+@pytest.mark.parametrize("sizes", [(200, 600, 30), (0, 600, 30), (100_000, 1, 0)])
+def test_one_large_offer_is_multiplied_evenly_over_all_tasks(spark, configure, broadcast_limit, sizes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    sources = sources_of(
+        spark,
+        offers=[offer(number) for number in range(20)],
+        offer_items=[*((1, item, None, None) for item in range(sizes[1])), *((n, 1, None, None) for n in range(2, 20))],
+        club_overrides=[(1, store, None, None) for store in range(sizes[2])],
+    )
+    sources.member_offers = spark.range(sizes[0]).selectExpr("1L AS offer_id", f"'{member(0)}' AS membership_id")
+    rows = joined_offer_rows(sources, ["BROADREACH"], RUN_TIME)
+    shares = column_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(shares) == math.prod(size or 1 for size in sizes) + 18
+    assert max(shares) < 2 * sum(shares) / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_compaction_shuffles_whole_records_once(
+    spark, small_dir, tmp_path, monkeypatch, plan_of, configure, broadcast_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    publish_feeds(SavingsFeeds(Sources.in_folder(spark, small_dir), RUN_TIME, [STORE]), tmp_path, ["clearance"])
+    plans = []
+    monkeypatch.setattr(DailyFolder, "replace", lambda folder, records: plans.append(plan_of(records)))
+    compact_day(DailyFolder(spark, tmp_path, RUN_TIME.date()))
+    assert sum(") Exchange" in step and "members" in step for step in plans[0].split("\n\n")) == 1
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(prices.top_markdowns_per_store(spark, small_dir)))
 

@@ -31,6 +31,7 @@ WHOLE_JOBS = [case for case in ALL if not case.values[0].__module__.endswith("_s
 # Queries whose joins are salted when tables are large.
 SALTED = {
     "approx_markdown_quantiles",
+    "audience_day_changes",
     "clearance_offer_stacking",
     "clearance_variant_reconciliation",
     "club_override_audit",
@@ -41,11 +42,14 @@ SALTED = {
     "offer_mapping_exceptions",
     "offer_product_conflicts",
     "personalized_offer_rows",
+    "price_timeline",
     "product_families",
     "product_savings_index",
     "recommendation_cleanup",
     "recommendations_on_offer",
+    "savings_record_continuations",
     "similar_audiences",
+    "store_price_book",
     "union_daily_savings",
 }
 

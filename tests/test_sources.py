@@ -1,6 +1,6 @@
 """Readers, writers and the shared work folder."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -8,8 +8,11 @@ from uuid import uuid4
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dealmill.operators.conform import SchemaError
+from dealmill.plans.feeds import SavingsFeeds
+from dealmill.queries.defaults import RUN_TIME, STORE
 from dealmill.schemas import ITEM_PRODUCTS
 from dealmill.sources.jdbc import balanced_cuts, scan_jdbc_query
 from dealmill.sources.json_files import sink_stage_dump
@@ -18,7 +21,7 @@ from dealmill.sources.storage import Location
 from dealmill.sources.tables import Sources
 from dealmill.sources.warehouse import named_tables, scan_warehouse_query
 from dealmill.sources.workspace import checkpoint_root, materialize, work_folder, work_scope
-from tests.tables import column_of, frame, rows_of
+from tests.tables import action, column_of, frame, offer, rows_of
 
 GRANTS = [(offer_id, text) for offer_id in [*range(400), -7, 2**40, None] for text in ("", " ", None)]
 
@@ -82,6 +85,34 @@ def test_each_table_can_have_its_own_origin(spark, database, small_dir):
         sources.offer_items.count()
 
 
+def test_the_database_delivers_only_running_offers_and_their_children(spark, database):
+    second = timedelta(seconds=1)
+    offers = [offer(1, end=RUN_TIME, labels=["é", None]), offer(2, "TIO", start=RUN_TIME)]
+    offers += [offer(3, end=RUN_TIME - second), offer(4, start=RUN_TIME + second), offer(5, "TIO "), offer(6, end=None)]
+    lists, offers = ["applicable_channel", "club_list", "labels"], frame(spark, "offers", offers)
+    stored = offers.withColumns({name: F.to_json(name) for name in lists})
+    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(database["url"], "offers")
+    jdbc = {"reader": "jdbc", "connection": database, "split_column": "offer_id"}
+    settings = {
+        "offers": {**jdbc, "query": "SELECT * FROM offers", "json_columns": lists},
+        "member_offers": {**jdbc, "query": "SELECT * FROM grants"},
+    }
+    for run_time, running in [(RUN_TIME, [1, 2]), (RUN_TIME + second, [2, 4])]:
+        fetched = SavingsFeeds(Sources.from_settings(spark, settings), run_time).tables
+        assert rows_of(fetched.offers) == rows_of(offers.where(F.col("offer_id").isin(running)))
+        assert column_of(fetched.member_offers, "offer_id") == sorted(running * 3)
+
+
+def test_the_warehouse_delivers_no_other_store_and_no_markdown_that_is_over(spark):
+    over = {"end": date(2025, 6, 14)}
+    needed = [action("BP", 1, "5.00", **over), action("MD", 2, "4.00", start=date(2025, 6, 15), end=date(2025, 6, 15))]
+    others = [action("MD", 3, "4.00", **over), action("BP", 4, "5.00", store=7), action("TP", 5, "1.00")]
+    with named_tables(spark, actions=frame(spark, "retail_actions", needed + others)) as names:
+        settings = {"retail_actions": {"reader": "warehouse", "query": "SELECT * FROM $actions", "tables": names}}
+        fetched = SavingsFeeds(Sources.from_settings(spark, settings), RUN_TIME, [STORE]).tables
+        assert rows_of(fetched.retail_actions) == needed
+
+
 def test_a_dated_sink_appends_or_replaces_one_day(spark, tmp_path):
     rows, today = spark.range(10), date(2025, 6, 15)
     yesterday = sink_parquet_dated(rows, tmp_path, date(2025, 6, 14))

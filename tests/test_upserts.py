@@ -1,17 +1,18 @@
 """Lasting tables: order, division and replays of loads must not matter."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealmill.plans.upserts import AudienceTable, CurrentPrices, MemberCids, OfferHistory
+from dealmill.plans.upserts import AudienceHistory, AudienceTable, CurrentPrices, MemberCids, OfferHistory
 from dealmill.queries.defaults import RUN_DATE
 from dealmill.schemas import LONG, record
-from dealmill.sources.merge_table import MergeTable
+from dealmill.sources import merge_table
+from dealmill.sources.merge_table import MergeTable, unused_parts
 from dealmill.sources.storage import Location
-from tests.tables import action, column_of, frame, member, offer, rows_of
+from tests.tables import JUNE_1, action, column_of, frame, member, offer, rows_of
 
 
 def _counters(spark, path) -> MergeTable:
@@ -27,14 +28,45 @@ def test_small_loads_leave_the_base_alone_until_they_add_up(spark, tmp_path):
     table.merge(_ones(spark, 20_000), "base")
     table.merge(_ones(spark, 2), "small")
     table.merge(_ones(spark, 20_000), "large")
-    assert table.unused_parts() == []
+    assert unused_parts(spark, tmp_path) == []
     assert rows_of(table.read().groupBy("n").count()) == [(2, 19_998), (3, 2)]
 
     table.merge(_ones(spark, 1), "folds")
-    assert len(table.unused_parts()) == 3
+    assert len(unused_parts(spark, tmp_path)) == 3
     assert rows_of(_counters(spark, tmp_path).read().groupBy("n").count()) == [(2, 19_998), (3, 1), (4, 1)]
 
 
+def test_many_small_loads_fold_among_themselves_and_a_running_writer_clears_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "FOLD_PARTS", 2)
+    for keys in (20_000, 1):
+        _counters(spark, tmp_path).merge(_ones(spark, keys))
+    earlier, table = set((tmp_path / "parts").iterdir()), _counters(spark, tmp_path)
+    for _ in range(8):
+        table.merge(_ones(spark, 1))
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 19_999), (10, 1)]
+    assert earlier < set((tmp_path / "parts").iterdir())
+    unused = set(unused_parts(spark, tmp_path))
+    assert len(unused) == 3 and len(unused & set(map(str, earlier))) == 1
+
+
+def test_late_changes_split_move_and_undo_stored_periods(spark, tmp_path):
+    def at(hours):
+        return None if hours is None else JUNE_1 + timedelta(hours=hours)
+
+    loads = [
+        ([("GRANT", 10), ("GRANT", 14), ("REMIND", 11), ("REVOKE", None)], [(10, None)]),
+        ([("REVOKE", 50), ("GRANT", 60), ("REVOKE", 60)], [(10, 50)]),
+        ([("REVOKE", 12), ("REVOKE", 15), ("GRANT", 16)], [(10, 12), (14, 15), (16, 50)]),
+        ([("GRANT", -30), ("REVOKE", 14)], [(-30, 12), (16, 50)]),
+    ]
+    logs = [frame(spark, "grant_log", [(1, f" {member(1)}", c, at(h), 1, None) for c, h in load]) for load, _ in loads]
+    for log, (_, periods) in zip(logs, loads):
+        assert AudienceHistory(spark, tmp_path).merge(log)
+        assert rows_of(AudienceHistory(spark, tmp_path).read()) == [(1, member(1), at(a), at(b)) for a, b in periods]
+    files = set(tmp_path.rglob("*"))
+    assert not AudienceHistory(spark, tmp_path).merge(logs[0]) and set(tmp_path.rglob("*")) == files
+
+
 def test_a_merge_that_stops_before_its_commit_can_be_retried(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise InterruptedError
