@@ -26,6 +26,10 @@ FURNITURE_WORDS = frozenset(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Elements that are passages of an article rather than boxes of a layout.
+PASSAGE_TAGS = frozenset("blockquote dd dl li ol p pre section ul".split())
+# The share of the heart's density sum that a separate part of the content has at least.
+PART_SHARE = 0.3
 # An element is a list of links when it has this many, and they hold this share of its characters.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
@@ -104,8 +108,10 @@ def composite_density(node: Node, page_link_share: float) -> float:
 def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
     """The numbers of the subtrees that hold the content.
 
-    From the body down, each element that reaches the threshold gives its descendant with the largest density
-    sum. If the page's largest lies in an ``article`` element, that element marks the edges of the content.
+    The heart is widened to the box around it if it is only a list, quote or section, and to the ``article``
+    element if it lies in one, since that marks the content's edges. Without such an element, every node that
+    reaches the threshold, from the body down, offers its descendant with the largest density sum. That joins the
+    content if it is built like the heart, or weighs enough beside it not to be a mere notice.
     """
     density = {node.number: composite_density(node, page_link_share) for node in nodes}
     density_sum, best = dict.fromkeys(density, 0.0), {}
@@ -122,11 +128,18 @@ def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
         path.append(path[-1].parent)
     if articles := [node.number for node in path if node.tag == "article"]:
         return {articles[-1]}
+    heart = next(node for node in path if node.tag not in PASSAGE_TAGS or not node.parent.parent)
     threshold, reached = min(density[node.number] for node in path), {0}
     for node in nodes[1:]:
         if node.parent.number in reached and density[node.number] >= threshold:
             reached.add(node.number)
-    return {best[number].number for number in reached}
+
+    def belongs(node: Node) -> bool:
+        is_alike = node.attributes and (node.tag, node.attributes) == (heart.tag, heart.attributes)
+        is_beside = node.parent is heart.parent and node.tag in PASSAGE_TAGS
+        return is_alike or is_beside or density_sum[node.number] >= PART_SHARE * density_sum[best[0].number]
+
+    return {heart.number, *(best[number].number for number in reached if belongs(best[number]))}
 
 
 def _is_link_list(node: Node) -> bool:
@@ -151,7 +164,7 @@ def article_text(html: str) -> str:
         if not node.text or node.number < menu_end:
             continue
         if node.number < content_end:
-            blocks += [*headings, node.text]
+            blocks += [node.text] if node.parent.tag == "h1" else [*headings, node.text]
             headings = []
         elif node.parent.tag in HEADINGS and not node.link_chars:
             headings.append(node.text)

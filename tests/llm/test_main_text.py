@@ -31,6 +31,17 @@ def test_density_alone_finds_the_article_among_nameless_boxes():
     assert article_text(page) == f"Title {STORY_TEXT}"
 
 
+def test_nameless_notices_and_comments_are_too_light_to_join_the_article():
+    comments = "".join(f"<div><a href=/u>Reader</a><p>{prose(seed, 20)}</p></div>" for seed in range(5))
+    page = f"<div>{prose(9, 25)}</div>{LINKS}<h2>Site</h2><div><h1>Title</h1>{STORY}</div><div>{comments}</div>{LINKS}"
+    assert article_text(page) == f"Title {STORY_TEXT}"
+
+
+def test_a_long_list_does_not_push_out_the_rest_of_its_article():
+    page = f"{LINKS}<div><p>Steps:</p><ol><li>{FIRST}<li>{SECOND}<li>{THIRD}</ol><p>Done.</p></div>"
+    assert article_text(page) == f"Steps: {FIRST} {SECOND} {THIRD} Done."
+
+
 def test_density_alone_finds_the_article_in_a_table_layout():
     page = f"<table><tr><td>{LINKS}<td><h2>Title</h2>{STORY}<tr><td><a href=/>Home</a> | Legal</table>"
     assert article_text(page) == f"Title {STORY_TEXT}"
