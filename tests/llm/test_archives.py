@@ -34,7 +34,8 @@ def test_both_versions_are_framed_by_declared_lengths(pack):
     found = list(read_arc(pack(records)))
     assert [capture.record_type for capture in found] == ["warcinfo", "response", "warcinfo", "resource"]
     assert [capture.offset for capture in found] == [len(b"".join(records[:n])) for n in range(4)]
-    assert found[1][1:6] == ("http://a.test/two%20words", "192.0.2.7", "1996-11-04T14:21:03Z", "text/html", HEAD + LOOKALIKE)
+    assert found[1][1:5] == ("http://a.test/two%20words", "192.0.2.7", "1996-11-04T14:21:03Z", "text/html")
+    assert found[1].block == HEAD + LOOKALIKE
 
 
 def test_damage_is_reported_and_reading_resumes():
@@ -53,7 +54,8 @@ def crawl(tmp_path):
     (folder := tmp_path / "arc").mkdir()
     late = [record(f"http://copy.test/{n}", HEAD + LOOKALIKE, 2, "20010101000000") for n in range(300)]
     (folder / "a.arc.gz").write_bytes(gzip.compress(description(2) + b"".join(late)))
-    early = [record("http://first.test/", b"HTTP/1.1 200 OK\n\n" + LOOKALIKE), *[record("http://empty.test/", HEAD)] * 2]
+    early = [record("http://first.test/", b"HTTP/1.1 200 OK\n\n" + LOOKALIKE)]
+    early += [record("http://empty.test/", HEAD)] * 2
     (folder / "b.arc").write_bytes(description(1) + b"".join(early) + b"junk\n")
     (folder / "c.arc").touch()
     return str(folder)
@@ -64,7 +66,8 @@ def test_each_payload_is_stored_once_across_files(spark, crawl, tmp_path, as_if_
     assert [row.problem for row in conversion.damaged.collect()] == ["not a header line"]
     rows = read_warc_files(spark, conversion.folder).where("record_type != 'warcinfo'").collect()
     responses = {row.record_id: row for row in rows if row.record_type == "response"}
-    assert {row.url: row.payload for row in responses.values()} == {"http://first.test/": LOOKALIKE, "http://empty.test/": b""}
+    payloads = {row.url: row.payload for row in responses.values()}
+    assert payloads == {"http://first.test/": LOOKALIKE, "http://empty.test/": b""}
     assert len({row.record_id for row in rows}) == len(rows) == 303 and len(responses) == 2
     for row in rows:
         payload = responses[row.refers_to or row.record_id].payload
@@ -72,10 +75,8 @@ def test_each_payload_is_stored_once_across_files(spark, crawl, tmp_path, as_if_
 
 
 def test_small_payloads_can_stay_and_identifiers_are_lasting(spark, crawl, tmp_path):
-    first, second = (
-        read_warc_files(spark, convert_arc_to_warc(spark, crawl, str(tmp_path / str(size)), min_revisit_bytes=size).folder)
-        for size in (0, 1)
-    )
+    conversions = (convert_arc_to_warc(spark, crawl, f"{tmp_path}/{size}", min_revisit_bytes=size) for size in (0, 1))
+    first, second = (read_warc_files(spark, conversion.folder) for conversion in conversions)
     assert second.where("record_type = 'response'").count() == 3
     assert sorted(first.select("record_id").collect()) == sorted(second.select("record_id").collect())
 

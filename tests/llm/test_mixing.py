@@ -27,8 +27,9 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 def test_each_source_takes_its_lowest_ranks_up_to_its_target(spark, medium_dir):
     rows = source_mix(spark, medium_dir).collect()
     texts = read_table(spark, medium_dir, "documents").collect()
-    assert {row.doc_id: row.size for row in rows} == {row.doc_id: len(re.findall(r"[^ \t-\r]+", row.text)) for row in texts}
-    assert sum(group[0].target for group in by_source(rows).values()) == pytest.approx(1.5 * sum(row.size for row in rows))
+    sizes = {row.doc_id: len(re.findall(r"[^ \t-\r]+", row.text)) for row in texts}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    assert sum(group[0].target for group in by_source(rows).values()) == pytest.approx(1.5 * sum(sizes.values()))
     for group in by_source(rows).values():
         target, certain = group[0].target, int(group[0].target // group[0].source_size)
         assert abs(sum(row.taken for row in group) - target) <= max(row.size for row in group) / 2
@@ -37,7 +38,7 @@ def test_each_source_takes_its_lowest_ranks_up_to_its_target(spark, medium_dir):
 
 
 def test_documents_are_drawn_with_their_unequal_probabilities(spark):
-    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("hot").alias("source"))
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'a b' AS text", "'hot' AS source")
     mix = Mix({"hot": 1}, budget=0.1, importance=lambda size: 1 + 3 * (F.col("doc_id") % 2))
     rows = plan_mix(docs, mix).collect()
     assert sum(row.copies for row in rows) == 1200

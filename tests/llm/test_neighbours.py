@@ -35,7 +35,8 @@ def test_a_forest_holds_every_point_and_looks_at_few_of_them():
     for query in range(100):
         points = forest.candidates(vectors[query], 11)
         assert len(points) < 300
-        hits += len(set(forest.rerank(vectors[query], query, points, 10)[0]) & set(list(true_nearest(vectors, query))[:10]))
+        found, _ = forest.rerank(vectors[query], query, points, 10)
+        hits += len(set(found) & set(list(true_nearest(vectors, query))[:10]))
     assert hits >= 900
 
 
@@ -50,7 +51,7 @@ def test_recall_over_many_shards_and_blocks_of_unstructured_vectors(spark, monke
 
 
 def test_recall_on_the_corpus(spark, medium_dir):
-    vectors = np.array([row.embedding for row in read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()])
+    vectors = np.array([row.embedding for row in sorted(read_table(spark, medium_dir, "embeddings").collect())])
     rows = nearest_neighbours(spark, medium_dir).collect()
     assert sorted(row[:2] for row in rows) == [(q, rank) for q in range(0, len(vectors), 100) for rank in range(1, 11)]
     assert recall_of(rows, vectors) >= 0.9

@@ -79,5 +79,5 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_likeness_column_counts_equal_slots(spark):
     a, b = "0" * 8, "1" * 8
-    pairs = spark.createDataFrame([(a * 4, a * 4), (a * 4, a + b * 3), (a * 4, b * 4), (a * 4, None)], "x string, y string")
+    pairs = spark.createDataFrame([(a * 4, other) for other in (a * 4, a + b * 3, b * 4, None)], "x string, y string")
     assert [row[0] for row in pairs.select(OrderMinHash(slots=4).likeness("x", "y")).collect()] == [1, 0.25, 0, None]

@@ -69,7 +69,8 @@ def test_crowded_buckets_are_split_below_the_bound(spark):
 
 def test_groups_of_the_corpus_equal_brute_force(spark, small_dir):
     prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_dir, "documents").collect()}
-    leaders = smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
+    near = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    leaders = smallest_reachable(prints, near)
     expected = sorted((doc_id, f"{value:016x}", leaders[doc_id]) for doc_id, value in prints.items())
     assert sorted(simhash_groups(spark, small_dir).collect()) == expected
 

@@ -16,7 +16,7 @@ from dealmill.llm.queries import read_table, token_lengths
 from dealmill.llm.tokens import Encoder
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1f", "'s", "'", "the", "é", "😀", "12", "!", "<"]
+FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x85\x1f", "  ", "'s", "'", "the", "é", "😀", "12", "!", "<"]
 
 
 def vocabulary(name: str = tokens.DEFAULT_VOCABULARY) -> str:

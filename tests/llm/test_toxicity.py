@@ -80,7 +80,8 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     scores = {"high": (0.555, 0.9), "low": (0.02, 0.125), "wide": (0.1, 0.8), None: (0.7, 0.9)}
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in (0, 1) for _ in range(10)]
     rows += [("rare", 0.6, 0), ("rare", 0.9, 1)]
-    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, "doc_id long, lang string, score double, toxic int")
     assert dict(calibrate(table, table).collect()) == {"high": 0.56, "low": 0.12, "wide": 0.3}
 
 
