@@ -20,8 +20,8 @@ FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav obj
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar
-    social sponsor sponsored subscribe""".split()
+    gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    respond share sidebar social sponsor sponsored subscribe topbar""".split()
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
