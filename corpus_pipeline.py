@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: drop toxic ones, drop near duplicates, mix, and pack.
 
 Every stage takes the session, its predecessor's output and the folder of tables. All but the last return the
-columns that they were given. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+columns that they were given, whatever further ones there are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +14,36 @@ from dealmill.sources.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what reaches its language's threshold, by a classifier learnt from the folder's labelled documents."""
+    """Drop what reaches its language's threshold, by a classifier learnt from the folder's labelled documents.
+
+    A null text counts as empty, a null language has the default threshold, and repeated rows are judged alike.
+    """
     corpus, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
     classifier = fit_classifier(corpus, labels)
     return drop_toxic(docs, classifier, calibrate_on(corpus, classifier, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes over three-word shingles link within two bits."""
+    """Keep one document of each group whose SimHashes over three-word shingles link within two bits.
+
+    The smallest id stays, a null one last. Repeated rows are one group, and so are all null and blank texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as its source's target calls for: never, once or twice, under its own id."""
+    """Give each document as often as its source's target calls for: never, once or twice, under its own id.
+
+    Null is a source of its own, a null text has no words, and repeated rows share one draw.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A document that the mix repeats is packed each time."""
+    """Place the pieces of every row in sequences.
+
+    A repeated document is packed each time, a long one is cut, and a null or empty one is a single end token.
+    """
     return packing_plan(docs)
 
 
