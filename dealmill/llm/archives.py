@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealmill.llm.archive_formats import Capture, digest, read_arc, read_warc, split_http, warc_record
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import fits_broadcast, lookup_join
 from dealmill.sources.storage import Location
 from dealmill.sources.workspace import materialize
 
@@ -165,9 +165,10 @@ def convert_arc_to_warc(
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return gzip_members((record for row in _rows(batches) for record in convert_file(*row)), compression_level)
 
-    revisits = _revisits_by_file(captures, precedence, min_revisit_bytes)
-    # A hash join streams the files past the revisits, where a merge join would sort them.
-    files = _files(spark, arc_path).join(revisits.hint("shuffle_hash"), "path", "left")
+    revisits = materialize(_revisits_by_file(captures, precedence, min_revisit_bytes), "revisits")
+    # Files are shuffled only if the revisits are too many to broadcast, and even then they are not sorted.
+    strategy = "broadcast" if fits_broadcast(revisits) else "shuffle_hash"
+    files = _files(spark, arc_path).join(revisits.hint(strategy), "path", "left")
     write_members(files.mapInArrow(convert, "member binary"), warc_folder, "warc")
     return Conversion(warc_folder, captures.where(F.isnotnull("problem")).select("path", "offset", "url", "problem"))
 
