@@ -191,9 +191,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
 
     shards = max(1, -(-short_count // shard_pieces))
     short = stored.where(is_short)
-    dealt = short.select("row", "length", F.xxhash64("row").alias("lot")).withColumn("shard", F.pmod("lot", shards))
-    by_shard = dealt.repartitionById(shards, F.col("shard").cast("int")).groupBy("shard")
-    places = by_shard.applyInArrow(place, "row long, sequence_id long, offset long")
+    lots = short.select("row", "length", F.xxhash64("row").alias("lot"))
+    dealt = lots.withColumn("shard", F.pmod("lot", shards).cast("int")).repartitionById(shards, "shard")
+    places = dealt.groupBy("shard").applyInArrow(place, "row long, sequence_id long, offset long")
     full = stored.where(~is_short).withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long")})
     return short.join(places, "row").unionByName(full).select("piece.*", "sequence_id", "offset")
 
