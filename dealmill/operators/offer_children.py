@@ -90,7 +90,7 @@ def join_offer_children(offers: DataFrame, children: OfferChildren) -> DataFrame
     An offer without grants or overrides gets nulls for them, and one without an item gives no row.
 
     Each offer gets tiles in proportion to the rows that it will give. Its longest child is dealt over them, and
-    its header and other children are copied to each. Tiles go round the tasks in turn, and are multiplied out
+    its header and other children are copied to each. Tiles go to the tasks in turn, and are multiplied out
     only there. So tasks are even whatever makes an offer large, and no multiplied row is ever shuffled.
     """
     tiling, tasks = _tiling(offers, children)

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable, Collection
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
