@@ -134,6 +134,14 @@ def _within_width() -> np.ndarray:
     return np.arange(max(FILTER_WIDTHS))[:, None, None] < np.repeat(FILTER_WIDTHS, FILTERS)
 
 
+def _repeated_hashes(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that occur in more than one text, ascending, and in how many."""
+    present = np.concatenate([np.unique(words) for words in texts])
+    present.sort()
+    hashes, repeats = np.unique(present[1:][present[1:] == present[:-1]], return_counts=True)
+    return hashes, repeats + 1
+
+
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes worth an embedding, each with the posterior probability that it marks positive texts.
 
@@ -141,21 +149,19 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray,
     keeps rare words from passing for markers by chance. The words of a positive text also compete for the
     credit, so that a text with many copies does not turn all its rare words into markers.
     """
-    present = [np.unique(words) for words in texts]
-    hashes, counts = np.unique(np.concatenate(present), return_counts=True)
-    positive_texts = [found for found, label in zip(present, labels) if label]
-    word = np.searchsorted(hashes, np.concatenate(positive_texts))
-    text = np.repeat(np.arange(len(positive_texts)), [len(found) for found in positive_texts])
-    credit = np.bincount(word, minlength=len(hashes))
-    base = (len(word) + 1) / (counts.sum() + 2)
+    hashes, counts = _repeated_hashes(texts)
+    known = pd.Index(hashes)
+    found = (known.get_indexer(np.unique(words)) for words, label in zip(texts, labels) if label)
+    positives = [places[places >= 0].astype(np.int32) for places in found]
+    credit = np.bincount(np.concatenate(positives), minlength=len(hashes))
+    base = (credit.sum() + 1) / (counts.sum() + 2)
     against = np.log(MARKER_PRIOR) + (counts - credit) * np.log(MARKER_LEAK)
     for _ in range(CREDIT_PASSES):
         evidence = _sigmoid(against + credit * np.log((1 - MARKER_LEAK * (1 - base)) / base))
-        claims = (evidence * credit)[word]
-        shares = claims / (np.bincount(text, claims)[text] + MARKER_PRIOR)
-        credit = np.bincount(word, np.minimum(MARKERS_PER_TEXT * shares, 1), len(hashes))
-    kept = np.lexsort((-counts, -evidence.round(2)))
-    kept = kept[counts[kept] > 1][:MAX_EMBEDDINGS]
+        claims, credit = evidence * credit, np.zeros(len(hashes))
+        for words in positives:
+            credit[words] += np.minimum(MARKERS_PER_TEXT * claims[words] / (claims[words].sum() + MARKER_PRIOR), 1)
+    kept = np.lexsort((-counts, -evidence.round(2)))[:MAX_EMBEDDINGS]
     return hashes[kept], evidence[kept]
 
 
@@ -184,15 +190,14 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> TextCnn:
     if len(set(labels.tolist())) < 2:
         return _untrained(np.zeros(0, np.uint32), np.zeros(0), 40.0 if labels.any() else -40.0, random)
     network = _untrained(*_evidence(texts, labels), np.log(labels.mean() / (1 - labels.mean())), random)
-    rows = [network.rows_of(words) for words in texts]
     dense = [network.filters, network.filter_bias, network.output, network.output_bias]
     means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
     steps = max(MIN_STEPS, EPOCHS * len(texts) // BATCH_TEXTS)
     for step in range(1, steps + 1):
         batch = random.choice(len(texts), min(BATCH_TEXTS, len(texts)), replace=False)
-        chosen = [rows[text] for text in batch]
+        chosen = [texts[text] for text in batch]
         gradients, (touched, for_words) = network.gradients(
-            np.concatenate(chosen), bounds_of([len(text) for text in chosen]), labels[batch]
+            network.rows_of(np.concatenate(chosen)), bounds_of([len(text) for text in chosen]), labels[batch]
         )
         pace = min(1.0, 2 * (1 - step / (steps + 1)))
         for weights, gradient, mean, square in zip(dense, gradients, means, squares):

@@ -5,7 +5,7 @@ label, and a document with both is toxic.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from dealmill.sources.workspace import materialize
 DEFAULT_THRESHOLD = 0.3
 MAX_EXAMPLES = 12_000
 MAX_EXAMPLE_BYTES = 48 << 20
+TEXTS_AT_ONCE = 64
 # Thresholds are multiples of one over this.
 THRESHOLD_STEPS = 100
 # A language needs this many toxic and this many clean examples for a threshold of its own.
@@ -31,8 +32,8 @@ def _usable(labels: DataFrame) -> DataFrame:
     return given.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int) -> pa.Table:
-    """Distinct labelled texts in an order drawn from ``seed``. Up to a quarter of the places go to toxic ones."""
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int) -> DataFrame:
+    """Distinct labelled texts, each with a ``lot`` drawn from ``seed``. Toxic ones get up to a quarter of the places."""
     lot = F.xxhash64(F.lit(seed), "doc_id")
     toxic, clean = (
         _usable(labels).where(F.col("toxic") == label).orderBy(lot, "doc_id").limit(places)
@@ -45,7 +46,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
     sizes = sizes.toArrow().sort_by("lot")
     affordable = sizes["lot"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes]
     within_budget = (F.col("lot") <= int(affordable[-1])) if len(affordable) else F.lit(False)
-    return drawn.where(within_budget & (F.col("bytes") <= max_bytes)).toArrow().sort_by("toxic").sort_by("lot")
+    return drawn.where(within_budget & (F.col("bytes") <= max_bytes))
+
+
+def _hashed(examples: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The examples' word hashes and labels, in the order of their lots."""
+    rows, hashed = examples.toLocalIterator(), {}
+    while batch := list(islice(rows, TEXTS_AT_ONCE)):
+        runs = hash_words(pa.array([row.text for row in batch], pa.binary()))
+        texts = (words[first:end] for words, bounds in runs for first, end in pairwise(bounds))
+        hashed |= {(row.lot, row.toxic): words for row, words in zip(batch, texts)}
+    order = sorted(hashed)
+    return [hashed[key] for key in order], np.array([toxic for _, toxic in order])
 
 
 def fit_classifier(
@@ -57,13 +69,13 @@ def fit_classifier(
 ) -> TextCnn:
     """Train on whole labelled texts: a sample of at most ``max_examples`` ids and ``max_bytes`` bytes.
 
-    Only that sample leaves the cluster. The result does not depend on how the inputs are partitioned. Without
-    a toxic example every text scores 0, and with nothing but toxic ones 1.
+    Only that sample leaves the cluster, and only its word hashes are held. The result does not depend on how
+    the inputs are partitioned. Without a toxic example every text scores 0, and with nothing but toxic ones 1.
     """
-    examples = _examples(docs, labels, max_examples, max_bytes, seed)
-    hashed = (found for chunk in examples["text"].chunks for found in hash_words(chunk))
-    texts = [words[first:end] for words, bounds in hashed for first, end in pairwise(bounds)]
-    return train(texts, examples["toxic"].to_numpy(), seed)
+    classifier = train(*_hashed(_examples(docs, labels, max_examples, max_bytes, seed)), seed)
+    # Hands the sample's memory back, which the allocator would otherwise keep for the rest of the application.
+    pa.system_memory_pool().release_unused()
+    return classifier
 
 
 def _score(docs: DataFrame, classifier: TextCnn) -> Column:

@@ -72,8 +72,8 @@ def test_training_ignores_partitioning_and_keeps_to_its_bounds(corpus, classifie
     docs, labels = corpus
     again = fit_classifier(docs.repartition(3), labels.repartition(5))
     assert np.array_equal(again.embeddings, classifier.embeddings)
-    assert len(toxicity._examples(docs, labels, 40, 10**9, 0)) == 40
-    assert 4000 < sum(map(len, toxicity._examples(docs, labels, 40, 5000, 0)["text"].to_pylist())) <= 5000
+    assert toxicity._examples(docs, labels, 40, 10**9, 0).count() == 40
+    assert 4000 < sum(len(row.text) for row in toxicity._examples(docs, labels, 40, 5000, 0).collect()) <= 5000
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
