@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm.arrays import utf8
 from dealmill.llm.text_cnn import TextCnn, hash_words, train
-from dealmill.operators.skew import lookup_join, use_all_cores
+from dealmill.operators.skew import fits_broadcast, lookup_join, use_all_cores
 from dealmill.sources.workspace import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -144,9 +144,11 @@ def judge_toxicity(
 
 
 def calibrate_on(docs: DataFrame, classifier: TextCnn, labels: DataFrame) -> DataFrame:
-    """``calibrate``, scoring only the documents that have a label."""
-    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
-    return calibrate(materialize(score_documents(labelled, classifier).drop("text"), "scores"), labels)
+    """Score and ``calibrate``. Documents without a label are skipped where that takes no shuffle of the texts."""
+    texts, ids = use_all_cores(docs.select("doc_id", "lang", "text")), labels.select("doc_id")
+    if fits_broadcast(ids):
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return calibrate(materialize(score_documents(texts, classifier).drop("text"), "scores"), labels)
 
 
 def drop_toxic(
