@@ -27,10 +27,8 @@ FILING = ("feed", "batch")
 MARKERS = "_complete"
 
 
-def _write_all(feeds: Iterable[DataFrame], folder: Location) -> None:
-    """One write per feed. A union would lose their order, and have the write sort multiplied records."""
-    for records in feeds:
-        conform(records, FILED_SAVINGS).write.partitionBy(*FILING).mode("append").parquet(str(folder))
+def _write(records: DataFrame, folder: Location) -> None:
+    conform(records, FILED_SAVINGS).write.partitionBy(*FILING).mode("append").parquet(str(folder))
 
 
 class DailyFolder:
@@ -53,8 +51,11 @@ class DailyFolder:
         return self.spark.read.schema(FILED_SAVINGS).parquet(str(content))
 
     def append(self, *feeds: DataFrame) -> DataFrame:
-        """Add filed records, and return a scan of just the files that this call has written."""
-        files = append_to_folder(self.root, self.path.name, partial(_write_all, feeds))
+        """Add filed records, and return a scan of just the files that this call has written.
+
+        Each of ``feeds`` is a write of its own. A union would lose their order, and have multiplied records sorted.
+        """
+        files = append_to_folder(self.root, self.path.name, *(partial(_write, records) for records in feeds))
         if not files:
             return no_rows(self.spark, FILED_SAVINGS)
         return self.spark.read.schema(FILED_SAVINGS).option("basePath", str(self.path)).parquet(*files)
@@ -63,14 +64,14 @@ class DailyFolder:
         """Make filed ``records`` of one feed all that the day holds of it."""
         finish_swap(self.root, self.path.name)
         with (self.root / STAGING).temporary_folder("feed") as staged:
-            _write_all([records], staged)
+            _write(records, staged)
             (written := staged / f"feed={feed}").make_folder()
             swap_in(self.root, f"{self.path.name}/{written.name}", written)
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` all that the day holds. They may be derived from the day's present content."""
         staged = staging_folder(self.root)
-        _write_all([records], staged)
+        _write(records, staged)
         self.adopt(staged, self.complete_feeds())
 
     def adopt(self, staged: Location, complete_feeds: Iterable[str]) -> None:

@@ -6,10 +6,12 @@ where it can be restored until its owner clears it.
 
 import posixpath
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STAGING = "_staging"
@@ -161,20 +163,23 @@ def replace_folder(root: Location, name: str, write: Callable[[Location], None])
     swap_in(root, name, staged)
 
 
-def append_to_folder(root: Location, name: str, write: Callable[[Location], None]) -> list[str]:
-    """Add the files that ``write`` puts into a private folder to ``root/name``, and return their paths.
+def append_to_folder(root: Location, name: str, *writes: Callable[[Location], None]) -> list[str]:
+    """Run ``writes`` side by side, each into a private folder, then add all their files to ``root/name``.
 
-    Spark jobs that write to one folder share its ``_temporary`` subfolder, and the first to finish clears it.
-    Here they never meet, so any number may append at once.
+    Returns the files' paths. Spark jobs that write to one folder share its ``_temporary`` subfolder, and the first
+    to finish clears it. Here they never meet, so any number may append at once.
     """
     finish_swap(root, name)
-    with (root / STAGING).temporary_folder("append") as staged:
-        write(staged)
+    with (root / STAGING).temporary_folder("append") as staged, ThreadPoolExecutor() as pool:
+        folders = [staged / str(number) for number in range(len(writes))]
+        in_session = inheritable_thread_target(root.spark)
+        for running in [pool.submit(in_session(write), folder) for write, folder in zip(writes, folders)]:
+            running.result()
         (target := root / name).make_folder()
-        files = list(staged.data_files())
-        for file in files:
-            (staged / file).move_to(target / file)
-    return [f"{target}/{file}" for file in files]
+        moves = [(folder / file, target / file) for folder in folders for file in folder.data_files()]
+        for source, destination in moves:
+            source.move_to(destination)
+    return [str(destination) for _, destination in moves]
 
 
 def staging_folder(root: Location) -> Location:
