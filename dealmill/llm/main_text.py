@@ -5,7 +5,6 @@ density and the sum of its children's densities. The node with the largest sum i
 and the lowest density on the path from the body to it is the threshold that further content must reach.
 """
 
-import re
 from math import e, log
 
 import pyarrow as pa
@@ -14,37 +13,18 @@ from pyspark.sql import functions as F
 
 from dealmill.llm.arrays import utf8
 from dealmill.llm.html_tree import HEADINGS, Node, parse_page
+from dealmill.llm.page_furniture import holders, is_declared, read_attributes, without_furniture
 
-# Elements, ARIA roles, and words in class and id names by which pages declare what is not their article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    respond share sidebar social sponsor sponsored subscribe topbar""".split()
-)
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements that are passages of an article rather than boxes of a layout.
 PASSAGE_TAGS = frozenset("blockquote dd dl li ol p pre section ul".split())
 # The share of the heart's density sum that a separate part of the content has at least.
 PART_SHARE = 0.3
+# The share of the largest density sum that makes the box around the title the heart, and an article around it.
+TITLED_BOX_SHARE, TITLED_ARTICLE_SHARE = 0.8, 0.05
 # An element is a list of links when it has this many, and they hold this share of its characters.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.8
 
 
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(source)} if source else {}
-
-
-def _is_declared(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether the markup says outright that an element is furniture or unseen."""
-    if tag in FURNITURE_TAGS or "hidden" in attributes or attributes.get("role") in FURNITURE_ROLES:
-        return True
-    return "style" in attributes and bool(INVISIBLE.search(attributes["style"]))
-
-
 def _sum_counts(nodes: list[Node]) -> None:
     """Turn the counts of each node into those of its subtree among ``nodes``."""
     for node in nodes:
@@ -58,42 +38,6 @@ def _sum_counts(nodes: list[Node]) -> None:
         parent.link_tags += node.link_tags
 
 
-def _holders(nodes: list[Node], tag: str) -> set[int]:
-    """The numbers of the elements of a kind, and of all elements around them."""
-    holders = set()
-    for node in nodes:
-        around = node if node.tag == tag else None
-        while around and around.number not in holders:
-            holders.add(around.number)
-            around = around.parent
-    return holders
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    """Drop menus, adverts, comments and the like where the page names them; their prose is as dense as any.
-
-    A form or a name such as ``has-sidebar`` can also wrap the whole article, so it does not count on an element
-    that holds ``main``, or a top heading and most of the page's prose. An article's own header stays.
-    """
-    hold_main, hold_title = _holders(nodes, "main"), _holders(nodes, "h1")
-    prose, kept, number, article_end = nodes[0].chars - nodes[0].link_chars, [], 0, 0
-    while number < len(nodes):
-        node = nodes[number]
-        attributes = _attributes(node.attributes)
-        words = {word.lower() for name in ("class", "id") for word in NAME_WORD.findall(attributes.get(name, ""))}
-        is_page_header = number >= article_end and (node.tag == "header" or words in ({"header"}, {"site", "header"}))
-        is_suspect = node.tag == "form" or is_page_header or not FURNITURE_WORDS.isdisjoint(words)
-        is_wrapper = number in hold_main or number in hold_title and 2 * (node.chars - node.link_chars) > prose
-        if _is_declared(node.tag, attributes) or is_suspect and not (is_wrapper and node.tag != "header"):
-            number = node.end
-            continue
-        if node.tag in ("article", "main"):
-            article_end = max(article_end, node.end)
-        kept.append(node)
-        number += 1
-    return kept
-
-
 def composite_density(node: Node, page_link_share: float) -> float:
     """Characters per tag, scaled by how little of the node is links compared with the page."""
     if not node.chars:
@@ -105,6 +49,17 @@ def composite_density(node: Node, page_link_share: float) -> float:
     return node.chars / tags * log(purity) / log(log(max(link_weight, 1) + e))
 
 
+def _heart(nodes: list[Node], density: dict[int, float], density_sum: dict[int, float], best: dict[int, Node]) -> Node:
+    """The node with the largest density sum, unless a box that has the page's title comes close enough to it."""
+    titled, heart = holders(node for node in nodes if node.tag == "h1"), best[0]
+    largest = density_sum[heart.number]
+    articles = [best[node.number] for node in nodes if node.tag == "article" and node.number in titled]
+    if articles := [node for node in articles if density_sum[node.number] >= TITLED_ARTICLE_SHARE * largest]:
+        return max(articles, key=lambda node: density_sum[node.number])
+    boxes = (node for node in nodes if node.parent is heart and node.number in titled and node.tag != "h1")
+    return next((node for node in boxes if density[node.number] >= TITLED_BOX_SHARE * largest), heart)
+
+
 def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
     """The numbers of the subtrees that hold the content.
 
@@ -123,7 +78,7 @@ def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
             if density_sum[top.number] >= density_sum[best.setdefault(parent.number, top).number]:
                 best[parent.number] = top
 
-    path = [best[0]]
+    path = [_heart(nodes, density, density_sum, best)]
     while path[-1].parent:
         path.append(path[-1].parent)
     if articles := [node.number for node in path if node.tag == "article"]:
@@ -139,19 +94,22 @@ def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
         is_beside = node.parent is heart.parent and node.tag in PASSAGE_TAGS
         return is_alike or is_beside or density_sum[node.number] >= PART_SHARE * density_sum[best[0].number]
 
-    return {heart.number, *(best[number].number for number in reached if belongs(best[number]))}
+    offered = (best[number] for number in reached - {node.number for node in path})
+    return {heart.number, *(node.number for node in offered if belongs(node))}
 
 
 def _is_link_list(node: Node) -> bool:
-    return node.link_tags >= MENU_LINKS and node.link_chars >= MENU_LINK_SHARE * node.chars
+    """Whether an element is a menu, or a box with nothing but a link in it, as adverts are."""
+    is_lone_link = node.tag == "div" and node.tags == node.link_tags == 1
+    return (is_lone_link or node.link_tags >= MENU_LINKS) and node.link_chars >= MENU_LINK_SHARE * node.chars
 
 
 def article_text(html: str) -> str:
     """The blocks of a page's content and the headings that lead up to them, in page order, joined by spaces."""
-    nodes = parse_page(html, lambda tag, attributes: _is_declared(tag, _attributes(attributes)))
+    nodes = parse_page(html, lambda tag, attributes: is_declared(tag, read_attributes(attributes)))
     _sum_counts(nodes)
     page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
-    nodes = _without_furniture(nodes)
+    nodes = without_furniture(nodes)
     _sum_counts(nodes)
     roots = _content_roots(nodes, page_link_share)
 

@@ -16,6 +16,8 @@ from tests.llm.corpus import prose
 FIRST, SECOND, THIRD = prose(1, 80), prose(2, 60), prose(3, 70)
 STORY, STORY_TEXT = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>", f"{FIRST} Short. {SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+MARKUP_PARTS = "< > </ /> <!-- = ' \" & a p li div article nav h1 script x <main> <div> </div> <h1> <a> comments"
+IMPRINT = "<div>Copyright 2020 Somebody. <a href=/a>Terms</a> <a href=/b>Privacy</a></div>"
 
 
 def test_density_follows_the_published_formula():
@@ -79,6 +81,67 @@ def test_wrappers_and_the_articles_own_header_stay():
     assert article_text(page) == f"Title {STORY_TEXT}"
 
 
+def thread(post: str, words: int) -> str:
+    return "".join(post.format(reader=seed, text=prose(seed, words)) for seed in range(10, 14))
+
+
+@pytest.mark.parametrize("words", [30, 400])
+@pytest.mark.parametrize("box", ["div", "article"])
+@pytest.mark.parametrize(
+    "caption, post",
+    [
+        ("<h3>4 Comments</h3>", "<p>{text}</p>"),
+        ("<div><b>Kommentare (4):</b></div>", "<div>{text}</div>"),
+        ("", "<div><div><a href=/u>Reader {reader}</a> 2 days ago</div><p>{text}</p></div>"),
+        ("", "<article><b>Reader {reader}</b><p>{text}</p><a href=#r>Reply</a></article>"),
+    ],
+)
+def test_nameless_comments_go_however_long(caption, post, box, words):
+    page = f"{LINKS}<{box}><h1>Title</h1>{STORY}</{box}><div>{caption}{thread(post, words)}</div>{IMPRINT}"
+    assert article_text(page) == f"Title {STORY_TEXT}"
+
+
+def test_the_posts_of_a_forum_are_its_content():
+    posts = thread("<div><div><a href=/u>Reader {reader}</a> 12:30</div><p>{text}</p></div>", 60)
+    text = article_text(f"{LINKS}<div><h1>Question</h1><div>{posts}</div></div>{IMPRINT}")
+    assert all(prose(seed, 60) in text for seed in range(10, 14))
+
+
+def test_a_caption_word_within_an_article_takes_nothing_with_it():
+    page = f"{LINKS}<div><h1>Comments</h1><p>{FIRST}</p><h2>Replies</h2><p>{SECOND}</p></div>"
+    assert article_text(page) == f"Comments {FIRST} Replies {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<article class="post category-social tag-ads comments-open">{}</article>',
+        '<div class="layout has-sidebar"><div>{}</div><div class=sidebar>About us</div></div>',
+        '<div class="sidebar-right"><div role=main>{}</div></div>',
+        "<form><div>{}</div></form>",
+    ],
+)
+def test_an_article_without_a_top_heading_survives_a_suspect_wrapper(wrapper):
+    assert article_text(LINKS + wrapper.format(f"<h2>Title</h2>{STORY}") + IMPRINT) == f"Title {STORY_TEXT}"
+
+
+@pytest.mark.parametrize("box", ["main", "article"])
+def test_a_short_marked_article_beats_a_longer_nameless_notice(box):
+    page = f"{LINKS}<{box}><h1>Title</h1><p>Closed on Monday.</p></{box}><div><p>{prose(5, 40)}</p></div>"
+    assert article_text(page) == "Title Closed on Monday."
+
+
+@pytest.mark.parametrize("advert", ["<a href=/x>Buy a hat today</a>", "<small>Advertisement</small><p>Buy a hat</p>"])
+def test_nameless_adverts_between_paragraphs_go(advert):
+    page = f"{LINKS}<div><h1>Title</h1><p>{FIRST}</p><div>{advert}</div><p>{SECOND}</p></div>{IMPRINT}"
+    assert article_text(page) == f"Title {FIRST} {SECOND}"
+
+
+def test_an_article_without_paragraph_tags_does_not_take_in_the_page():
+    page = f"{LINKS}<div><h1>Title</h1>{FIRST}<br><br>{SECOND}</div>{IMPRINT}"
+    assert article_text(page) == f"Title {FIRST} {SECOND}"
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -101,7 +164,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ /> <!-- = ' \" & a p li div article nav h1 script x".split() + [" "])))
+@given(st.lists(st.sampled_from([*MARKUP_PARTS.split(), " "])))
 def test_any_markup_gives_trimmed_text(parts):
     text = article_text("".join(parts))
     assert text == " ".join(text.split())
