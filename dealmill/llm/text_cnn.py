@@ -1,11 +1,13 @@
 """A convolutional text classifier in numpy (Kim, 2014): hashed embeddings, several filter widths, max pooling.
 
-A word's vector is the sum of the embeddings of its hash and of the hash of its stem, so inflections that
-training never saw still count. Max pooling makes a few words weigh as much in a long text as in a short one.
+A word's vector comes from the embeddings of its hash and of the hashes of its stems, so inflections that training
+never saw still count. Max pooling makes a few words weigh as much in a long text as in a short one. Beside its
+maximum, each filter reports how often it fires, which tells a stray ambiguous word from sustained abuse.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,16 +19,22 @@ from dealmill.llm.arrays import bounds_of, byte_slices, ranges, scramble
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
-STEM_BYTES = 7
+STEM_BYTES = (4, 6)
+# A filter fires where its response exceeds this. Firing is measured per so many words.
+FIRING_LEVEL, RATE_WORDS = 0.5, 100
 SLICE_BYTES = 1 << 19
 WINDOWS_AT_ONCE = 1 << 16
 MAX_EMBEDDINGS = 1 << 17
 BATCH_TEXTS = 32
-EPOCHS, MIN_STEPS = 3, 120
-LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.02
+EPOCHS, MIN_STEPS = 3, 400
+LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.2
 # The share of words expected to mark positive texts, and their rate in negative texts relative to other words.
-MARKER_PRIOR, MARKER_LEAK = 1e-3, 0.2
-MARKERS_PER_TEXT, CREDIT_PASSES = 12, 6
+MARKER_PRIOR, MARKER_LEAK = 0.01, 0.2
+MARKERS_PER_TEXT, CREDIT_PASSES = 24, 6
+# A text counts fully for or against a word if it uses it at least once in so many words.
+PROMINENT_WORDS = 200
+# The embedding of a certain marker starts this high, which nearly saturates its word's vector.
+EVIDENCE_SCALE = 1.5
 # Words are runs of ASCII letters and digits, and of all characters beyond ASCII but the symbols below.
 IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 # First UTF-8 byte and length of U+0080 to U+00BF and of U+2000 to U+2FFF, which hold spaces, quotes and dashes.
@@ -40,7 +48,7 @@ def _read(content: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.nda
 
 
 def hash_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 texts as ragged lists with a row per word: 32-bit hashes of the lower-case word and of its stem."""
+    """UTF-8 texts as ragged lists with a row per word: 32-bit hashes of the lower-case word and of its stems."""
     for content, bounds in byte_slices(pc.utf8_lower(texts.cast(pa.large_string())), SLICE_BYTES):
         in_word = np.r_[False, IN_WORD[content], False]
         for lead, length in SYMBOL_LEADS.items():
@@ -54,8 +62,8 @@ def hash_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         places = np.repeat(starts, chunks) + step
         parts = scramble(_read(padded, places, np.repeat(ends, chunks) - places) + step.astype(np.uint64))
         sums = np.r_[np.uint64(0), np.cumsum(parts)][bounds_of(chunks)]
-        stems = scramble(~_read(padded, starts, np.minimum(ends - starts, STEM_BYTES)))
-        yield np.column_stack([np.diff(sums), stems]).astype(np.uint32), np.searchsorted(starts, bounds)
+        stems = [scramble(~_read(padded, starts, np.minimum(ends - starts, size))) + size for size in STEM_BYTES]
+        yield np.column_stack([np.diff(sums), *stems]).astype(np.uint32), np.searchsorted(starts, bounds)
 
 
 def _padded(rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +77,23 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits.astype(np.float64))
 
 
+def _pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and filter: the strongest response, and the sum of what responses have above ``FIRING_LEVEL``."""
+    firing = np.maximum(responses - FIRING_LEVEL, 0)
+    return np.maximum.reduceat(responses, starts, axis=1).T, np.add.reduceat(firing, starts, axis=1).T
+
+
+def _rate_scale(bounds: np.ndarray) -> np.ndarray:
+    """Turns each text's sums into rates per ``RATE_WORDS``, damped so that one word cannot swamp a short text."""
+    return RATE_WORDS / (np.diff(bounds)[:, None] + RATE_WORDS)
+
+
 @dataclass
 class TextCnn:
     """The weights. Only ``hashes`` have a row in ``embeddings``; its last row, of zeros, serves all others.
 
     ``filters[k, d, f]`` weighs dimension d of a window's word k for filter f, and is zero beyond f's width.
+    ``output`` weighs the filters' maxima, then their rates of firing.
     """
 
     hashes: pd.Index
@@ -87,7 +107,7 @@ class TextCnn:
         return self.hashes.get_indexer(words.ravel()).astype(np.int32).reshape(words.shape)
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[..., 0], axis=0) + self.embeddings.take(rows[..., 1], axis=0)
+        return np.tanh(sum(self.embeddings.take(part, axis=0) for part in np.moveaxis(rows, -1, 0)))
 
     def convolve(self, rows: np.ndarray) -> np.ndarray:
         """Each filter's response to each window that lies within ``rows``: one row per filter."""
@@ -95,9 +115,9 @@ class TextCnn:
         windows = np.concatenate([vectors[step : step + count] for step in range(len(self.filters))], axis=1)
         return self.filters.reshape(windows.shape[1], -1).T @ windows.T
 
-    def decide(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rectified features and the probability of each text, from each filter's strongest response."""
-        features = np.maximum(pooled + self.filter_bias, 0)
+    def decide(self, strongest: np.ndarray, fired: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features and the probability of each text, from each filter's strongest response and summed firing."""
+        features = np.hstack([np.maximum(strongest + self.filter_bias, 0), np.tanh(fired * _rate_scale(bounds))])
         return features, _sigmoid((features * self.output).sum(axis=1) + self.output_bias)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -105,63 +125,86 @@ class TextCnn:
         scores = [np.zeros(0)]
         for words, bounds in hash_words(texts):
             rows, bounds = _padded(self.rows_of(words), bounds)
-            pooled = np.full((len(bounds) - 1, len(self.output)), -np.inf, np.float32)
+            strongest = np.full((len(bounds) - 1, len(self.filter_bias)), -np.inf, self.filters.dtype)
+            fired = np.zeros(strongest.shape)
             for start in range(0, bounds[-1], WINDOWS_AT_ONCE):
                 responses = self.convolve(rows[start : start + WINDOWS_AT_ONCE + len(self.filters) - 1])
                 first = np.searchsorted(bounds, start, "right") - 1
                 end = np.searchsorted(bounds, start + responses.shape[1])
-                strongest = np.maximum.reduceat(responses, np.maximum(bounds[first:end] - start, 0), axis=1)
-                pooled[first:end] = np.maximum(pooled[first:end], strongest.T)
-            scores.append(self.decide(pooled)[1])
+                maxima, firing = _pool(responses, np.maximum(bounds[first:end] - start, 0))
+                strongest[first:end] = np.maximum(strongest[first:end], maxima)
+                fired[first:end] += firing
+            scores.append(self.decide(strongest, fired, bounds)[1])
         return np.concatenate(scores)
 
     def gradients(self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple[list[np.ndarray], tuple]:
         """Of the mean log loss: for the four dense weights, and as (rows, values) for the embeddings."""
         rows, bounds = _padded(rows, bounds)
         responses = self.convolve(rows)
-        winners = np.array([first + responses[:, first:end].argmax(axis=1) for first, end in zip(bounds, bounds[1:])])
-        features, scores = self.decide(responses[np.arange(len(self.output)), winners])
-        errors = ((scores - labels) / len(labels)).astype(self.output.dtype)
-        by_filter = errors[:, None] * self.output * (features > 0)
-        window_rows = rows[winners[..., None] + np.arange(len(self.filters))]
-        for_filters = np.einsum("tf,tfkd->kdf", by_filter, self.embed(window_rows)) * _within_width()
-        for_words = np.einsum("tf,kdf->tfkd", by_filter, self.filters)
-        dense = [for_filters, by_filter.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
-        return dense, (window_rows.ravel(), np.repeat(for_words.reshape(-1, DIMENSIONS), 2, axis=0))
+        features, scores = self.decide(*_pool(responses, bounds[:-1]), bounds)
+        errors = (scores - labels) / len(labels)
+        (maxima, rates), (by_maximum, by_rate) = np.hsplit(features, 2), np.hsplit(errors[:, None] * self.output, 2)
+        by_maximum, by_firing = by_maximum * (maxima > 0), by_rate * (1 - rates**2) * _rate_scale(bounds)
+
+        # Only the few windows that win or fire have a gradient.
+        winners = np.array([first + responses[:, first:end].argmax(axis=1) for first, end in pairwise(bounds)])
+        places = np.union1d(winners, np.flatnonzero(responses.max(axis=0) > FIRING_LEVEL))
+        by_window = by_firing[np.searchsorted(bounds, places, "right") - 1] * (responses[:, places].T > FIRING_LEVEL)
+        by_window[np.searchsorted(places, winners), np.arange(len(responses))] += by_maximum
+        by_window, window_rows = by_window.astype(responses.dtype), rows[places[:, None] + np.arange(len(self.filters))]
+        vectors = self.embed(window_rows)
+        for_filters = np.tensordot(vectors, by_window, (0, 0)) * _within_width()
+        for_words = np.tensordot(by_window, self.filters, (1, 2)) * (1 - vectors**2)
+        dense = [for_filters, by_maximum.sum(axis=0), errors @ features, errors.sum(keepdims=True)]
+        return dense, (window_rows.ravel(), np.repeat(for_words.reshape(-1, DIMENSIONS), rows.shape[1], axis=0))
 
 
 def _within_width() -> np.ndarray:
     return np.arange(max(FILTER_WIDTHS))[:, None, None] < np.repeat(FILTER_WIDTHS, FILTERS)
 
 
-def _repeated_hashes(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes that occur in more than one text, ascending, and in how many."""
-    present = np.concatenate([np.unique(words) for words in texts])
-    present.sort()
-    hashes, repeats = np.unique(present[1:][present[1:] == present[:-1]], return_counts=True)
-    return hashes, repeats + 1
+def _repeated_hashes(texts: list[np.ndarray]) -> np.ndarray:
+    """The hashes that occur in more than one text, ascending. Going column by column keeps the sorted copy small."""
+    repeated = []
+    for column in range(texts[0].shape[1]):
+        present = np.concatenate([pd.unique(words[:, column]) for words in texts])
+        present.sort()
+        repeated.append(pd.unique(present[1:][present[1:] == present[:-1]]))
+    return np.unique(np.concatenate(repeated))
+
+
+def _prominence(words: np.ndarray, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a text's ``known`` hashes, and how prominent each is in it, from 0 to 1."""
+    hashes, counts = np.unique(words, return_counts=True)
+    places = known.get_indexer(hashes).astype(np.int32)
+    prominence = np.minimum(counts * PROMINENT_WORDS / max(len(words), 1), 1).astype(np.float32)
+    return places[places >= 0], prominence[places >= 0]
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes worth an embedding, each with the posterior probability that it marks positive texts.
 
-    A marker's texts are nearly all positive, while any other word's are positive at the base rate. The low prior
-    keeps rare words from passing for markers by chance. The words of a positive text also compete for the
-    credit, so that a text with many copies does not turn all its rare words into markers.
+    A marker's texts are nearly all positive, while any other word's are positive at the base rate. A text counts
+    by the word's prominence in it, since a long one holds many words by chance, and the low prior keeps rare
+    words from passing for markers. The words of a positive text also compete for the credit, so that a text with
+    many copies does not turn all its rare words into markers.
     """
-    hashes, counts = _repeated_hashes(texts)
-    known = pd.Index(hashes)
-    found = (known.get_indexer(np.unique(words)) for words, label in zip(texts, labels) if label)
-    positives = [places[places >= 0].astype(np.int32) for places in found]
-    credit = np.bincount(np.concatenate(positives), minlength=len(hashes))
-    base = (credit.sum() + 1) / (counts.sum() + 2)
-    against = np.log(MARKER_PRIOR) + (counts - credit) * np.log(MARKER_LEAK)
+    hashes = _repeated_hashes(texts)
+    known, uses, positives = pd.Index(hashes), np.zeros((2, len(hashes))), []
+    for words, label in zip(texts, labels):
+        places, prominence = _prominence(words, known)
+        uses[label, places] += prominence
+        if label:
+            positives.append((places, prominence))
+    credit, base = uses[1], (uses[1].sum() + 1) / (uses.sum() + 2)
+    against = np.log(MARKER_PRIOR) + uses[0] * np.log(MARKER_LEAK)
     for _ in range(CREDIT_PASSES):
         evidence = _sigmoid(against + credit * np.log((1 - MARKER_LEAK * (1 - base)) / base))
         claims, credit = evidence * credit, np.zeros(len(hashes))
-        for words in positives:
-            credit[words] += np.minimum(MARKERS_PER_TEXT * claims[words] / (claims[words].sum() + MARKER_PRIOR), 1)
-    kept = np.lexsort((-counts, -evidence.round(2)))[:MAX_EMBEDDINGS]
+        for places, prominence in positives:
+            shares = MARKERS_PER_TEXT * claims[places] / (claims[places] @ prominence + MARKER_PRIOR)
+            credit[places] += prominence * np.minimum(shares, 1)
+    kept = np.lexsort((-uses.sum(axis=0), -evidence.round(2)))[:MAX_EMBEDDINGS]
     return hashes[kept], evidence[kept]
 
 
@@ -173,10 +216,11 @@ def _untrained(hashes: np.ndarray, evidence: np.ndarray, logit: float, random: n
     """
     count = FILTERS * len(FILTER_WIDTHS)
     embeddings = random.normal(0, 0.01, (len(hashes) + 1, DIMENSIONS))
-    embeddings[:-1, 0], embeddings[-1] = evidence, 0
+    embeddings[:-1, 0], embeddings[-1] = EVIDENCE_SCALE * evidence, 0
     filters = random.normal(0, 0.1, (max(FILTER_WIDTHS), DIMENSIONS, count))
     filters[:, 0] += 1
-    weights = (embeddings, filters * _within_width(), np.zeros(count), np.full(count, 1 / count), np.array([logit]))
+    output = np.full(2 * count, 1 / count)
+    weights = (embeddings, filters * _within_width(), np.zeros(count), output, np.array([logit]))
     return TextCnn(pd.Index(hashes), *(values.astype(np.float32) for values in weights))
 
 

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ def classifier(corpus):
 def test_words_are_hashed_whatever_surrounds_them():
     [(words, bounds)] = text_cnn.hash_words(arrow("Ärgerlichkeit", "", "“ärgerlichkeit”,\xa0ärgerlichkeiten", "a"))
     assert bounds.tolist() == [0, 1, 1, 3, 4]
-    assert words[0].tolist() == words[1].tolist() and (words[1] == words[2]).tolist() == [False, True]
+    assert words[0].tolist() == words[1].tolist() and (words[1] == words[2]).tolist() == [False, True, True]
 
 
 def test_gradients_match_finite_differences(classifier):
@@ -63,6 +64,31 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(classifier, monkeypa
     assert [classifier.score(arrow(text))[0] for text in texts] == pytest.approx(together, abs=1e-6)
 
 
+def trained_on(texts: list[str], labels: list[bool]) -> text_cnn.TextCnn:
+    runs = text_cnn.hash_words(arrow(*texts))
+    hashed = [words[first:end] for words, bounds in runs for first, end in pairwise(bounds)]
+    return text_cnn.train(hashed, np.array(labels, int), seed=0)
+
+
+def sprinkled(seed: int, words: list[str]) -> str:
+    """Prose of 300 words with the given ones at even distances."""
+    return " ".join(f"{prose(100 * seed + place, 300 // len(words))} {word}" for place, word in enumerate(words))
+
+
+def test_an_ambiguous_word_is_toxic_only_where_it_recurs():
+    # Made up for the test: clean texts may mention a donkey once, and abusive ones keep calling someone that.
+    texts = [[sprinkled(n, ["donkey"] * 6), sprinkled(n, ["donkey"]), prose(n, 300)][min(n % 8, 2)] for n in range(480)]
+    labels = [n % 8 == 0 for n in range(480)]
+    assert (trained_on(texts[:400], labels[:400]).score(arrow(*texts[400:])) >= 0.3).tolist() == labels[400:]
+
+
+def test_unseen_inflections_of_a_short_stem_count():
+    # Made up for the test: no form of the insult occurs twice.
+    texts = [prose(n, 300) if n % 8 else sprinkled(n, [f"dolt{n}x{form}" for form in range(5)]) for n in range(480)]
+    labels = [n % 8 == 0 for n in range(480)]
+    assert (trained_on(texts[:400], labels[:400]).score(arrow(*texts[400:])) >= 0.3).tolist() == labels[400:]
+
+
 def test_unlabelled_documents_are_judged_rightly(corpus, classifier):
     rejected = [row.doc_id for row in judge_toxicity(corpus[0], classifier, corpus[1]).collect() if row.rejected]
     assert sorted(rejected) == list(range(0, 500, 5))
