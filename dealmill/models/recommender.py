@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealmill.functions.payloads import listed_products
 from dealmill.operators.ordering import number_rows, top_per_group
 from dealmill.operators.overlap import nearest_subjects
-from dealmill.operators.skew import lookup_join
+from dealmill.operators.skew import lookup_join, store_if_large
 from dealmill.sources.workspace import materialize
 
 PAIR = ["membership_nbr", "product_id"]
@@ -66,7 +66,8 @@ class Recommender(NamedTuple):
         scores = tallies.agg(F.sum("vote").alias("votes"), F.some(F.col("vote").isNull()).alias("owned"))
         best = top_per_group(scores.where(~F.col("owned")), ["membership_nbr"], [F.desc("votes"), "rank"], n)
         score = (F.col("votes") / VOTE_UNITS).alias("score")
-        return best.join(self.products, "rank").select("membership_nbr", "place", "product_id", score)
+        named = lookup_join(store_if_large(best, "suggestions"), self.products, "rank")
+        return named.select("membership_nbr", "place", "product_id", score)
 
     def suggest(self, n: int = SUGGESTIONS) -> DataFrame:
         """For each member, the ``n`` best products that they do not have, by ``place``."""
@@ -85,7 +86,7 @@ def fit_recommender(pairs: DataFrame, neighbours: int = NEIGHBOURS) -> Recommend
     """Learn from pairs. A neighbour's vote is the share of a product's members who have it too."""
     members = pairs.groupBy("product_id").agg(F.count("*").alias("members"))
     products = materialize(number_rows(members, [], [F.desc("members"), "product_id"], "rank"), "products")
-    owned = materialize(pairs.join(products, "product_id").select("membership_nbr", "rank"), "owned")
+    owned = materialize(lookup_join(pairs, products, "product_id").select("membership_nbr", "rank"), "owned")
     nearest = nearest_subjects(owned.toDF("member", "subject"), neighbours, minimum=2)
     nearest = nearest.withColumnRenamed("subject", "rank")
     share = (F.col("shared") / F.col("members") * VOTE_UNITS).cast("bigint")

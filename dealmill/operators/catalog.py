@@ -98,7 +98,7 @@ def join_all_products(rows: DataFrame, item_products: DataFrame) -> DataFrame:
     """
     own = rows.drop("productId")
     products = item_products.select(F.col("item_nbr").alias("itemId"), F.col("prod_id").alias("productId"))
-    return own.join(products, "itemId").select(*own.columns, "productId")
+    return lookup_join(own, products, "itemId").select(*own.columns, "productId")
 
 
 def with_mapping_status(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading the result of a query from a relational database over several connections."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +13,24 @@ HISTOGRAM_BUCKETS = 1024
 # Without a fetch size, some databases hand over a whole result at once. Offer times carry no zone.
 DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+# Gives the result of query text.
+Ask = Callable[[str], DataFrame]
+
 
 def _read(spark: SparkSession, connection: Mapping[str, str], query: str, ranges: list[str] | None = None) -> DataFrame:
     options = {name: str(value) for name, value in {**DEFAULT_OPTIONS, **connection}.items()}
     return spark.read.jdbc(options.pop("url"), f"({query}) result_rows", predicates=ranges, properties=options)
 
 
-def _key_histogram(
-    spark: SparkSession, connection: Mapping[str, str], query: str, column: str
-) -> list[tuple[int, int, int]]:
+def _key_histogram(ask: Ask, query: str, column: str) -> list[tuple[int, int, int]]:
     """The lowest key, highest key and row count of equal-width buckets, computed by the database."""
     keys = f"(SELECT {column} AS k FROM ({query}) keyed WHERE {column} IS NOT NULL) present"
-    low, high = _read(spark, connection, f"SELECT MIN(k) AS lo, MAX(k) AS hi FROM {keys}").first()
+    low, high = ask(f"SELECT MIN(k) AS lo, MAX(k) AS hi FROM {keys}").first()
     if low is None:
         return []
     width = (int(high) - int(low)) // HISTOGRAM_BUCKETS + 1
     bucketed = f"(SELECT k, FLOOR(k / {width}) AS b FROM {keys}) bucketed"
-    buckets = _read(spark, connection, f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM {bucketed} GROUP BY b")
+    buckets = ask(f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM {bucketed} GROUP BY b")
     return sorted((int(lo), int(hi), int(n)) for lo, hi, n in buckets.collect())
 
 
@@ -50,27 +53,77 @@ def key_ranges(column: str, cuts: Sequence[int]) -> list[str]:
     return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
 
 
+def _balanced_ranges(ask: Ask, query: str, column: str, readers: int) -> list[str]:
+    cuts = balanced_cuts(_key_histogram(ask, query, column), readers)
+    return key_ranges(column, cuts) if cuts else ["1 = 1"]
+
+
+def _cut_literal(value: object) -> str:
+    """A number or text near ``value``. Only letters and digits of the data ever enter query text."""
+    return f"'{re.match('[0-9A-Za-z]*', value)[0]}'" if isinstance(value, str) else str(int(value))
+
+
+def _even_shares(ask: Ask, query: str, column: str, rows: int, ways: int) -> list[str]:
+    """Conditions that divide the ``rows`` of a query at the quantiles of a column.
+
+    They test one CASE expression, so each row meets exactly one, however the database orders text and nulls.
+    """
+    ordered = f"SELECT {column} AS v FROM ({query}) spread WHERE {column} IS NOT NULL ORDER BY 1"
+    offsets = (rows * way // ways for way in range(1, ways))
+    found = (ask(f"{ordered} OFFSET {offset} ROWS FETCH FIRST 1 ROW ONLY").first() for offset in offsets)
+    cuts = dict.fromkeys(_cut_literal(row[0]) for row in found if row)
+    cases = " ".join(f"WHEN {column} < {cut} THEN {share}" for share, cut in enumerate(cuts, 1))
+    return [f"CASE {cases} ELSE 0 END = {share}" for share in range(len(cuts) + 1)] if cuts else ["1 = 1"]
+
+
+def _spread_ranges(ask: Ask, query: str, column: str, spread_column: str, readers: int) -> list[str]:
+    """Conditions that give each key with over one reader's share of the rows several readers of its own.
+
+    Fewer than ``readers`` keys can be that large. The other keys are divided into ranges as usual.
+    """
+    total = int(ask(f"SELECT COUNT(*) AS n FROM ({query}) counted").first()[0])
+    share = max(1, -(-total // readers))
+    keys = f"(SELECT {column} AS k FROM ({query}) keyed) present"
+    large = ask(f"SELECT k, COUNT(*) AS n FROM {keys} GROUP BY k HAVING COUNT(*) > {share}").collect()
+    hot = {f"{column} IS NULL" if key is None else f"{column} = {key}": int(rows) for key, rows in large}
+    is_ordinary = f"CASE WHEN {' OR '.join(hot)} THEN 1 ELSE 0 END = 0" if hot else "1 = 1"
+
+    def within(condition: str) -> str:
+        return f"SELECT * FROM ({query}) whole WHERE {condition}"
+
+    parts = {is_ordinary: _balanced_ranges(ask, within(is_ordinary), column, -(-(total - sum(hot.values())) // share))}
+    for is_key, rows in hot.items():
+        parts[is_key] = _even_shares(ask, within(is_key), spread_column, rows, -(-rows // share))
+    return [f"{group} AND ({part})" for group in parts for part in parts[group]]
+
+
 def scan_jdbc_query(
     spark: SparkSession,
     connection: Mapping[str, str],
     query: str,
     split_column: str | None = None,
     readers: int = 8,
+    spread_column: str | None = None,
 ) -> DataFrame:
     """The result of ``query``, which the database evaluates.
 
     ``connection`` holds Spark's JDBC options, ``url`` at least. With an integer ``split_column``, named as
     the database spells it, up to ``readers`` connections each read one range of it. The ranges follow a
     histogram, because equal widths would leave nearly all rows to one reader when ids come in clumps.
-    One key always goes to one reader, so where an offer holds much of a table, pass an integer expression
-    that spreads it instead, such as ``hashtext(membership_id)`` on PostgreSQL.
+
+    Where one key may hold much of the result, as an offer does of the grants, also give an integer or text
+    column or expression, such as the member, as ``spread_column``. Such a key is then divided by it, which
+    takes at most one more connection for each.
+
     The readers do not share a transaction, so point them at a replica or snapshot that holds still.
     """
     if not connection.get("url"):
         raise ValueError("the database connection needs a url")
     if readers < 1:
         raise ValueError(f"at least one reader is needed, not {readers}")
-    if split_column and readers > 1:
-        if cuts := balanced_cuts(_key_histogram(spark, connection, query, split_column), readers):
-            return _read(spark, connection, query, key_ranges(split_column, cuts))
-    return _read(spark, connection, query)
+    ask = partial(_read, spark, connection)
+    if not split_column or readers == 1:
+        return ask(query)
+    if spread_column:
+        return ask(query, _spread_ranges(ask, query, split_column, spread_column, readers))
+    return ask(query, _balanced_ranges(ask, query, split_column, readers))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from dealmill.operators import skew
+from dealmill.operators.catalog import join_all_products
 from dealmill.operators.conform import conform
 from dealmill.plans.daily import compact_day
 from dealmill.plans.exports import joined_offer_rows
@@ -90,6 +91,14 @@ def test_one_large_offer_is_multiplied_evenly_over_all_tasks(spark, configure, b
     assert max(shares) < 2 * sum(shares) / spark.sparkContext.defaultParallelism
 
 
+def test_a_dominant_item_meets_its_products_in_many_tasks(spark, as_if_large):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, id, 1) AS itemId")
+    links = [(1, "a"), (1, "b"), (3, "c")]
+    joined = join_all_products(rows, spark.createDataFrame(links, "item_nbr long, prod_id string"))
+    shares = column_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(shares) == 2 * 6000 + 1 and max(shares) < sum(shares) / 3
+
+
 @pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
 def test_compaction_shuffles_whole_records_once(
     spark, small_dir, tmp_path, monkeypatch, plan_of, configure, broadcast_limit

@@ -44,6 +44,25 @@ def test_any_number_of_readers_reads_each_row_once_and_evenly(spark, database, r
     assert max(shares) < 1.2 * len(GRANTS) / readers
 
 
+@pytest.mark.parametrize("hot_key", [77, None])
+def test_a_key_with_most_of_the_rows_is_spread_over_readers(spark, database, hot_key):
+    # Members are made up for the test, with a quote and a backslash that must never reach query text.
+    grants = [*GRANTS, *((hot_key, f"{member:05}' --\\") for member in range(2000))]
+    table = f"grants_{hot_key}"
+    frame(spark, "OFFER_ID bigint, MEMBERSHIP_ID string", grants).write.jdbc(database["url"], table)
+    orderable_member = "CAST(membership_id AS VARCHAR(20))"
+    rows = scan_jdbc_query(spark, database, f"SELECT * FROM {table}", "offer_id", 8, orderable_member)
+    assert rows_of(rows) == rows_of(frame(spark, "member_offers", grants))
+    shares = column_of(rows.selectExpr("spark_partition_id() AS reader").groupBy("reader").count(), "count")
+    assert len(shares) <= 9 and max(shares) < 1.2 * len(grants) / 8
+
+
+@pytest.mark.parametrize("condition, count", [("1 = 0", 0), ("1 = 1", len(GRANTS)), ("offer_id = 3", 3)])
+def test_a_spread_column_of_nulls_loses_no_rows(spark, database, condition, count):
+    query = f"SELECT offer_id, CAST(NULL AS BIGINT) AS item FROM grants WHERE {condition}"
+    assert scan_jdbc_query(spark, database, query, "offer_id", 4, "item").count() == count
+
+
 def test_a_database_result_without_keys_is_read_whole(spark, database):
     assert scan_jdbc_query(spark, database, "SELECT * FROM grants WHERE offer_id IS NULL", "offer_id").count() == 3
 
