@@ -89,6 +89,19 @@ def _captioned(nodes: list[Node], first: dict[int, Node]) -> set[int]:
     return boxes
 
 
+def _chapters(story: list[Node], first: dict[int, Node], captioned: set[int]) -> set[int]:
+    """Those of the ``captioned`` boxes after which the story goes on, in a like box under a like heading."""
+    chapters, following = set(), set()
+    for node in reversed(story if captioned else []):
+        if node.tag in ("div", "section") and node.number in first and first[node.number].parent.tag in HEADINGS:
+            build = node.parent.number, node.tag, first[node.number].parent.tag
+            if node.number in captioned and build in following:
+                chapters.add(node.number)
+            elif node.number not in captioned and node.chars - node.link_chars > max(node.link_chars, BYLINE_CHARS):
+                following.add(build)
+    return chapters
+
+
 def _posts(nodes: list[Node], first: dict[int, Node], last: dict[int, Node]) -> set[int]:
     """The numbers of sibling boxes that open with a byline, and each tell a time there or end in the same link."""
     threads = defaultdict(list)
@@ -126,7 +139,8 @@ def without_furniture(nodes: list[Node]) -> list[Node]:
     hold_main, hold_title = holders(mains), holders(node for node in nodes if node.tag == "h1")
     hold_heading = hold_title or holders(node for node in nodes if node.tag in HEADINGS)
     first, last = _outer_blocks(nodes)
-    captioned, posts, story_end = _captioned(nodes, first) - hold_title, _posts(nodes, first, last), _story_end(nodes)
+    captioned, posts, story_end = _captioned(nodes, first), _posts(nodes, first, last), _story_end(nodes)
+    captioned -= hold_title | _chapters(nodes[:story_end], first, captioned)
 
     prose, kept, number, article_end = nodes[0].chars - nodes[0].link_chars, [], 0, 0
     while number < len(nodes):

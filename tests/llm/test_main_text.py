@@ -112,6 +112,12 @@ def test_a_caption_word_within_an_article_takes_nothing_with_it():
     assert article_text(page) == f"Comments {FIRST} Replies {SECOND}"
 
 
+def test_a_chapter_about_comments_stays_while_the_comments_on_it_go():
+    chapters = [("Comments", FIRST), ("Loops", SECOND), ("Comments", THIRD)]
+    sections = "".join(f"<section><h2>{heading}</h2><p>{text}</p></section>" for heading, text in chapters)
+    assert article_text(f"<article><h1>Syntax</h1>{sections}</article>") == f"Syntax Comments {FIRST} Loops {SECOND}"
+
+
 @pytest.mark.parametrize(
     "wrapper",
     [

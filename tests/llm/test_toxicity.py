@@ -37,7 +37,8 @@ def classifier(corpus):
 def test_words_are_hashed_whatever_surrounds_them():
     [(words, bounds)] = text_cnn.hash_words(arrow("Ärgerlichkeit", "", "“ärgerlichkeit”,\xa0ärgerlichkeiten", "a"))
     assert bounds.tolist() == [0, 1, 1, 3, 4]
-    assert words[0].tolist() == words[1].tolist() and (words[1] == words[2]).tolist() == [False, True, True]
+    assert words[0].tolist() == words[1].tolist()
+    assert (words[1] == words[2]).tolist() == [False, True, True]
 
 
 def test_gradients_match_finite_differences(classifier):
