@@ -28,11 +28,14 @@ MAX_EMBEDDINGS = 1 << 17
 BATCH_TEXTS = 32
 EPOCHS, MIN_STEPS = 3, 400
 LEARNING_RATE, EMBEDDING_RATE = 0.01, 0.2
+MAX_EMBEDDING_GRADIENT = 0.05
 # The share of words expected to mark positive texts, and their rate in negative texts relative to other words.
 MARKER_PRIOR, MARKER_LEAK = 0.01, 0.2
 MARKERS_PER_TEXT, CREDIT_PASSES = 24, 6
 # A text counts fully for or against a word if it uses it at least once in so many words.
 PROMINENT_WORDS = 200
+# A stem counts for more with each different word that a text builds on it, up to so many.
+TELLING_FORMS = 9
 # The embedding of a certain marker starts this high, which nearly saturates its word's vector.
 EVIDENCE_SCALE = 1.5
 # Words are runs of ASCII letters and digits, and of all characters beyond ASCII but the symbols below.
@@ -174,10 +177,16 @@ def _repeated_hashes(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _prominence(words: np.ndarray, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a text's ``known`` hashes, and how prominent each is in it, from 0 to 1."""
+    """The places of a text's ``known`` hashes, and how prominent each is in it. A frequent word has 1.
+
+    Several inflections of a stem say more than one word repeated, but less than as many separate texts would, so
+    they count by their square root. That lets a language with only two or three positive texts have markers.
+    """
     hashes, counts = np.unique(words, return_counts=True)
+    forms = np.unique(words[np.unique(words[:, 0], return_index=True)[1]], return_counts=True)[1]
     places = known.get_indexer(hashes).astype(np.int32)
-    prominence = np.minimum(counts * PROMINENT_WORDS / max(len(words), 1), 1).astype(np.float32)
+    frequency = np.minimum(counts * PROMINENT_WORDS / max(len(words), 1), 1)
+    prominence = (frequency * np.sqrt(np.minimum(forms, TELLING_FORMS))).astype(np.float32)
     return places[places >= 0], prominence[places >= 0]
 
 
@@ -224,10 +233,21 @@ def _untrained(hashes: np.ndarray, evidence: np.ndarray, logit: float, random: n
     return TextCnn(pd.Index(hashes), *(values.astype(np.float32) for values in weights))
 
 
+def _clipped(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each embedding's row with its summed gradient, which is no longer than ``MAX_EMBEDDING_GRADIENT``.
+
+    Once a word as common as "of" fires, it has a gradient in thousands of windows. One full step along their sum
+    can leave the network deaf to that word's whole language.
+    """
+    distinct, place = np.unique(rows, return_inverse=True)
+    np.add.at(sums := np.zeros((len(distinct), DIMENSIONS), values.dtype), place, values)
+    return distinct, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True) / MAX_EMBEDDING_GRADIENT, 1)
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> TextCnn:
     """Fit a network to texts, as ``hash_words`` gives them, and labels of 0 and 1.
 
-    Dense weights follow Adam and embeddings plain gradient descent, which moves rare words little. Without
+    Dense weights follow Adam and embeddings clipped gradient descent, which moves rare words little. Without
     examples of both labels there is nothing to tell apart, and every text gets the score 0, or 1 if all are 1.
     """
     random = np.random.default_rng(seed)
@@ -240,7 +260,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> TextCnn:
     for step in range(1, steps + 1):
         batch = random.choice(len(texts), min(BATCH_TEXTS, len(texts)), replace=False)
         chosen = [texts[text] for text in batch]
-        gradients, (touched, for_words) = network.gradients(
+        gradients, for_words = network.gradients(
             network.rows_of(np.concatenate(chosen)), bounds_of([len(text) for text in chosen]), labels[batch]
         )
         pace = min(1.0, 2 * (1 - step / (steps + 1)))
@@ -248,6 +268,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, seed: int) -> TextCnn:
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             weights -= pace * LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        np.subtract.at(network.embeddings, touched, pace * EMBEDDING_RATE * for_words)
+        touched, for_embeddings = _clipped(*for_words)
+        network.embeddings[touched] -= pace * EMBEDDING_RATE * for_embeddings
         network.embeddings[-1] = 0
     return network

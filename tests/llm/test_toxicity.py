@@ -50,10 +50,10 @@ def test_gradients_match_finite_differences(classifier):
     np.add.at(for_embeddings := np.zeros_like(network.embeddings), rows, values)
     for name, gradient in zip(names, [*dense, for_embeddings[:-1]]):
         place, losses = np.unravel_index(np.abs(gradient).argmax(), gradient.shape), []
-        for change in (1e-3, -2e-3, 1e-3):
+        for change in (1e-5, -2e-5, 1e-5):
             getattr(network, name)[place] += change
             losses.append(-np.log(np.abs(1 - labels - network.score(texts))).mean())
-        assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient[place], rel=0.02), name
+        assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(gradient[place], rel=1e-4), name
 
 
 def test_a_score_depends_on_the_whole_text_and_nothing_else(classifier, monkeypatch):
@@ -90,6 +90,21 @@ def test_unseen_inflections_of_a_short_stem_count():
     assert (trained_on(texts[:400], labels[:400]).score(arrow(*texts[400:])) >= 0.3).tolist() == labels[400:]
 
 
+def test_two_texts_teach_a_stem_that_they_inflect():
+    # Made up for the test: most abuse is in one language, and only two texts show that of another.
+    rare = [sprinkled(n, [f"dolt{n}x{form}" for form in range(6)]) for n in range(1000, 1005)]
+    texts = [prose(n, 300) if n % 8 else insulting(n, 300) for n in range(300)]
+    network = trained_on(texts + rare[:2], [n % 8 == 0 for n in range(300)] + [True] * 2)
+    assert (network.score(arrow(*rare[2:], prose(2000, 300))) >= 0.3).tolist() == [True, True, True, False]
+
+
+def test_a_word_in_many_windows_moves_no_further_than_the_bound():
+    rows, values = np.array([7] * 5000 + [3]), np.full((5001, text_cnn.DIMENSIONS), 0.001)
+    touched, (of_rare, of_common) = text_cnn._clipped(rows, values)
+    assert touched.tolist() == [3, 7] and of_rare == pytest.approx(values[0])
+    assert np.linalg.norm(of_common) == pytest.approx(text_cnn.MAX_EMBEDDING_GRADIENT)
+
+
 def test_unlabelled_documents_are_judged_rightly(corpus, classifier):
     rejected = [row.doc_id for row in judge_toxicity(corpus[0], classifier, corpus[1]).collect() if row.rejected]
     assert sorted(rejected) == list(range(0, 500, 5))
@@ -133,4 +148,4 @@ def test_held_out_accuracy_on_the_corpus(spark, medium_dir):
     assert scored.count() == read_table(spark, medium_dir, "documents").count()
     held_out = scored.where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in held_out)
-    assert 2 * caught / sum(row.predicted + row.toxic for row in held_out) > 0.6
+    assert 2 * caught / sum(row.predicted + row.toxic for row in held_out) > 0.85
