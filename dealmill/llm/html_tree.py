@@ -102,14 +102,16 @@ class _TreeBuilder:
             while self._leave() != tag:
                 pass
 
-    def pass_inline(self, tag: str, is_end: bool, is_skipped: bool) -> None:
+    def pass_inline(self, tag: str, attributes: str, is_end: bool, is_skipped: bool) -> None:
         if self.skipped_depth:
             self.skipped_depth += (tag == self.skipped_tag) * (-1 if is_end else 1)
         elif is_skipped:
             self.skipped_tag, self.skipped_depth = tag, 1
         elif tag == "a":
-            self.link_owner = None if is_end else self.current
-            self.link_tags += not is_end
+            # An anchor without a target is no link, and old pages often leave it open.
+            opens_link = not is_end and "href" in attributes.lower()
+            self.link_owner = self.current if opens_link else None
+            self.link_tags += opens_link
 
 
 def parse_page(html: str, skip_inline: Callable[[str, str], bool]) -> list[Node]:
@@ -133,7 +135,7 @@ def parse_page(html: str, skip_inline: Callable[[str, str], bool]) -> list[Node]
         elif tag in VOID_TAGS:
             continue
         elif tag in INLINE_TAGS:
-            tree.pass_inline(tag, is_end, not is_end and skip_inline(tag, attributes))
+            tree.pass_inline(tag, attributes, is_end, not is_end and skip_inline(tag, attributes))
         elif is_end:
             tree.close_block(tag)
         else:

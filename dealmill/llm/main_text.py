@@ -5,6 +5,7 @@ density and the sum of its children's densities. The node with the largest sum i
 and the lowest density on the path from the body to it is the threshold that further content must reach.
 """
 
+from itertools import pairwise
 from math import e, log
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealmill.llm.arrays import utf8
 from dealmill.llm.html_tree import HEADINGS, Node, parse_page
-from dealmill.llm.page_furniture import holders, is_declared, read_attributes, without_furniture
+from dealmill.llm.page_furniture import holders, is_inline_furniture, is_named_as_story, without_furniture
 
 # Elements that are passages of an article rather than boxes of a layout.
 PASSAGE_TAGS = frozenset("blockquote dd dl li ol p pre section ul".split())
@@ -60,13 +61,53 @@ def _heart(nodes: list[Node], density: dict[int, float], density_sum: dict[int,
     return next((node for node in boxes if density[node.number] >= TITLED_BOX_SHARE * largest), heart)
 
 
+def _is_link_list(node: Node) -> bool:
+    """Whether an element is a menu, or a box with nothing but a link in it, as adverts are."""
+    is_lone_link = node.tag == "div" and node.tags == node.link_tags == 1
+    is_menu = node.tag not in ("", "p") and node.link_tags >= MENU_LINKS
+    return (is_lone_link or is_menu) and node.link_chars >= MENU_LINK_SHARE * node.chars
+
+
+def _light_parts(nodes: list[Node], title: Node, heart: Node) -> list[Node]:
+    """What belongs to the story by its place, however short, where the title precedes the heart in one box.
+
+    That is the chapters built like the heart, all from the title down to the heart, and the passages that go on
+    after it. A title that is a link, or has a menu or a lone heading after it, names the site and brings nothing.
+    """
+    headed = {box: child.tag for box, child in pairwise(nodes) if child.parent is box and child.tag in HEADINGS}
+    build = heart.parent, heart.tag, heart.attributes, headed.get(heart)
+    chapters = [box for box, heading in headed.items() if (box.parent, box.tag, box.attributes, heading) == build]
+    chapters = [box for box in chapters if 2 * box.link_chars < box.chars]
+    lead = [node for node in nodes if title.number <= node.number and node.end <= heart.number]
+    has_menu = any(node.link_tags >= MENU_LINKS and _is_link_list(node) for node in lead)
+    if title.link_chars or has_menu or len(chapters) == 1:
+        return []
+    lead = [node for node in lead if node.parent.number < title.number or node.parent.end > heart.number]
+    lead = [node for node in lead if not _is_link_list(node)]
+    flowing = {node.parent for node in lead if node.tag in PASSAGE_TAGS}
+    after = (node for node in nodes if node.number >= heart.end and node.parent in flowing)
+    return [*lead, *chapters, *(node for node in after if node.tag in PASSAGE_TAGS and not node.link_chars)]
+
+
+def _named_otherwise(nodes: list[Node], story: Node, heart: Node) -> set[Node]:
+    """The nodes beside the story's box that lie in an element with a name unlike the story's."""
+    foreign = set()
+    for node in nodes:
+        is_beside = node.end <= story.number or node.number >= story.end
+        is_unlike = node.parent in foreign or node.attributes not in ("", heart.attributes, story.attributes)
+        if is_beside and is_unlike and not is_named_as_story(node):
+            foreign.add(node)
+    return foreign
+
+
 def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
     """The numbers of the subtrees that hold the content.
 
     The heart is widened to the box around it if it is only a list, quote or section, and to the ``article``
     element if it lies in one, since that marks the content's edges. Without such an element, every node that
     reaches the threshold, from the body down, offers its descendant with the largest density sum. That joins the
-    content if it is built like the heart, or weighs enough beside it not to be a mere notice.
+    content if it is built like the heart, or weighs enough beside it not to be a mere notice. Outside the box that
+    holds both title and heart, weight does not help a box that is named as something else.
     """
     density = {node.number: composite_density(node, page_link_share) for node in nodes}
     density_sum, best = dict.fromkeys(density, 0.0), {}
@@ -89,24 +130,31 @@ def _content_roots(nodes: list[Node], page_link_share: float) -> set[int]:
         if node.parent.number in reached and density[node.number] >= threshold:
             reached.add(node.number)
 
+    if not heart.parent:
+        # No box marks the story's edges, so the threshold alone keeps out boxes with links, such as an imprint.
+        children = (node for node in nodes if node.parent is heart and not _is_link_list(node))
+        return {node.number for node in children if node.number in reached or node.tag != "div" or not node.link_tags}
+
+    title = next((node for node in reversed(nodes) if node.tag == "h1" and node.number < heart.end), nodes[0])
+    story = next(node for node in path if node.number <= min(title.number, heart.number))
+    foreign = _named_otherwise(nodes, story, heart)
+
     def belongs(node: Node) -> bool:
         is_alike = node.attributes and (node.tag, node.attributes) == (heart.tag, heart.attributes)
         is_beside = node.parent is heart.parent and node.tag in PASSAGE_TAGS
-        return is_alike or is_beside or density_sum[node.number] >= PART_SHARE * density_sum[best[0].number]
+        is_heavy = density_sum[node.number] >= PART_SHARE * density_sum[best[0].number]
+        return is_alike or is_beside or is_heavy and node not in foreign
 
     offered = (best[number] for number in reached - {node.number for node in path})
-    return {heart.number, *(node.number for node in offered if belongs(node))}
-
-
-def _is_link_list(node: Node) -> bool:
-    """Whether an element is a menu, or a box with nothing but a link in it, as adverts are."""
-    is_lone_link = node.tag == "div" and node.tags == node.link_tags == 1
-    return (is_lone_link or node.link_tags >= MENU_LINKS) and node.link_chars >= MENU_LINK_SHARE * node.chars
+    parts = [heart, *filter(belongs, offered)]
+    if story.parent and title.end <= heart.number:
+        parts += _light_parts(nodes, title, heart)
+    return {node.number for node in parts}
 
 
 def article_text(html: str) -> str:
     """The blocks of a page's content and the headings that lead up to them, in page order, joined by spaces."""
-    nodes = parse_page(html, lambda tag, attributes: is_declared(tag, read_attributes(attributes)))
+    nodes = parse_page(html, is_inline_furniture)
     _sum_counts(nodes)
     page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     nodes = without_furniture(nodes)
@@ -115,7 +163,7 @@ def article_text(html: str) -> str:
 
     blocks, headings, content_end, menu_end = [], [], 0, 0
     for node in nodes:
-        if node.tag not in ("", "p") and node.number < content_end and _is_link_list(node):
+        if node.number < content_end and _is_link_list(node):
             menu_end = max(menu_end, node.end)
         if node.number in roots:
             content_end = max(content_end, node.end)

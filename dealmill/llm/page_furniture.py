@@ -13,11 +13,16 @@ from dealmill.llm.html_tree import HEADINGS, Node
 # Elements, ARIA roles, and words in class and id names by which pages declare what is not their article.
 FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments consent cookie
-    cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply respond share sidebar social sponsor sponsored subscribe topbar""".split()
+ADVERT_WORDS = frozenset(
+    "ad adbox ads adsbygoogle adsense adslot advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer disqus
+    footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply
+    respond share sidebar social subscribe topbar""".split()
+)
+# Words in class and id names by which pages declare their article and its parts.
+STORY_WORDS = frozenset("article body content entry post story text".split())
 # Names that state a topic or a setting of the page, not what the element is.
 DESCRIPTIVE_NAME = re.compile(r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|open)")
 # What boxes of comments, adverts and further reading are headed by, in English, German, French and Spanish.
@@ -32,6 +37,8 @@ CAPTIONS = frozenset(
 )
 AROUND_CAPTION = "0123456789 ():"
 BYLINE_CHARS = 80
+# An article with no more characters than this beside those nested in it only introduces them.
+OWN_STORY_CHARS = 400
 POSTING_TIME = re.compile(r"\d:\d\d|\d[-./]\d\d?[-./]\d|\bago\b")
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,6 +71,26 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {word.lower() for name in names if not DESCRIPTIVE_NAME.fullmatch(name) for word in NAME_WORD.findall(name)}
 
 
+def is_inline_furniture(tag: str, source: str) -> bool:
+    """Whether an element within a line of text goes. Only adverts go by name: a ``comment`` there marks up code."""
+    attributes = read_attributes(source)
+    return is_declared(tag, attributes) or bool(attributes) and not ADVERT_WORDS.isdisjoint(_name_words(attributes))
+
+
+def is_named_as_story(node: Node) -> bool:
+    return not STORY_WORDS.isdisjoint(_name_words(read_attributes(node.attributes)))
+
+
+def _role_words(node: Node, attributes: dict[str, str], opening: Node | None) -> set[str]:
+    """The words that say what a box is. The id of a chapter, such as ``market-share``, only repeats its heading."""
+    is_chapter = opening and opening.parent.tag in HEADINGS and node.tag in ("section", opening.parent.tag)
+    if is_chapter and "id" in attributes:
+        anchor = _name_words({"id": attributes["id"]})
+        if anchor - FURNITURE_WORDS and anchor == _name_words({"id": opening.text}):
+            return _name_words(attributes | {"id": ""})
+    return _name_words(attributes)
+
+
 def _outer_blocks(nodes: list[Node]) -> tuple[dict[int, Node], dict[int, Node]]:
     """The first and the last block of each node that has text."""
     first, last = {}, {}
@@ -117,6 +144,34 @@ def _posts(nodes: list[Node], first: dict[int, Node], last: dict[int, Node]) ->
     return {number for posts in threads.values() if len(posts) > 1 for number in posts}
 
 
+def _annexes(nodes: list[Node], hold_title: set[int]) -> set[int]:
+    """The numbers of the articles nested in a titled one with prose of its own, which is how HTML marks comments."""
+    nested, story, annex_end = defaultdict(list), None, 0
+    for node in nodes:
+        if node.tag == "article" and node.number in hold_title:
+            story = node
+        elif node.tag == "article" and story and annex_end <= node.number < story.end:
+            nested[story].append(node)
+            annex_end = node.end
+    return {
+        annex.number
+        for story, annexes in nested.items()
+        if story.chars - sum(annex.chars for annex in annexes) > OWN_STORY_CHARS
+        for annex in annexes
+    }
+
+
+def _story_headers(nodes: list[Node], hold_title: set[int]) -> set[int]:
+    """The numbers of the headers with a title that are named as the story's, or stand right above its paragraphs."""
+    with_prose = {node.parent for node in nodes if node.tag == "p" and node.chars - node.link_chars > BYLINE_CHARS}
+    headers = (nodes[number] for number in hold_title if nodes[number].tag == "header")
+    return {
+        header.number
+        for header in headers
+        if is_named_as_story(header) or header.parent.parent and header.parent in with_prose and not header.link_chars
+    }
+
+
 def _story_end(nodes: list[Node]) -> int:
     """Where the box ends that holds the last top heading together with some prose."""
     box = title = next((node for node in reversed(nodes) if node.tag == "h1"), nodes[0])
@@ -141,16 +196,21 @@ def without_furniture(nodes: list[Node]) -> list[Node]:
     first, last = _outer_blocks(nodes)
     captioned, posts, story_end = _captioned(nodes, first), _posts(nodes, first, last), _story_end(nodes)
     captioned -= hold_title | _chapters(nodes[:story_end], first, captioned)
+    strays = _annexes(nodes, hold_title) | {number for number in posts if number >= story_end}
+    story_headers = _story_headers(nodes, hold_title)
 
     prose, kept, number, article_end = nodes[0].chars - nodes[0].link_chars, [], 0, 0
     while number < len(nodes):
-        node, words = nodes[number], _name_words(attributes[number]) if attributes[number] else set()
-        is_page_header = number >= article_end and (node.tag == "header" or words in ({"header"}, {"site", "header"}))
-        is_suspect = node.tag == "form" or is_page_header or number in captioned or words & FURNITURE_WORDS
+        node, own = nodes[number], attributes[number]
+        words = _role_words(node, own, first.get(number)) if own else set()
+        is_header = node.tag == "header" or words in ({"header"}, {"site", "header"})
+        is_page_header = is_header and number >= article_end and number not in story_headers
+        is_captioned = number in captioned or own.get("aria-label", "").lower() in CAPTIONS
+        is_suspect = node.tag == "form" or is_page_header or is_captioned or words & FURNITURE_WORDS
         has_title = number in (hold_heading if node.tag == "form" else hold_title)
         is_wrapper = number in hold_main or has_title and 2 * (node.chars - node.link_chars) > prose
         is_outside = not (number in in_main or number in hold_main or number in hold_title or node.parent.tag == "h1")
-        is_stray = is_outside or number in posts and number >= story_end or is_declared(node.tag, attributes[number])
+        is_stray = is_outside or number in strays or is_declared(node.tag, own)
         if is_stray or is_suspect and not (is_wrapper and node.tag != "header"):
             number = node.end
             continue

@@ -17,6 +17,7 @@ FIRST, SECOND, THIRD = prose(1, 80), prose(2, 60), prose(3, 70)
 STORY, STORY_TEXT = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>", f"{FIRST} Short. {SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 MARKUP_PARTS = "< > </ /> <!-- = ' \" & a p li div article nav h1 script x <main> <div> </div> <h1> <a> comments"
+BOXES = "<div> </div> <article> </article> <header> </header> <h1> </h1> <h2> </h2> <p> <section> <td> </a>"
 IMPRINT = "<div>Copyright 2020 Somebody. <a href=/a>Terms</a> <a href=/b>Privacy</a></div>"
 
 
@@ -143,6 +144,70 @@ def test_nameless_adverts_between_paragraphs_go(advert):
     assert article_text(page) == f"Title {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class=ad>{}</span>",
+        "<a class=sponsored href=/x>{}</a>",
+        "<div class=adslot>{}</div>",
+        "<div aria-label=Advertisement>{}</div>",
+        "<p class=disclaimer>{}</p>",
+        "<section><article><p>{0}</p><article>{0}</article></article></section>",
+    ],
+)
+def test_inline_adverts_and_nested_articles_go(furniture):
+    assert article_text(f"<article><h1>Title</h1>{STORY}{furniture.format(THIRD)}</article>") == f"Title {STORY_TEXT}"
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<h2 id=social-life>Social life</h2>", "Social life"),
+        ("<section id=market-share><h2>Market share</h2><p>Half.</p></section>", "Market share Half."),
+        ("<pre><span class=comment># Add one.</span>\nn += 1</pre>", "# Add one. n += 1"),
+    ],
+)
+def test_names_that_only_look_like_furniture_stay(part, text):
+    assert article_text(f"<article>{STORY}{part}</article>") == f"{STORY_TEXT} {text}"
+
+
+def test_an_article_made_of_articles_keeps_them():
+    page = f"<article><h1>Live</h1><article>{FIRST}</article><article>{SECOND}</article></article>"
+    assert article_text(page) == f"Live {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<h1>Title</h1><p>Lead.</p><div>{}</div>", "Title Lead. {}"),
+        ("<h1>Title</h1><div class=lead>Lead.</div><div><a href=/x>Buy</a></div><div>{}</div>", "Title Lead. {}"),
+        ("<h1>Title</h1><figure><img><figcaption>A hat</figcaption></figure><div>{}</div>", "Title A hat {}"),
+        ("<h1>Title</h1><p>Before.</p><table><tr><td>{}</table><p>After.</p>", "Title Before. {} After."),
+        ("<h1>Title</h1><div><h2>One</h2>{}</div><div><h2>Two</h2><p>End.</p></div>", "Title One {} Two End."),
+        ("<header><h1>Title</h1></header>{}", "Title {}"),
+        ("<header class=entry-header><h1>Title</h1></header><div class=entry-content>{}</div>", "Title {}"),
+    ],
+)
+def test_the_light_parts_of_an_unmarked_article_stay(inside, text):
+    assert article_text(f"{LINKS}<div>{inside.format(STORY)}</div>{IMPRINT}") == text.format(STORY_TEXT)
+
+
+@pytest.mark.parametrize("top", ["<h1><a href=/>Site</a></h1><p>Motto</p>", f"<h1>Site</h1><p>Motto</p>{LINKS}"])
+def test_a_site_title_brings_no_lead(top):
+    assert article_text(f"<div>{top}<div>{STORY}</div>{IMPRINT}</div>") == STORY_TEXT
+
+
+@pytest.mark.parametrize("name, joins", [("id=side", False), ("class=legal", False), ("class=story-more", True)])
+def test_a_heavy_box_beside_the_story_joins_by_its_name(name, joins):
+    page = f"{LINKS}<div><h1>Title</h1>{STORY}</div><div {name}><div><p>{THIRD}</p></div></div>{IMPRINT}"
+    assert article_text(page) == f"Title {STORY_TEXT}" + f" {THIRD}" * joins
+
+
+@pytest.mark.parametrize("anchor", ["", "<a name=top>"])
+def test_a_story_straight_in_the_body_loses_menu_and_imprint(anchor):
+    assert article_text(f"{LINKS}{anchor}<h1>Title</h1>{STORY}{IMPRINT}") == f"Title {STORY_TEXT}"
+
+
 def test_an_article_without_paragraph_tags_does_not_take_in_the_page():
     page = f"{LINKS}<div><h1>Title</h1>{FIRST}<br><br>{SECOND}</div>{IMPRINT}"
     assert article_text(page) == f"Title {FIRST} {SECOND}"
@@ -176,6 +241,13 @@ def test_any_markup_gives_trimmed_text(parts):
     assert text == " ".join(text.split())
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*BOXES.split(), "<a href=/>", "<div id=side>", " {} ", " {} {} {} "]), min_size=12))
+def test_any_layout_gives_its_words_once_and_in_page_order(parts):
+    numbers = list(map(int, article_text("".join(parts).format(*range(3 * len(parts)))).split()))
+    assert numbers == sorted(set(numbers))
+
+
 def test_the_crawl_gives_exactly_its_articles(spark, medium_dir):
     expected = []
     for page in read_table(spark, medium_dir, "pages").collect():
