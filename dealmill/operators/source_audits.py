@@ -109,10 +109,14 @@ def eligibility_verdicts(offers: DataFrame, grants: DataFrame, items: DataFrame,
 
 
 def override_problems(overrides: DataFrame, offers: DataFrame) -> DataFrame:
-    """The distinct store overrides that contradict their offer or each other, with all their ``problems``."""
+    """The distinct store overrides that contradict their offer or each other, with all their ``problems``.
+
+    Both lookups grow with the tables and are merged, never broadcast. Store lists in particular take up many
+    times their stored size in memory, so offers that look small to the planner can exhaust it.
+    """
     distinct = overrides.distinct()
     variants = distinct.groupBy("offer_id", "club_number").agg(F.count("*").alias("variants"))
-    counted = lookup_join(distinct, variants, ["offer_id", "club_number"], "left", hot_in=overrides)
+    counted = lookup_join(distinct, variants.hint("merge"), ["offer_id", "club_number"], "left", hot_in=overrides)
     parents = offers.select(
         "offer_id",
         "club_list",
@@ -131,7 +135,7 @@ def override_problems(overrides: DataFrame, offers: DataFrame) -> DataFrame:
     }
     problems = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))
     return (
-        lookup_join(counted, parents, "offer_id", "left", hot_in=overrides)
+        lookup_join(counted, parents.hint("merge"), "offer_id", "left", hot_in=overrides)
         .select(*overrides.columns, problems.alias("problems"))
         .where(F.size("problems") > 0)
     )
