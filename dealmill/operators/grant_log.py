@@ -4,17 +4,24 @@ A member holds an offer at an instant if their latest change up to then is a gra
 grant of the same instant. Repeats, row order and the loads in which rows arrived play no part.
 """
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.times import is_running, wall_clock
 from dealmill.operators.audiences import member_grants
-from dealmill.operators.skew import lookup_join, store_if_large
+from dealmill.operators.skew import in_bounded_tasks, lookup_join, store_if_large
 
 GRANT, REVOKE = "GRANT", "REVOKE"
 HOLDER = ["offer_id", "membership_id"]
+# The changes that one window walks: all those of a holder, or one day's if the holder is busy.
+STRETCH = [*HOLDER, "busy_day"]
+# Holders are counted in this many hashed buckets, which finds the busy ones without shuffling a row for each.
+HOLDER_BUCKETS = 4096
+# The holders of a bucket are busy when it has this many rows more than an even share.
+BUSY_ROWS = 50_000
 
 
 def usable_changes(log: DataFrame) -> DataFrame:
@@ -23,32 +30,53 @@ def usable_changes(log: DataFrame) -> DataFrame:
     return member_grants(dated).select(*HOLDER, "changed_at", (F.col("change_type") == REVOKE).alias("revoked"))
 
 
-def settle_changes(changes: DataFrame) -> DataFrame:
-    """One change per offer, member and instant."""
-    return changes.groupBy(*HOLDER, "changed_at").agg(F.max("revoked").alias("revoked"))
+def in_stretches(changes: DataFrame) -> DataFrame:
+    """Partition changes by ``STRETCH``. The added ``busy_day`` is null unless the holder has very many changes."""
+    bucket = F.pmod(F.xxhash64(*HOLDER), F.lit(HOLDER_BUCKETS))
+    sizes = dict(changes.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    busy = [number for number, size in sizes.items() if size > total / HOLDER_BUCKETS + BUSY_ROWS]
+    day = F.when(F.array_contains(F.lit(busy).cast("array<bigint>"), bucket), F.col("changed_at").cast("date"))
+    return in_bounded_tasks(changes.withColumn("busy_day", day), STRETCH, total)
 
 
-def holding_periods(changes: DataFrame) -> DataFrame:
-    """The unbroken periods (``held_from``, ``held_until``) in settled changes. An open one has no end.
+def settle_changes(changes: DataFrame, *figures: Column) -> DataFrame:
+    """Of changes ``in_stretches``, one per offer, member and instant, with any further aggregates of its rows."""
+    return changes.groupBy(*STRETCH, "changed_at").agg(F.max("revoked").alias("revoked"), *figures)
 
-    Periods that lie within a day are found in that day's own window. Only each day's first two and last turns
-    meet in the member's window, so an account with any number of changes is spread over its days.
+
+def _around_busy_days(changes: DataFrame, states: Collection[str]) -> DataFrame:
+    """For each busy day and state: its last value ``before`` that day, and its first revocation ``after`` it."""
+    others = Window.partitionBy(*HOLDER).rowsBetween(Window.unboundedPreceding, -1)
+    of_day, around = [], []
+    for state in states:
+        closing = F.max_by(state, F.when(F.isnotnull(state), F.col("changed_at"))).alias(f"{state}_closing")
+        of_day += [closing, F.min(F.when(F.col(state), F.col("changed_at"))).alias(f"{state}_at")]
+        around += [
+            F.last(f"{state}_closing", ignorenulls=True).over(others.orderBy("busy_day")).alias(f"{state}_before"),
+            F.min(f"{state}_at").over(others.orderBy(F.desc("busy_day"))).alias(f"{state}_after"),
+        ]
+    return changes.where(F.isnotnull("busy_day")).groupBy(*STRETCH).agg(*of_day).select(*STRETCH, *around)
+
+
+def holding_periods(changes: DataFrame, **states: str) -> DataFrame:
+    """Mark the settled changes at which an unbroken period of holding begins.
+
+    With ``held="revoked"``, the added ``held`` marks them as the column ``revoked`` has it, and ``held_until`` is the
+    period's end, if any. Several such columns are walked at once. Where one is null, the row is no change of it.
+
+    Each stretch has a window of its own. Only one row per day meets in a busy holder's window, so an account with
+    any number of changes is spread over its days.
     """
-    time, revoked = F.col("changed_at"), F.col("revoked")
-    by_day = Window.partitionBy(*HOLDER, "day").orderBy(time)
-    by_holder = Window.partitionBy(*HOLDER).orderBy(time)
-
-    def turns(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("is_turn", ~revoked.eqNullSafe(F.lag(revoked).over(window))).where("is_turn")
-
-    daily = turns(changes.withColumn("day", time.cast("date")), by_day)
-    daily = daily.withColumns({"place": F.row_number().over(by_day), "next": F.lead(time).over(by_day)})
-    daily = store_if_large(daily, "daily-turns")
-    within_day = ~revoked & (F.col("place") > 1) & F.isnotnull("next")
-    edges = daily.where(~within_day & ((F.col("place") <= 2) | F.isnull("next")))
-    across_days = turns(edges, by_holder).withColumn("next", F.lead(time).over(by_holder)).where(~revoked)
-    periods = daily.where(within_day).unionByName(across_days)
-    return periods.select(*HOLDER, time.alias("held_from"), F.col("next").alias("held_until"))
+    around = store_if_large(_around_busy_days(changes, states.values()), "busy-days")
+    others, time = Window.partitionBy(*STRETCH).rowsBetween(Window.unboundedPreceding, -1), F.col("changed_at")
+    marks = {}
+    for name, state in states.items():
+        previous = F.coalesce(F.last(state, ignorenulls=True).over(others.orderBy(time)), f"{state}_before")
+        end = F.coalesce(F.min(F.when(F.col(state), time)).over(others.orderBy(time.desc())), f"{state}_after")
+        begins = F.col(state).eqNullSafe(False) & ~previous.eqNullSafe(False)
+        marks |= {name: begins, f"{name}_until": F.when(begins, end)}
+    return changes.join(around, STRETCH, "left").withColumns(marks).select(*changes.columns, *marks)
 
 
 def audience_changes(log: DataFrame, offers: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

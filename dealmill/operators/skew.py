@@ -19,6 +19,8 @@ PIECES_PER_PARTITION = 4
 SMALL_SCAN_BYTES = 4 << 20
 # Adaptive execution merges the shuffle of a table smaller than this into one task, salted or not.
 TINY_TABLE_BYTES = 256 << 10
+# A task sorts or groups this many narrow rows within a few hundred megabytes.
+ROWS_IN_MEMORY = 1_000_000
 
 
 def _plan_bytes(plan) -> int:
@@ -144,6 +146,17 @@ def spread_for_fanout(rows: DataFrame, keys: Sequence[str], source: DataFrame) -
     return rows.repartition(partitions_for(source), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition by ``keys`` for steps that sort or group ``size`` rows in all, about ``ROWS_IN_MEMORY`` to a task.
+
+    More rows then make more tasks instead of larger ones, whatever the session's number of shuffle partitions.
+    Groupings and windows on keys that include these need no further shuffle. Rows that fit one task are left alone.
+    """
+    if size <= ROWS_IN_MEMORY:
+        return rows
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // ROWS_IN_MEMORY)), *keys)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small scan over every core before costly per-row work. A large one is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from dealmill.functions.offers import is_member_id
 from dealmill.operators.conform import no_rows
-from dealmill.operators.grant_log import HOLDER, holding_periods, settle_changes, usable_changes
+from dealmill.operators.grant_log import HOLDER, holding_periods, in_stretches, settle_changes, usable_changes
+from dealmill.operators.offer_children import stack
 from dealmill.operators.price_reports import latest_prices
 from dealmill.operators.prices import priced_actions
 from dealmill.operators.recommendations import next_cids
-from dealmill.operators.skew import lookup_join, store_if_large
+from dealmill.operators.skew import fits_broadcast, in_bounded_tasks, lookup_join, store_if_large
 from dealmill.schemas import BOOLEAN, DATE, INT, LONG, MEMBER_OFFERS, MONEY, RETAIL_ACTIONS, TEXT, TIME, extend, record
 from dealmill.sources.merge_table import MergeTable
 from dealmill.sources.parquet import sink_parquet_schema
@@ -81,39 +82,61 @@ class AudienceTable:
 class AudienceHistory:
     """The periods in which each member held each offer, kept up to date from the log of grants and revocations.
 
-    A late change can split, move or undo a period, so the changes are stored beside the periods. Only the members
-    whom a load tells something new about are worked out again, and only the periods that differ are written.
+    A late change can split, move or undo a period, so the changes are stored beside the periods. A load meets the
+    stored changes of its offers in a single shuffle, and only new changes and the periods that differ are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._changes = MergeTable(spark, f"{path}/changes", AUDIENCE_CHANGES, settle_changes)
-        self._periods = MergeTable(spark, f"{path}/periods", STORED_PERIODS, self._latest_revisions)
+        # Only new changes are ever added, and each merge settles those that it reads, so parts need no combining.
+        self._changes = MergeTable(spark, f"{path}/changes", AUDIENCE_CHANGES, lambda rows: rows, compression="zstd")
+        self._periods = MergeTable(spark, f"{path}/periods", STORED_PERIODS, self._latest_revisions, compression="zstd")
 
     @staticmethod
     def _latest_revisions(rows: DataFrame) -> DataFrame:
+        key = [*HOLDER, "held_from"]
         latest = (F.max_by(name, "revision").alias(name) for name in ("held_until", "withdrawn", "revision"))
-        return rows.groupBy(*HOLDER, "held_from").agg(*latest)
+        return in_bounded_tasks(rows, key, rows.count()).groupBy(*key).agg(*latest).sortWithinPartitions(*key)
+
+    def _before_and_after(self, log: DataFrame) -> DataFrame:
+        """Settled instants, with the periods that begin at them before a load (``was_held``) and after (``held``).
+
+        The stored periods follow from the stored changes, so they need not be read. Only when a stop has left them
+        a revision ahead is each of them compared.
+        """
+        known = self._changes.read_uncombined().withColumn("was_revoked", F.col("revoked"))
+        loaded, was_revoked = usable_changes(log), F.max("was_revoked").alias("was_revoked")
+        if self._periods.version and str(self._periods.version) not in self._changes.loads:
+            periods = self._periods.read_uncombined().withColumnRenamed("held_from", "changed_at")
+            was_held = F.max_by("withdrawn", "revision").eqNullSafe(False).alias("was_held")
+            was_until = F.max_by("held_until", "revision").alias("was_held_until")
+            instants = settle_changes(in_stretches(stack(loaded, known, periods)), was_revoked, was_held, was_until)
+            return holding_periods(instants, held="revoked")
+        offers = materialize(log.select("offer_id").distinct(), "loaded-offers")
+        # Other offers would come out unchanged, so leaving them out is not worth a shuffle.
+        if fits_broadcast(offers):
+            known = known.join(offers, "offer_id", "left_semi")
+        instants = settle_changes(in_stretches(stack(loaded, known)), was_revoked)
+        return holding_periods(instants, held="revoked", was_held="was_revoked")
 
     def merge(self, log: DataFrame) -> bool:
         """Apply log rows, however late. Says whether any was new; a replayed load changes nothing.
 
         The changes are committed last, so after a stop in between, the same rows count as new again.
         """
-        known, change = self._changes.read(), [*HOLDER, "changed_at"]
-        compared = settle_changes(usable_changes(log)).join(known.withColumnRenamed("revoked", "was"), change, "left")
-        new = materialize(compared.where("was IS NULL OR revoked > was").drop("was"), "new-changes")
+        compared = self._before_and_after(log).selectExpr(
+            *AUDIENCE_CHANGES.names,
+            "held_until",
+            "NOT held AS withdrawn",
+            "NOT (revoked <=> was_revoked) AS is_new",
+            "NOT (held <=> was_held AND held_until <=> was_held_until) AS differs",
+        )
+        news = materialize(compared.where("is_new OR differs"), "history-news")
+        new = news.where("is_new")
         if new.isEmpty():
             return False
-        touched = materialize(new.select(*HOLDER).distinct(), "touched-members")
-        changes = settle_changes(lookup_join(known, touched, HOLDER, "left_semi").unionByName(new))
-        fresh = holding_periods(changes).withColumn("is_held", F.lit(True))
-        stored = lookup_join(self.read(), touched, HOLDER, "left_semi")
-        stored = stored.withColumnRenamed("held_until", "was_until").withColumn("was_held", F.lit(True))
-        both = fresh.join(stored, [*HOLDER, "held_from"], "full")
-        differing = both.where("NOT (is_held <=> was_held AND held_until <=> was_until)")
-        revision = F.lit(self._periods.version + 1)
-        self._periods.merge(differing.withColumns({"withdrawn": F.isnull("is_held"), "revision": revision}))
-        return self._changes.merge(new)
+        revised = {"held_from": F.col("changed_at"), "revision": F.lit(self._periods.version + 1)}
+        self._periods.merge(news.where("differs").withColumns(revised), combined=True)
+        return self._changes.merge(new, load_id=str(self._periods.version))
 
     def read(self) -> DataFrame:
         return self._periods.read().where(~F.col("withdrawn")).select(*HELD_PERIODS.names)

@@ -40,10 +40,18 @@ class MergeTable:
     listed by ``unused_parts``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.combine = combine
+        self.compression = compression
         self._parts_folder = Location(spark, path) / "parts"
         self._commits_folder = Location(spark, path) / "commits"
         latest = _latest_commit(self._commits_folder)
@@ -71,18 +79,24 @@ class MergeTable:
         rows = self._stored_rows(self._parts)
         return self._combined(rows) if len(self._parts) > 1 else rows
 
-    def merge(self, rows: DataFrame, load_id: str | None = None) -> bool:
+    def read_uncombined(self) -> DataFrame:
+        """The rows of all parts, for a reader that applies the merge rule within a shuffle of its own."""
+        return self._stored_rows(self._parts)
+
+    def merge(self, rows: DataFrame, load_id: str | None = None, combined: bool = False) -> bool:
         """Insert new keys and update known ones. Does nothing, and returns False, for a known ``load_id``.
 
-        Leave the id out only if ``combine`` makes merging the same rows twice harmless.
+        Leave the id out only if ``combine`` makes merging the same rows twice harmless. Rows that are
+        already ``combined`` to one per key are written without a shuffle, unless parts are due to be folded.
         """
         if load_id in self.loads:
             return False
         folded = self._parts_to_fold()
         rows = conform(rows, self.schema, "the load")
         part = OwnFolder(self._parts_folder, "part")
-        merged = self._combined(self._stored_rows(folded).unionByName(rows) if folded else rows)
-        merged.write.mode("append").parquet(str(part))
+        if folded or not combined:
+            rows = self._combined(self._stored_rows(folded).unionByName(rows) if folded else rows)
+        rows.write.mode("append").parquet(str(part), compression=self.compression)
 
         kept = {name: size for name, size in self._parts.items() if name not in folded}
         version, parts = self.version + 1, kept | {part.name: part.size()}

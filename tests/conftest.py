@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dealmill.operators import skew
 from dealmill.session import build_session
@@ -46,6 +47,20 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The physical plans of all that is written from here on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def explain_and_start(writer, rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_start)
+    return plans
+
+
 def _table_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
