@@ -9,13 +9,13 @@ and fills up, so every member gets a full list for as long as there is any produ
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealmill.functions.payloads import listed_products
 from dealmill.operators.ordering import number_rows, top_per_group
 from dealmill.operators.overlap import nearest_subjects
-from dealmill.operators.skew import lookup_join, store_if_large
+from dealmill.operators.skew import in_bounded_tasks, lookup_join, store_if_large
 from dealmill.sources.workspace import materialize
 
 PAIR = ["membership_nbr", "product_id"]
@@ -26,6 +26,8 @@ NEIGHBOURS = 10
 VOTE_UNITS = 10**9
 # The vote for the most popular product. It is small, so that it only decides where neighbours do not.
 POPULARITY_VOTE = VOTE_UNITS // 100
+# About how many votes an owned product casts besides those for its neighbours. It only sizes tasks.
+BASE_VOTES = 3
 
 
 def split_for_evaluation(lists: DataFrame, one_in: int = 5, min_products: int = 5) -> DataFrame:
@@ -41,6 +43,10 @@ def split_for_evaluation(lists: DataFrame, one_in: int = 5, min_products: int =
     ).select(*PAIR, (F.col("is_tested") & (F.col("index") == 0)).alias("held_out"))
 
 
+def _vote(rank: Column, units: Column) -> Column:
+    return F.struct(rank.cast("bigint").alias("rank"), units.cast("bigint").alias("vote"))
+
+
 class Recommender(NamedTuple):
     """A fitted model. Inside it a product goes by its popularity ``rank``, which is cheaper than its id.
 
@@ -52,17 +58,26 @@ class Recommender(NamedTuple):
     owned: DataFrame
     neighbours: DataFrame
 
-    def _popular_votes(self, owned: DataFrame, n: int) -> DataFrame:
-        """For a member with k products, the n + k most popular. At least n of those are new to them."""
-        catalog_size = self.products.agg(F.count("*")).scalar()
-        wanted = owned.groupBy("membership_nbr").agg((F.count("*") + n).alias("depth"))
-        ranks = F.explode(F.sequence(F.lit(1), "depth")).alias("rank")
-        popular = wanted.withColumn("depth", F.least("depth", catalog_size)).select("membership_nbr", ranks)
-        return popular.withColumn("vote", (POPULARITY_VOTE / F.col("rank")).cast("bigint"))
-
-    def _best(self, votes: DataFrame, owned: DataFrame, n: int) -> DataFrame:
-        # Owned products enter as null votes, which rules them out in the shuffle that sums the others.
-        tallies = votes.unionByName(owned, allowMissingColumns=True).groupBy("membership_nbr", "rank")
+    def _popular_votes(self, n: int) -> Column:
+        """For a member with k products, the n + k most popular. At least n of those are new to them.
+
+        The product whose ``turn`` is first votes for the top n + 1, and each further one for the next.
+        """
+        turn, catalog_size = F.col("turn"), self.products.count()
+        ranks = F.sequence(F.when(turn == 1, 1).otherwise(turn + n), turn + n)
+        existing = F.filter(ranks, lambda rank: rank <= catalog_size)
+        return F.transform(existing, lambda rank: _vote(rank, POPULARITY_VOTE / rank))
+
+    def _best(self, owned: DataFrame, size: int, n: int, *ballots: str) -> DataFrame:
+        """Tally the popular votes and the lists of votes in the ``ballots`` columns, about ``size`` in all.
+
+        Owned products are shuffled to their member's task. Only there are votes unnested, summed and ranked.
+        """
+        turn = F.row_number().over(Window.partitionBy("membership_nbr").orderBy("rank"))
+        voters = in_bounded_tasks(owned, ["membership_nbr"], size).withColumn("turn", turn)
+        # Owned products enter as null votes, which rules them out in the grouping that sums the others.
+        votes = F.concat(F.array(_vote(F.col("rank"), F.lit(None))), self._popular_votes(n), *ballots)
+        tallies = voters.select("membership_nbr", F.inline(votes)).groupBy("membership_nbr", "rank")
         scores = tallies.agg(F.sum("vote").alias("votes"), F.some(F.col("vote").isNull()).alias("owned"))
         best = top_per_group(scores.where(~F.col("owned")), ["membership_nbr"], [F.desc("votes"), "rank"], n)
         score = (F.col("votes") / VOTE_UNITS).alias("score")
@@ -71,15 +86,17 @@ class Recommender(NamedTuple):
 
     def suggest(self, n: int = SUGGESTIONS) -> DataFrame:
         """For each member, the ``n`` best products that they do not have, by ``place``."""
-        neighbour_votes = lookup_join(self.owned, self.neighbours, "rank").select(
-            "membership_nbr", F.col("other").alias("rank"), "vote"
-        )
-        return self._best(neighbour_votes.unionByName(self._popular_votes(self.owned, n)), self.owned, n)
+        vote, size = _vote(F.col("other"), F.col("vote")), self.owned.count()
+        ballots = materialize(self.neighbours.groupBy("rank").agg(F.collect_list(vote).alias("ballot")), "ballots")
+        longest = ballots.agg(F.max(F.size("ballot"))).first()[0] or 0
+        owned = lookup_join(self.owned, ballots, "rank", "left", size=size)
+        owned = owned.withColumn("ballot", F.coalesce("ballot", F.array()))
+        return self._best(owned, size * (longest + BASE_VOTES), n, "ballot")
 
     def suggest_popular(self, members: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
         """The baseline: for each of ``members``, the ``n`` most popular products that they do not have."""
-        owned = self.owned.join(members, "membership_nbr", "left_semi")
-        return self._best(self._popular_votes(owned, n), owned, n)
+        owned = store_if_large(self.owned.join(members, "membership_nbr", "left_semi"), "owned")
+        return self._best(owned, owned.count() * BASE_VOTES, n)
 
 
 def fit_recommender(pairs: DataFrame, neighbours: int = NEIGHBOURS) -> Recommender:
