@@ -1,14 +1,16 @@
 """A published day as flat tables, for consumers that cannot read nested lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealmill.functions.savings import placeholder_overrides_array
 from dealmill.operators.offer_children import stack
 from dealmill.operators.savings import SAVINGS_KEY
+from dealmill.operators.skew import in_bounded_tasks
 from dealmill.schemas import ITEM_ENTRY, OVERRIDE_ENTRY, SAVINGS_HEADER
 from dealmill.sources.daily_folder import DailyFolder
 from dealmill.sources.parquet import dated_path, sink_parquet
+from dealmill.sources.workspace import materialize
 
 # Each table of entries: what its rows are called, the list that they come from, and an entry's columns.
 ENTRY_TABLES = {
@@ -19,13 +21,33 @@ ENTRY_TABLES = {
 }
 
 
+def _entries_per_record(records: DataFrame, name: str) -> DataFrame:
+    """Each distinct ``entry`` of a record's list. Its ``copies`` are the length of its run in the sorted list."""
+    entries, starts = F.col("entries"), F.col("starts")
+
+    def begins_run(place: Column) -> Column:
+        return (place == 0) | ~F.get(entries, place).eqNullSafe(F.get(entries, place - 1))
+
+    def run(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(entries))
+        return F.struct(F.get(entries, start).alias("entry"), (end - start).alias("copies"))
+
+    lists = records.where(F.size(name) > 0).select(*SAVINGS_KEY, F.sort_array(name).alias("entries"))
+    lists = lists.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(entries) - 1), begins_run))
+    return lists.select(*SAVINGS_KEY, F.inline(F.transform(starts, run)))
+
+
 def _distinct_entries(records: DataFrame, name: str, columns: str) -> DataFrame:
-    """Repeats are counted within the task that unnests them, so only distinct entries are shuffled."""
-    entries = records.select(*SAVINGS_KEY, F.explode(name).alias("entry"))
+    """Repeats are counted record by record, and the counts are then added up in tasks of bounded size.
+
+    A small file can hold very many entries, so the task that unnests them must not keep them all.
+    """
+    entries = _entries_per_record(records, name)
     if name == "clubOverrides":
         entries = entries.where(~F.col("entry").eqNullSafe(placeholder_overrides_array()[0]))
-    flat = entries.selectExpr(*SAVINGS_KEY, columns)
-    return flat.groupBy(*flat.columns).agg(F.count("*").alias("copies"))
+    flat = materialize(entries.selectExpr(*SAVINGS_KEY, columns, "copies"), "entries")
+    key = flat.drop("copies").columns
+    return in_bounded_tasks(flat, key, flat.count()).groupBy(*key).agg(F.sum("copies").alias("copies"))
 
 
 def flatten_day(folder: DailyFolder, output_root: str) -> dict[str, DataFrame]:
