@@ -1,7 +1,8 @@
 """Exports for consumers that need other shapes than the savings record.
 
 The two all-products exports give a row for every active product of an item, and drop unmapped items. They
-save each of their stages as JSON lines, so that staff can see where rows vanish or multiply.
+save each of their stages as JSON lines, so that staff can see where rows vanish or multiply. The stages
+that repeat a whole header on every line are gzipped.
 """
 
 import logging
@@ -44,6 +45,8 @@ from dealmill.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+REPETITIVE_STAGES = ("source", "with_products", "with_counts")
+
 
 class StagedExport(NamedTuple):
     """The six stages of an export by name, as read back from their dumps, and its mapping counts."""
@@ -85,7 +88,7 @@ class AllProducts(NamedTuple):
 
         def dump(name: str, rows: DataFrame) -> DataFrame:
             watched = rows.observe(figures, *counts) if name == "with_counts" else rows
-            stages[name] = sink_stage_dump(watched, f"{folder}/{name}")
+            stages[name] = sink_stage_dump(watched, f"{folder}/{name}", compressed=name in REPETITIVE_STAGES)
             return stages[name]
 
         self.records(dump)

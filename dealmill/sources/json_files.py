@@ -15,6 +15,7 @@ SEPARATOR = ",\n"
 DOCUMENT_START = "\n{"
 # Spark's increasing row ids start each partition at a multiple of this.
 ROWS_PER_PARTITION = 2**33
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class ParsedDocuments(NamedTuple):
@@ -27,9 +28,13 @@ def scan_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("mode", "FAILFAST").json(str(path))
 
 
-def sink_stage_dump(rows: DataFrame, path: str) -> DataFrame:
-    """Save a stage as one JSON record per line, null fields kept, and return it as read from there."""
-    write_folder(rows.sparkSession, path, rows.write.option("ignoreNullFields", "false").json)
+def sink_stage_dump(rows: DataFrame, path: str, compressed: bool = False) -> DataFrame:
+    """Save a stage as one JSON record per line, null fields kept, and return it as read from there.
+
+    The files of a ``compressed`` stage are gzipped. Spark reads either kind in the same way.
+    """
+    writer = rows.write.options(ignoreNullFields="false", **(FAST_GZIP if compressed else {}))
+    write_folder(rows.sparkSession, path, writer.json)
     return scan_json_lines(rows.sparkSession, path, rows.schema)
 
 
