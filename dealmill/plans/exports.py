@@ -35,6 +35,7 @@ from dealmill.operators.offers import (
     running_offers,
 )
 from dealmill.operators.prices import price_pairs
+from dealmill.operators.skew import fits_broadcast
 from dealmill.plans.intake import Screened
 from dealmill.schemas import CLEARANCE_BY_PRODUCT, CLEARANCE_TYPED_EXPORT, FLAT_OFFER_EXPORT, OFFER_HEADER_EXPORT
 from dealmill.sources.json_files import sink_stage_dump
@@ -46,6 +47,7 @@ from dealmill.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 REPETITIVE_STAGES = ("source", "with_products", "with_counts")
+CATALOG_STAGES = ("links", "counts")
 
 
 class StagedExport(NamedTuple):
@@ -89,6 +91,9 @@ class AllProducts(NamedTuple):
         def dump(name: str, rows: DataFrame) -> DataFrame:
             watched = rows.observe(figures, *counts) if name == "with_counts" else rows
             stages[name] = sink_stage_dump(watched, f"{folder}/{name}", compressed=name in REPETITIVE_STAGES)
+            if name in CATALOG_STAGES:
+                # The planner goes by file sizes, so left to itself it could broadcast the gzipped side of the join.
+                return stages[name].hint("broadcast" if fits_broadcast(stages[name]) else "merge")
             return stages[name]
 
         self.records(dump)

@@ -26,3 +26,11 @@ def test_repeated_headers_are_all_dumped_in_a_fraction_of_their_size(spark, tmp_
         text = gzip.decompress(stored)
         assert [json.loads(line)["timeZone"] for line in text.splitlines()] == [None] * 5000
         assert export.stages[stage].count() == 5000 and 10 * len(stored) < len(text)
+
+
+def test_dumped_offer_rows_are_not_broadcast_to_a_larger_catalog(spark, tmp_path, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "30k")
+    export = export_offer_headers(_one_offer(spark, members=20, products=3000), tmp_path, RUN_TIME)
+    joins = [plan for plan in written_plans if "FileScan json" in plan and "Join" in plan]
+    assert len(joins) == 2 and "Broadcast" not in "".join(joins)
+    assert export.stages["with_counts"].count() == 20
