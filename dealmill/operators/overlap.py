co_recommended_products: shuffle narrower and fewer rows

Symptom: 11 MB of recommendation lists caused 446 MB of shuffle.
Evidence: 276 MB were 13.9M pairs that each carried two text ids, and 40 MB came from a semi join that Spark ran on all holdings instead of those of busy members.
Fix: Pair product numbers that follow the order of the ids and name only the top rows; in the lookups for busy members, drop the holdings and pairs that cannot match before they are shuffled.
Effect: at 1 GB of input CPU 1402 -> 1016 s, shuffle 6.18 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 638 -> 731 MB; at 6 GB of input CPU 7718 -> 4731 s, shuffle 38.93 -> 24.03 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 7.63 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 1745 -> 930 MB; with hot keys, at 1 GB of input CPU 1441 -> 934 s, shuffle 6.18 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 731 MB.

@@ -70,12 +70,17 @@ def with_both_sides(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> D
 
 
 def _add_deferred(counted: DataFrame, deferred: DataFrame, busy: DataFrame, minimum: int) -> DataFrame:
-    """Complete the counts of the pairs that can still reach ``minimum`` by looking up deferred members."""
+    """Complete the counts of the pairs that can still reach ``minimum`` by looking up deferred members.
+
+    Where members are deferred at all, a subject that defers none has no busy member, so its counts are complete.
+    """
     lists = materialize(deferred.groupBy("subject").agg(F.collect_list("member").alias("deferred")), "deferred")
     nobody = F.array().cast(lists.schema["deferred"].dataType)
-    open_members = F.array_union(F.coalesce("deferred_a", nobody), F.coalesce("deferred_b", nobody))
+    open_members = F.coalesce(F.array_union("deferred_a", "deferred_b"), nobody)
     probes = (
         with_both_sides(counted, lists, "left")
+        # Needs only the first side, so it thins the pairs before they are joined to the second.
+        .where((F.col("shared") >= minimum) | F.isnotnull("deferred_a"))
         .where(F.col("shared") + F.size(open_members) >= minimum)
         .select("a", "b", "shared", F.explode_outer(open_members).alias("member"))
     )
@@ -85,33 +90,37 @@ def _add_deferred(counted: DataFrame, deferred: DataFrame, busy: DataFrame, mini
     return probes.groupBy("a", "b").agg((F.max("shared") + F.count_if(F.col("in_a") & F.col("in_b"))).alias("shared"))
 
 
-def shared_members(holdings: DataFrame, minimum: int, tile: int = TILE) -> DataFrame:
+def shared_members(holdings: DataFrame, minimum: int, tile: int = TILE, source: DataFrame | None = None) -> DataFrame:
     """Every pair of subjects ``a < b`` with at least ``minimum`` members in common, counted exactly.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). With members in one global order, two
     subjects that share ``minimum`` members must share one that is not among the ``minimum - 1`` busiest of
     either. So each subject defers that many of its busy members: they propose no pairs, and are only
     looked up for the pairs that others propose. ``holdings`` is read several times, so materialize it.
+
+    The number of pairing tasks follows the size of ``holdings``, or of the ``source`` that they are a compact form of.
     """
+    source = holdings if source is None else source
     degrees = holdings.groupBy("member").agg(F.count("*").alias("degree"))
     busy_members = materialize(degrees.where(F.col("degree") > tile), "busy-members")
     if busy_members.isEmpty():
-        return _count_pairs(_pairs_per_member(holdings, holdings)).where(F.col("shared") >= minimum)
+        return _count_pairs(_pairs_per_member(holdings, source)).where(F.col("shared") >= minimum)
 
-    large_enough = holdings.groupBy("subject").count().where(F.col("count") >= minimum)
+    large_enough = holdings.groupBy("subject").count().where(F.col("count") >= minimum).select("subject")
     busy = lookup_join(holdings, busy_members, "member")
-    busy = materialize(lookup_join(busy, large_enough, "subject", "left_semi", hot_in=holdings), "busy-holdings")
+    # Spark would move a semi join ahead of the join above, and shuffle all holdings for it.
+    busy = materialize(lookup_join(busy, large_enough, "subject", hot_in=holdings), "busy-holdings")
     deferred = top_per_group(busy, ["subject"], [F.desc("degree"), "member"], minimum - 1)
     proposing = materialize(busy.join(deferred, ["subject", "member"], "left_anti"), "proposing")
     ordinary = lookup_join(holdings, busy_members, "member", "left_anti")
-    pairs = _pairs_per_member(ordinary, holdings).unionByName(pairs_in_tiles(proposing, ["member"], tile))
+    pairs = _pairs_per_member(ordinary, source).unionByName(pairs_in_tiles(proposing, ["member"], tile))
     return _add_deferred(_count_pairs(pairs), deferred, busy, minimum).where(F.col("shared") >= minimum)
 
 
-def nearest_subjects(holdings: DataFrame, n: int, minimum: int) -> DataFrame:
+def nearest_subjects(holdings: DataFrame, n: int, minimum: int, source: DataFrame | None = None) -> DataFrame:
     """For each ``subject``, by ``place``, the ``n`` ``other`` subjects with the most ``shared`` members."""
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("subject", "other")
-    neighbours = shared_members(holdings, minimum).select(both_ways, "shared")
+    neighbours = shared_members(holdings, minimum, source=source).select(both_ways, "shared")
     nearest = top_per_group(neighbours, ["subject"], [F.desc("shared"), "other"], n)
     return nearest.select("subject", "place", "other", "shared")
 

@@ -22,8 +22,8 @@ from dealmill.functions.payloads import (
 from dealmill.operators.catalog import active_products
 from dealmill.operators.offers import items_of, offer_item_rows
 from dealmill.operators.ordering import number_rows
-from dealmill.operators.overlap import nearest_subjects
-from dealmill.operators.skew import lookup_join, use_all_cores
+from dealmill.operators.overlap import nearest_subjects, with_both_sides
+from dealmill.operators.skew import hot_keys_by_count, lookup_join, use_all_cores
 from dealmill.sources.workspace import materialize
 
 # Counters of the first pass of ``frequent_products``, and so the most rows that it broadcasts.
@@ -169,9 +169,24 @@ def recommended_on_offer(
 
 
 def co_recommended(lists: DataFrame, n: int = 5, min_shared: int = 2) -> DataFrame:
-    """For each product, the ``n`` others that are most often recommended to the same members."""
-    holdings = materialize(member_products(lists).drop("best_position").toDF("member", "subject"), "holdings")
-    return nearest_subjects(holdings, n, min_shared).toDF("product_id", "place", "other_product_id", "shared_members")
+    """For each product, the ``n`` others that are most often recommended to the same members.
+
+    Pairs far outnumber the entries of the lists, so they are shuffled as product numbers instead of as text.
+    The numbers follow the order of the ids, and so break ties as the ids would.
+    """
+    held = materialize(member_products(lists).drop("best_position").toDF("member", "product_id"), "member-products")
+    common = materialize(held.groupBy("product_id").count().where(F.col("count") >= min_shared), "common-products")
+    numbers = materialize(number_rows(common, [], ["product_id"], "subject").select("subject", "product_id"), "numbers")
+
+    def hot_products() -> DataFrame:
+        return materialize(hot_keys_by_count(common, ["product_id"], F.col("count")), "hot-products")
+
+    numbered = lookup_join(held, numbers, "product_id", known_hot=hot_products)
+    holdings = materialize(numbered.select("member", "subject"), "holdings")
+    nearest = nearest_subjects(holdings, n, min_shared, source=held).toDF("a", "place", "b", "shared_members")
+    return with_both_sides(nearest, numbers).selectExpr(
+        "product_id_a AS product_id", "place", "product_id_b AS other_product_id", "shared_members"
+    )
 
 
 def frequent_products(lists: DataFrame, share: float = 0.002) -> DataFrame:
